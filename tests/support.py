@@ -55,6 +55,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
@@ -80,7 +85,8 @@ def keyed(table: DataFrame, *key: str) -> dict:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows. Doubles may differ by floating-point noise, and nothing else may differ."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert list(map(str, actual.schema.types)) == list(map(str, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_is_same, found, wanted)), f"{actual.column_names}: {found} != {wanted}"

@@ -103,6 +103,10 @@ class Dataset:
     def metrics(self) -> DataFrame:
         return households.household_metrics(self.lines, self.redemption_counts)
 
+    @cached_property
+    def top_categories(self) -> DataFrame:
+        return households.top_categories(self.lines, self.products)
+
     @cached_property
     def rfm(self) -> DataFrame:
         """`buyers` with their RFM scores and segment."""
@@ -166,8 +170,8 @@ class Dataset:
     def profiles(self, *sections: str) -> DataFrame:
         """The registered households' profiles with only the named sections, so that no other work is done.
 
-        Besides `PROFILE_SECTIONS` there are two cheaper stand-ins for "metrics": "totals" has spend, trips, basket value
-        and absence, and "rfm" has those and the RFM segment. "store" must follow "recent".
+        Besides `PROFILE_SECTIONS` there are two lighter stand-ins for "metrics": "totals" has spend, trips, basket
+        value and absence, and "rfm" has those and the RFM segment.
         """
         steps = {
             "demographics": lambda rows: profiles.with_demographics(rows, self.demographics),
@@ -175,10 +179,10 @@ class Dataset:
             "totals": lambda rows: profiles.with_financial_metrics(rows, self.buyers),
             "rfm": lambda rows: profiles.with_rfm(profiles.with_financial_metrics(rows, self.rfm), self.rfm),
             "labels": lambda rows: profiles.with_labels(rows, self["household_labels"]),
-            "categories": lambda rows: profiles.with_categories(rows, households.top_categories(self.lines, self.products)),
+            "categories": lambda rows: profiles.with_categories(rows, self.top_categories),
             "recent": lambda rows: profiles.with_recent_transactions(rows, households.recent_transactions(self.lines)),
             "campaigns": lambda rows: profiles.with_campaigns(rows, self.events),
-            "store": lambda rows: profiles.with_store(rows, self.stores),
+            "store": lambda rows: profiles.with_store(rows, self.lines, self.stores),
         }
         built = self.households
         for section in sections:

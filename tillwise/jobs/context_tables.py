@@ -13,7 +13,10 @@ from tillwise.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-CALENDAR, PRICE_SERIES, WEEKLY_INFLATION, WEATHER = "ext_calendar", "ext_price_series", "ext_macro_weekly", "ext_weather_daily"
+CALENDAR = "ext_calendar"
+PRICE_SERIES = "ext_price_series"
+WEEKLY_INFLATION = "ext_macro_weekly"
+WEATHER = "ext_weather_daily"
 
 
 def load_calendar(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

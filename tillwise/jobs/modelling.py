@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
+from tillwise.jobs import profile_store
 from tillwise.models import churn, explain, requests, value
 from tillwise.models.bundle import Bundle
 from tillwise.models.features import LABEL
-from tillwise.operators import retention
+from tillwise.operators import retention, segments
 from tillwise.operators.merge import stack
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import materialize
@@ -27,8 +28,9 @@ SCORED_REQUESTS, REJECTED_REQUESTS = "scored_requests", "rejected_requests"
 
 
 def check_features(features: DataFrame) -> float | None:
-    """Report and return the churn rate. Raises if a household appears twice, as a repeated dimension row would cause."""
-    n_rows, n_households, churn_rate = features.agg(F.count("*"), F.count_distinct("household_key"), F.avg(LABEL)).first()
+    """Report and return the churn rate. Raises if a household appears twice, as after a repeated dimension row."""
+    summary = features.agg(F.count("*"), F.count_distinct("household_key"), F.avg(LABEL))
+    n_rows, n_households, churn_rate = summary.first()
     if n_rows != n_households:
         raise ValueError(f"The feature table has {n_rows} rows for {n_households} households")
     logger.info("%d buyers, churn rate %s", n_rows, churn_rate)
@@ -54,7 +56,9 @@ def save_bundle(bundle: Bundle, warehouse: Warehouse, as_of: datetime) -> str:
     return path
 
 
-def publish_churn_scores(model: churn.ChurnModel, features: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def publish_churn_scores(
+    model: churn.ChurnModel, features: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
     """Upsert every buyer's score, keeping a stored `clv_segment`, and return the score table."""
     scores = model.score(features).select(
         "household_key",
@@ -86,6 +90,14 @@ def score_buyers(bundle: Bundle, features: DataFrame) -> DataFrame:
     return bundle.value.assign(bundle.churn.score(features)).withColumns(stamps)
 
 
+def publish_all(bundle: Bundle, features: DataFrame, warehouse: Warehouse, as_of: datetime) -> None:
+    """Write one bundle's results wherever they are kept: both score tables, and the profiles if there are any."""
+    publish_churn_scores(bundle.churn, features, warehouse, as_of)
+    publish_value_segments(bundle.value, segments.with_segment_name(features), warehouse, as_of)
+    if warehouse.exists(profile_store.PROFILES):
+        profile_store.write_back_scores(score_buyers(bundle, features), warehouse, as_of)
+
+
 def score_requests(bundle: Bundle, incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Answer each distinct request once, store scored and rejected ones apart, and return all stored answers."""
     validated = materialize(requests.validate(incoming.distinct(), bundle))
@@ -108,7 +120,8 @@ def publish_explanations(model: churn.ChurnModel, features: DataFrame, warehouse
 def publish_retention_audiences(scored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the audiences, their sizes and the riskiest members of two of them, and return the audiences."""
     audiences = warehouse.replace("retention_audiences", retention.retention_audiences(scored))
-    shortlists = stack(retention.riskiest_members(audiences, name) for name in ("high_value_at_risk", "priority_retention"))
+    shortlisted = ("high_value_at_risk", "priority_retention")
+    shortlists = stack(retention.riskiest_members(audiences, name) for name in shortlisted)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace("retention_audience_sizes", retention.audience_sizes(audiences)),

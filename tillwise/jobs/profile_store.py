@@ -54,14 +54,17 @@ def _patch(warehouse: Warehouse, fields: DataFrame, as_of: datetime, insert: boo
     return counts
 
 
-def resume_enrichment(lines: DataFrame, redemption_counts: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def resume_enrichment(
+    lines: DataFrame, redemption_counts: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> DataFrame:
     """Compute the financial metrics of only those profiles whose lifetime spend is still 0, and return their keys."""
     unfinished = warehouse.read(PROFILES).where(F.col("financial_metrics.lifetime_spend") == 0)
     pending = materialize(unfinished.select("household_key"))
     # Spark moves this join below the aggregations, onto the lines, exactly when the keys are few enough to broadcast.
     metrics = households.household_metrics(lines, redemption_counts).join(pending, "household_key", "left_semi")
     nested = metrics.select("household_key", profiles.financial_metrics(metrics).alias("financial_metrics"))
-    logger.info("%d profiles were pending and %d were updated", pending.count(), _patch(warehouse, nested, as_of).matched)
+    updated = _patch(warehouse, nested, as_of).matched
+    logger.info("%d profiles were pending and %d were updated", pending.count(), updated)
     return pending
 
 

@@ -45,7 +45,7 @@ class Refresh:
     run_id: str = "initial"
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run the unfinished stages, up to `stop_after` if given. Returns `n_rows` and `times_run` per finished stage."""
+        """Run the unfinished stages, up to `stop_after` if given. Returns `n_rows` and `times_run` per stage."""
         wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
         self.data.inputs.require(*INPUTS)
         finished = {row.stage for row in self._log().collect()} if self.warehouse.exists(STAGE_LOG) else set()

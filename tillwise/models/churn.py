@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_each
@@ -35,15 +35,16 @@ FEATURE_SETS = {
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. Trees are added until one improves the validation loss by less than `min_improvement` of it."""
+    """Training settings. Trees are added while each lowers the validation loss by the share `min_improvement`."""
 
     max_trees: int = 400
     depth: int = 4
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_weight_share: float = 0.01
-    min_improvement: float = 0.005
+    split_candidates: int = 256
+    min_leaf_weight_share: float = 0.03
+    min_improvement: float = 0.001
     seed: int = SEED
 
 
@@ -92,37 +93,61 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_inputs", array_to_vector(model_inputs(features)))
 
 
-def train(split: DataFrame, features: Sequence[str] = CHURN_FEATURES, boosting: Boosting = DEFAULT_BOOSTING) -> ChurnModel:
+def train(
+    split: DataFrame, features: Sequence[str] = CHURN_FEATURES, boosting: Boosting = DEFAULT_BOOSTING
+) -> ChurnModel:
     """Fit on the weighted train rows of a `stratified_split`. The test rows are never read.
 
-    With a single class, or no rows to validate on, nothing could justify a second tree, so the model has one.
+    The model keeps to one tree when there are no rows to validate more on, or when one tree settles the matter.
     """
     rows = _with_vector(split.where(F.col("data_split") == TRAIN), features)
-    n_rows, n_validation, n_churners = rows.agg(F.count("*"), F.count_if("is_validation"), F.sum(LABEL)).first()
-    if n_rows == n_validation:
+    classes = _class_summaries(rows, features)
+    if not classes:
         raise ValueError("There are no buyers to train the churn model on")
-    has_both_classes = 0 < n_churners < n_rows
     classifier = GBTClassifier(
         featuresCol="_inputs",
         labelCol=LABEL,
         maxIter=1,
         maxDepth=boosting.depth,
+        maxBins=boosting.split_candidates,
         stepSize=boosting.learning_rate,
-        featureSubsetStrategy=str(boosting.feature_share),
         minWeightFractionPerNode=boosting.min_leaf_weight_share,
         seed=boosting.seed,
     )
-    if has_both_classes:
+    # Where nearly everyone churns, the churners' weight rounds to 0 and would erase them.
+    if all(summary.weight > 0 for summary in classes):
         classifier.setParams(weightCol="weight")
-    if has_both_classes and n_validation:
+    if any(summary.n_validation for summary in classes) and not _is_settled(classes):
         classifier.setParams(
             maxIter=boosting.max_trees,
             subsamplingRate=boosting.row_share,
+            featureSubsetStrategy=str(boosting.feature_share),
             validationIndicatorCol="is_validation",
             validationTol=boosting.min_improvement,
         )
-    laid_out = training_layout(rows.select("household_key", "_inputs", LABEL, "weight", "is_validation"), n_rows)
-    return ChurnModel(classifier.fit(laid_out), tuple(features))
+    needed = rows.select("household_key", "_inputs", LABEL, "weight", "is_validation")
+    trees = classifier.fit(training_layout(needed, sum(summary.n_rows for summary in classes)))
+    return ChurnModel(trees, tuple(features))
+
+
+def _class_summaries(rows: DataFrame, features: Sequence[str]) -> list[Row]:
+    """For each of the at most two classes: its sizes, its weight and the range of every feature."""
+    ranges = F.array(*[F.array(F.min(name), F.max(name)).cast("array<double>") for name in features])
+    summaries = rows.groupBy(LABEL).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("is_validation").alias("n_validation"),
+        F.min("weight").alias("weight"),
+        ranges.alias("ranges"),
+    )
+    return summaries.collect()
+
+
+def _is_settled(classes: list[Row]) -> bool:
+    """Whether there is one class, or a feature that separates the two. The loss would then fall without end."""
+    if len(classes) == 1:
+        return True
+    known = (pair for pair in zip(classes[0].ranges, classes[1].ranges) if None not in pair[0] + pair[1])
+    return any(first[1] < second[0] or second[1] < first[0] for first, second in known)
 
 
 def held_out_report(model: ChurnModel, split: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def fit_encoding(buyers: DataFrame, demographics: DataFrame, attributes: Sequenc
     )
 
 
-def encode(rows: DataFrame, encoding: DataFrame, otherwise: str, attributes: Sequence[str] = CLASSIFICATIONS) -> DataFrame:
+def encode(
+    rows: DataFrame, encoding: DataFrame, otherwise: str, attributes: Sequence[str] = CLASSIFICATIONS
+) -> DataFrame:
     """Replace each attribute by its code. A null or unlisted value gets that of the level marked in `otherwise`."""
     defaults = encoding.where(otherwise).agg(F.map_from_entries(F.collect_list(F.struct("attribute", "code"))))
     encoded = rows.withColumn("_default_codes", defaults.scalar())

@@ -25,7 +25,7 @@ def shap_values(model: ChurnModel, features: DataFrame) -> DataFrame:
     leaves = list(model_leaves(features.sparkSession, model))
     base_value = sum(value * math.prod(share for _, _, share in path.values()) for value, path in leaves)
     # At most 2^depth leaves per tree with 2^depth rows each, whatever the size of the data.
-    tables = [(list(path), *np.array(list(path.values())).T[:2], _credits(value, path)) for value, path in leaves if path]
+    tables = [(list(path), *_bounds(path), _credits(value, path)) for value, path in leaves if path]
 
     @F.pandas_udf("array<double>")
     def contributions(inputs: pd.Series) -> pd.Series:
@@ -55,7 +55,8 @@ def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float
     """Every leaf's contribution to the log-odds, with the path to it. Only a saved model shows its nodes to Python."""
     folder = new_folder(spark, "trees")
     model.trees.save(folder)
-    nodes = {(row.treeID, row.id): row for row in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()}
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
     def descend(node: Row, path: Path) -> Iterator[tuple[float, Path]]:
         if node.leftChild < 0:
@@ -74,6 +75,11 @@ def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float
             yield 2 * tree_weight * prediction, path
 
 
+def _bounds(path: Path) -> np.ndarray:
+    """The lower and the upper bounds of the path's ranges."""
+    return np.array([(low, high) for low, high, _ in path.values()]).T
+
+
 def _credits(value: float, path: Path) -> np.ndarray:
     """One leaf's Shapley values: a row per feature on its path, a column per bit pattern of ranges that a buyer is in.
 
@@ -98,10 +104,12 @@ def shap_summary(values: DataFrame) -> DataFrame:
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
         F.avg("contribution").alias("mean_contribution"),
     )
-    return summary.withColumn("driver_rank", F.row_number().over(Window.orderBy(F.desc("mean_abs_contribution"), "feature")))
+    strongest_first = Window.orderBy(F.desc("mean_abs_contribution"), "feature")
+    return summary.withColumn("driver_rank", F.row_number().over(strongest_first))
 
 
 def dependence(values: DataFrame, summary: DataFrame, leading: int = 4) -> DataFrame:
     """Every buyer's value and contribution for the leading features: the data behind a dependence plot."""
     leaders = F.broadcast(summary.where(F.col("driver_rank") <= leading))
-    return values.join(leaders, "feature", "left_semi").select("household_key", "feature", "feature_value", "contribution")
+    of_leaders = values.join(leaders, "feature", "left_semi")
+    return of_leaders.select("household_key", "feature", "feature_value", "contribution")

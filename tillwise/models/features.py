@@ -132,4 +132,5 @@ def feature_correlations(table: DataFrame, features: Sequence[str] = ALL_FEATURE
         (features[a], features[b], int(pairs[a, b]), float(matrix[a, b]) if varies[a, b] and varies[b, a] else None)
         for a, b in combinations(range(width), 2)
     ]
-    return result_table(table.sparkSession, rows, "feature_a string, feature_b string, n_pairs long, correlation double")
+    schema = "feature_a string, feature_b string, n_pairs long, correlation double"
+    return result_table(table.sparkSession, rows, schema)

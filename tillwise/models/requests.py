@@ -22,12 +22,14 @@ def validate(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """Read each request's JSON into one column per feature, with a `status` and the `offending_features` behind it."""
     if bundle.value is None:
         raise ValueError("Scoring requests needs a bundle that has a value model")
-    names = {feature: REQUEST_NAMES.get(feature, feature) for feature in (*bundle.churn.features, *bundle.value.scaling.features)}
+    required = (*bundle.churn.features, *bundle.value.scaling.features)
+    names = {feature: REQUEST_NAMES.get(feature, feature) for feature in required}
     numeric = {feature: name for feature, name in names.items() if feature not in CLASSIFICATIONS}
 
     # A variant tells an absent name (null) from a JSON null (VOID), and a number from a text that looks like one.
     record = F.col("record")
-    parsed = requests.withColumn("record", json_object("features", ", ".join(f"{name}: variant" for name in names.values())))
+    fields = ", ".join(f"{name}: variant" for name in names.values())
+    parsed = requests.withColumn("record", json_object("features", fields))
 
     def is_acceptable(feature: str, name: str) -> Column:
         kinds = "BIGINT|DECIMAL|DOUBLE" + ("|VOID" if feature in NULLABLE_FEATURES else "")
@@ -42,10 +44,12 @@ def validate(requests: DataFrame, bundle: Bundle) -> DataFrame:
     unusable = {name: ~is_acceptable(feature, name) for feature, name in numeric.items()}
     checked = parsed.withColumns({"absent": all_matches(absent), "unusable": all_matches(unusable)})
     has_absent, has_unusable = F.array_size("absent") > 0, F.array_size("unusable") > 0
+    faults = {MALFORMED: record.isNull(), MISSING_FEATURE: has_absent, BAD_VALUE: has_unusable}
+    offending = F.when(record.isNotNull() & has_absent, F.col("absent")).otherwise(F.col("unusable"))
     return checked.select(
         *REQUEST_COLUMNS,
-        first_match({MALFORMED: record.isNull(), MISSING_FEATURE: has_absent, BAD_VALUE: has_unusable}, SCORED).alias("status"),
-        F.when(record.isNotNull() & has_absent, F.col("absent")).otherwise(F.col("unusable")).alias("offending_features"),
+        first_match(faults, SCORED).alias("status"),
+        offending.alias("offending_features"),
         F.when(has_absent | has_unusable, F.col("features")).alias("features"),
         *[value_of(feature, name).alias(feature) for feature, name in names.items()],
     )
@@ -53,7 +57,8 @@ def validate(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The requests that cannot be scored: why not, and the text that they came with."""
-    return validated.where(F.col("status") != SCORED).select(*REQUEST_COLUMNS, "status", "offending_features", "features")
+    faulty = validated.where(F.col("status") != SCORED)
+    return faulty.select(*REQUEST_COLUMNS, "status", "offending_features", "features")
 
 
 def score(validated: DataFrame, bundle: Bundle) -> DataFrame:

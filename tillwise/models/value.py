@@ -85,7 +85,10 @@ class _Clustering:
 
 
 def fit_value_model(
-    buyers: DataFrame, names: Sequence[str] = VALUE_TIERS, features: Sequence[str] = VALUE_FEATURES, starts: int = STARTS
+    buyers: DataFrame,
+    names: Sequence[str] = VALUE_TIERS,
+    features: Sequence[str] = VALUE_FEATURES,
+    starts: int = STARTS,
 ) -> ValueModel:
     """One cluster per name, numbered and named in descending order of the first feature's mean."""
     scaling = Scaling.of(buyers, features)
@@ -112,7 +115,10 @@ def elbow(
         costs = [0.0] * len(cluster_counts)
     return result_table(
         buyers.sparkSession,
-        [(k, scaling.n_rows, total, cost, 1 - cost / total if total else None) for k, cost in zip(cluster_counts, costs)],
+        [
+            (clusters, scaling.n_rows, total, cost, 1 - cost / total if total else None)
+            for clusters, cost in zip(cluster_counts, costs)
+        ],
         "k int, n_buyers long, total_ss double, inertia double, explained_share double",
     )
 

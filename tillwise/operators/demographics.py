@@ -72,10 +72,10 @@ def demographic_signal(totals: DataFrame) -> DataFrame:
         "max_group_avg": F.max(level_mean),
         "spend_spread": F.max(level_mean) - F.min(level_mean),
     }
-    attributes = totals.groupBy("attribute").agg(
-        F.count("*").alias("n_levels"), *[F.round(amount).cast("double").alias(name) for name, amount in amounts.items()]
-    )
-    return attributes.withColumn("signal_rank", F.row_number().over(Window.orderBy(F.desc("spend_spread"), "attribute")))
+    whole_amounts = [F.round(amount).cast("double").alias(name) for name, amount in amounts.items()]
+    attributes = totals.groupBy("attribute").agg(F.count("*").alias("n_levels"), *whole_amounts)
+    widest_first = Window.orderBy(F.desc("spend_spread"), "attribute")
+    return attributes.withColumn("signal_rank", F.row_number().over(widest_first))
 
 
 def crosstab(

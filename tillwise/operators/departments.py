@@ -96,7 +96,8 @@ def department_wow(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> D
             "is_named": F.col("department").isNotNull(),
         }
     )
-    growth = F.when(F.col("is_named") & (F.col("previous") > 0), percent(F.col("cents") - F.col("previous"), "previous"))
+    previous = F.col("previous")
+    growth = F.when(F.col("is_named") & (previous > 0), percent(F.col("cents") - previous, previous))
     described = compared.groupBy(_department_name()).agg(
         money(F.sum("cents")).alias("total_revenue"),
         F.count_if("is_named").alias("n_weeks"),

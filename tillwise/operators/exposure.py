@@ -89,11 +89,11 @@ def within_segment_effect(buyers: DataFrame, min_arm_sizes: Mapping[str, int] =
 
     results = {name: F.col(name) for name in means}
     for name in _BEHAVIOUR:
-        results[f"{name}_delta_pct"] = percent(F.col(f"{name}_treated") - F.col(f"{name}_untreated"), f"{name}_untreated")
+        treated, untreated = F.col(f"{name}_treated"), F.col(f"{name}_untreated")
+        results[f"{name}_delta_pct"] = percent(treated - untreated, untreated)
     is_large_enough = F.least("n_treated", "n_untreated") >= F.col("minimum")
-    return compared.select(
-        *key, "n_treated", "n_untreated", *[F.when(is_large_enough, value).alias(name) for name, value in results.items()]
-    )
+    shown = {name: F.when(is_large_enough, value) for name, value in results.items()}
+    return compared.select(*key, "n_treated", "n_untreated", *named(shown))
 
 
 def targeting_gap(profiles: DataFrame, segment: str = "Other", heavy: int = 5) -> DataFrame:

@@ -63,7 +63,7 @@ def trend_metrics(steady_stats: DataFrame, yoy: DataFrame) -> DataFrame:
 def demographic_metrics(
     totals: DataFrame, signal: DataFrame, detailed: str = "classification_3", compared: str = "classification_2"
 ) -> DataFrame:
-    """All `level_totals` of one attribute, the leading level of another, and the attribute that separates spend most."""
+    """All `level_totals` of one attribute, the leading level of another, and the attribute with the widest spread."""
     rank, spend, level = F.col("level_rank"), F.col("avg_lifetime_spend"), F.col("level_value")
     attribute = Window.partitionBy("attribute")
     levels = totals.withColumns({"n_levels": F.count("*").over(attribute), "lowest": F.min(spend).over(attribute)})
@@ -113,7 +113,8 @@ def category_metrics(shares: DataFrame, wow: DataFrame, yoy: DataFrame, listed:
         _metric("n_departments_total", "departments", "Departments with a steady-state sale"),
         _metric("fastest_wow_growth_dept", "growth", "Highest mean week-on-week growth", "fastest"),
     ]
-    share_name, growth_name = (_suffixed(name, department, " /") for name in ("dept_revenue_share_", "dept_yoy_growth_"))
+    share_name = _suffixed("dept_revenue_share_", department, " /")
+    growth_name = _suffixed("dept_yoy_growth_", department, " /")
     each = [
         _metric(share_name, share, "Share of steady-state revenue", department, place <= listed),
         _metric(growth_name, yearly_growth, "Year-on-year revenue growth", department, yearly_growth.isNotNull()),
@@ -123,7 +124,8 @@ def category_metrics(shares: DataFrame, wow: DataFrame, yoy: DataFrame, listed:
 
 def targeting_metrics(quintiles: DataFrame) -> DataFrame:
     """The rates of `exposure.exposure_by_spend_quintile`, and the ratio of the top rate to the bottom one."""
-    quintile, rate, label = F.col("spend_quintile"), F.col("exposure_rate_pct"), _suffixed("quintile_", "spend_quintile")
+    quintile, rate = F.col("spend_quintile"), F.col("exposure_rate_pct")
+    label = _suffixed("quintile_", quintile)
     notes = "Percentage of the spend quintile that was sent a campaign"
     rates = [
         _metric(_suffixed("exposure_rate_quintile_", quintile), rate, notes, label),

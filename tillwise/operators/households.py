@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
+from tillwise.sources.scratch import materialize
 
 DEFAULT_STORE = 367
 RECENT_LINE_COLUMNS = (
@@ -104,23 +105,30 @@ def discount_totals(lines: DataFrame) -> DataFrame:
 
 def top_categories(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Each buyer's biggest (department, commodity) pairs, with their share of all it spent on known products."""
-    categorised = card_lines(lines).join(products.select("product_id", "department", "commodity"), "product_id")
-    spend = categorised.groupBy("household_key", "department", "commodity").agg(
-        F.sum(cents("sales_value")).alias("cents")
-    )
-    household = Window.partitionBy("household_key")
-    biggest_first = household.orderBy(F.desc("cents"), F.asc_nulls_last("department"), F.asc_nulls_last("commodity"))
+    # The lines are grouped and sorted by a small number that follows the order of the names, and not by the names.
+    by_name = Window.orderBy(F.asc_nulls_last("names.department"), F.asc_nulls_last("names.commodity"))
+    named = products.select("product_id", F.struct("department", "commodity").alias("names"))
+    numbers = named.select("names").distinct().withColumn("category", F.row_number().over(by_name))
+    numbered = materialize(named.join(numbers, "names"))
+
+    categorised = card_lines(lines).join(numbered, "product_id")
+    spend = categorised.groupBy("household_key", "category").agg(F.sum(cents("sales_value")).alias("cents"))
+    biggest_first = Window.partitionBy("household_key").orderBy(F.desc("cents"), "category")
     whole_household = biggest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = spend.withColumns(
         {"category_rank": F.row_number().over(biggest_first), "all_cents": F.sum("cents").over(whole_household)}
     )
-    return ranked.where(F.col("category_rank") <= count).select(
-        "household_key",
-        "category_rank",
-        "department",
-        "commodity",
-        money("cents").alias("spend"),
-        rounded_ratio("cents", "all_cents", 4).cast("double").alias("spend_share"),
+    return (
+        ranked.where(F.col("category_rank") <= count)
+        .join(numbered.select("category", "names.*").distinct(), "category")
+        .select(
+            "household_key",
+            "category_rank",
+            "department",
+            "commodity",
+            money("cents").alias("spend"),
+            rounded_ratio("cents", "all_cents", 4).cast("double").alias("spend_share"),
+        )
     )
 
 
@@ -135,15 +143,20 @@ def recent_transactions(lines: DataFrame, count: int = 10) -> DataFrame:
     return ranked.where(F.col("line_rank") <= count)
 
 
-def with_home_store(last_stores: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE) -> DataFrame:
-    """Replace `last_store_id` by a store with a map point: that store if it is known and located, else the default."""
+def last_stores(lines: DataFrame) -> DataFrame:
+    """The store on each buyer's latest line, as `last_store_id`."""
+    return recent_transactions(lines, 1).select("household_key", F.col("store_id").alias("last_store_id"))
+
+
+def with_home_store(households: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE) -> DataFrame:
+    """Replace `last_store_id` by a store and its map point: that one if it is known and located, else the default."""
     point = F.struct("longitude", "latitude")
     located = stores.dropna(subset=["longitude", "latitude"]).select(
         F.col("store_id").alias("last_store_id"), point.alias("_point")
     )
     default_point = stores.where(F.col("store_id") == default_store).select(point).scalar()
     is_default = F.col("_point").isNull()
-    placed = last_stores.join(located, "last_store_id", "left").withColumns(
+    placed = households.join(located, "last_store_id", "left").withColumns(
         {
             "store_id": F.when(is_default, default_store).otherwise(F.col("last_store_id")),
             "is_default": is_default,
@@ -156,6 +169,5 @@ def with_home_store(last_stores: DataFrame, stores: DataFrame, default_store: in
 def home_stores(
     households: DataFrame, lines: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE
 ) -> DataFrame:
-    """Every household's home store: the one on its latest line, or the default."""
-    last = recent_transactions(lines, 1).select("household_key", F.col("store_id").alias("last_store_id"))
-    return with_home_store(households.join(last, "household_key", "left"), stores, default_store)
+    """Add every household's home store: the one on its latest line, or the default."""
+    return with_home_store(households.join(last_stores(lines), "household_key", "left"), stores, default_store)

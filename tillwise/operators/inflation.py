@@ -1,6 +1,6 @@
 """Consumer price indexes: from landed responses to monthly series and a weekly inflation table.
 
-`ppd_index`, for purchasing power decline, is the percentage by which the all-items index has risen since the base month.
+`ppd_index`, for purchasing power decline, is the percentage rise of the all-items index since the base month.
 After the first aggregation there is one row per month or day, so the windows here may span their whole input.
 """
 

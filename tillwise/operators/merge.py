@@ -47,11 +47,9 @@ def merge(
     updated = [name for name in (incoming.columns if update is None else update) if name not in key]
     old = stored.unionByName(incoming.limit(0), allowMissingColumns=True)
     new = incoming.unionByName(stored.limit(0), allowMissingColumns=True)
-    paired = (
-        old.withColumn("_is_stored", F.lit(True))
-        .alias("stored")
-        .join(new.withColumn("_is_incoming", F.lit(True)).alias("incoming"), _same_values(key), "full" if insert else "left")
-    )
+    marked_old = old.withColumn("_is_stored", F.lit(True)).alias("stored")
+    marked_new = new.withColumn("_is_incoming", F.lit(True)).alias("incoming")
+    paired = marked_old.join(marked_new, _same_values(key), "full" if insert else "left")
     is_new, is_incoming = F.col("_is_stored").isNull(), F.col("_is_incoming").isNotNull()
 
     def merged(name: str) -> Column:

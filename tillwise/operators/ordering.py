@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ColumnOrName
+from tillwise.functions.columns import ColumnOrName, first_match
 from tillwise.sources.scratch import materialize
 
 BinRule = Callable[[Column, Column, int], Column]
@@ -67,7 +67,7 @@ def even_runs(rank: Column, size: Column, bins: int) -> Column:
 
 
 def rank_quantiles(rank: Column, size: Column, bins: int) -> Column:
-    """Bin rule: cut the ranks at their own interpolated quantiles, so `max(1, ceil(bins * (rank - 1) / (size - 1)))`."""
+    """Bin rule: cut the ranks at their interpolated quantiles, `max(1, ceil(bins * (rank - 1) / (size - 1)))`."""
     steps = F.greatest(size - 1, F.lit(1))
     return F.greatest(_divide((rank - 1) * bins + steps - 1, steps), F.lit(1)).cast("int")
 
@@ -82,7 +82,8 @@ def with_bins(
     """Add one column per measure: the row's bin, from 1, when ranked by that measure ascending.
 
     Ties are broken by the unique `key`, so equal values may fall in different bins and a value that many rows share is
-    spread over many tasks. Several measures, which must have a common type, are ranked in one sort.
+    spread over many tasks. Measures must not be null. Several, of a common type, are ranked in one sort, which
+    finds the first row of every bin.
     """
     if len(measures) == 1:
         ((name, measure),) = measures.items()
@@ -90,12 +91,31 @@ def with_bins(
         return placed.withColumn(name, rule(F.col(name), F.lit(size), bins))
 
     stacked = rows.select("*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
-    placed, stacked_size = with_position(stacked, ["_measure", "_value", *key], "_position")
+    # One copy of each row keeps its columns, so that the input need not be computed or stored a second time.
+    is_first_copy = F.col("_measure") == 0
+    order = ["_measure", "_value", *key]
+    carried = [F.when(is_first_copy, F.col(name)).alias(name) for name in rows.columns if name not in key]
+    placed, stacked_size = with_position(stacked.select(*order, *carried), order, "_position")
+
     size = F.lit(stacked_size // len(measures)).cast("long")
-    binned = placed.withColumn("_bin", rule(F.col("_position") - F.col("_measure") * size, size, bins))
-    return binned.groupBy(*rows.columns).agg(
-        *[F.max(F.when(F.col("_measure") == index, F.col("_bin"))).alias(name) for index, name in enumerate(measures)]
-    )
+    rank = F.col("_position") - F.col("_measure") * size
+    opens_bin = (rank > 1) & (rule(rank, size, bins) != rule(rank - 1, size, bins))
+    # At most `bins - 1` rows per measure, highest bin first.
+    openers = sorted(placed.where(opens_bin).select(rule(rank, size, bins), *order).collect(), reverse=True)
+
+    def bin_by(index: int, measure: Column) -> Column:
+        place = [measure, *map(F.col, key)]
+        return first_match({number: _at_least(place, first) for number, of, *first in openers if of == index}, 1)
+
+    restored = placed.where(is_first_copy).select(*rows.columns)
+    return restored.withColumns({name: bin_by(index, measures[name]) for index, name in enumerate(measures)})
+
+
+def _at_least(columns: Sequence[Column], values: Sequence) -> Column:
+    """Whether the columns, compared one after another, are not below the values."""
+    if len(columns) == 1:
+        return columns[0] >= values[0]
+    return (columns[0] > values[0]) | ((columns[0] == values[0]) & _at_least(columns[1:], values[1:]))
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str = "list_rank") -> DataFrame:

@@ -50,7 +50,11 @@ def commodity_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
         lines.where(F.col("quantity") > 0)
         .join(goods, "product_id")
         .groupBy("commodity")
-        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("total_units"), sum_money("sales_value").alias("sales"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("quantity").alias("total_units"),
+            sum_money("sales_value").alias("sales"),
+        )
     )
 
 
@@ -79,7 +83,8 @@ def tier_profile(tiers: DataFrame, extremes: int = 10) -> DataFrame:
     price, tier = F.col("avg_unit_price"), F.col("price_tier")
     outermost_first = Window.partitionBy(tier).orderBy(F.when(tier == PREMIUM, -price).otherwise(price), "commodity")
     placed = tiers.withColumn("place", F.row_number().over(outermost_first))
-    names = F.array_sort(F.collect_list(F.when(F.col("place") <= extremes, F.struct("place", "commodity"))))["commodity"]
+    outermost = F.when(F.col("place") <= extremes, F.struct("place", "commodity"))
+    names = F.array_sort(F.collect_list(outermost))["commodity"]
     return placed.groupBy(tier).agg(
         F.count("*").alias("n_commodities"),
         F.avg(price).alias("mean_price"),
@@ -124,7 +129,9 @@ def _outer_tier_shares() -> list[Column]:
     ]
 
 
-def weekly_tier_share(tiered: DataFrame, weekly_inflation: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def weekly_tier_share(
+    tiered: DataFrame, weekly_inflation: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Budget and Premium shares of `tiered_lines` per week and calendar year, and how the first follows inflation."""
     weeks = tiered.groupBy(week_of().alias("week_num"), F.year(calendar.date_of()).alias("year")).agg(
         calendar.date_of(F.min("day")).alias("week_start_date"), *_cents_per_tier()
@@ -141,7 +148,8 @@ def tier_share_by_group(
     """Budget and Premium shares of `tiered_lines` per demographic group in low, middle and high inflation."""
     low, high = band_limits
     index = F.col("ppd_index")
-    band = first_match({f"Low PPD (< {low})": index < low, f"Mid PPD ({low}-{high})": index < high}, f"High PPD ({high}+)")
+    lower_bands = {f"Low PPD (< {low})": index < low, f"Mid PPD ({low}-{high})": index < high}
+    band = first_match(lower_bands, f"High PPD ({high}+)")
     bands = F.broadcast(weekly_inflation.select("week_num", band.alias("ppd_bucket")))
     banded = card_lines(tiered).join(bands, week_of() == F.col("week_num"))
     households = banded.groupBy("household_key", "ppd_bucket").agg(*_cents_per_tier())

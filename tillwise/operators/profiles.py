@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.context import WEATHER_COUNTS
-from tillwise.operators.households import DEFAULT_STORE, RECENT_LINE_COLUMNS, with_home_store
+from tillwise.operators.households import DEFAULT_STORE, RECENT_LINE_COLUMNS, home_stores, with_home_store
 from tillwise.sources.schemas import CLASSIFICATIONS
 
 PROFILE_VERSION = "profile_v1"
@@ -88,11 +88,16 @@ def with_labels(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     return with_list(profiles, labels, "segments", F.col("segment_label"), "segment_label")
 
 
-def with_store(profiles: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE) -> DataFrame:
-    """`nearest_store` is the store of the first of the `recent_transactions`, with a GeoJSON point."""
-    last_stores = profiles.withColumn("last_store_id", F.get("recent_transactions", 0)["store_id"])
+def with_store(
+    profiles: DataFrame, lines: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE
+) -> DataFrame:
+    """`nearest_store` is the home store with a GeoJSON point. Profiles that list their latest lines spare a scan."""
+    if "recent_transactions" in profiles.columns:
+        last_store = F.get("recent_transactions.store_id", 0)
+        placed = with_home_store(profiles.withColumn("last_store_id", last_store), stores, default_store)
+    else:
+        placed = home_stores(profiles, lines, stores, default_store)
     point = F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates"))
-    placed = with_home_store(last_stores, stores, default_store)
     return placed.select(*profiles.columns, F.struct("store_id", point.alias("location")).alias("nearest_store"))
 
 
@@ -108,7 +113,8 @@ def with_rfm(profiles: DataFrame, rfm: DataFrame) -> DataFrame:
 
 def stamped(profiles: DataFrame, as_of: datetime, version: str = PROFILE_VERSION) -> DataFrame:
     """Complete new profiles with their id, empty scores, time stamps and version."""
-    no_scores = [F.lit(0 if name == "churn_risk_score" else None).cast(kind).alias(name) for name, kind in SCORE_TYPES.items()]
+    unscored = {"churn_risk_score": 0}
+    no_scores = [F.lit(unscored.get(name)).cast(kind).alias(name) for name, kind in SCORE_TYPES.items()]
     return profiles.select(profile_id(), "*").withColumns(
         {
             "ml_scores": F.struct(*no_scores),
@@ -152,4 +158,4 @@ def flatten(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
         for inner in getattr(field.dataType, "names", ())
         if inner not in profiles.columns
     }
-    return profiles.select(*[(views[name] if name in views else F.col(paths.get(name, name))).alias(name) for name in columns])
+    return profiles.select(*[views.get(name, F.col(paths.get(name, name))).alias(name) for name in columns])

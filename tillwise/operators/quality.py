@@ -30,7 +30,8 @@ REQUIRED_PROFILE_FIELDS = (
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`n_rows` of each table."""
-    return stack(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
+    n_rows = F.count("*").alias("n_rows")
+    return stack(rows.agg(F.lit(name).alias("table_name"), n_rows) for name, rows in tables.items())
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,7 +61,8 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`n_rows` and `n_null` for every column of each table."""
 
     def count_in(name: str, rows: DataFrame) -> DataFrame:
-        nulls = rows.agg(F.count("*").alias("n_rows"), *[F.count_if(F.isnull(column)).alias(column) for column in rows.columns])
+        per_column = [F.count_if(F.isnull(column)).alias(column) for column in rows.columns]
+        nulls = rows.agg(F.count("*").alias("n_rows"), *per_column)
         return nulls.unpivot("n_rows", rows.columns, "column_name", "n_null").withColumn("table_name", F.lit(name))
 
     return stack(count_in(*table) for table in tables.items()).select("table_name", "column_name", "n_rows", "n_null")
@@ -80,7 +82,9 @@ def unmatched_keys(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFr
         return counted.select(F.lit(name).alias("table_name"), column_name, "key_value", "n_rows")
 
     used = stack(keys_of(name, rows) for name, rows in tables.items() if set(rows.columns) & set(parents))
-    known = stack(parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value")) for key, parent in parents.items())
+    known = stack(
+        parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value")) for key, parent in parents.items()
+    )
     return used.join(known, ["column_name", "key_value"], "left_anti").select(*used.columns)
 
 

@@ -21,7 +21,8 @@ def retention_audiences(scored: DataFrame, thresholds: Sequence[Decimal] = RISK_
     threshold = each_of(map(decimal_constant, thresholds)).alias("threshold")
     rows = scored.select(threshold, "household_key", "churn_risk_score", "clv_tier", "rfm_segment")
     is_at_risk = F.col("churn_risk_score") >= F.col("threshold")
-    worth = F.col("clv_tier") == HIGH_VALUE, F.col("clv_tier") == MID_VALUE, F.col("rfm_segment").isin(*PRIORITY_SEGMENTS)
+    tier = F.col("clv_tier")
+    worth = tier == HIGH_VALUE, tier == MID_VALUE, F.col("rfm_segment").isin(*PRIORITY_SEGMENTS)
     return rows.withColumns({name: is_at_risk & is_worth_it for name, is_worth_it in zip(AUDIENCES, worth)})
 
 
@@ -35,4 +36,5 @@ def riskiest_members(
 ) -> DataFrame:
     """The members of one audience with the highest scores."""
     members = audiences.where((F.col("threshold") == threshold) & F.col(audience)).drop(*AUDIENCES)
-    return top_rows(members, [F.desc("churn_risk_score"), "household_key"], count).withColumn("audience", F.lit(audience))
+    riskiest = top_rows(members, [F.desc("churn_risk_score"), "household_key"], count)
+    return riskiest.withColumn("audience", F.lit(audience))

@@ -53,7 +53,8 @@ def daily_readings(parsed: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
             "position", "entry"
         ),
     )
-    dated = entries.withColumn("calendar_date", iso_date("entry.time")).withColumn("day", calendar.day_of("calendar_date"))
+    dated = entries.withColumn("calendar_date", iso_date("entry.time"))
+    dated = dated.withColumn("day", calendar.day_of("calendar_date"))
     landing_order = F.struct("payload_id", "position")
     return (
         dated.where(calendar.covers())
@@ -173,4 +174,5 @@ def department_lift(sales: DataFrame, per_day_of: DataFrame | None = None, basel
     lift = F.when(~is_baseline, percent(cents("total_sales") * F.col("_base.count") - expected, expected))
     lifted = counted.withColumn("_base", base).select(*sales.columns, lift.alias("sales_lift_pct"))
     highest_first = Window.partitionBy("weather_condition").orderBy(F.desc_nulls_last("sales_lift_pct"), "department")
-    return lifted.withColumn("lift_rank", F.when(F.col("sales_lift_pct").isNotNull(), F.row_number().over(highest_first)))
+    rank = F.when(F.col("sales_lift_pct").isNotNull(), F.row_number().over(highest_first))
+    return lifted.withColumn("lift_rank", rank)

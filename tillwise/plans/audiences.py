@@ -67,7 +67,7 @@ def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def households_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household whose home store lies in the home market, marking the ten nearest to its centre."""
-    nearby = audiences.nearest_households(Dataset(spark, data_dir).profiles("recent", "store"))
+    nearby = audiences.nearest_households(Dataset(spark, data_dir).profiles("store"))
     return flatten(
         nearby.withColumnRenamed("is_nearest", "is_nearest_ten"),
         ["household_key", "store_id", "distance_metres", "distance_miles", "is_nearest_ten", "n_within"],
@@ -79,14 +79,14 @@ def local_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     measures = ["distance_miles", "days_since_last_purchase", "lifetime_spend"]
     return flatten(
-        _with_own_categories(audiences.local_overdue(data.profiles("totals", "recent", "store")), data),
+        _with_own_categories(audiences.local_overdue(data.profiles("totals", "store")), data),
         ["household_key", "list_rank", "store_id", *measures, "top_commodity", "n_matching"],
     )
 
 
 def audience_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and behaviour of the four standard marketing audiences."""
-    built = Dataset(spark, data_dir).profiles("rfm", "recent", "store")
+    built = Dataset(spark, data_dir).profiles("rfm", "store")
     profiles = materialize(built.select("rfm_segment", "financial_metrics", "nearest_store"))
     return audiences.audience_stats(profiles, audiences.standard_audiences(profiles))
 
@@ -103,4 +103,4 @@ def lapsed_high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores that are home to the most households."""
-    return audiences.store_catchment(Dataset(spark, data_dir).profiles("rfm", "recent", "store"))
+    return audiences.store_catchment(Dataset(spark, data_dir).profiles("rfm", "store"))

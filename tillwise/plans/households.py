@@ -6,7 +6,8 @@ from tillwise.dataset import Dataset
 from tillwise.operators import households, segments
 from tillwise.sources.scratch import materialize
 
-_RFM_COLUMNS = ("household_key", "days_since_last_purchase", "total_trips", "lifetime_spend", "r_score", "f_score", "m_score")
+_RFM_MEASURES = ("days_since_last_purchase", "total_trips", "lifetime_spend")
+_RFM_COLUMNS = ("household_key", *_RFM_MEASURES, "r_score", "f_score", "m_score")
 
 
 def household_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def profile_health(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def profile_rfm_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the RFM segments into the stored profiles. A warehouse without profiles first gets ones with labels only."""
+    """Write the RFM segments into the stored profiles. An empty warehouse first gets profiles with labels only."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.exists(PROFILES):
         warehouse.replace(PROFILES, stamped(data.profiles("labels"), now()))

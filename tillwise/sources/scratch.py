@@ -15,15 +15,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset. It then gets a temporary folder, which is removed when Python exits.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    temporary = tempfile.mkdtemp(prefix="tillwise-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    spark.sparkContext.setCheckpointDir(temporary)
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if context.getCheckpointDir() is None:
+        # MLlib cuts the lineage of a long training run only if the context knows the folder too.
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder `<root>/<table>/v<number>` and ends by creating a small `_commit.json` in it, which
 names the folders that make up the table. Readers follow the newest commit, so a job that stops midway changes nothing,
-and a job may read the table it is about to replace. Nothing is overwritten or deleted. A table has one writer at a time.
+and a job may read the table it is about to replace. Nothing is overwritten or deleted. A table has a single writer.
 """
 
 import json
@@ -95,7 +95,9 @@ class Warehouse:
         modified = counts.get(merge.MODIFIED, 0)
         return MergeCounts(modified + counts.get(merge.UNCHANGED, 0), modified, counts.get(merge.INSERTED, 0))
 
-    def _write(self, table: str, rows: DataFrame, schema: StructType, kept: list[str], batch_id: int | None) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, schema: StructType, kept: list[str], batch_id: int | None
+    ) -> DataFrame:
         if batch_id is None:
             batch_id = (self._latest_commit(table) or {}).get("batch_id")
         version = f"v{max((int(name[1:]) for name in self._versions(table)), default=0) + 1:08d}"

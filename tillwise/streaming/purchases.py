@@ -50,10 +50,11 @@ def start_weekly_spend(
 def start_household_metrics(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each buyer's financial metrics current. Absence moves on for every buyer, whether in the batch or not."""
     carded, day = households.card_lines(lines), F.col("day")
+    amounts = lines.select("household_key", day, cents("sales_value").alias("cents"))
     increments = stack(
         [
             # Lines without a card keep a row of totals too, since they can hold the latest day.
-            lines.select("household_key", cents("sales_value").alias("cents"), day.alias("first_day"), day.alias("last_day")),
+            amounts.withColumns({"first_day": day, "last_day": day}).drop("day"),
             _distinct_count(carded, "household_key", "basket_id", "total_trips"),
             _distinct_count(carded, "household_key", "day", "distinct_days"),
         ]
@@ -63,7 +64,7 @@ def start_household_metrics(lines: DataFrame, warehouse: Warehouse, every: str |
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = accumulate(warehouse, f"{HOUSEHOLD_METRICS}_totals", batch, ["household_key"], combiners, batch_id)
         buyers = households.card_lines(totals).select(
-            "household_key", money("cents").alias("lifetime_spend"), "total_trips", "distinct_days", "first_day", "last_day"
+            "household_key", money("cents").alias("lifetime_spend"), *totals.drop("household_key", "cents").columns
         )
         derived = {
             "avg_basket_value": households.basket_value(),

@@ -33,7 +33,11 @@ def start_redemption_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         checked = check_rows(REDEMPTIONS, batch, {"campaign_id": campaigns, "household_key": households})
         new = _not_stored(accepted_rows(REDEMPTIONS, checked), warehouse)
-        additions = {QUARANTINE: rejected_rows(checked), REDEMPTION_FACT: redemption_fact(new, coupons), REDEMPTIONS.name: new}
+        additions = {
+            QUARANTINE: rejected_rows(checked),
+            REDEMPTION_FACT: redemption_fact(new, coupons),
+            REDEMPTIONS.name: new,
+        }
         for table, rows in additions.items():
             if not warehouse.has_batch(table, batch_id):
                 warehouse.append(table, rows, batch_id)

@@ -1,7 +1,7 @@
 """What all streams share: reading arriving files, saved progress, and adding a batch to stored totals exactly once.
 
-No row is ever too late, so there are no watermarks, and the state that remembers distinct keys grows with them. It is
-kept in RocksDB, on disk, unless the session has chosen a state store itself.
+No row is ever too late, so there are no watermarks, and the state that remembers distinct keys grows with them. The
+recommended session settings therefore keep it in RocksDB, on disk.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -24,7 +24,9 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start(stream: DataFrame, name: str, handle: BatchHandler, warehouse: Warehouse, every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, name: str, handle: BatchHandler, warehouse: Warehouse, every: str | None
+) -> StreamingQuery:
     """Start a stream whose progress is saved in the warehouse, continuing where an earlier one of that name stopped.
 
     It looks for new files at the interval `every`, such as "5 minutes"; without one it ends when it has caught up.

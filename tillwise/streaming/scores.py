@@ -13,8 +13,12 @@ from tillwise.streaming.runner import accumulate, add_up, first_sightings, start
 
 LATEST_SCORES, QUARANTINE = "live_churn_scores", "quarantine_scoring_requests"
 
+_RESULTS = ("churn_risk_score", "churn_label", "clv_segment", "model_version")
 
-def start_score_sync(incoming: DataFrame, bundle: Bundle, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+
+def start_score_sync(
+    incoming: DataFrame, bundle: Bundle, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each household's most recently received score, and its number of scored requests, current."""
     # The state remembers ids only. The requests travel beside the new ids and are matched with them in each batch.
     new_ids = first_sightings(incoming, ["request_id"]).withColumnRenamed("request_id", "new_id")
@@ -28,7 +32,7 @@ def start_score_sync(incoming: DataFrame, bundle: Bundle, warehouse: Warehouse,
             warehouse.append(QUARANTINE, requests.rejected(validated), batch_id)
 
         # Structs compare field by field with null lowest, so the greatest one is the latest request.
-        answer = F.struct("received_at", "request_id", "churn_risk_score", "churn_label", "clv_segment", "model_version")
+        answer = F.struct("received_at", "request_id", *_RESULTS)
         scored = requests.score(validated, bundle).where(F.col("household_key").isNotNull())
         increments = scored.select("household_key", F.lit(1).alias("n_scored"), answer.alias("latest"))
         combiners = {"n_scored": add_up, "latest": F.max}
