@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
+from tillwise.dataset import Dataset
+from tillwise.jobs.modelling import train_models
+from tillwise.models.bundle import Bundle
 from tillwise.session import get_session
 from tillwise.sources.warehouse import Warehouse
 
@@ -30,6 +33,16 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession, sample_dir: str) -> Dataset:
+    return Dataset(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def bundle(sample: Dataset) -> Bundle:
+    return train_models(sample)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -54,7 +54,7 @@ def shap_values(model: ChurnModel, features: DataFrame) -> DataFrame:
 def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float, Path]]:
     """Every leaf's contribution to the log-odds, with the path to it. Only a saved model shows its nodes to Python."""
     folder = new_folder(spark, "trees")
-    model.trees.save(folder)
+    model.trees.save(str(folder))
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     nodes = {(node.treeID, node.id): node for node in saved.collect()}
 

@@ -109,10 +109,7 @@ def elbow(
     """For each number of clusters, the lowest sum of squared distances found and the share of variation explained."""
     scaling = Scaling.of(buyers, features)
     total = float(scaling.n_rows * sum(deviation > 0 for deviation in scaling.deviations))
-    if total:
-        costs = [best.cost for best in _best_clusterings(buyers, scaling, cluster_counts, starts, _SETTLED_COST)]
-    else:
-        costs = [0.0] * len(cluster_counts)
+    costs = [best.cost for best in _best_clusterings(buyers, scaling, cluster_counts, starts, _SETTLED_COST)]
     return result_table(
         buyers.sparkSession,
         [
@@ -134,6 +131,9 @@ def _best_clusterings(
     buyers: DataFrame, scaling: Scaling, cluster_counts: Sequence[int], starts: int, tolerance: float
 ) -> list[_Clustering]:
     """MLlib makes one start per fit, so the fits run side by side over one cached copy of the points."""
+    if not any(scaling.deviations):
+        # All buyers are the same point, which MLlib cannot cluster.
+        return [_Clustering(0.0, [[0.0] * len(scaling.features)])] * len(cluster_counts)
     points = training_layout(buyers.select("household_key", *scaling.features), scaling.n_rows)
     points = points.select(array_to_vector(F.array(*scaling.standardised())).alias("features")).persist()
 

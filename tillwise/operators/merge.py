@@ -17,6 +17,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Add, as nulls, the columns that only `other` has."""
+    lacking = [field for field in other.schema if field.name not in rows.columns]
+    return rows.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in lacking])
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's first row in `order`. Every task drops its own later rows first, so a hot key shuffles little."""
     numbered = rows.withColumn("_turn", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
@@ -45,8 +51,7 @@ def merge(
     updated columns except the `stamps`) or untouched (not among the incoming rows).
     """
     updated = [name for name in (incoming.columns if update is None else update) if name not in key]
-    old = stored.unionByName(incoming.limit(0), allowMissingColumns=True)
-    new = incoming.unionByName(stored.limit(0), allowMissingColumns=True)
+    old, new = with_columns_of(stored, incoming), with_columns_of(incoming, stored)
     marked_old = old.withColumn("_is_stored", F.lit(True)).alias("stored")
     marked_new = new.withColumn("_is_incoming", F.lit(True)).alias("incoming")
     paired = marked_old.join(marked_new, _same_values(key), "full" if insert else "left")

@@ -40,8 +40,10 @@ def department_scorecard(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def metrics_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh all four sections of the metric store and read it back. Refreshing again changes only the times."""
-    store = store_metrics(compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, output_dir), now())
+    """Refresh all four sections of the metric store, twice over to show that nothing doubles, and read it back."""
+    metrics, warehouse = compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, output_dir)
+    store_metrics(metrics, warehouse, now())
+    store = store_metrics(metrics, warehouse, now())
     return store.join(findings.section_summary(store), "section").select("section", *_SHOWN, "n_metrics")
 
 

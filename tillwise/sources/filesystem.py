@@ -2,13 +2,15 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder. `location / "name"` is a child of it, and `str(location)` is its path."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession | SparkContext, path: str) -> None:
         self._spark = spark
         self._path = str(path).rstrip("/")
 
@@ -51,6 +53,22 @@ class Location:
         if not system.rename(draft, path):
             raise OSError(f"Could not create {self}")
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """A folder under a name that nothing has used before, which its maker may therefore remove."""
+
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent._spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+    def remove_when_spark_exits(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)

@@ -3,10 +3,15 @@
 import atexit
 import shutil
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources.filesystem import Location, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,9 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tillwise-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+@cache
+def _application_folder(context: SparkContext, shared: str) -> OwnFolder:
+    folder = OwnFolder(Location(context, shared), "tillwise")
+    folder.remove_when_spark_exits()
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in the shared one. It lasts until the Spark application exits."""
+    return OwnFolder(_application_folder(spark.sparkContext, shared_folder(spark)), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors. Unlike a checkpoint, it is compressed, is read column by column
     and has a known size, so Spark broadcasts it in a join exactly when it really is small.
     """
+    return _write(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but removed at the end of the block: for streams, which would otherwise fill the folder."""
     folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _write(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -31,11 +31,11 @@ class MergeCounts:
 
 
 class Warehouse:
-    """The tables under one root folder; without `root`, under a new folder in the shared scratch folder."""
+    """The tables under one root folder; without `root`, in a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = Location(spark, root or new_folder(spark, "warehouse"))
+        self.root = Location(spark, root) if root else new_folder(spark, "warehouse")
 
     def tables(self) -> list[str]:
         return [name for name in self.root.child_names() if self.exists(name)]
@@ -67,7 +67,7 @@ class Warehouse:
         if commit is None:
             return self.replace(table, rows, batch_id)
         stored = self._rows_of(table, commit)
-        aligned = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        aligned = merge.with_columns_of(rows, stored).select(*dict.fromkeys(stored.columns + rows.columns))
         if aligned.dtypes[: len(stored.dtypes)] != stored.dtypes:
             raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {stored.dtypes}")
         return self._write(table, aligned, aligned.schema, commit["folders"], batch_id)
@@ -87,9 +87,11 @@ class Warehouse:
         insert: bool = True,
         stamps: Sequence[str] = (),
     ) -> MergeCounts:
-        """Merge rows into the table as `operators.merge.merge` describes, creating it if need be."""
-        stored = self.read(table) if self.exists(table) else rows.limit(0)
-        merged = merge.merge(stored, rows, key, update, insert, stamps)
+        """Merge rows into the table as `operators.merge.merge` describes. With `insert`, it need not exist yet."""
+        if insert and not self.exists(table):
+            return MergeCounts(matched=0, modified=0, inserted=self.replace(table, rows).count())
+        merged = merge.merge(self.read(table), rows, key, update, insert, stamps)
+        # The kind of change is written along with each row, but left out of the table's schema, and counted afterwards.
         written = self._write(table, merged, merged.drop(merge.CHANGE).schema, [], None)
         counts = dict(written.groupBy(merge.CHANGE).count().collect())
         modified = counts.get(merge.MODIFIED, 0)

@@ -12,7 +12,7 @@ from tillwise.functions.days import DEFAULT_CALENDAR, Calendar, week_of
 from tillwise.functions.exact import cents, money
 from tillwise.operators import households, lift, trends
 from tillwise.operators.merge import stack
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import accumulate, add_up, first_sightings, start
 
@@ -110,9 +110,10 @@ def start_campaign_lift(
         activity = batch.groupBy("household_key", "day", "previous_day").agg(
             add_up("baskets").alias("baskets"), add_up("cents").alias("cents")
         )
-        increments = lift.window_totals(materialize(activity), standing_events)
         combiners = dict.fromkeys(lift.WINDOW_TOTALS, add_up)
-        totals = accumulate(warehouse, f"{CAMPAIGN_LIFT}_totals", increments, lift.EVENT_KEY, combiners, batch_id)
+        with materialized(activity) as stored:
+            changes = lift.window_totals(stored, standing_events)
+            totals = accumulate(warehouse, f"{CAMPAIGN_LIFT}_totals", changes, lift.EVENT_KEY, combiners, batch_id)
         warehouse.replace(CAMPAIGN_LIFT, lift.lift_by_campaign(totals))
 
     return start(_activity_changes(lines), CAMPAIGN_LIFT, publish, warehouse, every)

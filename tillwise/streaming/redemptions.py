@@ -8,9 +8,9 @@ from tillwise.concurrency import run_each
 from tillwise.jobs.campaign_tables import REDEMPTION_FACT, accepted_rows, check_rows, rejected_rows
 from tillwise.operators.campaigns import REDEMPTIONS, redemption_fact
 from tillwise.operators.merge import missing_from
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import start
+from tillwise.streaming.runner import append_once, start
 
 QUARANTINE = f"quarantine_{REDEMPTIONS.name}"
 
@@ -29,26 +29,24 @@ def start_redemption_ingest(
     They are written last: until then, a batch that is replayed finds the same redemptions new.
     """
     campaigns, households, coupons = run_each(warehouse.spark, materialize, (campaigns, households, coupons))
+    parents = {"campaign_id": campaigns, "household_key": households}
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = check_rows(REDEMPTIONS, batch, {"campaign_id": campaigns, "household_key": households})
-        new = _not_stored(accepted_rows(REDEMPTIONS, checked), warehouse)
-        additions = {
-            QUARANTINE: rejected_rows(checked),
-            REDEMPTION_FACT: redemption_fact(new, coupons),
-            REDEMPTIONS.name: new,
-        }
-        for table, rows in additions.items():
-            if not warehouse.has_batch(table, batch_id):
-                warehouse.append(table, rows, batch_id)
+        with (
+            materialized(check_rows(REDEMPTIONS, batch, parents)) as checked,
+            materialized(_not_stored(accepted_rows(REDEMPTIONS, checked), warehouse)) as new,
+        ):
+            append_once(warehouse, QUARANTINE, rejected_rows(checked), batch_id)
+            append_once(warehouse, REDEMPTION_FACT, redemption_fact(new, coupons), batch_id)
+            append_once(warehouse, REDEMPTIONS.name, new, batch_id)
 
     return start(raw, REDEMPTIONS.name, ingest, warehouse, every)
 
 
 def _not_stored(redemptions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Only stored rows within the batch's span of days are compared, so older files are skipped by their statistics."""
-    if warehouse.exists(REDEMPTIONS.name):
-        first_day, last_day = redemptions.agg(F.min("day"), F.max("day")).first()
-        stored = warehouse.read(REDEMPTIONS.name).where(F.col("day").between(first_day, last_day))
-        redemptions = missing_from(stored, redemptions, REDEMPTIONS.columns)
-    return materialize(redemptions)
+    if not warehouse.exists(REDEMPTIONS.name):
+        return redemptions
+    first_day, last_day = redemptions.agg(F.min("day"), F.max("day")).first()
+    stored = warehouse.read(REDEMPTIONS.name).where(F.col("day").between(first_day, last_day))
+    return missing_from(stored, redemptions, REDEMPTIONS.columns)

@@ -48,6 +48,12 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return seen.where(F.col("_first") == F.col("_last")).select(*key)
 
 
+def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append one batch's rows, unless the table already holds that batch."""
+    if not warehouse.has_batch(table, batch_id):
+        warehouse.append(table, rows, batch_id)
+
+
 def add_up(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0))
 

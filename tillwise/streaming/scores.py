@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.models import requests
 from tillwise.models.bundle import Bundle
 from tillwise.operators.merge import stack
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import accumulate, add_up, first_sightings, start
+from tillwise.streaming.runner import accumulate, add_up, append_once, first_sightings, start
 
 LATEST_SCORES, QUARANTINE = "live_churn_scores", "quarantine_scoring_requests"
 
@@ -24,19 +24,23 @@ def start_score_sync(
     new_ids = first_sightings(incoming, ["request_id"]).withColumnRenamed("request_id", "new_id")
 
     def sync(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        first_seen = arrived.select(F.col("new_id").alias("request_id"))
-        fresh = arrived.drop("new_id").distinct().join(first_seen, "request_id", "left_semi")
-        validated = materialize(requests.validate(fresh, bundle))
-        if not warehouse.has_batch(QUARANTINE, batch_id):
-            warehouse.append(QUARANTINE, requests.rejected(validated), batch_id)
-
-        # Structs compare field by field with null lowest, so the greatest one is the latest request.
-        answer = F.struct("received_at", "request_id", *_RESULTS)
-        scored = requests.score(validated, bundle).where(F.col("household_key").isNotNull())
-        increments = scored.select("household_key", F.lit(1).alias("n_scored"), answer.alias("latest"))
-        combiners = {"n_scored": add_up, "latest": F.max}
-        totals = accumulate(warehouse, f"{LATEST_SCORES}_totals", increments, ["household_key"], combiners, batch_id)
-        warehouse.replace(LATEST_SCORES, totals.select("household_key", "n_scored", "latest.*"))
+        with materialized(batch) as arrived, materialized(requests.validate(_fresh(arrived), bundle)) as validated:
+            append_once(warehouse, QUARANTINE, requests.rejected(validated), batch_id)
+            _keep_latest(requests.score(validated, bundle), warehouse, batch_id)
 
     return start(stack([incoming, new_ids]), LATEST_SCORES, sync, warehouse, every)
+
+
+def _fresh(arrived: DataFrame) -> DataFrame:
+    """One copy of each request that no earlier batch had."""
+    first_seen = arrived.select(F.col("new_id").alias("request_id"))
+    return arrived.drop("new_id").distinct().join(first_seen, "request_id", "left_semi")
+
+
+def _keep_latest(scored: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+    # Structs compare field by field with null lowest, so the greatest one is the latest request.
+    answer = F.struct("received_at", "request_id", *_RESULTS).alias("latest")
+    increments = scored.dropna(subset="household_key").select("household_key", F.lit(1).alias("n_scored"), answer)
+    combiners = {"n_scored": add_up, "latest": F.max}
+    totals = accumulate(warehouse, f"{LATEST_SCORES}_totals", increments, ["household_key"], combiners, batch_id)
+    warehouse.replace(LATEST_SCORES, totals.select("household_key", "n_scored", "latest.*"))
