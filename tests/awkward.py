@@ -52,9 +52,9 @@ def awkward_tables(seed: int, n_baskets: int = 1500) -> dict[str, list]:
             (3, "Far", None, 0.0, 0.0),
             (4, "Unplaced", None, None, -96.67),
         ],
-        "household_labels": sorted(
-            {(draw.randrange(62), pick(["Price Sensitive", "price sensitive", "Other", "常客"])) for _ in range(70)}
-        ),
+        "household_labels": [
+            (draw.randrange(62), pick(["Price Sensitive", "price sensitive", "Other", "常客"])) for _ in range(70)
+        ],
         "campaign_desc": [
             (20, 1, "TypeC", 1, 700),
             (1, 1, "TypeA", 150, 200),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, keyed, rows_of
 from tillwise.jobs import modelling
 from tillwise.models import churn, evaluation, explain, features
-from tillwise.models.results import result_table
 from tillwise.models.split import stratified_split
 from tillwise.operators import segments
+from tillwise.sources.local import small_table
 
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 TOY_FEATURES = ("a", "b", "c", "constant")
@@ -29,7 +29,7 @@ def toy_buyers(spark, size: int, churn_rule):
     draw = random.Random(size)
     values = [(draw.random(), draw.choice([None, draw.random()]), float(draw.randrange(3))) for _ in range(size)]
     rows = [(key, a, b, c, 1.0, int(churn_rule(a, b or 0, c, draw.random()))) for key, (a, b, c) in enumerate(values)]
-    return result_table(spark, rows, "household_key long, a double, b double, c double, constant double, churn int")
+    return small_table(spark, rows, "household_key long, a double, b double, c double, constant double, churn int")
 
 
 @pytest.fixture(scope="module")
@@ -150,7 +150,7 @@ def test_contributions_add_up_to_every_buyers_score(sample, bundle, warehouse):
 def test_ranking_metrics_and_the_curve_match_their_definitions(spark, as_if_large):
     draw = random.Random(3)
     scored = pd.DataFrame([(draw.randrange(40) / 40, draw.randrange(2)) for _ in range(300)], columns=["score", "churn"])
-    table = result_table(spark, scored.itertuples(index=False), "score double, churn int")
+    table = small_table(spark, scored.itertuples(index=False), "score double, churn int")
     precision = {score: scored.churn[scored.score >= score].mean() for score in scored.score}
     metrics = evaluation.ranking_metrics(table).first()
     assert metrics.roc_auc == pytest.approx(pairwise_auc(scored, "score"))
@@ -161,7 +161,7 @@ def test_ranking_metrics_and_the_curve_match_their_definitions(spark, as_if_larg
 
 
 def test_classification_report_of_a_worked_example(spark):
-    table = result_table(spark, [(0.9, 1), (0.5, 0), (0.2, 0), (0.1, 0)], "score double, churn int")
+    table = small_table(spark, [(0.9, 1), (0.5, 0), (0.2, 0), (0.1, 0)], "score double, churn int")
     report = keyed(evaluation.classification_report(table, thresholds=[Decimal("0.5")]), "report_row")
     columns = ("support", "n_predicted", "n_correct", "precision_value", "recall", "accuracy")
     assert [report["At Risk"][name] for name in columns] == [1, 2, 1, 0.5, 1, 0.75]

@@ -13,12 +13,12 @@ from tillwise.functions.days import Calendar
 from tillwise.functions.exact import cents, money, rounded_double, rounded_ratio
 from tillwise.functions.geo import Area
 from tillwise.functions.statistics import correlation
-from tillwise.models.results import result_table
+from tillwise.sources.local import small_table
 
 
 def evaluate(spark, expression, data_type, values):
     """The expression's value for each input, which it finds in the column `x`."""
-    table = result_table(spark, [(value,) for value in values], f"x {data_type}")
+    table = small_table(spark, [(value,) for value in values], f"x {data_type}")
     return [row[0] for row in table.select(expression).collect()]
 
 
@@ -26,7 +26,7 @@ def evaluate(spark, expression, data_type, values):
 @given(st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(-(10**9), 10**9)), max_size=50))
 def test_ratios_round_like_exact_fractions(spark, drawn):
     pairs = [*drawn, (1, 8), (-1, 8), (3, 8), (1005, 1000), (5, 0), (124_999_999_999, 10**12)]
-    found = result_table(spark, pairs, "a long, b long").select(
+    found = small_table(spark, pairs, "a long, b long").select(
         rounded_ratio("a", "b", 2), rounded_ratio("a", "b", 2, half_even=True)
     )
     for (a, b), (away, even) in zip(pairs, found.collect()):
@@ -86,7 +86,7 @@ def test_distance_along_the_equator(spark):
     [([(1, 2), (2, 0), (9, None)], -1), ([(0.1, 1), (0.1, 2), (0.1, 4), (5, None)], None), ([(1, 1)], None)],
 )
 def test_correlation_is_null_where_undefined(spark, pairs, expected):
-    table = result_table(spark, pairs, "x double, y double")
+    table = small_table(spark, pairs, "x double, y double")
     assert table.agg(correlation("x", "y")).first()[0] == pytest.approx(expected)
 
 

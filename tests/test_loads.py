@@ -11,9 +11,9 @@ from tillwise.dataset import Dataset
 from tillwise.functions.days import Calendar
 from tillwise.jobs import campaign_tables, context_tables, metric_store, star_schema
 from tillwise.jobs.refresh import STAGE_LOG, STAGES, Refresh
-from tillwise.models.results import result_table
 from tillwise.plans import sql
 from tillwise.sources.files import InputFolder, write_csv
+from tillwise.sources.local import small_table
 from tillwise.sources.warehouse import Warehouse
 
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
@@ -101,7 +101,7 @@ def test_a_campaign_load_needs_its_parent_tables(spark, campaign_files):
 def test_an_older_redemption_fact_gains_coupon_codes(spark, campaign_files, warehouse):
     older = [(10, 6, 1, 1), (10, 2, 1, 1)]
     schema = "household_key long, day int, campaign_id long, product_id long"
-    warehouse.replace(campaign_tables.REDEMPTION_FACT, result_table(spark, older, schema))
+    warehouse.replace(campaign_tables.REDEMPTION_FACT, small_table(spark, older, schema))
     campaign_tables.load_campaign_files(campaign_files, warehouse)
     stored = rows_of(warehouse.read(campaign_tables.REDEMPTION_FACT), "day", "product_id", "coupon_upc")
     assert stored == [(2, 1, None), (6, 1, 70), (6, 2, 70), (7, None, 71)]
@@ -146,8 +146,8 @@ def test_a_stored_week_takes_new_indexes_but_keeps_its_month(spark, awkward_dir,
 
 def test_the_metric_store_keeps_metrics_that_a_run_does_not_produce(spark, warehouse):
     schema = "section string, metric_name string, metric_value decimal(18,4)"
-    metric_store.store_metrics(result_table(spark, [("s", "a", Decimal(1)), ("s", "b", Decimal(2))], schema), warehouse, NOON)
-    stored = metric_store.store_metrics(result_table(spark, [("s", "a", None)], schema), warehouse, NOON)
+    metric_store.store_metrics(small_table(spark, [("s", "a", Decimal(1)), ("s", "b", Decimal(2))], schema), warehouse, NOON)
+    stored = metric_store.store_metrics(small_table(spark, [("s", "a", None)], schema), warehouse, NOON)
     assert rows_of(stored, "metric_name", "metric_value") == [("a", None), ("b", 2)]
 
 

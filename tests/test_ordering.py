@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed, plan_of, rows_of
-from tillwise.models.results import result_table
 from tillwise.operators import ordering, quantiles
+from tillwise.sources.local import small_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -34,7 +34,7 @@ def skewed_rows(size: int) -> list[tuple]:
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_positions_follow_the_order(spark, size):
     rows = skewed_rows(size)
-    placed, count = ordering.with_position(result_table(spark, rows, SCHEMA), [F.desc("level"), "id"])
+    placed, count = ordering.with_position(small_table(spark, rows, SCHEMA), [F.desc("level"), "id"])
     expected = [row[0] for row in sorted(rows, key=lambda row: (-row[2], row[0]))]
     assert count == size
     assert rows_of(placed, "position", "id") == list(enumerate(expected, start=1))
@@ -42,7 +42,7 @@ def test_positions_follow_the_order(spark, size):
 
 def test_bin_rules_match_ntile_and_qcut(spark):
     pairs = [(rank, size) for size in range(2, 60) for rank in range(1, size + 1)]
-    table = result_table(spark, pairs, "rank long, size long")
+    table = small_table(spark, pairs, "rank long, size long")
     for bins in (3, 4, 5):
         rules = [rule(F.col("rank"), F.col("size"), bins) for rule in (ordering.even_runs, ordering.rank_quantiles)]
         runs, cuts = zip(*table.select(*rules).collect())
@@ -56,7 +56,7 @@ def test_bin_rules_match_ntile_and_qcut(spark):
 def test_binning_several_measures_equals_binning_each(spark, size):
     rows = skewed_rows(size)
     measures = {"rising": F.col("level"), "falling": -F.col("level")}
-    binned = ordering.with_bins(result_table(spark, rows, SCHEMA), measures, 5, ordering.rank_quantiles, ["id"])
+    binned = ordering.with_bins(small_table(spark, rows, SCHEMA), measures, 5, ordering.rank_quantiles, ["id"])
     found = keyed(binned, "id")
     assert {tuple(row.values())[:4] for row in found.values()} == set(rows)
     for name, sign in (("rising", 1), ("falling", -1)):
@@ -67,7 +67,7 @@ def test_binning_several_measures_equals_binning_each(spark, size):
 
 def test_running_sums_continue_across_slices(spark):
     rows = skewed_rows(500)
-    summed = ordering.with_running_sums(result_table(spark, rows, SCHEMA), [F.desc("id")], ["level"], by=["team"])
+    summed = ordering.with_running_sums(small_table(spark, rows, SCHEMA), [F.desc("id")], ["level"], by=["team"])
     assert "SinglePartition" not in plan_of(summed)
     found = keyed(summed, "id")
     for team in ("hot", "cold", None):
@@ -80,7 +80,7 @@ def test_running_sums_continue_across_slices(spark):
 @pytest.mark.parametrize("size", [12, 500])
 def test_quantiles_interpolate_like_numpy(spark, size):
     rows, fractions = skewed_rows(size), {"least": 0.0, "low": 0.01, "middle": 0.5, "upper": 0.75, "most": 1.0}
-    found = quantiles.quantiles(result_table(spark, rows, SCHEMA), ["level", "amount"], fractions, by=["team"])
+    found = quantiles.quantiles(small_table(spark, rows, SCHEMA), ["level", "amount"], fractions, by=["team"])
     for team, row in keyed(found, "team").items():
         for index, column in ((2, "level"), (3, "amount")):
             values = [member[index] for member in rows if member[1] == team and member[index] is not None]
@@ -90,14 +90,14 @@ def test_quantiles_interpolate_like_numpy(spark, size):
 
 def test_winsorizing_clips_each_cohort_and_keeps_nulls(spark):
     rows = [(team, value * scale) for team, scale in (("a", 1.0), (None, 10.0)) for value in range(101)] + [("a", None)]
-    table = result_table(spark, rows, "team string, x double")
+    table = small_table(spark, rows, "team string, x double")
     clipped = keyed(quantiles.winsorize(table, "x", "clipped", by=["team"]), "team", "x")
     probes = [("a", 0), ("a", 50), ("a", 100), ("a", None), (None, 0), (None, 1000)]
     assert [clipped[probe]["clipped"] for probe in probes] == [1, 50, 99, None, 10, 990]
 
 
 def test_describe_keeps_its_precision_far_from_zero(spark):
-    table = result_table(spark, [(1e9 + step, 0.1) for step in (1, 2, 2, 7)], "large double, constant double")
+    table = small_table(spark, [(1e9 + step, 0.1) for step in (1, 2, 2, 7)], "large double, constant double")
     described = keyed(quantiles.describe(quantiles.value_counts(table, table.columns)), "column_name")
     assert described["large"]["stddev"] == pytest.approx(np.std([1, 2, 2, 7], ddof=1), rel=1e-12)
     assert described["constant"]["stddev"] == 0

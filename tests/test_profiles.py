@@ -8,9 +8,9 @@ from tests.support import input_table, keyed, line, numbered, rows_of, write_inp
 from tillwise.dataset import OPTIONAL_TABLES, Dataset
 from tillwise.jobs import profile_store
 from tillwise.jobs.profile_store import PROFILES, BuildReport
-from tillwise.models.results import result_table
 from tillwise.operators import audiences, quality
 from tillwise.operators.profiles import CONTEXT_FIELDS
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.warehouse import MergeCounts, Warehouse
 
@@ -52,7 +52,7 @@ def later(spark, tmp_path):
 def scores_for(spark, *household_keys):
     rows = [(key, 0.9 - key / 100, "At Risk", "High Value", "v", 0.5) for key in household_keys]
     names = "churn_risk_score double, churn_label string, clv_segment string, model_version string"
-    scored = result_table(spark, rows, f"household_key long, {names}, score_threshold double")
+    scored = small_table(spark, rows, f"household_key long, {names}, score_threshold double")
     return scored.withColumns(dict.fromkeys(CONTEXT_FIELDS, F.lit(1)))
 
 

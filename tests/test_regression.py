@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import keyed, run_sql
 from tillwise.dataset import Dataset
 from tillwise.models import effects, regression
-from tillwise.models.results import result_table
 from tillwise.plans import campaigns, sql
+from tillwise.sources.local import small_table
 
 
 def dense_fit(slopes: pd.DataFrame, outcome: pd.Series, clusters: pd.Series) -> tuple[pd.DataFrame, np.ndarray]:
@@ -112,7 +112,7 @@ def test_collinear_terms_do_not_fail_the_fit(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, 1.0, 2.0)], [(1, 1.0, 2.0), (1, 2.0, 1.0), (1, 3.0, 5.0)]])
 def test_too_little_data_gives_null_errors(spark, rows):
-    table = result_table(spark, rows, "household_key long, x double, y double")
+    table = small_table(spark, rows, "household_key long, x double, y double")
     fit = regression.fit_clustered(table, "y", {"x": F.col("x")})
     assert [row.std_err for row in fit.coefficient_table(spark).collect()] == [None, None]
     assert fit.diagnostics(spark).first().joint_f is None

@@ -11,7 +11,7 @@ from tillwise.models import requests
 from tillwise.models.bundle import Bundle
 from tillwise.models.encoding import encode, fit_encoding
 from tillwise.models.features import CHURN_FEATURES
-from tillwise.models.results import result_table
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import CLASSIFICATIONS
 
 
@@ -86,8 +86,8 @@ def test_a_buyers_own_features_give_its_own_scores(spark, sample, bundle):
 
 def test_an_unseen_level_becomes_unknown_or_else_the_first_level(spark):
     schema = "household_key long, x string, y string"
-    seen = result_table(spark, [(1, "B", "Z"), (2, "B", "Z"), (3, "Unknown", "A")], schema)
+    seen = small_table(spark, [(1, "B", "Z"), (2, "B", "Z"), (3, "Unknown", "A")], schema)
     encoding = fit_encoding(seen, seen, ["x", "y"])
-    unseen = result_table(spark, [(9, "new", None)], schema)
+    unseen = small_table(spark, [(9, "new", None)], schema)
     assert rows_of(encode(unseen, encoding, "is_fallback", ["x", "y"])) == [(9, 1, 0)]
     assert rows_of(encode(unseen, encoding, "is_fill", ["x", "y"])) == [(9, 0, 1)]

@@ -5,16 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, rows_of
-from tillwise.models.results import result_table
 from tillwise.operators.merge import first_per_key
 from tillwise.sources import scratch
 from tillwise.sources.files import InputFolder, read_csv, read_table, write_csv
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.warehouse import MergeCounts
 
 
 def pairs(spark, *rows):
-    return result_table(spark, rows, "id long, text string")
+    return small_table(spark, rows, "id long, text string")
 
 
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
@@ -85,7 +85,7 @@ def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
     warehouse.append("t", pairs(spark, (2, "b")).withColumn("extra", F.lit(5)))
     assert rows_of(warehouse.read("t")) == [(1, "a", None), (2, "b", 5)]
     with pytest.raises(ValueError, match="Cannot append"):
-        warehouse.append("t", result_table(spark, [(0.5,)], "id double"))
+        warehouse.append("t", small_table(spark, [(0.5,)], "id double"))
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):

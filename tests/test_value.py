@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_same_table, rows_of
 from tillwise.models import value
 from tillwise.models.features import VALUE_FEATURES
-from tillwise.models.results import result_table
+from tillwise.sources.local import small_table
 
 
 def standardised(buyers) -> np.ndarray:
@@ -33,7 +33,7 @@ def plain_kmeans_cost(points: np.ndarray, clusters: int, seed: int) -> float:
 def buyers_spending(spark, *amounts: int):
     rows = [(key, Decimal(amount), 1, Decimal("0.10")) for key, amount in enumerate(amounts)]
     schema = "household_key long, lifetime_spend decimal(18,2), total_trips long, avg_basket_value decimal(18,2)"
-    return result_table(spark, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def test_buyers_lie_nearest_the_mean_of_their_own_segment(sample, bundle):

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, keyed, line, lines_of, rows_of
-from tillwise.models.results import result_table
 from tillwise.operators import (
     audiences,
     campaigns,
@@ -23,6 +22,7 @@ from tillwise.operators import (
     weather,
 )
 from tillwise.operators.ordering import rank_quantiles
+from tillwise.sources.local import small_table
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def lines(spark):
 def events(spark):
     rows = [(household, 1, "TypeA", 100, 110) for household in range(1, 6)]
     schema = "household_key long, campaign_id long, campaign_type string, start_day int, end_day int"
-    return result_table(spark, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def test_lift_counts_events_with_a_baseline_trip(lines, events):
@@ -68,7 +68,7 @@ def test_a_basket_over_many_days_is_one_trip_in_each_window(spark, events):
 
 
 def test_household_metrics(spark, lines):
-    counts = result_table(spark, [(1, 4)], "household_key long, n_redemptions long")
+    counts = small_table(spark, [(1, 4)], "household_key long, n_redemptions long")
     found = rows_of(households.household_metrics(lines, counts), "household_key", *profiles.FINANCIAL_METRICS)
     assert found[:2] == [(1, 176, Decimal("29.33"), 6, 8.0, 0, 0.6667), (2, 40, 40, 1, 0.0, 6, 0.0)]
 
@@ -80,10 +80,10 @@ def test_distinct_days_hold_for_any_day_number(spark):
 
 
 def test_a_redemption_counts_once_per_eligible_product(spark):
-    redeemed = result_table(
+    redeemed = small_table(
         spark, [(1, 5, 70, 1), (1, 5, 71, 1)], "household_key long, day int, coupon_upc long, campaign_id long"
     )
-    coupons = result_table(spark, [(1, 70, n) for n in (1, 2, 3)], "campaign_id long, coupon_upc long, product_id long")
+    coupons = small_table(spark, [(1, 70, n) for n in (1, 2, 3)], "campaign_id long, coupon_upc long, product_id long")
     assert rows_of(campaigns.redemption_fact(redeemed, coupons), "product_id") == [(1,), (2,), (3,), (None,)]
     assert rows_of(campaigns.redemption_counts(redeemed, coupons)) == [(1, 4)]
     assert rows_of(campaigns.redemption_counts(redeemed)) == [(1, 2)]
@@ -91,7 +91,7 @@ def test_a_redemption_counts_once_per_eligible_product(spark):
 
 def test_the_first_matching_rule_names_the_segment(spark):
     expected = {"111": "Other", "231": "At Risk", "323": "Potential", "341": "Loyal", "411": "New", "444": "Champions"}
-    scores = result_table(spark, [map(int, code) for code in expected], "r_score int, f_score int, m_score int")
+    scores = small_table(spark, [map(int, code) for code in expected], "r_score int, f_score int, m_score int")
     assert rows_of(segments.with_segment_name(scores), "rfm_code", "rfm_segment") == list(expected.items())
 
 
@@ -103,7 +103,7 @@ def test_a_gap_of_exactly_the_tolerance_is_no_drift(spark):
 
 def test_recency_buckets_can_leave_out_those_who_never_bought(spark):
     rows = [(6, 1), (7, 1), (9999, 1), (None, 1), (0, 0)]
-    metrics = result_table(spark, rows, "days_since_last_purchase int, total_trips long")
+    metrics = small_table(spark, rows, "days_since_last_purchase int, total_trips long")
     stored = metrics.select(F.struct("*", F.lit(1).alias("lifetime_spend")).alias("financial_metrics"))
     counts = [rows_of(audiences.recency_buckets(stored, buyers_only=only)) for only in (False, True)]
     assert [row[:2] for row in counts[0]] == [("0-6 days", 2), ("7-13 days", 1), ("Unknown", 2)]
@@ -118,7 +118,7 @@ def test_year_on_year_rounds_halves_to_even_and_can_drop_unmatched_weeks(spark):
 
 def test_department_growth_can_allow_for_the_longer_year(spark):
     rows = [("DELI", 200, Decimal(253)), ("DELI", 500, Decimal(342))]
-    sales = result_table(spark, rows, "department string, day int, sales_value decimal(10,2)")
+    sales = small_table(spark, rows, "department string, day int, sales_value decimal(10,2)")
     growth = [departments.department_yoy(sales, per_day=daily).first().yoy_growth_pct for daily in (False, True)]
     assert growth == [35.2, 0.0]
     assert departments.leading_department_growth(sales, min_revenue=595).isEmpty()
@@ -126,8 +126,8 @@ def test_department_growth_can_allow_for_the_longer_year(spark):
 
 def test_weather_lift_can_allow_for_rare_conditions(spark):
     rows = [("Normal", "DELI", Decimal(400)), ("Rain", "DELI", Decimal(150))]
-    sales = result_table(spark, rows, "weather_condition string, department string, total_sales decimal(18,2)")
-    days = result_table(spark, [("Normal",)] * 4 + [("Rain",)], "weather_condition string")
+    sales = small_table(spark, rows, "weather_condition string, department string, total_sales decimal(18,2)")
+    days = small_table(spark, [("Normal",)] * 4 + [("Rain",)], "weather_condition string")
     lifts = [keyed(weather.department_lift(sales, table), "weather_condition")["Rain"] for table in (None, days)]
     assert [row["sales_lift_pct"] for row in lifts] == [-62.5, 50.0]
 
@@ -149,7 +149,7 @@ def test_spend_quintiles_can_be_cut_by_either_rule(spark, events):
 def test_the_panel_splits_new_year_and_can_have_an_unbroken_trend(spark):
     tiered = lines_of(spark, *[line(1, day, day, "2.00") for day in (365, 366, 372)])
     panel = pricing.household_week_panel(tiered.withColumn("price_tier", F.lit("Budget")))
-    inflation = result_table(spark, [(53, 2023, 1.0), (54, 2024, 2.0)], "week_num int, year int, ppd_index double")
+    inflation = small_table(spark, [(53, 2023, 1.0), (54, 2024, 2.0)], "week_num int, year int, ppd_index double")
     answers = frame(spark, "dim_demographics", [{"household_key": 1, "classification_3": "Level1"}])
     stepped, unbroken = (pricing.with_covariates(panel, inflation, answers, step) for step in (52, 0))
     assert rows_of(stepped, "week_num", "year", "week_trend") == [(53, 2023, 53), (53, 2024, None), (54, 2024, 106)]
@@ -160,6 +160,6 @@ def test_the_panel_splits_new_year_and_can_have_an_unbroken_trend(spark):
 
 def test_metrics_can_be_looked_up_and_laid_out_by_suffix(spark):
     rows = [("s", "deli_share", 1.0, "DELI"), ("s", "deli_growth", 2.0, "DELI"), ("other", "x_share", 3.0, "X")]
-    store = result_table(spark, rows, "section string, metric_name string, metric_value double, metric_label string")
+    store = small_table(spark, rows, "section string, metric_name string, metric_value double, metric_label string")
     assert rows_of(findings.look_up(store, ["x_share"]), "metric_value") == [(3.0,)]
     assert rows_of(findings.wide_view(store, "s", {"share": "%_share", "growth": "%_growth"})) == [("DELI", 1.0, 2.0)]

@@ -10,6 +10,7 @@ from tillwise.functions.days import DEFAULT_CALENDAR, Calendar
 from tillwise.models import encoding, features, split
 from tillwise.operators import campaigns, context, households, inflation, lift, pricing, profiles, segments, weather
 from tillwise.sources.files import InputFolder
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ class Dataset:
         """An input table as it was delivered."""
         if table in OPTIONAL_TABLES and not self.inputs.exists(table):
             logger.warning("%s is absent and counts as empty", self.inputs.path_of(table))
-            return self.spark.createDataFrame([], INPUT_SCHEMAS[table])
+            return small_table(self.spark, [], INPUT_SCHEMAS[table])
         return self.inputs.read(table)
 
     @cached_property

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_each
 from tillwise.dataset import Dataset
-from tillwise.functions.columns import each_of
 from tillwise.operators import quality, quantiles, weather
 from tillwise.operators.merge import stack
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.warehouse import Warehouse
 
@@ -62,6 +62,5 @@ def audit_ranges(data: Dataset) -> DataFrame:
         (quality.weeks_per_household(data.lines, data.calendar), ("weeks_per_household",)),
     ]
     described = quantiles.describe(stack(quantiles.value_counts(rows, columns) for rows, columns in measured))
-    names = each_of(name for _, columns in measured for name in columns).alias("column_name")
-    expected = data.spark.range(1, numPartitions=1).select(names)
+    expected = small_table(data.spark, [[name] for _, columns in measured for name in columns], "column_name string")
     return expected.join(described, "column_name", "left").fillna(0, ["n_values"])

@@ -12,10 +12,10 @@ from tillwise.concurrency import run_each
 from tillwise.models.evaluation import ranking_metrics
 from tillwise.models.features import CHURN_FEATURES, INTERNAL_FEATURES, LABEL, RECENCY_FEATURES
 from tillwise.models.layout import training_layout
-from tillwise.models.results import result_table
 from tillwise.models.split import SEED, TEST, TRAIN
 from tillwise.operators.context import TRAILING_COLUMNS
 from tillwise.operators.segments import risk_label
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import require_columns
 from tillwise.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ class ChurnModel:
         """Each feature's share of the gain of all splits, ranked, marking those that come from outside the chain."""
         gains = zip(self.features, self.trees.featureImportances.toArray().tolist())
         ranked = enumerate(sorted(gains, key=lambda gain: (-gain[1], gain[0])), start=1)
-        return result_table(
+        return small_table(
             spark,
             [(name, gain, rank, rank <= 20, name in TRAILING_COLUMNS) for rank, (name, gain) in ranked],
             "feature string, importance double, importance_rank int, is_top_twenty boolean, is_external boolean",
@@ -173,7 +173,7 @@ def compare_feature_sets(
     measured = ranking_metrics(tested.unpivot(LABEL, list(feature_sets), "feature_set", "score"), by=["feature_set"])
 
     sizes = dict(split.groupBy("data_split").count().collect())
-    described = result_table(
+    described = small_table(
         split.sparkSession,
         [(name, len(features), sizes.get(TRAIN, 0), sizes.get(TEST, 0)) for name, features in feature_sets.items()],
         "feature_set string, n_features int, n_train long, n_test long",

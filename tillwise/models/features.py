@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.statistics import correlation
 from tillwise.models.encoding import encode
 from tillwise.models.gram import gram_matrix
-from tillwise.models.results import result_table
 from tillwise.operators.campaigns import CAMPAIGN_TYPES
 from tillwise.operators.context import TRAILING_COLUMNS, WEATHER_COUNTS
 from tillwise.operators.segments import LAPSE_DAYS, has_lapsed
+from tillwise.sources.local import small_table
 from tillwise.sources.schemas import CLASSIFICATIONS
 
 LABEL = "churn"
@@ -133,4 +133,4 @@ def feature_correlations(table: DataFrame, features: Sequence[str] = ALL_FEATURE
         for a, b in combinations(range(width), 2)
     ]
     schema = "feature_a string, feature_b string, n_pairs long, correlation double"
-    return result_table(table.sparkSession, rows, schema)
+    return small_table(table.sparkSession, rows, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.gram import gram_matrix
-from tillwise.models.results import result_table
+from tillwise.sources.local import small_table
 
 INTERCEPT = "Intercept"
 # A category with more levels than this is an identifier, and no design matrix could hold its indicators.
@@ -51,7 +51,7 @@ class Fit:
             )
             for term, coef, error in zip(self.terms, self.coefficients, errors)
         ]
-        return result_table(
+        return small_table(
             spark,
             rows,
             "term string, coef double, std_err double, ci_low double, ci_high double, p_value double, "
@@ -66,7 +66,7 @@ class Fit:
             inverse, freedom = _pseudo_inverse(covariance)
             wald = float(slopes @ inverse @ slopes)
         test = (wald / freedom, _chi_square_p_value(wald, freedom)) if freedom else (None, None)
-        return result_table(
+        return small_table(
             spark,
             [(len(self.terms), self.rank, _finite(self.condition_number), freedom, *test)],
             "n_terms int, design_rank int, condition_number double, joint_df int, joint_f double, joint_p_value double",

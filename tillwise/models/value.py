@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,9 +14,9 @@ from tillwise.concurrency import run_each
 from tillwise.functions.exact import rounded_mean
 from tillwise.models.features import VALUE_FEATURES
 from tillwise.models.layout import training_layout
-from tillwise.models.results import result_table
 from tillwise.models.split import SEED
 from tillwise.operators.segments import VALUE_TIERS
+from tillwise.sources.local import small_table
 
 MODEL_VERSION = "value_kmeans_v1"
 STARTS = 10
@@ -110,7 +109,7 @@ def elbow(
     scaling = Scaling.of(buyers, features)
     total = float(scaling.n_rows * sum(deviation > 0 for deviation in scaling.deviations))
     costs = [best.cost for best in _best_clusterings(buyers, scaling, cluster_counts, starts, _SETTLED_COST)]
-    return result_table(
+    return small_table(
         buyers.sparkSession,
         [
             (clusters, scaling.n_rows, total, cost, 1 - cost / total if total else None)
@@ -130,21 +129,25 @@ def segment_summary(segmented: DataFrame, features: Sequence[str] = VALUE_FEATUR
 def _best_clusterings(
     buyers: DataFrame, scaling: Scaling, cluster_counts: Sequence[int], starts: int, tolerance: float
 ) -> list[_Clustering]:
-    """MLlib makes one start per fit, so the fits run side by side over one cached copy of the points."""
-    if not any(scaling.deviations):
-        # All buyers are the same point, which MLlib cannot cluster.
-        return [_Clustering(0.0, [[0.0] * len(scaling.features)])] * len(cluster_counts)
-    points = training_layout(buyers.select("household_key", *scaling.features), scaling.n_rows)
-    points = points.select(array_to_vector(F.array(*scaling.standardised())).alias("features")).persist()
+    """The cheapest clustering for each count. Where there are no more distinct points, each is its own cluster."""
+    point = F.array(*scaling.standardised())
+    few = [row[0] for row in buyers.select(point).distinct().take(max(cluster_counts) + 1)]
+    found = {count: [_Clustering(0.0, few)] if len(few) <= count else [] for count in cluster_counts}
+    attempts = [(count, SEED + start) for count in cluster_counts if not found[count] for start in range(starts)]
+
+    # MLlib makes one start per fit, so the fits run side by side over one cached copy of the points.
+    laid_out = training_layout(buyers.select("household_key", *scaling.features), scaling.n_rows)
+    points = laid_out.select(array_to_vector(point).alias("features")).persist()
 
     def fit(attempt: tuple[int, int]) -> _Clustering:
-        clusters, start = attempt
-        model = KMeans(k=clusters, seed=SEED + start, maxIter=300, tol=tolerance).fit(points)
+        count, seed = attempt
+        model = KMeans(k=count, seed=seed, maxIter=300, tol=tolerance).fit(points)
         return _Clustering(round(model.summary.trainingCost, 9), [centre.tolist() for centre in model.clusterCenters()])
 
     try:
         points.count()
-        found = run_each(buyers.sparkSession, fit, product(cluster_counts, range(starts)))
+        for (count, _), clustering in zip(attempts, run_each(buyers.sparkSession, fit, attempts)):
+            found[count].append(clustering)
     finally:
         points.unpersist()
-    return [min(found[first : first + starts]) for first in range(0, len(found), starts)]
+    return [min(found[count]) for count in cluster_counts]

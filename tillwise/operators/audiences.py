@@ -81,7 +81,7 @@ def lapsed_high_spenders(
 
 def label_counts(profiles: DataFrame) -> DataFrame:
     """The number of households that carry each label."""
-    labels = profiles.select(F.explode("segments").alias("segment_label"))
+    labels = profiles.select(F.explode(F.array_distinct("segments")).alias("segment_label"))
     return labels.groupBy("segment_label").agg(F.count("*").alias("n_households"))
 
 

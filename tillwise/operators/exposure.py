@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import each_of, named
+from tillwise.functions.columns import named
 from tillwise.functions.exact import fraction, mean, percent, rounded_percent
 from tillwise.operators.ordering import BinRule, even_runs, with_bins
 from tillwise.operators.segments import RFM_SEGMENTS
+from tillwise.sources.local import small_table
 
 # The fewest buyers that each arm of a comparison needs, per treatment flag.
 MIN_ARM_SIZES = {"exposed": 10, "redeemed": 20}
@@ -82,9 +83,8 @@ def within_segment_effect(buyers: DataFrame, min_arm_sizes: Mapping[str, int] =
         *[F.count_if(is_in_arm).alias(f"n_{arm}") for arm, is_in_arm in arms.items()], *named(means)
     )
 
-    minimums = F.create_map(*[F.lit(part) for entry in min_arm_sizes.items() for part in entry])
-    treatments = buyers.sparkSession.range(1, numPartitions=1).select(F.explode(minimums).alias("treatment", "minimum"))
-    cells = treatments.withColumn("rfm_segment", each_of(RFM_SEGMENTS))
+    every_cell = [(*treatment, segment) for treatment in min_arm_sizes.items() for segment in RFM_SEGMENTS]
+    cells = small_table(buyers.sparkSession, every_cell, "treatment string, minimum long, rfm_segment string")
     compared = cells.join(measured, key, "left").fillna(0, ["n_treated", "n_untreated"])
 
     results = {name: F.col(name) for name in means}

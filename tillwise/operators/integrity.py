@@ -1,10 +1,14 @@
-"""Checks of child rows against the tables that their keys point to."""
+"""Checks of child rows against the tables that their keys point to.
+
+`parents` always maps the name of a key column to the table that lists its values.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import run_each
 from tillwise.functions.columns import first_match
 from tillwise.sources.scratch import materialize
 
@@ -17,25 +21,29 @@ def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return counted.join(parent, key, "left_anti")
 
 
-def with_orphan_flag(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Flag the rows whose non-null `key` the parent lacks. This reads `rows` twice.
+def with_orphan_key(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `orphan_key`: the name of the first key column whose non-null value its parent lacks, or null.
 
-    The rows are joined with the unknown keys and not with the parent. Those are normally few enough for Spark to
-    broadcast however large the parent is, so the rows are not shuffled and a hot key costs nothing.
+    The rows are joined with their unknown keys and not with the parents. Those keys are normally few enough for Spark
+    to broadcast however large a parent is, so the rows are not shuffled and a hot key costs nothing. The price is one
+    more read of each key column.
     """
-    unknown = materialize(unknown_keys(rows, parent, key))
-    flagged = rows.join(unknown.select(key, F.lit(True).alias(flag)), key, "left")
-    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    unknown = run_each(rows.sparkSession, lambda key: materialize(unknown_keys(rows, parents[key], key)), parents)
+    flagged = rows
+    for key, values in zip(parents, unknown):
+        flagged = flagged.join(values.select(key, F.lit(True).alias(f"_lacks_{key}")), key, "left")
+    first_lacking = first_match({key: F.col(f"_lacks_{key}") for key in parents})
+    return flagged.select(*rows.columns, first_lacking.alias("orphan_key"))
 
 
 def split_orphans(rows: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` is null or in the parent, and the others."""
-    flagged = with_orphan_flag(rows, parent, key, "_is_orphan")
-    return flagged.where(~F.col("_is_orphan")).drop("_is_orphan"), flagged.where("_is_orphan").drop("_is_orphan")
+    flagged, is_known = with_orphan_key(rows, {key: parent}), F.col("orphan_key").isNull()
+    return flagged.where(is_known).drop("orphan_key"), flagged.where(~is_known).drop("orphan_key")
 
 
 def valid_rows(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct rows that have no null and whose keys all exist. `parents` maps each key column to its table."""
+    """The distinct rows that have no null and whose keys all exist."""
     kept = rows.dropna().distinct()
     for key, parent in parents.items():
         kept = kept.join(parent, key, "left_semi")

@@ -1,6 +1,7 @@
 """Campaign lift: a household's trips and spend during a campaign against the weeks just before it.
 
 There is no control group and the two windows differ in length, so lift describes and does not prove an effect.
+The analyses that clip or take quantiles read their `windows` more than once, so pass them a stored table.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,6 @@ from tillwise.operators.campaigns import duration_days
 from tillwise.operators.context import weather_and_inflation
 from tillwise.operators.households import card_lines
 from tillwise.operators.quantiles import QUARTILES, quantiles, winsorize
-from tillwise.sources.scratch import materialize
 
 BASELINE_DAYS = 28
 EVENT_KEY = ("household_key", "campaign_id", "campaign_type")
@@ -160,9 +160,8 @@ def campaign_leaderboard(
 def _lift_quartiles(events: DataFrame, by: list[str], clip_within: Sequence[str]) -> DataFrame:
     """Events without a campaign type count towards the clipping bounds, but are not reported."""
     measures = ["d_spend", "d_spend_pct", "d_trips"]
-    stored = materialize(events.select("household_key", *by, *measures))
-    clipped = winsorize(stored, "d_spend_pct", "d_spend_pct", by=clip_within).where(F.col("campaign_type").isNotNull())
-    sizes = stored.groupBy(*by).agg(
+    clipped = winsorize(events, "d_spend_pct", "d_spend_pct", by=clip_within).where(F.col("campaign_type").isNotNull())
+    sizes = events.groupBy(*by).agg(
         F.count("*").alias("n_events"), F.count_distinct("household_key").alias("n_households")
     )
     return sizes.join(quantiles(clipped, measures, QUARTILES, by), by)
@@ -185,7 +184,7 @@ def uplift_dataset(windows: DataFrame, context: DataFrame, labels: DataFrame) ->
     `d_spend_pct_w` is the rounded percentage clipped to its 1st and 99th percentiles.
     """
     percentage = F.when(F.col("pre_spend") > 0, rounded_percent("d_spend", "pre_spend", 2))
-    lifts = materialize(windows.select(*EVENT_KEY, "d_spend", "d_trips", percentage.alias("d_spend_pct")))
+    lifts = windows.select(*EVENT_KEY, "d_spend", "d_trips", percentage.alias("d_spend_pct"))
     clipped = winsorize(lifts, "d_spend_pct", "d_spend_pct_w")
-    joined = clipped.join(materialize(context), "campaign_id", "left").join(labels, "household_key", "left")
+    joined = clipped.join(context, "campaign_id", "left").join(labels, "household_key", "left")
     return joined.select(*clipped.columns, *[name for name in joined.columns if name not in clipped.columns])

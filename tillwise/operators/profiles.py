@@ -107,8 +107,8 @@ def with_rfm(profiles: DataFrame, rfm: DataFrame) -> DataFrame:
     scored = profiles.join(rfm.select("household_key", "rfm_segment", scores), "household_key", "left")
     if "segments" not in profiles.columns:
         return scored
-    labels = F.array_union(F.coalesce("segments", F.array()), F.array_compact(F.array("rfm_segment")))
-    return scored.withColumn("segments", labels)
+    labels, segment = F.coalesce("segments", F.array()), F.array_compact(F.array("rfm_segment"))
+    return scored.withColumn("segments", F.concat(labels, F.array_except(segment, labels)))
 
 
 def stamped(profiles: DataFrame, as_of: datetime, version: str = PROFILE_VERSION) -> DataFrame:

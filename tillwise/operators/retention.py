@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import each_of
 from tillwise.functions.exact import decimal_constant
 from tillwise.operators.ordering import top_rows
 from tillwise.operators.segments import HIGH_VALUE, MID_VALUE
@@ -18,7 +17,7 @@ AUDIENCES = ("high_value_at_risk", "mid_value_at_risk", "priority_retention")
 
 def retention_audiences(scored: DataFrame, thresholds: Sequence[Decimal] = RISK_THRESHOLDS) -> DataFrame:
     """Each buyer's membership of the three audiences at each threshold, from its score, value tier and segment."""
-    threshold = each_of(map(decimal_constant, thresholds)).alias("threshold")
+    threshold = F.explode(F.array(*map(decimal_constant, thresholds))).alias("threshold")
     rows = scored.select(threshold, "household_key", "churn_risk_score", "clv_tier", "rfm_segment")
     is_at_risk = F.col("churn_risk_score") >= F.col("threshold")
     tier = F.col("clv_tier")

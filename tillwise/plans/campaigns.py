@@ -5,13 +5,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
 from tillwise.models import effects
 from tillwise.operators import exposure, households, lift, segments
+from tillwise.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
+def _windows_and_segments(data: Dataset) -> list[DataFrame]:
+    """Two independent passes over the lines, run side by side."""
+    return run_together(data.spark, lambda: materialize(data.campaign_windows), lambda: data.rfm)
+
+
 def campaign_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which household received which campaign, with its type and window."""
     return Dataset(spark, data_dir).events
@@ -29,20 +36,17 @@ def lift_by_campaign_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments respond to which type of campaign."""
-    data = Dataset(spark, data_dir)
-    return lift.lift_by_segment(data.campaign_windows, data.rfm)
+    return lift.lift_by_segment(*_windows_and_segments(Dataset(spark, data_dir)))
 
 
 def robust_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians and quartiles of lift per segment and campaign type."""
-    data = Dataset(spark, data_dir)
-    return lift.robust_lift(data.campaign_windows, data.rfm)
+    return lift.robust_lift(*_windows_and_segments(Dataset(spark, data_dir)))
 
 
 def campaign_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign types by median percentage lift, overall and in the segment Other."""
-    data = Dataset(spark, data_dir)
-    return lift.campaign_leaderboard(data.campaign_windows, data.rfm)
+    return lift.campaign_leaderboard(*_windows_and_segments(Dataset(spark, data_dir)))
 
 
 def campaign_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,13 @@ def campaign_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift, segments, inflation and weather for each household and campaign."""
     data = Dataset(spark, data_dir)
-    labels = segments.value_tiers(data.rfm).select("household_key", "rfm_segment", "clv_tier")
-    return lift.uplift_dataset(data.campaign_windows, lift.campaign_context(data.campaigns, data.daily_context), labels)
+    windows, context, labels = run_together(
+        spark,
+        lambda: materialize(data.campaign_windows),
+        lambda: materialize(lift.campaign_context(data.campaigns, data.daily_context)),
+        lambda: segments.value_tiers(data.rfm).select("household_key", "rfm_segment", "clv_tier"),
+    )
+    return lift.uplift_dataset(windows, context, labels)
 
 
 def uplift_regression(spark: SparkSession, data_dir: str) -> DataFrame:

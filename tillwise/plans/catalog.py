@@ -9,7 +9,7 @@ from tillwise.plans import audiences, campaigns, churn, findings, households, lo
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (loads, households, profiles, audiences, sales, campaigns, prices, churn, findings, quality)
+    for module in (sales, households, audiences, campaigns, prices, quality, findings, churn, profiles, loads)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

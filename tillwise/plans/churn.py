@@ -10,8 +10,9 @@ from tillwise.jobs import modelling
 from tillwise.models import churn, evaluation, explain, features, split, value
 from tillwise.models.bundle import Bundle
 from tillwise.models.requests import RESULT_COLUMNS
-from tillwise.operators import segments
+from tillwise.operators import audiences, segments
 from tillwise.operators.ordering import with_top_flag
+from tillwise.operators.profiles import flatten
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
@@ -113,11 +114,22 @@ def score_requests_batch(spark: SparkSession, data_dir: str, output_dir: str | N
     return answers.select("request_id", "household_key", "status", *RESULT_COLUMNS)
 
 
+def _scored_and_tiered(data: Dataset) -> DataFrame:
+    """Each buyer's churn score, RFM segment and spend third. A cluster would not do: one outlier can fill it."""
+    named = segments.with_segment_name(data.features)
+    model, tiered = run_together(data.spark, lambda: churn.train(data.split), lambda: segments.value_tiers(named))
+    return model.score(tiered)
+
+
 def retention_audiences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each buyer's retention audiences at two risk thresholds."""
-    data = Dataset(spark, data_dir)
-    table = data.features
-    model, tiered = run_together(
-        spark, lambda: churn.train(data.split), lambda: segments.value_tiers(segments.with_segment_name(table))
-    )
-    return modelling.publish_retention_audiences(model.score(tiered), Warehouse(spark, output_dir))
+    scored = _scored_and_tiered(Dataset(spark, data_dir))
+    return modelling.publish_retention_audiences(scored, Warehouse(spark, output_dir))
+
+
+def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the top third of spenders the churn model calls At Risk, and the ten riskiest of them."""
+    scores = F.struct("churn_risk_score", "churn_label", F.col("clv_tier").alias("clv_segment")).alias("ml_scores")
+    scored = _scored_and_tiered(Dataset(spark, data_dir)).select("household_key", "lifetime_spend", scores)
+    columns = ["household_key", "list_rank", "churn_risk_score", "lifetime_spend", "n_matching"]
+    return flatten(audiences.high_value_at_risk(scored), columns)

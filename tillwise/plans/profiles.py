@@ -9,7 +9,6 @@ from tillwise.dataset import Dataset
 from tillwise.functions.columns import first_match
 from tillwise.jobs import modelling, profile_store
 from tillwise.jobs.profile_store import PROFILES
-from tillwise.operators import audiences
 from tillwise.operators.profiles import CONTEXT_FIELDS, FINANCIAL_METRICS, flatten, stamped
 from tillwise.sources.warehouse import Warehouse
 
@@ -39,26 +38,16 @@ def profile_rfm_writeback(spark: SparkSession, data_dir: str, output_dir: str |
     return flatten(warehouse.read(PROFILES), ["household_key", "rfm_segment", "rfm_code", "segments"])
 
 
-def _scored_profiles(data: Dataset, warehouse: Warehouse) -> DataFrame:
+def profile_score_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the profiles, train both models, and write each buyer's scores and outside conditions into its profile."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     bundle, _ = run_together(
-        data.spark, lambda: modelling.train_models(data), lambda: profile_store.build_profiles(data, warehouse, now())
+        spark, lambda: modelling.train_models(data), lambda: profile_store.build_profiles(data, warehouse, now())
     )
     profile_store.write_back_scores(modelling.score_buyers(bundle, data.features), warehouse, now())
-    return warehouse.read(PROFILES)
-
-
-def profile_score_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the profiles, train both models, and write each buyer's scores and outside conditions into its profile."""
-    stored = _scored_profiles(Dataset(spark, data_dir), Warehouse(spark, output_dir))
     actions = {"untouched": F.col("ml_scores.scored_at").isNull(), "inserted": F.col("financial_metrics").isNull()}
     scores = ["churn_risk_score", "churn_label", "clv_segment", "score_threshold"]
     return flatten(
-        stored.withColumn("merge_action", first_match(actions, "updated")),
+        warehouse.read(PROFILES).withColumn("merge_action", first_match(actions, "updated")),
         ["household_key", "merge_action", "lifetime_spend", *scores, *CONTEXT_FIELDS],
     )
-
-
-def high_value_at_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the profiles, then count those that the models call High Value and At Risk and list the ten riskiest."""
-    riskiest = audiences.high_value_at_risk(_scored_profiles(Dataset(spark, data_dir), Warehouse(spark, output_dir)))
-    return flatten(riskiest, ["household_key", "list_rank", "churn_risk_score", "lifetime_spend", "n_matching"])

@@ -1,4 +1,4 @@
-"""Model-sized results, such as coefficients and importances, as DataFrames."""
+"""A few Python values, such as fitted coefficients or the rows that a report must always have, as a DataFrame."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def result_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few rows. Going through Arrow gives it a known size and needs no Python workers."""
-    struct = StructType.fromDDL(schema)
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Going through Arrow gives the table a known size and needs no Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
