@@ -152,9 +152,15 @@ def leading_department_growth(
     """The `count` largest named departments of `department_yoy`, densely ranked. A year without sales shows 0."""
     revenues = [f"revenue_{year}" for year in years]
     growth = department_yoy(sales.where(F.col("department").isNotNull()), calendar, years).fillna(0, revenues)
+    before, after = map(F.col, revenues)
     if min_revenue is not None:
-        growth = growth.where(F.col(revenues[0]) + F.col(revenues[1]) > min_revenue)
-    ranked = growth.withColumn("revenue_rank", F.dense_rank().over(Window.orderBy("revenue_rank"))).drop("is_major")
+        growth = growth.where(before + after > min_revenue)
+    ranked = growth.drop("is_major").withColumns(
+        {
+            "yoy_growth_pct": rounded_percent(after - before, before, 1),
+            "revenue_rank": F.dense_rank().over(Window.orderBy("revenue_rank")),
+        }
+    )
     return ranked.orderBy("revenue_rank", "department").limit(count)
 
 

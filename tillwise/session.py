@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.buffer.pageSize": "2m",
 }
 
