@@ -65,9 +65,11 @@ def test_binning_several_measures_equals_binning_each(spark, size):
         assert [found[row[0]][name] for row in in_order] == expected
 
 
-def test_running_sums_continue_across_slices(spark):
+@pytest.mark.parametrize("piece_rows", [7, 1000])
+def test_running_sums_continue_across_slices_and_pieces(spark, piece_rows):
     rows = skewed_rows(500)
-    summed = ordering.with_running_sums(small_table(spark, rows, SCHEMA), [F.desc("id")], ["level"], by=["team"])
+    table = small_table(spark, rows, SCHEMA)
+    summed = ordering.with_running_sums(table, [F.desc("id")], ["level"], by=["team"], piece_rows=piece_rows)
     assert "SinglePartition" not in plan_of(summed)
     found = keyed(summed, "id")
     for team in ("hot", "cold", None):

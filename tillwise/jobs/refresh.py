@@ -3,10 +3,12 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import run_each
 from tillwise.dataset import Dataset
 from tillwise.jobs import campaign_tables, context_tables, metric_store, profile_store, star_schema
 from tillwise.operators.quality import row_counts
@@ -17,17 +19,16 @@ logger = logging.getLogger(__name__)
 STAGE_LOG = "refresh_stages"
 INPUTS = (*star_schema.INPUTS, *campaign_tables.INPUTS, "feed_payloads")
 
-# Each stage needs only stages that come before it.
-STAGES = (
-    "warehouse_load",
-    "campaign_ingest",
-    "calendar_load",
-    "macro_weekly_load",
-    "weather_daily_load",
-    "profile_build",
-    "profile_rfm_writeback",
-    "metrics_mart_refresh",
+# The stages of one step run side by side. They need only stages of earlier steps.
+STEPS = (
+    ("warehouse_load",),
+    ("campaign_ingest",),
+    ("calendar_load", "macro_weekly_load", "weather_daily_load", "profile_build"),
+    ("profile_rfm_writeback", "metrics_mart_refresh"),
 )
+STAGES = tuple(stage for step in STEPS for stage in step)
+
+_LOG_WRITER = Lock()
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,16 @@ class Refresh:
     run_id: str = "initial"
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run the unfinished stages, up to `stop_after` if given. Returns `n_rows` and `times_run` per stage."""
-        wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
+        """Run the unfinished stages, ending early with the step that holds `stop_after`.
+
+        Returns `n_rows` and `times_run` for each stage that has finished under this `run_id`.
+        """
         self.data.inputs.require(*INPUTS)
         finished = {row.stage for row in self._log().collect()} if self.warehouse.exists(STAGE_LOG) else set()
-        for stage in wanted:
-            if stage not in finished:
-                self._record(stage, getattr(self, stage)())
+        for step in STEPS:
+            run_each(self.data.spark, self._run_stage, [stage for stage in step if stage not in finished])
+            if stop_after in step:
+                break
         tables = {name: self.warehouse.read(name) for name in self.warehouse.tables()}
         for table, n_rows in row_counts(tables).collect():
             logger.info("%s holds %d rows", table, n_rows)
@@ -91,12 +95,14 @@ class Refresh:
     def _log(self) -> DataFrame:
         return self.warehouse.read(STAGE_LOG).where(F.col("run_id") == self.run_id)
 
-    def _record(self, stage: str, written: DataFrame) -> None:
+    def _run_stage(self, stage: str) -> None:
+        written = getattr(self, stage)()
         entry = written.agg(
             F.lit(self.run_id).alias("run_id"),
             F.lit(stage).alias("stage"),
             F.count("*").alias("n_rows"),
             F.current_timestamp().alias("finished_at"),
         )
-        self.warehouse.append(STAGE_LOG, entry)
+        with _LOG_WRITER:
+            self.warehouse.append(STAGE_LOG, entry)
         logger.info("Finished stage %s", stage)

@@ -21,10 +21,15 @@ BinRule = Callable[[Column, Column, int], Column]
 _ROW_BITS = 33
 
 
+def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows, stored with an `_id` that rises with `order`: by 1 within a slice, and by a leap to the next slice."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> tuple[DataFrame, int]:
     """Number the rows from 1 in `order`, which should end in a unique key. Also returns how many rows there are."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    sliced = _sorted_slices(rows, order)
     slice_number = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(sliced.groupBy(slice_number).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
@@ -34,22 +39,29 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
 
 
 def with_running_sums(
-    rows: DataFrame, order: Sequence[ColumnOrName], counts: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    counts: Sequence[str],
+    by: Sequence[str] = (),
+    piece_rows: int = 100_000,
 ) -> DataFrame:
-    """For each of the `counts` columns, add `running_<name>` in `order` and `total_<name>`, both per `by` group."""
-    sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced).withColumn("_piece", F.struct("_slice", *by))
+    """For each of the `counts` columns, add `running_<name>` in `order` and `total_<name>`, both per `by` group.
+
+    No window sees more than `piece_rows` rows, or more than one row for each such piece.
+    """
+    piece = F.struct(_divide(F.col("_id"), F.lit(piece_rows)).alias("_number"), *by)
+    sliced = _sorted_slices(rows, [*by, *order]).withColumn("_piece", piece)
 
     group = Window.partitionBy(*[f"_piece.{name}" for name in by])
-    earlier_slices = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_pieces = group.orderBy("_piece._number").rowsBetween(Window.unboundedPreceding, -1)
     pieces = sliced.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in counts])
     offsets = pieces.select(
         "_piece",
-        *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_{name}") for name in counts],
+        *[F.coalesce(F.sum(name).over(earlier_pieces), F.lit(0)).alias(f"_before_{name}") for name in counts],
         *[F.sum(name).over(group).alias(f"total_{name}") for name in counts],
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("_piece").orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = sliced.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in counts})
     return within.join(offsets, "_piece").select(
         *rows.columns,

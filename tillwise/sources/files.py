@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwise.concurrency import run_each
 from tillwise.sources.filesystem import Location
 from tillwise.sources.schemas import INPUT_SCHEMAS, require_columns
 
@@ -98,8 +99,8 @@ class InputFolder:
     def require(self, *tables: str) -> None:
         """Raise unless each table exists and has its declared columns."""
         supplied = [_LINE_NUMBER] if self.file_format == "csv" else []
-        for table in tables:
-            require_columns(self.path_of(table), self.columns_of(table) + supplied, INPUT_SCHEMAS[table].names)
+        for table, present in zip(tables, run_each(self.spark, self.columns_of, tables)):
+            require_columns(self.path_of(table), present + supplied, INPUT_SCHEMAS[table].names)
 
     def _read_hand_edited(self, table: str) -> DataFrame:
         """Every field as text. A file that should number its lines, but does not, is numbered in reading order."""
