@@ -43,7 +43,7 @@ def toy_model(toy_split):
 
 
 def test_the_split_is_exact_and_ignores_the_layout(spark, as_if_large):
-    labelled = spark.range(1, 91).select(F.col("id").alias("household_key"), (F.col("id") <= 40).cast("int").alias("churn"))
+    labelled = spark.range(1, 91).selectExpr("id AS household_key", "int(id <= 40) AS churn")
     split = stratified_split(labelled)
     sizes = split.groupBy("churn", "class_size", "class_test_size", "weight").agg(
         F.count_if(F.col("data_split") == "test"), F.count_if(F.col("is_validation") & (F.col("data_split") == "train"))
@@ -105,7 +105,8 @@ def test_importances_sum_to_one_and_skip_constants(spark, toy_model):
 
 def test_contributions_equal_shapley_values_over_all_subsets(spark, toy_split, toy_model, tmp_path):
     toy_model.trees.save(str(tmp_path / "trees"))
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+    saved = spark.read.parquet(f"{tmp_path}/trees/data").collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
 
     def expected_output(tree: int, node_id: int, known: dict) -> float:
         node = nodes[tree, node_id]
@@ -131,7 +132,8 @@ def test_contributions_equal_shapley_values_over_all_subsets(spark, toy_split, t
         for index, row in enumerate(rows):
             others = [subset for size in range(4) for subset in combinations(set(range(4)) - {index}, size)]
             gains = [(log_odds(values, (*s, index)) - log_odds(values, s)) / math.comb(3, len(s)) / 4 for s in others]
-            assert (row["contribution"], row["base_value"]) == pytest.approx((sum(gains), log_odds(values, ())), abs=1e-9)
+            assert row["contribution"] == pytest.approx(sum(gains), abs=1e-9)
+            assert row["base_value"] == pytest.approx(log_odds(values, ()), abs=1e-9)
 
 
 def test_contributions_add_up_to_every_buyers_score(sample, bundle, warehouse):
@@ -149,7 +151,8 @@ def test_contributions_add_up_to_every_buyers_score(sample, bundle, warehouse):
 
 def test_ranking_metrics_and_the_curve_match_their_definitions(spark, as_if_large):
     draw = random.Random(3)
-    scored = pd.DataFrame([(draw.randrange(40) / 40, draw.randrange(2)) for _ in range(300)], columns=["score", "churn"])
+    rows = [(draw.randrange(40) / 40, draw.randrange(2)) for _ in range(300)]
+    scored = pd.DataFrame(rows, columns=["score", "churn"])
     table = small_table(spark, scored.itertuples(index=False), "score double, churn int")
     precision = {score: scored.churn[scored.score >= score].mean() for score in scored.score}
     metrics = evaluation.ranking_metrics(table).first()
@@ -172,7 +175,8 @@ def test_classification_report_of_a_worked_example(spark):
 
 def test_feature_correlations_use_the_rows_that_have_both(toy_split):
     expected = toy_split.select(*TOY_FEATURES).toPandas().corr()
-    for (first, second), row in keyed(features.feature_correlations(toy_split, TOY_FEATURES), "feature_a", "feature_b").items():
+    found = features.feature_correlations(toy_split, TOY_FEATURES)
+    for (first, second), row in keyed(found, "feature_a", "feature_b").items():
         assert row["correlation"] == (None if second == "constant" else pytest.approx(expected[first][second]))
 
 

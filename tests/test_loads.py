@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import weather_body
 from tests.support import assert_same_table, frame, keyed, line, numbered, rows_of, run_sql, write_inputs
+from tillwise.concurrency import run_each
 from tillwise.dataset import Dataset
 from tillwise.functions.days import Calendar
 from tillwise.jobs import campaign_tables, context_tables, metric_store, star_schema
@@ -133,7 +134,8 @@ def test_unusable_payloads_are_quarantined_and_fallbacks_reported(spark, awkward
 def test_a_weather_correction_can_withdraw_a_reading(spark, warehouse):
     for days, temperatures in ((["2023-01-01", "2023-01-02"], [20, 20]), (["2023-01-02"], [None])):
         body = weather_body(days, temperatures, [0] * len(days))
-        stored = context_tables.load_weather(frame(spark, "feed_payloads", [(1, "weather", "api", None, body)]), warehouse)
+        payloads = frame(spark, "feed_payloads", [(1, "weather", "api", None, body)])
+        stored = context_tables.load_weather(payloads, warehouse)
     assert rows_of(stored, "day", "temp_max_f", "weather_condition") == [(1, 20, "Extreme Cold"), (2, None, "Normal")]
 
 
@@ -146,7 +148,8 @@ def test_a_stored_week_takes_new_indexes_but_keeps_its_month(spark, awkward_dir,
 
 def test_the_metric_store_keeps_metrics_that_a_run_does_not_produce(spark, warehouse):
     schema = "section string, metric_name string, metric_value decimal(18,4)"
-    metric_store.store_metrics(small_table(spark, [("s", "a", Decimal(1)), ("s", "b", Decimal(2))], schema), warehouse, NOON)
+    earlier = small_table(spark, [("s", "a", Decimal(1)), ("s", "b", Decimal(2))], schema)
+    metric_store.store_metrics(earlier, warehouse, NOON)
     stored = metric_store.store_metrics(small_table(spark, [("s", "a", None)], schema), warehouse, NOON)
     assert rows_of(stored, "metric_name", "metric_value") == [("a", None), ("b", 2)]
 
@@ -169,9 +172,9 @@ def test_a_refresh_that_breaks_inside_a_stage_resumes_to_the_same_tables(spark,
         refresh(warehouse)
     assert rows_of(warehouse.read(STAGE_LOG), "stage") == [("warehouse_load",)]
 
-    assert rows_of(refresh(warehouse), "stage", "times_run") == [(stage, 1) for stage in sorted(STAGES)]
     unbroken = Warehouse(spark)
-    refresh(unbroken)
+    resumed, _ = run_each(spark, refresh, [warehouse, unbroken])
+    assert rows_of(resumed, "stage", "times_run") == [(stage, 1) for stage in sorted(STAGES)]
     assert warehouse.tables() == unbroken.tables()
     for table in unbroken.tables():
         assert_same_table(warehouse.read(table).drop("finished_at"), unbroken.read(table).drop("finished_at"))

@@ -98,14 +98,16 @@ def test_resuming_touches_only_profiles_without_spend(stored, later, warehouse):
     assert rows_of(profile_store.resume_enrichment(later.lines, later.redemption_counts, warehouse, TUESDAY)) == [(2,)]
     after = stored()
     assert after.keys() == before.keys() and after[1] == before[1]
-    assert {field for field, value in after[2].items() if value != before[2][field]} == {"financial_metrics", "updated_at"}
+    changed = {field for field, value in after[2].items() if value != before[2][field]}
+    assert changed == {"financial_metrics", "updated_at"}
     assert after[2]["financial_metrics"]["days_since_last_purchase"] == 6
 
 
 def test_segments_join_the_labels_once_and_nobody_is_inserted(stored, later, warehouse):
     counts = [profile_store.write_back_rfm(later.rfm, warehouse, day) for day in (MONDAY, TUESDAY)]
     assert counts == [MergeCounts(2, 2, 0), MergeCounts(2, 0, 0)]
-    assert {key: row["segments"] for key, row in stored().items()} == {1: ["Other", "Vegan", "Loyal"], 2: ["Student", "Other"]}
+    labels = {key: row["segments"] for key, row in stored().items()}
+    assert labels == {1: ["Other", "Vegan", "Loyal"], 2: ["Student", "Other"]}
     assert stored()[1]["rfm_scores"] == {"r_score": 3, "f_score": 5, "m_score": 5, "rfm_code": "355"}
 
 

@@ -21,7 +21,7 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         return plan_of(result), result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["inputs"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
             for case in selected

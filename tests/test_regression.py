@@ -58,7 +58,7 @@ def panel_rows(panel):
 def test_uplift_regression(spark, sample_dir):
     rows = run_sql(sql.statement("uplift_dataset"), sample_dir).to_pandas().dropna()
     rows = rows[rows.campaign_type.isin(["TypeA", "TypeB", "TypeC"])]
-    external = ["avg_ppd_during_campaign", "avg_temp_campaign", *(f"{x}_days_campaign" for x in ("rain", "heat", "cold"))]
+    external = [name for name in rows.columns if name.endswith("_campaign")]
     bases = {"campaign_type": "TypeA", "rfm_segment": "Other", "clv_tier": "Mid Value"}
     slopes = pd.concat([rows[[*external, "campaign_days"]], *[dummies(rows, *base) for base in bases.items()]], axis=1)
     found = keyed(campaigns.uplift_regression(spark, sample_dir), "term")

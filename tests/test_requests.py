@@ -32,7 +32,7 @@ def without(*names: str, **changes: object) -> str:
 
 def test_a_reloaded_bundle_gives_the_same_scores(spark, sample, bundle, saved):
     reloaded = Bundle.load(spark, str(saved))
-    assert_same_table(modelling.score_buyers(reloaded, sample.features), modelling.score_buyers(bundle, sample.features))
+    assert_same_table(*[modelling.score_buyers(models, sample.features) for models in (reloaded, bundle)])
     assert_same_table(reloaded.encoding, bundle.encoding)
 
 
@@ -75,9 +75,9 @@ def test_a_buyers_own_features_give_its_own_scores(spark, sample, bundle):
     buyers = modelling.score_buyers(bundle, sample.features).collect()
 
     def as_request(buyer) -> str:
-        values = {name: levels[name, buyer[name]] if name in CLASSIFICATIONS else buyer[name] for name in CHURN_FEATURES}
+        values = {name: levels.get((name, buyer[name]), buyer[name]) for name in CHURN_FEATURES}
         sent = {name: value for name, value in values.items() if not (name in bundle.defaults and value == 0)}
-        return json.dumps({requests.REQUEST_NAMES.get(name, name): value for name, value in sent.items()}, default=float)
+        return json.dumps({requests.REQUEST_NAMES.get(name, name): sent[name] for name in sent}, default=float)
 
     answers = requests.score(requests.validate(requests_of(spark, map(as_request, buyers)), bundle), bundle)
     expected = [(number, buyer.churn_risk_score, buyer.clv_segment) for number, buyer in enumerate(buyers)]

@@ -49,7 +49,7 @@ def test_a_value_of_the_wrong_type_does_not_turn_into_null(spark, tmp_path):
 def test_nested_documents_are_filtered_and_projected(spark, tmp_path):
     (tmp_path / "documents.json").write_text('{"id": 1, "money": {"spend": 9.5}}\n{"id": 2}\n')
     schema = "id long, money struct<spend: decimal(5,2)>"
-    found = read_table(spark, str(tmp_path / "documents.json"), "json", schema, ["id", "money.spend"], "money.spend > 0")
+    found = read_table(spark, str(tmp_path), "json", schema, ["id", "money.spend"], "money.spend > 0")
     assert rows_of(found) == [(1, Decimal("9.50"))]
 
 
@@ -90,7 +90,7 @@ def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("t", pairs(spark, (1, "a")))
-    failing = spark.range(8, numPartitions=4).withColumn("text", F.when(F.col("id") < 7, "x").otherwise(F.raise_error("stop")))
+    failing = spark.range(8, numPartitions=4).selectExpr("id", "if(id < 7, 'x', raise_error('stop')) AS text")
     with pytest.raises(Exception, match="stop"):
         warehouse.replace("t", failing)
     assert rows_of(warehouse.read("t")) == [(1, "a")]

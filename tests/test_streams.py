@@ -86,8 +86,9 @@ def test_campaign_lift(deliver, data, warehouse, awkward_dir):
 
 def test_redemptions(deliver, data, warehouse):
     parents = data.campaigns, data.households, data.coupons
-    deliver("coupon_redempt", lambda raw: redemptions.start_redemption_ingest(raw, *parents, warehouse), "coupon_redempt")
-    assert_same_table(warehouse.read("coupon_redempt"), data.redemptions)
+    table = campaigns.REDEMPTIONS.name
+    deliver(table, lambda raw: redemptions.start_redemption_ingest(raw, *parents, warehouse), table)
+    assert_same_table(warehouse.read(table), data.redemptions)
     assert_same_table(warehouse.read(REDEMPTION_FACT), campaigns.redemption_fact(data.redemptions, data.coupons))
     raw = data["coupon_redempt"]
     read = raw.withColumns(campaigns.REDEMPTIONS.values(raw))

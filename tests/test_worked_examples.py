@@ -73,6 +73,11 @@ def test_household_metrics(spark, lines):
     assert found[:2] == [(1, 176, Decimal("29.33"), 6, 8.0, 0, 0.6667), (2, 40, 40, 1, 0.0, 6, 0.0)]
 
 
+def test_lines_are_narrowed_only_while_the_keys_are_few(lines, events):
+    wanted = events.where("household_key > 2")
+    assert [households.lines_covering(lines, wanted, limit).count() for limit in (3, 2)] == [2, 10]
+
+
 def test_distinct_days_hold_for_any_day_number(spark):
     days = [-65, -64, -1, 0, 0, 63, 64, 127, 2**31 - 1, None]
     purchases = lines_of(spark, *[line(1, 1, day, None) for day in days])
@@ -134,7 +139,8 @@ def test_weather_lift_can_allow_for_rare_conditions(spark):
 
 def test_the_null_level_can_be_kept(spark, lines):
     answers = frame(spark, "dim_demographics", [{"household_key": 1, "classification_1": "A"}, {"household_key": 2}])
-    levels = demographics.spend_by_level(households.lifetime_spend(lines), answers, ["classification_1"], keep_null=True)
+    spend = households.lifetime_spend(lines)
+    levels = demographics.spend_by_level(spend, answers, ["classification_1"], keep_null=True)
     assert rows_of(levels, "level_value", "median_spend", "premium_over_next") == [("A", 176, 136), (None, 40, None)]
 
 
@@ -142,7 +148,7 @@ def test_spend_quintiles_can_be_cut_by_either_rule(spark, events):
     spend = households.lifetime_spend(lines_of(spark, *[line(key, key, 1, f"{key}.00") for key in range(1, 8)]))
     by_default = exposure.exposure_by_spend_quintile(spend, events)
     by_quantile = exposure.exposure_by_spend_quintile(spend, events, rank_quantiles)
-    sizes = [[size for _, size in rows_of(table, "spend_quintile", "n_households")] for table in (by_default, by_quantile)]
+    sizes = [[row[1] for row in rows_of(table)] for table in (by_default, by_quantile)]
     assert sizes == [[2, 2, 1, 1, 1], [2, 1, 1, 1, 2]]
 
 

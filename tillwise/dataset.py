@@ -3,7 +3,7 @@
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwise.concurrency import run_together
 from tillwise.functions.days import DEFAULT_CALENDAR, Calendar
@@ -42,6 +42,15 @@ class Dataset:
             return small_table(self.spark, [], INPUT_SCHEMAS[table])
         return self.inputs.read(table)
 
+    def narrowed_to(self, keys: DataFrame) -> "Dataset":
+        """A Dataset for building the profiles of only some households. Rankings made on it would be meaningless."""
+        narrowed = Dataset(self.spark, self.inputs.path, self.inputs.file_format, self.calendar)
+        wanted = keys.select("household_key").distinct()
+        narrowed.households = materialize(self.households.join(wanted, "household_key", "left_semi"))
+        narrowed.lines = households.lines_covering(self.lines, narrowed.households)
+        narrowed.latest_day = self.latest_day
+        return narrowed
+
     @cached_property
     def lines(self) -> DataFrame:
         return self["fact_transactions"]
@@ -92,17 +101,21 @@ class Dataset:
     def campaign_windows(self) -> DataFrame:
         return lift.campaign_windows(self.lines, self.events)
 
+    @cached_property
+    def latest_day(self) -> Column:
+        return households.latest_day(self.lines)
+
     @cached_property
     def spend(self) -> DataFrame:
         return households.lifetime_spend(self.lines)
 
     @cached_property
     def buyers(self) -> DataFrame:
-        return households.buyer_totals(self.lines)
+        return households.buyer_totals(self.lines, self.latest_day)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return households.household_metrics(self.lines, self.redemption_counts)
+        return households.household_metrics(self.lines, self.redemption_counts, self.latest_day)
 
     @cached_property
     def top_categories(self) -> DataFrame:

@@ -17,6 +17,8 @@ from tillwise.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 METRICS = "mart_metrics"
+HEADLINES = ("avg_yoy_change_pct", "strongest_signal_spread", "n_depts_to_reach_85pct", "top_vs_bottom_exposure_ratio")
+SCORECARD_COLUMNS = {"revenue_share_pct": "dept_revenue_share_%", "yoy_growth_pct": "dept_yoy_growth_%"}
 
 
 def _trends(data: Dataset) -> DataFrame:
@@ -56,7 +58,14 @@ def store_metrics(metrics: DataFrame, warehouse: Warehouse, as_of: datetime) ->
     """Upsert metrics by section and name, keeping any others that are stored, and return the whole store."""
     stamped = metrics.withColumn("computed_at", F.lit(as_of))
     logger.info("%s: %s", METRICS, warehouse.upsert(METRICS, stamped, findings.METRIC_KEY, stamps=["computed_at"]))
+    return warehouse.read(METRICS)
+
+
+def report_on_store(warehouse: Warehouse) -> DataFrame:
+    """Log each section's size and last run and the headline metrics, then write and return the department scorecard."""
     store = warehouse.read(METRICS)
     for section, n_metrics, last_run in findings.section_summary(store).collect():
         logger.info("%s holds %d metrics, last computed %s", section, n_metrics, last_run)
-    return store
+    for metric in findings.look_up(store, HEADLINES).collect():
+        logger.info("%s = %s", metric.metric_name, metric.metric_value)
+    return warehouse.replace("department_scorecard", findings.wide_view(store, findings.CATEGORIES, SCORECARD_COLUMNS))

@@ -60,8 +60,9 @@ def resume_enrichment(
     """Compute the financial metrics of only those profiles whose lifetime spend is still 0, and return their keys."""
     unfinished = warehouse.read(PROFILES).where(F.col("financial_metrics.lifetime_spend") == 0)
     pending = materialize(unfinished.select("household_key"))
-    # Spark moves this join below the aggregations, onto the lines, exactly when the keys are few enough to broadcast.
-    metrics = households.household_metrics(lines, redemption_counts).join(pending, "household_key", "left_semi")
+    own_lines = households.lines_covering(lines, pending)
+    measured = households.household_metrics(own_lines, redemption_counts, households.latest_day(lines))
+    metrics = measured.join(pending, "household_key")
     nested = metrics.select("household_key", profiles.financial_metrics(metrics).alias("financial_metrics"))
     updated = _patch(warehouse, nested, as_of).matched
     logger.info("%d profiles were pending and %d were updated", pending.count(), updated)

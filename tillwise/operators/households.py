@@ -12,6 +12,7 @@ from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
 from tillwise.sources.scratch import materialize
 
 DEFAULT_STORE = 367
+MAX_BROADCAST_KEYS = 2_000_000
 RECENT_LINE_COLUMNS = (
     "transaction_id",
     "basket_id",
@@ -29,6 +30,16 @@ def card_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("household_key").isNotNull())
 
 
+def lines_covering(lines: DataFrame, households: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """At least the lines of the given households, which should be a stored table.
+
+    Up to `max_keys` households are broadcast and filter the lines during the scan. More are left for the caller to
+    filter after aggregating, which is cheaper than shuffling every line by household.
+    """
+    keys = households.select("household_key")
+    return lines.join(F.broadcast(keys), "household_key", "left_semi") if keys.count() <= max_keys else lines
+
+
 def latest_day(lines: DataFrame) -> Column:
     """The day that absence is measured from: the highest of all lines, with or without a card."""
     return lines.agg(F.max("day")).scalar()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.days import DEFAULT_CALENDAR, Calendar, week_of
 from tillwise.functions.exact import mean, percent
 from tillwise.operators.households import card_lines
+from tillwise.operators.integrity import unknown_keys
 from tillwise.operators.merge import stack
 from tillwise.operators.ordering import row_count
 
@@ -73,19 +74,14 @@ def unmatched_keys(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFr
 
     `parents` maps the name of a key column to the table that lists its values.
     """
-
-    def keys_of(name: str, rows: DataFrame) -> DataFrame:
-        keys = [key for key in rows.columns if key in parents]
-        stacked = rows.select(F.posexplode(F.array(*keys)).alias("position", "key_value")).dropna()
-        counted = stacked.groupBy("position", "key_value").agg(F.count("*").alias("n_rows"))
-        column_name = F.get(F.lit(keys), "position").alias("column_name")
-        return counted.select(F.lit(name).alias("table_name"), column_name, "key_value", "n_rows")
-
-    used = stack(keys_of(name, rows) for name, rows in tables.items() if set(rows.columns) & set(parents))
-    known = stack(
-        parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value")) for key, parent in parents.items()
+    return stack(
+        unknown_keys(rows, parents[key], key).select(
+            F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "n_rows"
+        )
+        for name, rows in tables.items()
+        for key in rows.columns
+        if key in parents
     )
-    return used.join(known, ["column_name", "key_value"], "left_anti").select(*used.columns)
 
 
 def missing_report(nulls: DataFrame, unmatched: DataFrame, key_columns: Iterable[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that select, rank and count households by their profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.dataset import Dataset
 from tillwise.operators import audiences, households
@@ -12,17 +11,18 @@ from tillwise.sources.scratch import materialize
 def _with_own_categories(shortlist: DataFrame, data: Dataset) -> DataFrame:
     """Add the preferred categories to a top-k list, from the lines of the listed households only."""
     listed = materialize(shortlist)
-    own_lines = data.lines.join(F.broadcast(listed), "household_key", "left_semi")
+    own_lines = households.lines_covering(data.lines, listed)
     return with_categories(listed, households.top_categories(own_lines, data.products))
 
 
 def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short profile for every household that a scoring request names."""
     data = Dataset(spark, data_dir)
-    profiles = data.profiles("demographics", "totals", "labels", "categories", "recent")
+    requested = data["scoring_requests"]
+    profiles = data.narrowed_to(requested).profiles("demographics", "totals", "labels", "categories", "recent")
     measures = ["lifetime_spend", "total_trips", "days_since_last_purchase"]
     return flatten(
-        audiences.lookup(profiles, data["scoring_requests"]),
+        audiences.lookup(profiles, requested),
         ["household_key", "is_found", "classification_3", *measures, "segments", "commodities", "recent_baskets"],
     )
 

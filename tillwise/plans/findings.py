@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.clock import now
 from tillwise.dataset import Dataset
 from tillwise.jobs import insights
-from tillwise.jobs.metric_store import compute_metrics, store_metrics
+from tillwise.jobs.metric_store import compute_metrics, report_on_store, store_metrics
 from tillwise.operators import findings
 from tillwise.sources.warehouse import Warehouse
 
@@ -34,9 +34,9 @@ def metrics_mart_categories(spark: SparkSession, data_dir: str, output_dir: str
 
 def department_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the category metrics and read them back with one row per department."""
-    store = _refresh_section(spark, data_dir, output_dir, findings.CATEGORIES)
-    columns = {"revenue_share_pct": "dept_revenue_share_%", "yoy_growth_pct": "dept_yoy_growth_%"}
-    return findings.wide_view(store, findings.CATEGORIES, columns)
+    warehouse = Warehouse(spark, output_dir)
+    store_metrics(compute_metrics(Dataset(spark, data_dir), [findings.CATEGORIES]), warehouse, now())
+    return report_on_store(warehouse)
 
 
 def metrics_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,6 +44,7 @@ def metrics_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     metrics, warehouse = compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, output_dir)
     store_metrics(metrics, warehouse, now())
     store = store_metrics(metrics, warehouse, now())
+    report_on_store(warehouse)
     return store.join(findings.section_summary(store), "section").select("section", *_SHOWN, "n_metrics")
 
 
