@@ -14,14 +14,14 @@ def test_every_query_is_listed_on_one_line(capsys):
 
 
 def test_a_query_stores_its_tables_and_its_result(awkward_dir, warehouse):
-    main(["query", "duplicate_keys", "--input", awkward_dir, "--output", str(warehouse.root)])
+    main(["query", "duplicate_keys", "--input", awkward_dir, "--warehouse", str(warehouse.root)])
     assert warehouse.tables() == ["repeated_keys", "result_duplicate_keys"]
     repeated = warehouse.read("repeated_keys").where("table_name = 'campaign_desc'")
     assert rows_of(repeated, "key", "n_repeats") == [('{"campaign":1}', 2)]
 
 
 def test_a_trained_bundle_serves_publishing_batches_and_streams(awkward_dir, warehouse, tmp_path, capsys):
-    locations = ["--input", awkward_dir, "--output", str(warehouse.root)]
+    locations = ["--input", awkward_dir, "--warehouse", str(warehouse.root)]
     main(["train", *locations])
     locations += ["--bundle", capsys.readouterr().out.strip()]
     (tmp_path / "arrivals").mkdir()

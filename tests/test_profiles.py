@@ -1,15 +1,18 @@
+import shutil
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import input_table, keyed, line, numbered, rows_of, write_inputs
+from tests.support import assert_same_table, input_table, keyed, line, numbered, rows_of, run_sql, write_inputs
 from tillwise.dataset import OPTIONAL_TABLES, Dataset
 from tillwise.jobs import profile_store
 from tillwise.jobs.profile_store import PROFILES, BuildReport
 from tillwise.operators import audiences, quality
 from tillwise.operators.profiles import CONTEXT_FIELDS
+from tillwise.plans import sql
+from tillwise.plans.catalog import QUERIES
 from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.warehouse import MergeCounts, Warehouse
@@ -119,3 +122,22 @@ def test_scores_are_written_for_households_with_and_without_a_profile(spark, sto
     assert rows_of(audiences.high_value_at_risk(profiles, count=1), "household_key", "n_matching") == [(1, 2)]
     coverage = keyed(quality.profile_field_coverage(profiles.drop("segments")), "field")
     assert [coverage[field]["n_missing"] for field in ("ml_scores", "demographics", "segments")] == [0, 1, 3]
+
+
+@pytest.fixture(scope="module")
+def fresh_and_segmented(spark, awkward_dir):
+    """The roots of two warehouses: one just after the profile build, and one after the segments were written back."""
+    data, fresh, segmented = Dataset(spark, awkward_dir), Warehouse(spark), Warehouse(spark)
+    profile_store.build_profiles(data, fresh, MONDAY)
+    segmented.replace(PROFILES, fresh.read(PROFILES))
+    profile_store.write_back_rfm(data.rfm, segmented, MONDAY)
+    return str(fresh.root), str(segmented.root)
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__.endswith("audiences")])
+def test_stored_profiles_answer_without_the_purchase_lines(spark, awkward_dir, fresh_and_segmented, tmp_path, name):
+    fresh, segmented = fresh_and_segmented
+    shutil.copy(f"{awkward_dir}/scoring_requests.parquet", tmp_path)
+    # The lookup's SQL shows the labels as they are before a segment joins them.
+    found = QUERIES[name](spark, str(tmp_path), fresh if name == "profile_lookup" else segmented)
+    assert_same_table(found, run_sql(sql.statement(name), awkward_dir))

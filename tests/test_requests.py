@@ -12,7 +12,6 @@ from tillwise.models.bundle import Bundle
 from tillwise.models.encoding import encode, fit_encoding
 from tillwise.models.features import CHURN_FEATURES
 from tillwise.sources.local import small_table
-from tillwise.sources.schemas import CLASSIFICATIONS
 
 
 @pytest.fixture(scope="module")

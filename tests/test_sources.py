@@ -1,16 +1,18 @@
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, rows_of
+from tests.support import assert_same_table, frame, plan_of, rows_of
 from tillwise.operators.merge import first_per_key
 from tillwise.sources import scratch
 from tillwise.sources.files import InputFolder, read_csv, read_table, write_csv
+from tillwise.sources.filesystem import Location
 from tillwise.sources.local import small_table
 from tillwise.sources.schemas import INPUT_SCHEMAS
-from tillwise.sources.warehouse import MergeCounts
+from tillwise.sources.warehouse import MergeCounts, Warehouse
 
 
 def pairs(spark, *rows):
@@ -96,7 +98,31 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.read("t")) == [(1, "a")]
     warehouse.replace("t", pairs(spark, (2, "b")))
     assert rows_of(warehouse.read("t")) == [(2, "b")]
-    assert warehouse.superseded_folders("t")[0].endswith("v00000001")
+    assert "/v00000001-" in warehouse.superseded_folders("t")[0]
+
+
+def test_a_writer_removes_only_its_own_old_versions(spark, warehouse):
+    warehouse.replace("t", pairs(spark, (1, "earlier run")))
+    writer = Warehouse(spark, str(warehouse.root), kept_versions=1)
+    for version in (2, 3, 4):
+        writer.replace("t", pairs(spark, (version, "this run")))
+    writer.append("t", pairs(spark, (5, "this run")))
+    assert [Path(folder).name[:9] for folder in writer.superseded_folders("t")] == ["v00000001", "v00000003"]
+    assert rows_of(writer.read("t"), "id") == [(4,), (5,)]
+
+
+def test_a_rising_key_limits_the_scan_of_stored_rows(spark, warehouse):
+    warehouse.replace("t", pairs(spark, (1, "a"), (5, "b")))
+    new = warehouse.not_stored("t", pairs(spark, (5, "again"), (6, "c")), ["id"], rising="id")
+    assert "GreaterThanOrEqual(id,5)" in plan_of(new)
+    assert rows_of(new) == [(6, "c")]
+
+
+def test_a_temporary_table_is_removed_after_its_block(spark):
+    with scratch.materialized(spark.range(3, numPartitions=1)) as table:
+        file = Location(spark, table.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):

@@ -41,14 +41,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = get_session(args.master)
-    args.handler(args, Dataset(spark, args.input, args.format), Warehouse(spark, args.output))
+    args.handler(args, Dataset(spark, args.input, args.format), Warehouse(spark, args.warehouse))
 
 
 def _query(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
     query = QUERIES[args.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(data.spark, args.input, **({"output_dir": str(warehouse.root)} if writes_tables else {}))
-    _show(warehouse.replace(f"result_{args.name}", result) if args.output else result)
+    options = {"warehouse_dir": args.warehouse} if "warehouse_dir" in inspect.signature(query).parameters else {}
+    result = query(data.spark, args.input, **options)
+    _show(warehouse.replace(f"result_{args.name}", result) if args.warehouse else result)
 
 
 def _refresh(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
@@ -100,14 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler: Callable[..., None], summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--input", required=True, help="folder with the input tables")
-        added.add_argument("--output", required=name != "query", help="root folder of the warehouse")
+        added.add_argument("--warehouse", required=name != "query", help="root folder of the warehouse")
         added.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
         if name != "query":
             added.add_argument("--format", choices=["parquet", "csv", "json", "orc"], help="format of the input tables")
         added.set_defaults(handler=handler, format="parquet")
         return added
 
-    query = command("query", _query, "run a ready-made query; with --output, also store it as result_<name>")
+    query = command("query", _query, "run a ready-made query; with --warehouse, also store it as result_<name>")
     query.add_argument("name", choices=list(QUERIES), metavar="name")
 
     refresh = command("refresh", _refresh, "load the warehouse, build the profiles and refresh the metric store")

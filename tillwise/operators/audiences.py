@@ -1,6 +1,7 @@
 """Lookups, rankings and marketing audiences over nested profiles.
 
-Selections return whole profiles, with a rank or count added; `profiles.flatten` turns them into report columns.
+Selections return whole profiles, with a rank or count added; `profiles.flatten` turns them into report columns. Those
+that both list and count read the profiles more than once, so pass them a stored table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,6 @@ from tillwise.functions.geo import HOME_MARKET, METRES_PER_MILE, Area
 from tillwise.operators.ordering import row_count, top_rows, with_top_flag
 from tillwise.operators.quantiles import MEDIAN, quantiles
 from tillwise.operators.segments import AT_RISK, HIGH_VALUE, LAPSE_DAYS
-from tillwise.sources.scratch import materialize
 
 # Each recency bucket runs from one of these days of absence up to, but not including, the next.
 RECENCY_EDGES = (0, 7, 14, 30, 60, 90, 9999)
@@ -27,8 +27,7 @@ _ABSENCE = "financial_metrics.days_since_last_purchase"
 
 def _shortlist(matches: DataFrame, first: ColumnOrName, count: int, total: str = "n_matching") -> DataFrame:
     """The `count` best matches, each also saying how many matches there are in all."""
-    stored = materialize(matches)
-    return top_rows(stored, [first, "household_key"], count).withColumn(total, row_count(stored))
+    return top_rows(matches, [first, "household_key"], count).withColumn(total, row_count(matches))
 
 
 def lookup(profiles: DataFrame, keys: DataFrame, entries: int = 3) -> DataFrame:
@@ -69,14 +68,10 @@ def lapsed_high_spenders(
     segment_count: int = 10,
 ) -> DataFrame:
     """The biggest lapsed spenders, in the cohort `All` and within one segment."""
-    lapsed = materialize(profiles.where((F.col(_ABSENCE) >= days) & (F.col(_SPEND) >= min_spend)))
-
-    def cohort(name: str, members: DataFrame, size: int) -> DataFrame:
-        listed = top_rows(members, [F.desc(_SPEND), "household_key"], size)
-        return listed.withColumns({"cohort": F.lit(name), "n_matching": row_count(members)})
-
-    in_segment = lapsed.where(F.col("rfm_segment") == segment)
-    return cohort("All", lapsed, count).unionByName(cohort(segment, in_segment, segment_count))
+    lapsed = profiles.where((F.col(_ABSENCE) >= days) & (F.col(_SPEND) >= min_spend))
+    overall = _shortlist(lapsed, F.desc(_SPEND), count)
+    within = _shortlist(lapsed.where(F.col("rfm_segment") == segment), F.desc(_SPEND), segment_count)
+    return overall.withColumn("cohort", F.lit("All")).unionByName(within.withColumn("cohort", F.lit(segment)))
 
 
 def label_counts(profiles: DataFrame) -> DataFrame:
@@ -87,7 +82,7 @@ def label_counts(profiles: DataFrame) -> DataFrame:
 
 def label_members(profiles: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Every household that carries any of the labels, and their number as `n_members`."""
-    members = materialize(profiles.where(F.arrays_overlap("segments", F.lit(list(labels)))))
+    members = profiles.where(F.arrays_overlap("segments", F.lit(list(labels))))
     return members.withColumn("n_members", row_count(members))
 
 
@@ -145,7 +140,7 @@ def within_area(profiles: DataFrame, area: Area = HOME_MARKET) -> DataFrame:
 
 def nearest_households(profiles: DataFrame, area: Area = HOME_MARKET, count: int = 10) -> DataFrame:
     """All of `within_area`, with the closest ones flagged `is_nearest` and the number of all as `n_within`."""
-    inside = materialize(within_area(profiles, area))
+    inside = within_area(profiles, area)
     flagged = with_top_flag(inside, ["distance_metres", "household_key"], count, "household_key", "is_nearest")
     return flagged.withColumn("n_within", row_count(inside))
 

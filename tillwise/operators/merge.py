@@ -29,8 +29,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return numbered.where(F.col("_turn") == 1).drop("_turn")
 
 
-def missing_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored."""
+def missing_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str], rising: str | None = None) -> DataFrame:
+    """The incoming rows whose key is not stored.
+
+    `rising` may name a non-null key column that grows over time. Only the stored rows within its incoming range are
+    then compared, so a daily load skips the files of earlier days. That costs one more read of the incoming column.
+    """
+    if rising:
+        stored = stored.where(F.col(rising).between(*incoming.agg(F.min(rising), F.max(rising)).first()))
     return incoming.alias("incoming").join(stored.alias("stored"), _same_values(key), "left_anti")
 
 

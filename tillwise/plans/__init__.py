@@ -1,5 +1,5 @@
 """Ready-made queries: each public function takes a session and an input folder and returns a DataFrame.
 
-They run the operators, models and jobs with their standard settings. Those that write tables also take `output_dir`,
-the root of the warehouse; without it their tables last only as long as the Spark application.
+They run the operators, models and jobs with their standard settings. Those that use a warehouse also take its root
+folder as `warehouse_dir`. Without one, the tables that they write last only as long as the Spark application.
 """

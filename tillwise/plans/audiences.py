@@ -1,25 +1,43 @@
-"""Queries that select, rank and count households by their profiles."""
+"""Queries that select, rank and count households by their profiles.
+
+Given a `warehouse_dir`, they read the profiles that a refresh has stored there and never touch a purchase line.
+Without one, they build just the sections of the profile that they need.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.dataset import Dataset
-from tillwise.operators import audiences, households
+from tillwise.jobs.profile_store import PROFILES
+from tillwise.operators import audiences, exposure, households, segments
 from tillwise.operators.profiles import flatten, with_categories
 from tillwise.sources.scratch import materialize
+from tillwise.sources.warehouse import Warehouse
+
+
+def _profiles(data: Dataset, warehouse_dir: str | None, *sections: str) -> DataFrame:
+    return Warehouse(data.spark, warehouse_dir).read(PROFILES) if warehouse_dir else data.profiles(*sections)
+
+
+def _rereadable_profiles(data: Dataset, warehouse_dir: str | None, *sections: str) -> DataFrame:
+    profiles = _profiles(data, warehouse_dir, *sections)
+    return profiles if warehouse_dir else materialize(profiles)
 
 
-def _with_own_categories(shortlist: DataFrame, data: Dataset) -> DataFrame:
-    """Add the preferred categories to a top-k list, from the lines of the listed households only."""
+def _with_categories(shortlist: DataFrame, data: Dataset) -> DataFrame:
+    """A top-k list with its preferred categories, computed if need be from the listed households' lines only."""
+    if "preferred_categories" in shortlist.columns:
+        return shortlist
     listed = materialize(shortlist)
     own_lines = households.lines_covering(data.lines, listed)
     return with_categories(listed, households.top_categories(own_lines, data.products))
 
 
-def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A short profile for every household that a scoring request names."""
     data = Dataset(spark, data_dir)
     requested = data["scoring_requests"]
-    profiles = data.narrowed_to(requested).profiles("demographics", "totals", "labels", "categories", "recent")
+    source = data if warehouse_dir else data.narrowed_to(requested)
+    profiles = _profiles(source, warehouse_dir, "demographics", "totals", "labels", "categories", "recent")
     measures = ["lifetime_spend", "total_trips", "days_since_last_purchase"]
     return flatten(
         audiences.lookup(profiles, requested),
@@ -27,80 +45,93 @@ def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overdue_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_households(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many households have been away for 30 days, and the ten that have been away longest."""
     return flatten(
-        audiences.overdue(Dataset(spark, data_dir).profiles("totals")),
+        audiences.overdue(_rereadable_profiles(Dataset(spark, data_dir), warehouse_dir, "totals")),
         ["household_key", "list_rank", "days_since_last_purchase", "lifetime_spend", "total_trips", "n_overdue"],
     )
 
 
-def segment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Size, spend, habits, scores and campaign pressure of each segment."""
+    return segments.segment_profile(_profiles(Dataset(spark, data_dir), warehouse_dir, "rfm", "campaigns"))
+
+
+def targeting_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Whether the segment Other receives fewer campaigns than the other segments."""
+    return exposure.targeting_gap(_profiles(Dataset(spark, data_dir), warehouse_dir, "rfm", "campaigns"))
+
+
+def segment_label_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The number of households that carry each marketing label or segment name."""
-    return audiences.label_counts(Dataset(spark, data_dir).profiles("labels", "rfm"))
+    return audiences.label_counts(_profiles(Dataset(spark, data_dir), warehouse_dir, "labels", "rfm"))
 
 
-def segment_members(spark: SparkSession, data_dir: str, labels: tuple[str, ...] = ("Price Sensitive",)) -> DataFrame:
+def segment_members(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, labels: tuple[str, ...] = ("Price Sensitive",)
+) -> DataFrame:
     """Every household that carries any of the labels."""
-    members = audiences.label_members(Dataset(spark, data_dir).profiles("labels", "rfm"), labels)
+    profiles = _rereadable_profiles(Dataset(spark, data_dir), warehouse_dir, "labels", "rfm")
+    members = audiences.label_members(profiles, labels)
     return flatten(members, ["household_key", "segments", "lifetime_spend", "n_members"])
 
 
-def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spenders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten highest-spending households and their favourite commodity."""
     data = Dataset(spark, data_dir)
     return flatten(
-        _with_own_categories(audiences.top_spenders(data.profiles("totals")), data),
+        _with_categories(audiences.top_spenders(_profiles(data, warehouse_dir, "totals")), data),
         ["household_key", "list_rank", "lifetime_spend", "total_trips", "avg_basket_value", "top_commodity"],
     )
 
 
-def recency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def recency_buckets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Households and revenue by time since the last purchase."""
-    return audiences.recency_buckets(Dataset(spark, data_dir).profiles("totals"))
+    return audiences.recency_buckets(_profiles(Dataset(spark, data_dir), warehouse_dir, "totals"))
 
 
-def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_categories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The fifteen categories that are most often among a household's five biggest."""
-    return audiences.popular_categories(Dataset(spark, data_dir).profiles("categories"))
+    return audiences.popular_categories(_profiles(Dataset(spark, data_dir), warehouse_dir, "categories"))
 
 
-def households_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def households_within_radius(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every household whose home store lies in the home market, marking the ten nearest to its centre."""
-    nearby = audiences.nearest_households(Dataset(spark, data_dir).profiles("store"))
+    nearby = audiences.nearest_households(_rereadable_profiles(Dataset(spark, data_dir), warehouse_dir, "store"))
     return flatten(
         nearby.withColumnRenamed("is_nearest", "is_nearest_ten"),
         ["household_key", "store_id", "distance_metres", "distance_miles", "is_nearest_ten", "n_within"],
     )
 
 
-def local_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_overdue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten nearest good customers who have been away for 20 days, for a local win-back offer."""
     data = Dataset(spark, data_dir)
     measures = ["distance_miles", "days_since_last_purchase", "lifetime_spend"]
     return flatten(
-        _with_own_categories(audiences.local_overdue(data.profiles("totals", "store")), data),
+        _with_categories(audiences.local_overdue(_rereadable_profiles(data, warehouse_dir, "totals", "store")), data),
         ["household_key", "list_rank", "store_id", *measures, "top_commodity", "n_matching"],
     )
 
 
-def audience_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Size and behaviour of the four standard marketing audiences."""
-    built = Dataset(spark, data_dir).profiles("rfm", "store")
-    profiles = materialize(built.select("rfm_segment", "financial_metrics", "nearest_store"))
+    profiles = _rereadable_profiles(Dataset(spark, data_dir), warehouse_dir, "rfm", "store")
     return audiences.audience_stats(profiles, audiences.standard_audiences(profiles))
 
 
-def lapsed_high_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapsed_high_spenders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The biggest spenders who have lapsed, overall and in the segment Other."""
     data = Dataset(spark, data_dir)
     measures = ["lifetime_spend", "days_since_last_purchase", "total_trips", "avg_basket_value", "n_campaigns"]
+    profiles = _rereadable_profiles(data, warehouse_dir, "rfm", "campaigns")
     return flatten(
-        _with_own_categories(audiences.lapsed_high_spenders(data.profiles("rfm", "campaigns")), data),
+        _with_categories(audiences.lapsed_high_spenders(profiles), data),
         ["cohort", "household_key", "list_rank", "rfm_segment", *measures, "top_commodity", "n_matching"],
     )
 
 
-def store_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_catchment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten stores that are home to the most households."""
-    return audiences.store_catchment(Dataset(spark, data_dir).profiles("rfm", "store"))
+    return audiences.store_catchment(_profiles(Dataset(spark, data_dir), warehouse_dir, "rfm", "store"))

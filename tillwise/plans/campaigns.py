@@ -94,8 +94,3 @@ def within_segment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     buyers = exposure.with_membership(data.rfm, exposed=data.assignments, redeemed=data.redemptions)
     return exposure.within_segment_effect(buyers)
-
-
-def targeting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the segment Other receives fewer campaigns than the other segments."""
-    return exposure.targeting_gap(Dataset(spark, data_dir).profiles("rfm", "campaigns"))

@@ -22,9 +22,9 @@ def trailing_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).trailing_context
 
 
-def demographic_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def demographic_encoding(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit and store the integer codes and fill values of the demographic attributes."""
-    stored = Warehouse(spark, output_dir).replace("demographic_encoding", Dataset(spark, data_dir).encoding)
+    stored = Warehouse(spark, warehouse_dir).replace("demographic_encoding", Dataset(spark, data_dir).encoding)
     return stored.drop("is_fill", "is_fallback")
 
 
@@ -35,10 +35,10 @@ def household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def leakage_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leakage_screen(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Features by their correlation with the churn label. Also writes `feature_correlations`."""
     table = Dataset(spark, data_dir).features
-    Warehouse(spark, output_dir).replace("feature_correlations", features.feature_correlations(table))
+    Warehouse(spark, warehouse_dir).replace("feature_correlations", features.feature_correlations(table))
     return features.leakage_screen(table)
 
 
@@ -48,10 +48,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_split(labelled).drop("is_validation")
 
 
-def churn_model_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_model_train(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train and save the churn model, and show the saved model's probabilities and held-out quality."""
     data = Dataset(spark, data_dir)
-    path = modelling.save_bundle(Bundle(churn.train(data.split), data.encoding), Warehouse(spark, output_dir), now())
+    path = modelling.save_bundle(Bundle(churn.train(data.split), data.encoding), Warehouse(spark, warehouse_dir), now())
     return churn.held_out_report(Bundle.load(spark, path).churn, data.split)
 
 
@@ -78,26 +78,26 @@ def churn_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_values(churn.train(data.split), data.features)
 
 
-def churn_shap_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_shap_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The features, ranked by their mean absolute contribution to the churn scores."""
     data = Dataset(spark, data_dir)
-    return modelling.publish_explanations(churn.train(data.split), data.features, Warehouse(spark, output_dir))
+    return modelling.publish_explanations(churn.train(data.split), data.features, Warehouse(spark, warehouse_dir))
 
 
-def churn_scores_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_scores_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score every buyer, upsert the score table and mark the ten riskiest."""
-    data = Dataset(spark, data_dir)
-    stored = modelling.publish_churn_scores(churn.train(data.split), data.features, Warehouse(spark, output_dir), now())
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stored = modelling.publish_churn_scores(churn.train(data.split), data.features, warehouse, now())
     scores = stored.select("household_key", "churn_risk_score", "churn_label", "model_version")
     marked = with_top_flag(scores, [F.desc("churn_risk_score"), "household_key"], 10, "household_key", "is_top_ten")
     behaviour = data.features.select("household_key", "lifetime_spend", "days_since_last_purchase")
     return marked.join(behaviour, "household_key", "left")
 
 
-def clv_segments_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clv_segments_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cluster the buyers into High, Mid and Low Value and replace the segment table."""
     rfm = Dataset(spark, data_dir).rfm
-    stored = modelling.publish_value_segments(value.fit_value_model(rfm), rfm, Warehouse(spark, output_dir), now())
+    stored = modelling.publish_value_segments(value.fit_value_model(rfm), rfm, Warehouse(spark, warehouse_dir), now())
     return stored.drop("model_version", "scored_at")
 
 
@@ -106,9 +106,9 @@ def clv_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.elbow(materialize(Dataset(spark, data_dir).buyers.select("household_key", *features.VALUE_FEATURES)))
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train and save both models, then answer every scoring request from the saved bundle."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     bundle = Bundle.load(spark, modelling.save_bundle(modelling.train_models(data), warehouse, now()))
     answers = modelling.score_requests(bundle, data["scoring_requests"], warehouse)
     return answers.select("request_id", "household_key", "status", *RESULT_COLUMNS)
@@ -121,10 +121,10 @@ def _scored_and_tiered(data: Dataset) -> DataFrame:
     return model.score(tiered)
 
 
-def retention_audiences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retention_audiences(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each buyer's retention audiences at two risk thresholds."""
     scored = _scored_and_tiered(Dataset(spark, data_dir))
-    return modelling.publish_retention_audiences(scored, Warehouse(spark, output_dir))
+    return modelling.publish_retention_audiences(scored, Warehouse(spark, warehouse_dir))
 
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +132,4 @@ def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = F.struct("churn_risk_score", "churn_label", F.col("clv_tier").alias("clv_segment")).alias("ml_scores")
     scored = _scored_and_tiered(Dataset(spark, data_dir)).select("household_key", "lifetime_spend", scores)
     columns = ["household_key", "list_rank", "churn_risk_score", "lifetime_spend", "n_matching"]
-    return flatten(audiences.high_value_at_risk(scored), columns)
+    return flatten(audiences.high_value_at_risk(materialize(scored)), columns)

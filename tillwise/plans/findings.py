@@ -12,42 +12,42 @@ from tillwise.sources.warehouse import Warehouse
 _SHOWN = ("metric_name", "metric_value", "metric_label")
 
 
-def _refresh_section(spark: SparkSession, data_dir: str, output_dir: str | None, section: str) -> DataFrame:
-    store = store_metrics(compute_metrics(Dataset(spark, data_dir), [section]), Warehouse(spark, output_dir), now())
+def _refresh_section(spark: SparkSession, data_dir: str, warehouse_dir: str | None, section: str) -> DataFrame:
+    store = store_metrics(compute_metrics(Dataset(spark, data_dir), [section]), Warehouse(spark, warehouse_dir), now())
     return store.where(store["section"] == section)
 
 
-def metrics_mart_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_mart_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the steady-state weekly statistics and the mean year-on-year change."""
-    return _refresh_section(spark, data_dir, output_dir, findings.TRENDS).select("metric_name", "metric_value")
+    return _refresh_section(spark, data_dir, warehouse_dir, findings.TRENDS).select("metric_name", "metric_value")
 
 
-def metrics_mart_demographics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_mart_demographics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store which demographic levels spend most, and by how much."""
-    return _refresh_section(spark, data_dir, output_dir, findings.DEMOGRAPHICS).select(*_SHOWN)
+    return _refresh_section(spark, data_dir, warehouse_dir, findings.DEMOGRAPHICS).select(*_SHOWN)
 
 
-def metrics_mart_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_mart_categories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store department concentration, shares and growth."""
-    return _refresh_section(spark, data_dir, output_dir, findings.CATEGORIES).select(*_SHOWN)
+    return _refresh_section(spark, data_dir, warehouse_dir, findings.CATEGORIES).select(*_SHOWN)
 
 
-def department_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def department_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the category metrics and read them back with one row per department."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     store_metrics(compute_metrics(Dataset(spark, data_dir), [findings.CATEGORIES]), warehouse, now())
     return report_on_store(warehouse)
 
 
-def metrics_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_mart_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh all four sections of the metric store, twice over to show that nothing doubles, and read it back."""
-    metrics, warehouse = compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, output_dir)
+    metrics, warehouse = compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, warehouse_dir)
     store_metrics(metrics, warehouse, now())
     store = store_metrics(metrics, warehouse, now())
     report_on_store(warehouse)
     return store.join(findings.section_summary(store), "section").select("section", *_SHOWN, "n_metrics")
 
 
-def business_insights_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def business_insights_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer the eight standing business questions, storing each answer, and give their headlines."""
-    return insights.publish_report(Dataset(spark, data_dir), Warehouse(spark, output_dir))
+    return insights.publish_report(Dataset(spark, data_dir), Warehouse(spark, warehouse_dir))

@@ -57,11 +57,6 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_drift(Dataset(spark, data_dir).rfm)
 
 
-def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, spend, habits, scores and campaign pressure of each segment."""
-    return segments.segment_profile(Dataset(spark, data_dir).profiles("rfm", "campaigns"))
-
-
 def value_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by value tier and by whether they have lapsed."""
     return segments.value_risk_matrix(Dataset(spark, data_dir).buyers)

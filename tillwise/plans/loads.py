@@ -12,9 +12,9 @@ from tillwise.operators.hierarchy import LEVELS
 from tillwise.sources.warehouse import Warehouse
 
 
-def product_hierarchy_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_hierarchy_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Normalise the products into department, commodity and sub-commodity tables, and list all their nodes."""
-    nodes = star_schema.load_product_hierarchy(Dataset(spark, data_dir).products, Warehouse(spark, output_dir))
+    nodes = star_schema.load_product_hierarchy(Dataset(spark, data_dir).products, Warehouse(spark, warehouse_dir))
     return nodes.select("node_type", *LEVELS, "n_products")
 
 
@@ -24,9 +24,9 @@ def campaign_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.load_summary(data.campaigns, data.assignments, data.coupons, data.redemptions, data.households)
 
 
-def household_universe_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def household_universe_extend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Register the households known only from their redemptions, and list everyone with their number of campaigns."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.insert_missing("dim_households", data.households)
     campaign_tables.extend_households(data["coupon_redempt"], data["campaign_table"], warehouse)
     return (
@@ -37,38 +37,39 @@ def household_universe_extend(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def redemption_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def redemption_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each redemption once per product that its coupon was valid for, and show campaign and product details."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     campaign_tables.store_redemption_fact(campaigns.redemption_fact(data.redemptions, data.coupons), warehouse)
     return campaigns.redemption_details(warehouse.read(campaign_tables.REDEMPTION_FACT), data.campaigns, data.products)
 
 
-def calendar_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def calendar_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the calendar, and show each day's number of lines so that gaps in the deliveries stand out."""
     data = Dataset(spark, data_dir)
     coverage = data.lines.groupBy(F.col("day").alias("day_int")).agg(F.count("*").alias("n_lines"))
-    days = context_tables.load_calendar(Warehouse(spark, output_dir), data.calendar)
+    days = context_tables.load_calendar(Warehouse(spark, warehouse_dir), data.calendar)
     return days.join(coverage, "day_int", "left").fillna(0, ["n_lines"])
 
 
-def price_series_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_series_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the four monthly price series and their rise since the base month."""
-    return context_tables.load_price_series(Dataset(spark, data_dir)["feed_payloads"], Warehouse(spark, output_dir))
+    return context_tables.load_price_series(Dataset(spark, data_dir)["feed_payloads"], Warehouse(spark, warehouse_dir))
 
 
-def macro_weekly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def macro_weekly_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the weekly inflation table."""
-    return context_tables.load_weekly_inflation(Dataset(spark, data_dir).weekly_inflation, Warehouse(spark, output_dir))
+    weekly = Dataset(spark, data_dir).weekly_inflation
+    return context_tables.load_weekly_inflation(weekly, Warehouse(spark, warehouse_dir))
 
 
-def weather_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weather_daily_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the daily weather table, later corrections winning."""
-    return context_tables.load_weather(Dataset(spark, data_dir)["feed_payloads"], Warehouse(spark, output_dir))
+    return context_tables.load_weather(Dataset(spark, data_dir)["feed_payloads"], Warehouse(spark, warehouse_dir))
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the whole warehouse in two starts: the file loads, and then, resuming, everything that is derived."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     Refresh(Dataset(spark, data_dir), warehouse, now()).run(stop_after="campaign_ingest")
     return Refresh(Dataset(spark, data_dir), warehouse, now()).run()

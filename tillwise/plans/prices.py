@@ -30,9 +30,9 @@ def weekly_tier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.weekly_tier_share(data.tiered_lines(BY_UNITS), data.weekly_inflation)
 
 
-def tier_share_by_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tier_share_by_group(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Budget and Premium shares per demographic group and inflation band. Also writes `budget_share_matrix`."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     shares = pricing.tier_share_by_group(data.tiered_lines(BY_UNITS), data.weekly_inflation, data.demographics)
     stored = warehouse.replace("tier_share_by_group", shares)
     warehouse.replace("budget_share_matrix", pricing.budget_share_matrix(stored))
@@ -57,8 +57,8 @@ def trade_down_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.trade_down_by_level(Dataset(spark, data_dir).panel)
 
 
-def trade_down_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trade_down_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Median Budget share per demographic group and inflation quintile. Also writes `weekly_budget_share`."""
     panel = Dataset(spark, data_dir).panel
-    Warehouse(spark, output_dir).replace("weekly_budget_share", pricing.weekly_budget_share(panel))
+    Warehouse(spark, warehouse_dir).replace("weekly_budget_share", pricing.weekly_budget_share(panel))
     return pricing.trade_down_summary(panel)

@@ -13,34 +13,34 @@ from tillwise.operators.profiles import CONTEXT_FIELDS, FINANCIAL_METRICS, flatt
 from tillwise.sources.warehouse import Warehouse
 
 
-def profile_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and store every registered household's nested profile, and show the stored profiles flat."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     profile_store.build_profiles(Dataset(spark, data_dir), warehouse, now())
     lists = ["commodities", "recent_baskets", "campaigns", "segments"]
     columns = ["household_key", "profile_id", "classification_3", *FINANCIAL_METRICS, "store_id", *lists]
     return flatten(warehouse.read(PROFILES), columns)
 
 
-def profile_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the profiles and audit them for coverage, filled fields and list lengths."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     profile_store.build_profiles(data, warehouse, now())
     return profile_store.audit_profiles(data.households, warehouse)
 
 
-def profile_rfm_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_rfm_writeback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the RFM segments into the stored profiles. An empty warehouse first gets profiles with labels only."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.exists(PROFILES):
         warehouse.replace(PROFILES, stamped(data.profiles("labels"), now()))
     profile_store.write_back_rfm(data.rfm, warehouse, now())
     return flatten(warehouse.read(PROFILES), ["household_key", "rfm_segment", "rfm_code", "segments"])
 
 
-def profile_score_writeback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_score_writeback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the profiles, train both models, and write each buyer's scores and outside conditions into its profile."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     bundle, _ = run_together(
         spark, lambda: modelling.train_models(data), lambda: profile_store.build_profiles(data, warehouse, now())
     )

@@ -16,14 +16,14 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_counts({table: data[table] for table in INPUT_SCHEMAS})
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Repeated business keys in the raw tables, which would inflate joins and sums."""
-    return audits.audit_duplicates(Dataset(spark, data_dir), Warehouse(spark, output_dir))
+    return audits.audit_duplicates(Dataset(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
-def missing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def missing_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Nulls in every column, and the keys that a join to their parent table would lose."""
-    return audits.audit_gaps(Dataset(spark, data_dir), Warehouse(spark, output_dir))
+    return audits.audit_gaps(Dataset(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ class OwnFolder(Location):
     """A folder under a name that nothing has used before, which its maker may therefore remove."""
 
     def __init__(self, parent: Location, purpose: str) -> None:
-        super().__init__(parent._spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         system, path = self._resolve()

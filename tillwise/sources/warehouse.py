@@ -1,12 +1,13 @@
 """Published tables: Parquet folders that readers never see half-written.
 
-Every write goes to a new folder `<root>/<table>/v<number>` and ends by creating a small `_commit.json` in it, which
+Every write goes to a new folder under `<root>/<table>` and ends by creating a small `_commit.json` in it, which
 names the folders that make up the table. Readers follow the newest commit, so a job that stops midway changes nothing,
-and a job may read the table it is about to replace. Nothing is overwritten or deleted. A table has a single writer.
+and a job may read the table it is about to replace. Nothing is overwritten. A table has a single writer.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.operators import merge
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import Location, OwnFolder
 from tillwise.sources.scratch import new_folder
 
 _COMMIT = "_commit.json"
-_VERSION = re.compile(r"v\d{8}")
+_VERSION = re.compile(r"v(\d{8})-\w+")
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,17 @@ class MergeCounts:
 
 
 class Warehouse:
-    """The tables under one root folder; without `root`, in a scratch folder that ends with the application."""
+    """The tables under one root folder; without `root`, in a scratch folder that ends with the application.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    A stream replaces its tables with every batch, so of the superseded versions that this very object wrote, only the
+    last `kept_versions` of a table are left for slow readers. No other folder is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, kept_versions: int = 24) -> None:
         self.spark = spark
         self.root = Location(spark, root) if root else new_folder(spark, "warehouse")
+        self._kept_versions = kept_versions
+        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
 
     def tables(self) -> list[str]:
         return [name for name in self.root.child_names() if self.exists(name)]
@@ -72,11 +79,15 @@ class Warehouse:
             raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {stored.dtypes}")
         return self._write(table, aligned, aligned.schema, commit["folders"], batch_id)
 
-    def insert_missing(self, table: str, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """Append the rows whose key (by default the whole row) is not stored yet, and return those."""
-        if self.exists(table):
-            rows = merge.missing_from(self.read(table), rows, key or rows.columns)
-        return self.append(table, rows)
+    def not_stored(self, table: str, rows: DataFrame, key: Sequence[str] = (), rising: str | None = None) -> DataFrame:
+        """The rows whose key, by default the whole row, the table lacks. See `operators.merge.missing_from`."""
+        return merge.missing_from(self.read(table), rows, key or rows.columns, rising) if self.exists(table) else rows
+
+    def insert_missing(
+        self, table: str, rows: DataFrame, key: Sequence[str] = (), rising: str | None = None
+    ) -> DataFrame:
+        """Append the rows that are `not_stored`, and return those. The rows must be unique by their key."""
+        return self.append(table, self.not_stored(table, rows, key, rising))
 
     def upsert(
         self,
@@ -102,13 +113,21 @@ class Warehouse:
     ) -> DataFrame:
         if batch_id is None:
             batch_id = (self._latest_commit(table) or {}).get("batch_id")
-        version = f"v{max((int(name[1:]) for name in self._versions(table)), default=0) + 1:08d}"
-        folder = self.root / table / version
+        number = max((int(_VERSION.match(name)[1]) for name in self._versions(table)), default=0) + 1
+        folder = OwnFolder(self.root / table, f"v{number:08d}")
         rows.write.parquet(str(folder))
-        commit = {"folders": [*kept, version], "schema": schema.jsonValue(), "batch_id": batch_id}
+        commit = {"folders": [*kept, folder.name], "schema": schema.jsonValue(), "batch_id": batch_id}
         (folder / _COMMIT).create_text(json.dumps(commit))
+        self._own_versions[table].append(folder)
+        self._remove_own_old_versions(table, commit["folders"])
         return self.spark.read.schema(rows.schema).parquet(str(folder))
 
+    def _remove_own_old_versions(self, table: str, current: list[str]) -> None:
+        newest_first = [folder for folder in reversed(self._own_versions[table]) if folder.name not in current]
+        for folder in newest_first[self._kept_versions :]:
+            folder.remove()
+            self._own_versions[table].remove(folder)
+
     def _rows_of(self, table: str, commit: dict) -> DataFrame:
         folders = [str(self.root / table / name) for name in commit["folders"]]
         return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)

@@ -1,13 +1,11 @@
 """Coupon redemptions, cleaned and expanded as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.concurrency import run_each
 from tillwise.jobs.campaign_tables import REDEMPTION_FACT, accepted_rows, check_rows, rejected_rows
 from tillwise.operators.campaigns import REDEMPTIONS, redemption_fact
-from tillwise.operators.merge import missing_from
 from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import append_once, start
@@ -32,21 +30,11 @@ def start_redemption_ingest(
     parents = {"campaign_id": campaigns, "household_key": households}
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with (
-            materialized(check_rows(REDEMPTIONS, batch, parents)) as checked,
-            materialized(_not_stored(accepted_rows(REDEMPTIONS, checked), warehouse)) as new,
-        ):
+        with materialized(check_rows(REDEMPTIONS, batch, parents)) as checked:
             append_once(warehouse, QUARANTINE, rejected_rows(checked), batch_id)
-            append_once(warehouse, REDEMPTION_FACT, redemption_fact(new, coupons), batch_id)
-            append_once(warehouse, REDEMPTIONS.name, new, batch_id)
+            unseen = warehouse.not_stored(REDEMPTIONS.name, accepted_rows(REDEMPTIONS, checked), rising="day")
+            with materialized(unseen) as new:
+                append_once(warehouse, REDEMPTION_FACT, redemption_fact(new, coupons), batch_id)
+                append_once(warehouse, REDEMPTIONS.name, new, batch_id)
 
     return start(raw, REDEMPTIONS.name, ingest, warehouse, every)
-
-
-def _not_stored(redemptions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Only stored rows within the batch's span of days are compared, so older files are skipped by their statistics."""
-    if not warehouse.exists(REDEMPTIONS.name):
-        return redemptions
-    first_day, last_day = redemptions.agg(F.min("day"), F.max("day")).first()
-    stored = warehouse.read(REDEMPTIONS.name).where(F.col("day").between(first_day, last_day))
-    return missing_from(stored, redemptions, REDEMPTIONS.columns)
