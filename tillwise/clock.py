@@ -1,4 +1,4 @@
-"""The one place where the library reads the clock. Jobs take their time stamp as an argument."""
+"""The current time. Jobs take the time with which they stamp their rows as an argument, so runs can be repeated."""
 
 from datetime import UTC, datetime
 

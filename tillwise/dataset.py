@@ -53,7 +53,7 @@ class Dataset:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self["fact_transactions"]
+        return self.inputs.read_columnar("fact_transactions")
 
     @cached_property
     def households(self) -> DataFrame:

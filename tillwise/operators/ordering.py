@@ -94,14 +94,19 @@ def with_bins(
     """Add one column per measure: the row's bin, from 1, when ranked by that measure ascending.
 
     Ties are broken by the unique `key`, so equal values may fall in different bins and a value that many rows share is
-    spread over many tasks. Measures must not be null. Several, of a common type, are ranked in one sort, which
-    finds the first row of every bin.
+    spread over many tasks. Measures must not be null, and several must have a common type.
     """
     if len(measures) == 1:
         ((name, measure),) = measures.items()
         placed, size = with_position(rows, [measure, *key], name)
         return placed.withColumn(name, rule(F.col(name), F.lit(size), bins))
+    return _with_bins_in_one_sort(rows, measures, bins, rule, key)
 
+
+def _with_bins_in_one_sort(
+    rows: DataFrame, measures: Mapping[str, Column], bins: int, rule: BinRule, key: Sequence[str]
+) -> DataFrame:
+    """Sort one copy of the rows per measure, find the row that opens each bin, and compare every row with those."""
     stacked = rows.select("*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
     # One copy of each row keeps its columns, so that the input need not be computed or stored a second time.
     is_first_copy = F.col("_measure") == 0
@@ -117,7 +122,8 @@ def with_bins(
 
     def bin_by(index: int, measure: Column) -> Column:
         place = [measure, *map(F.col, key)]
-        return first_match({number: _at_least(place, first) for number, of, *first in openers if of == index}, 1)
+        reached = {number: _at_least(place, opener) for number, measured, *opener in openers if measured == index}
+        return first_match(reached, 1)
 
     restored = placed.where(is_first_copy).select(*rows.columns)
     return restored.withColumns({name: bin_by(index, measures[name]) for index, name in enumerate(measures)})

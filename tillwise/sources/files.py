@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillwise.concurrency import run_each
 from tillwise.sources.filesystem import Location
 from tillwise.sources.schemas import INPUT_SCHEMAS, require_columns
+from tillwise.sources.scratch import materialize
 
 # RFC 4180 quoting. An empty field is null and a quoted empty field is the empty text.
 _CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -89,6 +90,11 @@ class InputFolder:
             return self._read_hand_edited(table)
         return read_csv(self.spark, self.path_of(table), INPUT_SCHEMAS[table])
 
+    def read_columnar(self, table: str) -> DataFrame:
+        """As `read`, for a table that will be scanned several times: a text format is parsed once, into Parquet."""
+        rows = self.read(table)
+        return rows if self.file_format in ("parquet", "orc") else materialize(rows)
+
     def columns_of(self, table: str) -> list[str]:
         """The columns that the files really have."""
         if self.file_format == "csv":
