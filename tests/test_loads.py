@@ -108,6 +108,17 @@ def test_an_older_redemption_fact_gains_coupon_codes(spark, campaign_files, ware
     assert stored == [(2, 1, None), (6, 1, 70), (6, 2, 70), (7, None, 71)]
 
 
+def test_a_coupon_that_gains_a_product_extends_its_stored_redemptions(spark, warehouse):
+    schema = "household_key long, day int, coupon_upc long, campaign_id long"
+    redeemed = small_table(spark, [(10, 6, 70, 1), (10, 6, 71, 1)], schema)
+    added = []
+    for products in ([1], [1, 2], [1, 2]):
+        valid_for = [(1, 70, key) for key in products]
+        coupons = small_table(spark, valid_for, "campaign_id long, coupon_upc long, product_id long")
+        added.append(rows_of(campaign_tables.store_redemption_fact(redeemed, coupons, warehouse), "product_id"))
+    assert added == [[(1,), (None,)], [(2,)], []]
+
+
 def test_redeemers_are_registered_once(campaign_files, warehouse):
     raw = campaign_files.read("coupon_redempt"), campaign_files.read("campaign_table")
     assert [rows_of(campaign_tables.extend_households(*raw, warehouse)) for _ in range(2)] == [[(11,)], []]

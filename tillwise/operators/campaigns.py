@@ -100,16 +100,30 @@ def redemption_fact(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
     return expanded.select(*REDEMPTIONS.columns, "product_id", F.lit(None).cast("decimal(10,2)").alias("coupon_disc"))
 
 
-def redemption_counts(redemptions: DataFrame, coupons: DataFrame | None = None) -> DataFrame:
-    """`n_redemptions` per household: its `redemption_fact` rows, or its plain redemptions without `coupons`.
+def with_product_count(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Add `n_products`, how many products the coupon was valid for, and `n_fact_rows`, the rows it expands to.
 
-    A coupon can cover thousands of products, so the rows are counted without being produced.
+    A coupon can cover thousands of products, so this is how to count fact rows without producing them.
     """
-    weight = F.lit(1)
-    if coupons is not None:
-        sizes = coupons.groupBy(*_COUPON_KEY).agg(F.count("*").alias("n_products"))
-        redemptions, weight = redemptions.join(sizes, _COUPON_KEY, "left"), F.coalesce("n_products", F.lit(1))
-    return redemptions.groupBy("household_key").agg(F.sum(weight).alias("n_redemptions"))
+    sizes = coupons.groupBy(*_COUPON_KEY).agg(F.count("*").alias("n_products"))
+    counted = redemptions.join(sizes, _COUPON_KEY, "left").fillna(0, ["n_products"])
+    return counted.withColumn("n_fact_rows", F.greatest("n_products", F.lit(1)))
+
+
+def redemption_counts(redemptions: DataFrame, coupons: DataFrame | None = None) -> DataFrame:
+    """`n_redemptions` per household: its `redemption_fact` rows, or its plain redemptions without `coupons`."""
+    if coupons is None:
+        return redemptions.groupBy("household_key").agg(F.count("*").alias("n_redemptions"))
+    counted = with_product_count(redemptions, coupons)
+    return counted.groupBy("household_key").agg(F.sum("n_fact_rows").alias("n_redemptions"))
+
+
+def unexpanded_redemptions(redemptions: DataFrame, coupons: DataFrame, fact: DataFrame) -> DataFrame:
+    """The redemptions that a stored `fact` lacks, or holds with fewer products than their coupon now has."""
+    key = list(REDEMPTIONS.columns)
+    stored = fact.groupBy(*key).agg(F.count("product_id").alias("n_stored"))
+    compared = with_product_count(redemptions, coupons).join(stored, key, "left")
+    return compared.where(~F.col("n_stored").eqNullSafe(F.col("n_products"))).select(*key)
 
 
 def redemption_details(fact: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:

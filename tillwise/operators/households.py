@@ -162,7 +162,7 @@ def last_stores(lines: DataFrame) -> DataFrame:
 def with_home_store(households: DataFrame, stores: DataFrame, default_store: int = DEFAULT_STORE) -> DataFrame:
     """Replace `last_store_id` by a store and its map point: that one if it is known and located, else the default."""
     point = F.struct("longitude", "latitude")
-    located = stores.dropna(subset=["longitude", "latitude"]).select(
+    located = stores.where(F.isnotnull("longitude") & F.isnotnull("latitude")).select(
         F.col("store_id").alias("last_store_id"), point.alias("_point")
     )
     default_point = stores.where(F.col("store_id") == default_store).select(point).scalar()

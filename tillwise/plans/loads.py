@@ -40,7 +40,7 @@ def household_universe_extend(spark: SparkSession, data_dir: str, warehouse_dir:
 def redemption_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each redemption once per product that its coupon was valid for, and show campaign and product details."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    campaign_tables.store_redemption_fact(campaigns.redemption_fact(data.redemptions, data.coupons), warehouse)
+    campaign_tables.store_redemption_fact(data.redemptions, data.coupons, warehouse)
     return campaigns.redemption_details(warehouse.read(campaign_tables.REDEMPTION_FACT), data.campaigns, data.products)
 
 
