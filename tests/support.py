@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.sources.schemas import INPUT_SCHEMAS
 
+# Settings that make small inputs take the paths of large ones: several partitions, and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def input_table(table: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows of an input table, given as tuples or as mappings in which absent columns are null."""

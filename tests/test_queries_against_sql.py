@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, plan_of, run_sql
 from tillwise.plans import sql
 from tillwise.plans.catalog import QUERIES
 
@@ -15,17 +15,18 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 @pytest.fixture(scope="module")
 def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts all selected queries at once: on small inputs each of them leaves most cores idle."""
+    sessions = {"sample_dir": spark, "awkward_dir": spark.newSession()}
+    for setting in AS_IF_LARGE.items():
+        sessions["awkward_dir"].conf.set(*setting)
+    folders = {inputs: request.getfixturevalue(inputs) for inputs in sessions}
 
-    def run(name: str, folder: str):
-        result = QUERIES[name](spark, folder)
+    def run(name: str, inputs: str):
+        result = QUERIES[name](sessions[inputs], folders[inputs])
         return plan_of(result), result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["inputs"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
-            for case in selected
-        }
+        yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import run_each
 from tillwise.models.regression import Fit, fit_clustered, indicators, interactions, levels_of
 from tillwise.operators.campaigns import CAMPAIGN_TYPES
 from tillwise.operators.lift import CONTEXT_COLUMNS
+from tillwise.operators.merge import stack
 from tillwise.operators.pricing import complete_rows
 from tillwise.sources.scratch import materialize
 
@@ -45,11 +47,12 @@ def trade_down_regression(panel: DataFrame) -> DataFrame:
     """Budget share on inflation, trend and demographic group: model `main`, and `interact` with a slope per group."""
     rows = complete_rows(panel)
     groups = levels_of(rows, ["c3_group"])["c3_group"]
-    main, interact = (
-        _fit_budget_share(rows, "c3_group", groups, "Mid", model == "interact").select(F.lit(model).alias("model"), "*")
-        for model in ("main", "interact")
-    )
-    return main.unionByName(interact)
+
+    def fit(model: str) -> DataFrame:
+        coefficients = _fit_budget_share(rows, "c3_group", groups, "Mid", interact=model == "interact")
+        return coefficients.select(F.lit(model).alias("model"), "*")
+
+    return stack(run_each(rows.sparkSession, fit, ["main", "interact"]))
 
 
 def trade_down_by_level(panel: DataFrame, attribute: str = "classification_3", min_rows: int = 500) -> DataFrame:
