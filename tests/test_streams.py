@@ -66,6 +66,15 @@ def test_weekly_spend(deliver, data, warehouse, awkward_dir):
     assert weeks.agg(F.sum("n_lines")).first()[0] == data.lines.where("day BETWEEN 1 AND 711").count()
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, data, warehouse, tmp_path):
+    data.lines.write.parquet(str(tmp_path / "arrivals"))
+    lines = read_arrivals(spark, str(tmp_path / "arrivals"), "fact_transactions")
+    query = purchases.start_weekly_spend(lines, warehouse)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_household_metrics(deliver, warehouse, awkward_dir):
     table = purchases.HOUSEHOLD_METRICS
     deliver("fact_transactions", lambda lines: purchases.start_household_metrics(lines, warehouse), table)

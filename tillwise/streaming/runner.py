@@ -1,10 +1,12 @@
 """What all streams share: reading arriving files, saved progress, and adding a batch to stored totals exactly once.
 
-No row is ever too late, so there are no watermarks, and the state that remembers distinct keys grows with them. The
-recommended session settings therefore keep it in RocksDB, on disk.
+No row is ever too late, so there are no watermarks, and the state that remembers distinct keys grows with them. It is
+therefore kept on disk, in RocksDB, unless the session says otherwise.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ from tillwise.sources.warehouse import Warehouse
 BatchHandler = Callable[[DataFrame, int], None]
 Combiner = Callable[[str], Column]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup with every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
@@ -33,7 +44,22 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=str(warehouse.root / "_progress" / name))
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=str(warehouse.root / "_progress" / name))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed for that moment only."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
