@@ -5,12 +5,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import weather_body
+from tests.awkward import awkward_tables, weather_body
 from tests.support import assert_same_table, frame, keyed, line, numbered, rows_of, run_sql, write_inputs
 from tillwise.concurrency import run_each
 from tillwise.dataset import Dataset
 from tillwise.functions.days import Calendar
 from tillwise.jobs import campaign_tables, context_tables, metric_store, star_schema
+from tillwise.jobs.loaded_data import as_loaded
 from tillwise.jobs.refresh import STAGE_LOG, STAGES, Refresh
 from tillwise.plans import sql
 from tillwise.sources.files import InputFolder, write_csv
@@ -35,6 +36,16 @@ def test_csv_files_load_once_and_bad_lines_are_held_back(spark, awkward_dir, tmp
     assert rows_of(warehouse.read(star_schema.HELD_DEMOGRAPHICS), "household_key") == [(58,), (59,), (60,)]
 
 
+def test_analyses_see_the_sum_of_overlapping_deliveries(spark, awkward_dir, tmp_path, warehouse):
+    tables = awkward_tables(seed=1)
+    purchases = tables.pop("fact_transactions")
+    for name, part in (("first", purchases[:2500]), ("second", purchases[2000:])):
+        delivery = Dataset(spark, write_inputs(tmp_path / name, fact_transactions=part, **tables))
+        star_schema.load_star_schema(delivery.inputs, warehouse)
+    expected = run_sql(sql.statement("top_categories"), awkward_dir)
+    assert_same_table(as_loaded(delivery, warehouse).top_categories, expected)
+
+
 def test_a_line_delivered_twice_is_stored_once(spark, tmp_path, warehouse):
     folder = write_inputs(tmp_path, fact_transactions=numbered([line(None, 1, 1, "1.00"), line(None, 2, 1, None)]) * 2)
     star_schema.load_star_schema(InputFolder(spark, folder), warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.clock import now
 from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
+from tillwise.jobs.loaded_data import as_loaded
 from tillwise.jobs.refresh import STAGES, Refresh
 from tillwise.models.bundle import Bundle
 from tillwise.plans.catalog import QUERIES
@@ -56,11 +57,11 @@ def _refresh(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> N
 
 
 def _train(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
-    print(modelling.save_bundle(modelling.train_models(data), warehouse, now()))
+    print(modelling.save_bundle(modelling.train_models(as_loaded(data, warehouse)), warehouse, now()))
 
 
 def _publish(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
-    modelling.publish_all(Bundle.load(data.spark, args.bundle), data.features, warehouse, now())
+    modelling.publish_all(Bundle.load(data.spark, args.bundle), as_loaded(data, warehouse).features, warehouse, now())
 
 
 def _score(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
@@ -69,7 +70,7 @@ def _score(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> Non
 
 
 def _stream(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
-    _start_stream(args, data, warehouse).awaitTermination()
+    _start_stream(args, as_loaded(data, warehouse), warehouse).awaitTermination()
 
 
 def _start_stream(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> StreamingQuery:

@@ -34,6 +34,7 @@ class Dataset:
         self.spark = spark
         self.inputs = InputFolder(spark, path, file_format)
         self.calendar = calendar
+        self._given: dict[str, DataFrame | Column] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """An input table as it was delivered."""
@@ -42,14 +43,18 @@ class Dataset:
             return small_table(self.spark, [], INPUT_SCHEMAS[table])
         return self.inputs.read(table)
 
+    def replacing(self, **attributes: DataFrame | Column) -> "Dataset":
+        """A new Dataset on the same folder, with some attributes given. All that derives from them follows suit."""
+        replaced = Dataset(self.spark, self.inputs.path, self.inputs.file_format, self.calendar)
+        replaced._given = {**self._given, **attributes}
+        vars(replaced).update(replaced._given)
+        return replaced
+
     def narrowed_to(self, keys: DataFrame) -> "Dataset":
         """A Dataset for building the profiles of only some households. Rankings made on it would be meaningless."""
-        narrowed = Dataset(self.spark, self.inputs.path, self.inputs.file_format, self.calendar)
-        wanted = keys.select("household_key").distinct()
-        narrowed.households = materialize(self.households.join(wanted, "household_key", "left_semi"))
-        narrowed.lines = households.lines_covering(self.lines, narrowed.households)
-        narrowed.latest_day = self.latest_day
-        return narrowed
+        wanted = materialize(self.households.join(keys.select("household_key").distinct(), "household_key"))
+        lines = households.lines_covering(self.lines, wanted)
+        return self.replacing(households=wanted, lines=lines, latest_day=self.latest_day)
 
     @cached_property
     def lines(self) -> DataFrame:

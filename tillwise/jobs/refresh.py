@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import run_each
 from tillwise.dataset import Dataset
 from tillwise.jobs import campaign_tables, context_tables, metric_store, profile_store, star_schema
+from tillwise.jobs.loaded_data import as_loaded
 from tillwise.operators.quality import row_counts
 from tillwise.sources.warehouse import Warehouse
 
@@ -33,7 +34,7 @@ _LOG_WRITER = Lock()
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of a warehouse from an input folder.
+    """One refresh of a warehouse from a delivery. Profiles and metrics cover all that has been loaded so far.
 
     Finished stages are logged under `run_id`. Starting again with the same id continues with the first unfinished
     stage; a new id, such as the delivery date, runs them all. A stage that was interrupted is simply run again, which
@@ -81,16 +82,18 @@ class Refresh:
         return context_tables.load_weather(self.data["feed_payloads"], self.warehouse, self.data.calendar)
 
     def profile_build(self) -> DataFrame:
-        """Profiles count all delivered lines: a line held back for an unknown product or store was still bought."""
-        profile_store.build_profiles(self.data, self.warehouse, self.as_of)
+        profile_store.build_profiles(self._loaded(), self.warehouse, self.as_of)
         return self.warehouse.read(profile_store.PROFILES)
 
     def profile_rfm_writeback(self) -> DataFrame:
-        profile_store.write_back_rfm(self.data.rfm, self.warehouse, self.as_of)
+        profile_store.write_back_rfm(self._loaded().rfm, self.warehouse, self.as_of)
         return self.warehouse.read(profile_store.PROFILES).where(F.col("rfm_segment").isNotNull())
 
     def metrics_mart_refresh(self) -> DataFrame:
-        return metric_store.store_metrics(metric_store.compute_metrics(self.data), self.warehouse, self.as_of)
+        return metric_store.store_metrics(metric_store.compute_metrics(self._loaded()), self.warehouse, self.as_of)
+
+    def _loaded(self) -> Dataset:
+        return as_loaded(self.data, self.warehouse)
 
     def _log(self) -> DataFrame:
         return self.warehouse.read(STAGE_LOG).where(F.col("run_id") == self.run_id)

@@ -41,11 +41,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_WRITING).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, as_text: bool = False) -> DataFrame:
     """The columns of `schema` from a CSV file, or a folder of files that share one header.
 
     Header names are trimmed and lower-cased, and may come in any order among other columns. A missing file or column
-    raises here; a value that is not of its declared type fails the job that reads it.
+    raises here; a value that is not of its declared type fails the job that reads it, unless `as_text` leaves all
+    values unread.
     """
     header = _csv_header(spark, path)
     require_columns(path, header.values(), schema.names)
@@ -53,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     in_file_order = StructType([StructField(raw, declared.get(name, StringType())) for raw, name in header.items()])
     # Only text can hold a line break. Files without any are split across tasks.
     has_text = any(isinstance(field.dataType, StringType) for field in in_file_order)
+    if as_text:
+        in_file_order = StructType([StructField(raw, StringType()) for raw in header])
     rows = spark.read.options(**_CSV_READING, multiLine=has_text, enforceSchema=False).csv(path, in_file_order)
     return rows.toDF(*header.values()).select(*schema.names)
 
@@ -110,8 +113,9 @@ class InputFolder:
 
     def _read_hand_edited(self, table: str) -> DataFrame:
         """Every field as text. A file that should number its lines, but does not, is numbered in reading order."""
-        names = INPUT_SCHEMAS[table].names
-        unnumbered = _LINE_NUMBER in names and _LINE_NUMBER not in self.columns_of(table)
-        fields = [StructField(name, StringType()) for name in names if not (unnumbered and name == _LINE_NUMBER)]
-        rows = read_csv(self.spark, self.path_of(table), StructType(fields))
-        return rows.withColumn(_LINE_NUMBER, F.monotonically_increasing_id()) if unnumbered else rows
+        schema = INPUT_SCHEMAS[table]
+        if _LINE_NUMBER not in schema.names or _LINE_NUMBER in self.columns_of(table):
+            return read_csv(self.spark, self.path_of(table), schema, as_text=True)
+        others = StructType([field for field in schema if field.name != _LINE_NUMBER])
+        rows = read_csv(self.spark, self.path_of(table), others, as_text=True)
+        return rows.withColumn(_LINE_NUMBER, F.monotonically_increasing_id())
