@@ -1,8 +1,10 @@
 """The product hierarchy: departments hold commodities, which hold sub-commodities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.scratch import materialize
+
 LEVELS = ("department", "commodity", "sub_commodity")
 
 
@@ -21,3 +23,16 @@ def hierarchy_nodes(products: DataFrame, level: str) -> DataFrame:
     nodes = products.where(F.col(level).isNotNull()).groupBy(*path).agg(F.count("*").alias("n_products"))
     parent_id = id_of(path[:-1]) if len(path) > 1 else F.lit(None).cast("string")
     return nodes.select(id_of(path).alias("node_id"), parent_id.alias("parent_id"), *path, "n_products")
+
+
+def numbered_categories(products: DataFrame, *levels: str) -> tuple[DataFrame, DataFrame]:
+    """Each product's `category` number, and each number's names at the given levels.
+
+    Lines are cheaper to group, shuffle and sort by a small number than by names. The numbers follow the order of
+    the names, with nulls last.
+    """
+    by_name = Window.orderBy(*[F.asc_nulls_last(f"names.{level}") for level in levels])
+    named = products.select("product_id", F.struct(*levels).alias("names"))
+    numbers = named.select("names").distinct().withColumn("category", F.row_number().over(by_name))
+    stored = materialize(named.join(numbers, "names"))
+    return stored.select("product_id", "category"), stored.select("category", "names.*").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
-from tillwise.sources.scratch import materialize
+from tillwise.operators.hierarchy import numbered_categories
 
 DEFAULT_STORE = 367
 MAX_BROADCAST_KEYS = 2_000_000
@@ -116,13 +116,8 @@ def discount_totals(lines: DataFrame) -> DataFrame:
 
 def top_categories(lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Each buyer's biggest (department, commodity) pairs, with their share of all it spent on known products."""
-    # The lines are grouped and sorted by a small number that follows the order of the names, and not by the names.
-    by_name = Window.orderBy(F.asc_nulls_last("names.department"), F.asc_nulls_last("names.commodity"))
-    named = products.select("product_id", F.struct("department", "commodity").alias("names"))
-    numbers = named.select("names").distinct().withColumn("category", F.row_number().over(by_name))
-    numbered = materialize(named.join(numbers, "names"))
-
-    categorised = card_lines(lines).join(numbered, "product_id")
+    numbers, names = numbered_categories(products, "department", "commodity")
+    categorised = card_lines(lines).join(numbers, "product_id")
     spend = categorised.groupBy("household_key", "category").agg(F.sum(cents("sales_value")).alias("cents"))
     biggest_first = Window.partitionBy("household_key").orderBy(F.desc("cents"), "category")
     whole_household = biggest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -131,7 +126,7 @@ def top_categories(lines: DataFrame, products: DataFrame, count: int = 5) -> Dat
     )
     return (
         ranked.where(F.col("category_rank") <= count)
-        .join(numbered.select("category", "names.*").distinct(), "category")
+        .join(names, "category")
         .select(
             "household_key",
             "category_rank",

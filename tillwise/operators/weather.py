@@ -13,10 +13,11 @@ from tillwise.functions.columns import first_match
 from tillwise.functions.days import DEFAULT_CALENDAR, Calendar
 from tillwise.functions.exact import cents, mean, money, percent, sum_money
 from tillwise.functions.parsing import iso_date, json_object
+from tillwise.operators.hierarchy import numbered_categories
 from tillwise.operators.quantiles import MEDIAN, quantiles
 from tillwise.sources.scratch import materialize
 
-NORMAL = "Normal"
+CONDITIONS = COLD, HEAT, RAIN, NORMAL = ("Extreme Cold", "Extreme Heat", "Rain", "Normal")
 READINGS = ("temp_max_f", "precip_mm")
 FLAGS = ("rain_flag", "extreme_heat_flag", "extreme_cold_flag")
 BASKET_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -71,7 +72,7 @@ def with_flags(readings: DataFrame, limits: WeatherLimits = DEFAULT_LIMITS) -> D
     is_rainy = F.col("precip_mm") > limits.rain_mm
     is_hot, is_cold = F.col("temp_max_f") > limits.heat_f, F.col("temp_max_f") < limits.cold_f
     flags = {name: F.when(holds, 1).otherwise(0) for name, holds in zip(FLAGS, (is_rainy, is_hot, is_cold))}
-    condition = first_match({"Extreme Cold": is_cold, "Extreme Heat": is_hot, "Rain": is_rainy}, NORMAL)
+    condition = first_match({COLD: is_cold, HEAT: is_hot, RAIN: is_rainy}, NORMAL)
     return readings.withColumns({**flags, "weather_condition": condition})
 
 
@@ -94,14 +95,15 @@ def _with_condition(dated: DataFrame, weather: DataFrame) -> DataFrame:
 
 def basket_weather(lines: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
     """Value, units, distinct products and distinct departments of each basket, household and day with known weather."""
-    described = lines.join(products.select("product_id", "department"), "product_id", "left")
+    departments, _ = numbered_categories(products.dropna(subset="department"), "department")
+    described = lines.join(departments, "product_id", "left")
     # A basket's lines lie together in the files and its sets cannot outgrow the range of products, so nearly all lines
     # are combined before the one shuffle.
     baskets = described.groupBy(*_BASKET).agg(
         sum_money("sales_value").alias("basket_value"),
         F.sum(F.coalesce("quantity", F.lit(0))).alias("units"),
         F.array_size(F.collect_set("product_id")).alias("distinct_products"),
-        F.array_size(F.collect_set("department")).alias("distinct_departments"),
+        F.array_size(F.collect_set("category")).alias("distinct_departments"),
     )
     return baskets.join(F.broadcast(weather.select("day", "weather_condition", *FLAGS)), "day")
 
