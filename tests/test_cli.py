@@ -1,9 +1,14 @@
 import shutil
 from pathlib import Path
 
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 from tillwise.cli import main
+from tillwise.clock import now
+from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
+from tillwise.jobs.profile_store import PROFILES
+from tillwise.operators.profiles import FINANCIAL_METRICS, flatten, stamped
+from tillwise.plans import sql
 from tillwise.plans.catalog import QUERIES
 from tillwise.streaming import scores
 
@@ -20,6 +25,21 @@ def test_a_query_stores_its_tables_and_its_result(awkward_dir, warehouse):
     assert rows_of(repeated, "key", "n_repeats") == [('{"campaign":1}', 2)]
 
 
+def test_single_loads_account_for_their_rows_and_feed_the_enrichment(spark, awkward_dir, warehouse, capsys):
+    locations = ["--input", awkward_dir, "--warehouse", str(warehouse.root)]
+    main(["load", "purchases", *locations])
+    main(["load", "campaigns", *locations])
+    shown = capsys.readouterr().out
+    assert "unknown_store" in shown and "n_orphan" in shown
+
+    data = Dataset(spark, awkward_dir)
+    warehouse.replace(PROFILES, stamped(data.replacing(lines=data.lines.limit(0)).profiles("metrics"), now()))
+    main(["enrich", *locations])
+    columns = ["household_key", *FINANCIAL_METRICS]
+    expected = run_sql(sql.statement("profile_build"), awkward_dir).select(columns)
+    assert_same_table(flatten(warehouse.read(PROFILES), columns), expected)
+
+
 def test_a_trained_bundle_serves_publishing_batches_and_streams(awkward_dir, warehouse, tmp_path, capsys):
     locations = ["--input", awkward_dir, "--warehouse", str(warehouse.root)]
     main(["train", *locations])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.clock import now
 from tillwise.dataset import Dataset
-from tillwise.jobs import modelling
+from tillwise.jobs import campaign_tables, modelling, profile_store, star_schema
 from tillwise.jobs.loaded_data import as_loaded
 from tillwise.jobs.refresh import STAGES, Refresh
 from tillwise.models.bundle import Bundle
@@ -56,6 +56,19 @@ def _refresh(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> N
     _show(Refresh(data, warehouse, now(), args.run_id).run(args.stop_after))
 
 
+def _load(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
+    if args.part == "purchases":
+        star_schema.load_star_schema(data.inputs, warehouse)
+        _show(star_schema.load_outcomes(warehouse))
+    else:
+        _show(campaign_tables.load_campaign_files(data.inputs, warehouse))
+
+
+def _enrich(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
+    loaded = as_loaded(data, warehouse)
+    profile_store.resume_enrichment(loaded.lines, loaded.redemption_counts, warehouse, now())
+
+
 def _train(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
     print(modelling.save_bundle(modelling.train_models(as_loaded(data, warehouse)), warehouse, now()))
 
@@ -115,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", required=True, help="name of this refresh; use it again to resume after a stop")
     refresh.add_argument("--stop-after", choices=STAGES)
 
+    load = command("load", _load, "load only the purchases or only the campaign files, and account for every row")
+    load.add_argument("part", choices=["purchases", "campaigns"])
+    command("enrich", _enrich, "compute the metrics of the stored profiles that still show no spend")
+
     command("train", _train, "fit the churn and value models, save them as a bundle and print its path")
     publish = command("publish", _publish, "score every buyer with a bundle and update the score tables and profiles")
     score = command("score", _score, "answer the scoring requests with a bundle")

@@ -17,7 +17,7 @@ from tillwise.operators.hierarchy import numbered_categories
 from tillwise.operators.quantiles import MEDIAN, quantiles
 from tillwise.sources.scratch import materialize
 
-CONDITIONS = COLD, HEAT, RAIN, NORMAL = ("Extreme Cold", "Extreme Heat", "Rain", "Normal")
+COLD, HEAT, RAIN, NORMAL = ("Extreme Cold", "Extreme Heat", "Rain", "Normal")
 READINGS = ("temp_max_f", "precip_mm")
 FLAGS = ("rain_flag", "extreme_heat_flag", "extreme_cold_flag")
 BASKET_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

@@ -55,11 +55,18 @@ def churn_model_train(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return churn.held_out_report(Bundle.load(spark, path).churn, data.split)
 
 
+def _held_out_scores(data: Dataset) -> DataFrame:
+    return churn.train(data.split).with_probability(data.split.where(F.col("data_split") == split.TEST), "score")
+
+
 def churn_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model's precision, recall and F1 on held-out buyers at four candidate thresholds."""
-    data = Dataset(spark, data_dir)
-    held_out = data.split.where(F.col("data_split") == split.TEST)
-    return evaluation.classification_report(churn.train(data.split).with_probability(held_out, "score"))
+    return evaluation.classification_report(_held_out_scores(Dataset(spark, data_dir)))
+
+
+def churn_holdout_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model's precision, recall and F1 on held-out buyers at every threshold, marking the ten best."""
+    return evaluation.threshold_curve(_held_out_scores(Dataset(spark, data_dir)))
 
 
 def churn_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
