@@ -118,6 +118,7 @@ def test_scores_are_written_for_households_with_and_without_a_profile(spark, sto
     counts = [profile_store.write_back_scores(scores_for(spark, 1, 4), warehouse, MONDAY) for _ in range(2)]
     assert counts == [MergeCounts(1, 1, 1), MergeCounts(2, 0, 0)]
     assert (stored()[2]["ml_scores"]["churn_risk_score"], stored()[4]["profile_id"]) == (0, "HH_4")
+    assert stored()[4]["created_at"] == MONDAY
     profiles = warehouse.read(PROFILES)
     assert rows_of(audiences.high_value_at_risk(profiles, count=1), "household_key", "n_matching") == [(1, 2)]
     coverage = keyed(quality.profile_field_coverage(profiles.drop("segments")), "field")
@@ -126,11 +127,13 @@ def test_scores_are_written_for_households_with_and_without_a_profile(spark, sto
 
 @pytest.fixture(scope="module")
 def fresh_and_segmented(spark, awkward_dir):
-    """The roots of two warehouses: one just after the profile build, and one after the segments were written back."""
+    """The roots of two warehouses: one just after the profile build, and one after the later write-backs."""
     data, fresh, segmented = Dataset(spark, awkward_dir), Warehouse(spark), Warehouse(spark)
     profile_store.build_profiles(data, fresh, MONDAY)
     segmented.replace(PROFILES, fresh.read(PROFILES))
     profile_store.write_back_rfm(data.rfm, segmented, MONDAY)
+    # Household 60 buys but is not registered, so it gets a profile that holds nothing but its scores.
+    profile_store.write_back_scores(scores_for(spark, 7, 60), segmented, MONDAY)
     return str(fresh.root), str(segmented.root)
 
 

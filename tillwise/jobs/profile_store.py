@@ -47,9 +47,15 @@ def build_profiles(data: Dataset, warehouse: Warehouse, as_of: datetime) -> Buil
     return report
 
 
+def built_profiles(warehouse: Warehouse) -> DataFrame:
+    """The registered households' profiles, without those that only hold the scores of an unregistered buyer."""
+    return warehouse.read(PROFILES).where(F.col("etl_version").isNotNull())
+
+
 def _patch(warehouse: Warehouse, fields: DataFrame, as_of: datetime, insert: bool = False) -> MergeCounts:
     stamped = fields.withColumns({"profile_id": profiles.profile_id(), "updated_at": F.lit(as_of)})
-    counts = warehouse.upsert(PROFILES, stamped, _KEY, insert=insert, stamps=["updated_at"])
+    insertable = stamped.withColumn("created_at", F.lit(as_of))
+    counts = warehouse.upsert(PROFILES, insertable, _KEY, stamped.columns, insert, stamps=["updated_at"])
     logger.info("Profile update of %s: %s", ", ".join(fields.drop("household_key").columns), counts)
     return counts
 

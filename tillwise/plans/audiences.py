@@ -7,7 +7,7 @@ Without one, they build just the sections of the profile that they need.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.dataset import Dataset
-from tillwise.jobs.profile_store import PROFILES
+from tillwise.jobs.profile_store import built_profiles
 from tillwise.operators import audiences, exposure, households, segments
 from tillwise.operators.profiles import flatten, with_categories
 from tillwise.sources.scratch import materialize
@@ -15,7 +15,7 @@ from tillwise.sources.warehouse import Warehouse
 
 
 def _profiles(data: Dataset, warehouse_dir: str | None, *sections: str) -> DataFrame:
-    return Warehouse(data.spark, warehouse_dir).read(PROFILES) if warehouse_dir else data.profiles(*sections)
+    return built_profiles(Warehouse(data.spark, warehouse_dir)) if warehouse_dir else data.profiles(*sections)
 
 
 def _rereadable_profiles(data: Dataset, warehouse_dir: str | None, *sections: str) -> DataFrame:
