@@ -6,13 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 21
 
+# Takes a list of texts and returns one sequence of values per result column.
+TextBatchFunction = Callable[[list[str]], Sequence[Sequence]]
+
 
 def even_slices(sizes: Sequence[int], limit: int) -> list[slice]:
     """Consecutive runs of items that together exceed `limit` by less than the last of them."""
@@ -28,10 +31,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]
         yield texts[part].to_pylist()
 
 
-def with_text_results(
-    rows: DataFrame, text: str, compute: Callable[[list[str]], Sequence[Sequence]], schema: str
-) -> DataFrame:
-    """Add the columns of `schema`. `compute` takes a list of texts and returns one sequence of values per column."""
+def text_results(text: str, compute: TextBatchFunction, schema: str) -> Column:
+    """A struct of `schema`, computed from the column `text`."""
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -42,10 +43,15 @@ def with_text_results(
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
+    return computed(F.col(text).cast("string"))
+
+
+def with_text_results(rows: DataFrame, text: str, compute: TextBatchFunction, schema: str) -> DataFrame:
+    """Add the columns of `schema`, computed from the column `text`."""
+    names = StructType.fromDDL(schema).names
     # The first result column holds all of them for one step, so no other input column is touched.
-    holder = result.names[0]
-    held = rows.withColumn(holder, computed(F.col(text).cast("string")))
-    return held.withColumns({name: F.col(holder)[name] for name in result.names})
+    held = rows.withColumn(names[0], text_results(text, compute, schema))
+    return held.withColumns({name: F.col(names[0])[name] for name in names})
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:

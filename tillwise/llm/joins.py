@@ -1,14 +1,18 @@
-"""Bringing a narrow table of decisions to the documents, without moving their texts where that can be avoided."""
+"""Joining a narrow table of decisions to a large one, such as the documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of a few fixed-width columns for broadcast, if counting it shows that it is small.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store a table of a few fixed-width columns, count it, and mark it for broadcast if it is small.
 
-    A larger one is joined by a shuffle. The rows of the join are the same either way.
+    The large side then stays where it is. A longer table is joined by a shuffle, in which Spark can split hot keys,
+    as it cannot next to an aggregation on the same key. The rows of the join are the same either way.
     """
+    stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_matches, named
 from tillwise.llm.expressions import count_characters, let, text_of
-from tillwise.llm.joins import broadcast_if_few
+from tillwise.llm.joins import as_lookup
 from tillwise.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -81,7 +81,7 @@ def judge(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def keep_passing(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that `judge` keeps, with all their columns. Ids may be null or repeated."""
-    rejected = broadcast_if_few(materialize(_verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct()))
+    rejected = as_lookup(_verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct())
     return docs.join(rejected, _row_key(docs) == rejected.row_key, "left_anti")
 
 
