@@ -1,9 +1,26 @@
 """Ready-made queries of `(spark, data_dir)`, each applying one operator to a whole table with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import packing, quality_rules, sentence_pieces
+from tillwise.llm import (
+    chat,
+    main_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+)
+from tillwise.llm.byte_network import ByteNetwork
+from tillwise.llm.minhash import Similarity
+from tillwise.llm.personal_formats import STRICT_FORMATS
+from tillwise.llm.spans import count_of, listed
 from tillwise.llm.tokens import TOKEN_ID, vocabulary_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -32,6 +49,67 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(read(spark, data_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for every one whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
+    """The quality classifier of a folder, learned from the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~_is_held_out())
+    return quality_classifier.fit(read(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    """A fifth of the documents, whose labels are left for measuring the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with the byte-level quality network, marking those whose labels it could not see."""
+    scored = quality_classifier.with_scores(read(spark, data_dir, "documents"), quality_network(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by a Jaccard similarity of at least 0.85."""
+    return near_duplicates.find_groups(read(spark, data_dir, "documents"), Similarity(threshold=0.85))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the strictly formatted finds."""
+    detector = personal_data.standard_detector(spark)
+    return _span_report(personal_data.with_personal_spans(read(spark, data_dir, "documents"), detector), STRICT_FORMATS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the base rules' finds."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = secret_scan.with_secret_spans(read(spark, data_dir, "documents"))
+    return _span_report(found.withColumn("base_spans", F.filter("spans", lambda one: one["kind"].isin(kinds))), kinds)
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    return found.select(
+        "doc_id",
+        *[count_of(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other boilerplate."""
+    pages = read(spark, data_dir, "pages")
+    extracted = main_text.with_main_text(pages, main_text.fit_to_corpus(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as ChatML, with its roles repaired and the assistant's stretches marked."""
+    return chat.format_chats(read(spark, data_dir, "conversations"))
+
+
 def balanced_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), vocabulary_file(PACKING_TOKENIZER))
