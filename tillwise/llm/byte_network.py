@@ -32,7 +32,7 @@ class ByteNetwork:
 
     def __init__(self, random: np.random.Generator, prior: float, filters: int, width: int, hidden: int) -> None:
         weights = {
-            "filters": random.normal(0, 0.05, (width, 256, filters)),
+            "filters": random.normal(0, 0.4, (width, 256, filters)),
             "hidden": random.normal(0, (2 * filters) ** -0.5, (2 * filters, hidden)),
             "hidden_bias": np.zeros(hidden),
             "output": np.zeros(hidden),
@@ -40,10 +40,13 @@ class ByteNetwork:
         }
         self.weights: Weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
+    def centre(self, chunks: np.ndarray) -> None:
+        """Shift each filter so that its peak averages 0 over these chunks, which keeps the hidden layer responsive."""
+        self.weights["filters"][0] -= self._peaks(chunks).mean(axis=0)
+
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """One probability for each text, given as its chunks."""
-        pooled = np.vstack([responses.max(axis=0) for responses in self._responses(np.vstack(texts))])
-        return self._combine(pooled, np.array([len(chunks) for chunks in texts]))[-1]
+        return self._combine(self._peaks(np.vstack(texts)), np.array([len(chunks) for chunks in texts]))[-1]
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> Weights:
         """The gradients of the mean cross-entropy. A filter learns only where it responded most in each chunk."""
@@ -71,6 +74,9 @@ class ByteNetwork:
             "output_bias": of_output.sum(keepdims=True),
         }
 
+    def _peaks(self, chunks: np.ndarray) -> np.ndarray:
+        return np.vstack([responses.max(axis=0) for responses in self._responses(chunks)])
+
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays of place, chunk and filter. Multiplying by a one-hot byte is looking up a row."""
         filters = self.weights["filters"]

@@ -21,7 +21,7 @@ class Training:
 
     max_documents: int = 6000
     max_chunks: int = 16
-    steps: int = 400
+    steps: int = 500
     batch_documents: int = 32
     rate: float = 0.02
     filters: int = 32
@@ -47,9 +47,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Tr
 
     def next_gradients() -> Weights:
         drawn = random.integers(len(texts), size=training.batch_documents)
-        return network.gradients([texts[number] for number in drawn], targets[drawn])
+        # Showing a text with ever different chunks keeps the network from learning it by heart.
+        shown = [random.permutation(texts[number])[: 2 + random.geometric(0.25)] for number in drawn]
+        return network.gradients(shown, targets[drawn])
 
     if len(set(targets)) > 1:
+        network.centre(np.array([chunks[0] for chunks in texts]))
         minimise(network.weights, next_gradients, training.steps, training.rate)
     return network
 
