@@ -22,10 +22,10 @@ _BLOCKS_AT_ONCE = 20_000
 class Training:
     """`made_up_pages` are joined by at most `max_pages` of the corpus, each of at most `max_page_bytes`."""
 
-    made_up_pages: int = 3000
+    made_up_pages: int = 2000
     max_pages: int = 200
     max_page_bytes: int = 100_000
-    steps: int = 600
+    steps: int = 300
     batch_pages: int = 32
     rate: float = 0.01
     embedding: int = 32
@@ -74,9 +74,12 @@ def fit(examples: Iterable[tuple[str, str | None]], training: Training = DEFAULT
         raise ValueError("The example pages hold no text")
     random = np.random.default_rng(training.seed)
     network = BlockNetwork(random, N_INPUTS, training.embedding, training.hidden)
+    labelled.sort(key=lambda page: len(page[1]))
 
     def next_gradients() -> Weights:
-        vectors, labels = zip(*[labelled[drawn] for drawn in random.integers(len(labelled), size=training.batch_pages)])
+        # A batch takes as long as its longest page, so it is drawn from pages of similar length.
+        near = random.normal(random.uniform(0, len(labelled)), len(labelled) / 20, training.batch_pages)
+        vectors, labels = zip(*[labelled[drawn] for drawn in near.astype(int) % len(labelled)])
         return network.gradients(vectors, np.concatenate(labels))
 
     minimise(network.weights, next_gradients, training.steps, training.rate)

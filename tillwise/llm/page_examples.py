@@ -23,6 +23,15 @@ _REGIONS = {
     "comments": ("section div", "comments|comment-list|discussion|post-comments", "Comments|Reply|says:|wrote:"),
     "extras": ("div footer", "share|social|tags|post-meta", "Share this|Tags:|Print|Follow us"),
 }
+_STRUCTURES = (
+    "<p>{}</p>",
+    "<h2>{}</h2><p>{}</p>",
+    "<ul><li>{}</li><li>{}</li><li>{}</li></ul>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<pre>{}</pre>",
+    "<figure><img><figcaption>{}</figcaption></figure>",
+    "<table><tr><td>{}</td><td>{}</td></tr></table>",
+)
 _WRAPPERS = ("page", "container", "row", "wrap", "content", "main", "content-sidebar-wrap")
 
 
@@ -66,16 +75,9 @@ class _Page:
     def _passage(self, shape: str) -> str:
         if self._chance(0.75):
             return shape.format(self._kept(1, self._draw.choice([4, 30, 90, 90, 200])))
-        items = [self._kept(1, 12) for _ in range(3)]
-        forms = [
-            "<h2>{}</h2><p>{}</p>",
-            "<ul><li>{}</li><li>{}</li><li>{}</li></ul>",
-            "<blockquote><p>{} {}</p></blockquote>",
-            "<pre>{}</pre>",
-            "<table><tr><td>{}</td><td>{}</td></tr></table>",
-        ]
-        self.main_text.append(" ".join(self.main_text[-3:-1]))
-        return self._draw.choice(forms).format(*items) + self._some(0.15, "advert", "sidebar", "form")
+        form = self._draw.choice(_STRUCTURES)
+        items = [self._kept(1, self._draw.choice([4, 12, 40])) for _ in range(form.count("{}"))]
+        return form.format(*items) + self._some(0.15, "advert", "sidebar", "form")
 
     def _boilerplate(self, region: str) -> str:
         def phrase(most_words: int) -> str:
