@@ -63,6 +63,7 @@ def test_text_is_read_strictly(spark, reader, cases):
 
 def test_only_one_whole_json_object_is_accepted(spark):
     refused = ['[{"a": 1}]', '{"a": 1} x', "{'a': 1}", '{"a": NaN}', '{"a": 1', "null", "5", "", None]
+    refused += ['{"a": 1}' + tail for tail in ("}", "} junk", ',"x":1', "]", ',{"a": 2}')]
     parsed = evaluate(spark, parsing.json_object("x", "a: double"), "string", ['{"a": 1, "b": 2}', " {} ", *refused])
     assert parsed == [(1.0,), (None,), *[None] * len(refused)]
 

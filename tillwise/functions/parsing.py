@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPINGS = (('{"content":', "}"), ("[", "]"))
 
 
 def _matching(text: Column, pattern: str, data_type: str) -> Column:
@@ -37,7 +38,9 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     """A struct of the declared `fields`; null unless the text is exactly one valid JSON object.
 
     Spark's reader accepts a list of one object and ignores whatever follows the first value. Reading the text as the
-    only member of an outer object makes both an error.
+    only member of an outer object makes both an error, unless the text closes that object itself. No text can do that
+    and also be the only member of a list.
     """
-    wrapped = F.concat(F.lit('{"content":'), as_column(text), F.lit("}"))
-    return F.from_json(wrapped, f"content struct<{fields}>", _STRICT_JSON)["content"]
+    in_object, in_list = (F.concat(F.lit(left), as_column(text), F.lit(right)) for left, right in _WRAPPINGS)
+    parsed = F.from_json(in_object, f"content struct<{fields}>", _STRICT_JSON)["content"]
+    return F.when(F.json_array_length(in_list) == 1, parsed)
