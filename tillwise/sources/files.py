@@ -20,6 +20,8 @@ _CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrail
 # Campaign files are edited by hand. Their CSV fields stay text, so that a bad value rejects one row and not the file.
 _HAND_EDITED = ("campaign_desc", "campaign_table", "coupon", "coupon_redempt")
 _LINE_NUMBER = "line_no"
+# Tables with free text that do not grow with the number of shoppers, so reading a file in one task costs little.
+FREE_TEXT_TABLES = ("dim_products", "dim_stores", "campaign_desc", "coupon", "feed_payloads")
 
 
 def read_table(
@@ -41,22 +43,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_WRITING).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, as_text: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, as_text: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The columns of `schema` from a CSV file, or a folder of files that share one header.
 
     Header names are trimmed and lower-cased, and may come in any order among other columns. A missing file or column
     raises here; a value that is not of its declared type fails the job that reads it, unless `as_text` leaves all
-    values unread.
+    values unread. Files are split across tasks. `multi_line` allows line breaks in quoted text instead, at the price of
+    one task per file.
     """
     header = _csv_header(spark, path)
     require_columns(path, header.values(), schema.names)
     declared = {field.name: field.dataType for field in schema}
     in_file_order = StructType([StructField(raw, declared.get(name, StringType())) for raw, name in header.items()])
-    # Only text can hold a line break. Files without any are split across tasks.
-    has_text = any(isinstance(field.dataType, StringType) for field in in_file_order)
     if as_text:
         in_file_order = StructType([StructField(raw, StringType()) for raw in header])
-    rows = spark.read.options(**_CSV_READING, multiLine=has_text, enforceSchema=False).csv(path, in_file_order)
+    rows = spark.read.options(**_CSV_READING, multiLine=multi_line, enforceSchema=False).csv(path, in_file_order)
     return rows.toDF(*header.values()).select(*schema.names)
 
 
@@ -73,11 +76,15 @@ def _require_path(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class InputFolder:
-    """A folder that holds each input table as a file or folder called `<table>.<file_format>`."""
+    """A folder that holds each input table as a file or folder called `<table>.<file_format>`.
+
+    In CSV files, only the `multi_line_tables` may have line breaks inside quoted text.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    multi_line_tables: Sequence[str] = FREE_TEXT_TABLES
 
     def path_of(self, table: str) -> str:
         return f"{str(self.path).rstrip('/')}/{table}.{self.file_format}"
@@ -91,7 +98,7 @@ class InputFolder:
             return read_table(self.spark, self.path_of(table), self.file_format, INPUT_SCHEMAS[table])
         if table in _HAND_EDITED:
             return self._read_hand_edited(table)
-        return read_csv(self.spark, self.path_of(table), INPUT_SCHEMAS[table])
+        return self._read_csv(table, INPUT_SCHEMAS[table])
 
     def read_columnar(self, table: str) -> DataFrame:
         """As `read`, for a table that will be scanned several times: a text format is parsed once, into Parquet."""
@@ -111,11 +118,14 @@ class InputFolder:
         for table, present in zip(tables, run_each(self.spark, self.columns_of, tables)):
             require_columns(self.path_of(table), present + supplied, INPUT_SCHEMAS[table].names)
 
+    def _read_csv(self, table: str, schema: StructType, as_text: bool = False) -> DataFrame:
+        return read_csv(self.spark, self.path_of(table), schema, as_text, table in self.multi_line_tables)
+
     def _read_hand_edited(self, table: str) -> DataFrame:
         """Every field as text. A file that should number its lines, but does not, is numbered in reading order."""
         schema = INPUT_SCHEMAS[table]
         if _LINE_NUMBER not in schema.names or _LINE_NUMBER in self.columns_of(table):
-            return read_csv(self.spark, self.path_of(table), schema, as_text=True)
+            return self._read_csv(table, schema, as_text=True)
         others = StructType([field for field in schema if field.name != _LINE_NUMBER])
-        rows = read_csv(self.spark, self.path_of(table), others, as_text=True)
+        rows = self._read_csv(table, others, as_text=True)
         return rows.withColumn(_LINE_NUMBER, F.monotonically_increasing_id())
