@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, plan_of, rows_of
+from tillwise.concurrency import run_each
 from tillwise.operators.merge import first_per_key
 from tillwise.sources import scratch
+from tillwise.sources import warehouse as storage
 from tillwise.sources.files import InputFolder, read_csv, read_table, write_csv
 from tillwise.sources.filesystem import Location
 from tillwise.sources.local import small_table
@@ -23,7 +25,17 @@ def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote", and a comma', "two\nlines", "\\N", "back\\", "常客"]
     labels = frame(spark, "household_labels", enumerate(texts))
     write_csv(labels, str(tmp_path / "labels"))
-    assert_same_table(read_csv(spark, str(tmp_path / "labels"), labels.schema), labels)
+    assert_same_table(read_csv(spark, str(tmp_path / "labels"), labels.schema, multi_line=True), labels)
+
+
+@pytest.mark.parametrize("table", ["fact_transactions", "coupon_redempt", "dim_demographics"])
+def test_one_csv_file_of_a_growing_table_is_split_across_tasks(spark, awkward_dir, tmp_path, configure, table):
+    rows, landed = InputFolder(spark, awkward_dir).read(table), InputFolder(spark, str(tmp_path), "csv")
+    write_csv(rows.withColumn("undeclared", F.lit("x")).coalesce(1), landed.path_of(table))
+    configure("spark.sql.files.maxPartitionBytes", str(5 * rows.count()))
+    read = landed.read(table)
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+    assert_same_table(read.select(*[F.col(field.name).cast(field.dataType) for field in rows.schema]), rows)
 
 
 def test_csv_headers_may_be_padded_capitalised_and_reordered(spark, tmp_path):
@@ -82,6 +94,32 @@ def test_an_upsert_can_be_limited_to_some_columns_and_to_stored_rows(spark, ware
     assert rows_of(warehouse.read("t")) == [(1, "a", 5)]
 
 
+def test_small_upserts_leave_the_other_files_alone_until_they_add_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    expected = dict.fromkeys(range(40), "old")
+    first_files = set(warehouse.replace("t", pairs(spark, *expected.items())).inputFiles())
+    for key, text in [(1, "a"), (1, None), (None, "c"), (1, "d")]:
+        warehouse.upsert("t", pairs(spark, (key, text)), ["id"])
+        expected[key] = text
+        assert first_files < set(warehouse.read("t").inputFiles())
+        assert rows_of(warehouse.read("t")) == list(expected.items())
+    assert spark.read.parquet(*set(warehouse.read("t").inputFiles()) - first_files).count() == 3
+
+    warehouse.upsert("t", pairs(spark, *[(key, "new") for key in range(30, 40)]), ["id"])
+    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 1
+    assert dict(rows_of(warehouse.read("t"))) == expected | dict.fromkeys(range(30, 40), "new")
+
+
+def test_many_small_appends_are_merged_without_the_large_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    first_files = set(warehouse.replace("t", spark.range(100)).inputFiles())
+    for number in range(100, 103):
+        warehouse.append("t", spark.range(number, number + 1), batch_id=number)
+    later_files = set(warehouse.read("t").inputFiles()) ^ first_files
+    assert len({Path(file).parent for file in later_files}) == 1 and warehouse.has_batch("t", 102)
+    assert rows_of(warehouse.read("t")) == [(number,) for number in range(103)]
+
+
 def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
     warehouse.replace("t", pairs(spark, (1, "a")))
     warehouse.append("t", pairs(spark, (2, "b")).withColumn("extra", F.lit(5)))
@@ -125,6 +163,17 @@ def test_a_temporary_table_is_removed_after_its_block(spark):
     assert not file.exists()
 
 
+def test_a_step_leaves_only_its_result(spark):
+    made = []
+
+    def step():
+        made.extend(run_each(spark, scratch.materialize, [spark.range(3, numPartitions=1)]))
+        return made[0]
+
+    assert rows_of(scratch.materialize_step(spark, step)) == [(0,), (1,), (2,)]
+    assert not Location(spark, made[0].inputFiles()[0]).exists()
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file

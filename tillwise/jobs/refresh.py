@@ -13,6 +13,7 @@ from tillwise.dataset import Dataset
 from tillwise.jobs import campaign_tables, context_tables, metric_store, profile_store, star_schema
 from tillwise.jobs.loaded_data import as_loaded
 from tillwise.operators.quality import row_counts
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -99,7 +100,8 @@ class Refresh:
         return self.warehouse.read(STAGE_LOG).where(F.col("run_id") == self.run_id)
 
     def _run_stage(self, stage: str) -> None:
-        written = getattr(self, stage)()
+        with scratch_scope(self.data.spark):
+            written = getattr(self, stage)()
         entry = written.agg(
             F.lit(self.run_id).alias("run_id"),
             F.lit(stage).alias("stage"),

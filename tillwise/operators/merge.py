@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName, first_match
 
 CHANGE = "_change"
-INSERTED, MODIFIED, UNCHANGED, UNTOUCHED = "inserted", "modified", "unchanged", "untouched"
+INSERTED, MODIFIED, UNCHANGED = "inserted", "modified", "unchanged"
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +40,11 @@ def missing_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str], ris
     return incoming.alias("incoming").join(stored.alias("stored"), _same_values(key), "left_anti")
 
 
+def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is incoming. Spark broadcasts a few keys, so the other stored rows are not shuffled."""
+    return stored.alias("stored").join(incoming.alias("incoming"), _same_values(key), "left_semi")
+
+
 def merge(
     stored: DataFrame,
     incoming: DataFrame,
@@ -48,27 +53,26 @@ def merge(
     insert: bool = True,
     stamps: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert `incoming`, which has one row per key, into `stored`.
+    """The rows that upserting `incoming`, which has one row per key, into `stored` adds or replaces.
 
     A matched row takes the `update` columns (by default all incoming ones), nulls included, and keeps the others. An
     unmatched incoming row is added whole if `insert` is set. A column that only one side has is null on the other.
 
-    The `_change` column says what happened to each row: inserted, modified, unchanged (matched, but equal in all
-    updated columns except the `stamps`) or untouched (not among the incoming rows).
+    The `_change` column says what happened to each row: inserted, modified, or unchanged (matched, but equal in all
+    updated columns except the `stamps`).
     """
     updated = [name for name in (incoming.columns if update is None else update) if name not in key]
     old, new = with_columns_of(stored, incoming), with_columns_of(incoming, stored)
     marked_old = old.withColumn("_is_stored", F.lit(True)).alias("stored")
-    marked_new = new.withColumn("_is_incoming", F.lit(True)).alias("incoming")
-    paired = marked_old.join(marked_new, _same_values(key), "full" if insert else "left")
-    is_new, is_incoming = F.col("_is_stored").isNull(), F.col("_is_incoming").isNotNull()
+    paired = marked_old.join(new.alias("incoming"), _same_values(key), "right" if insert else "inner")
+    is_new = F.col("_is_stored").isNull()
 
     def merged(name: str) -> Column:
-        takes_incoming = is_incoming if name in updated else is_new
+        takes_incoming = is_new | F.lit(name in updated)
         return F.when(takes_incoming, F.col(f"incoming.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
 
     is_equal = _same_values([name for name in updated if name not in stamps])
-    change = first_match({INSERTED: is_new, UNTOUCHED: ~is_incoming, UNCHANGED: is_equal}, MODIFIED)
+    change = first_match({INSERTED: is_new, UNCHANGED: is_equal}, MODIFIED)
     return paired.select(*map(merged, old.columns), change.alias(CHANGE))
 
 

@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.sources.filesystem import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A local property, so that it holds for one thread and for the threads that `run_each` starts from it.
+_SCOPE_PROPERTY = "tillwise.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,8 +43,23 @@ def _application_folder(context: SparkContext, shared: str) -> OwnFolder:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the shared one. It lasts until the Spark application exits."""
-    return OwnFolder(_application_folder(spark.sparkContext, shared_folder(spark)), purpose)
+    """A new folder in the shared one. It lasts until the enclosing `scratch_scope`, or the Spark application, ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    parent = Location(spark, scope) if scope else _application_folder(spark.sparkContext, shared_folder(spark))
+    return OwnFolder(parent, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove every scratch table that the block makes when it ends, so that a long run needs the room of one step."""
+    context, folder = spark.sparkContext, new_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,6 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = new_folder(spark, "scratch")
+    with scratch_scope(spark):
+        return _write(build(), folder)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but removed at the end of the block: for streams, which would otherwise fill the folder."""

@@ -1,23 +1,30 @@
-"""Published tables: Parquet folders that readers never see half-written.
+"""Published tables: Parquet folders that readers never see half-written, and writes that cost what they change.
 
 Every write goes to a new folder under `<root>/<table>` and ends by creating a small `_commit.json` in it, which
 names the folders that make up the table. Readers follow the newest commit, so a job that stops midway changes nothing,
 and a job may read the table it is about to replace. Nothing is overwritten. A table has a single writer.
+
+An append writes only its new rows. An upsert writes only the rows that it touches, as a *patch* that hides their older
+versions when the table is read. Small folders and patches are compacted before they can slow reads down.
 """
 
 import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators import merge
 from tillwise.sources.filesystem import Location, OwnFolder
 from tillwise.sources.scratch import new_folder
 
+# A table is compacted when it has more folders or patches than this, or when its patches reach this share of its rows.
+MAX_FOLDERS, MAX_PATCHES, MAX_PATCHED_SHARE = 32, 8, 0.25
+
 _COMMIT = "_commit.json"
 _VERSION = re.compile(r"v(\d{8})-\w+")
 
@@ -31,11 +38,22 @@ class MergeCounts:
     inserted: int
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The rows of `folders`, overlaid by those of `patches` that have the same `key`. Both lists are oldest first."""
+
+    schema: dict
+    folders: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    batch_id: int | None = None
+
+
 class Warehouse:
     """The tables under one root folder; without `root`, in a scratch folder that ends with the application.
 
-    A stream replaces its tables with every batch, so of the superseded versions that this very object wrote, only the
-    last `kept_versions` of a table are left for slow readers. No other folder is ever removed.
+    Of the superseded folders that this very object wrote, only the last `kept_versions` of a table are left for slow
+    readers. No other folder is ever removed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, kept_versions: int = 24) -> None:
@@ -56,28 +74,34 @@ class Warehouse:
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether a stream has already written this batch to the table, and is now replaying it."""
-        last = (self._latest_commit(table) or {}).get("batch_id")
-        return last is not None and last >= batch_id
+        commit = self._latest_commit(table)
+        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of old versions and of stopped writes, which housekeeping may remove once no job reads them."""
-        current = self._required_commit(table)["folders"]
+        commit = self._required_commit(table)
+        current = {*commit.folders, *commit.patches}
         return [str(self.root / table / name) for name in self._versions(table) if name not in current]
 
     def replace(self, table: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._write(table, rows, rows.schema, [], batch_id)
+        folder, stored = self._write(table, rows)
+        self._commit(table, folder, _Commit(rows.schema.jsonValue(), [folder]), batch_id)
+        return stored
 
     def append(self, table: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as stored. New columns are null in older rows."""
         commit = self._latest_commit(table)
         if commit is None:
             return self.replace(table, rows, batch_id)
-        stored = self._rows_of(table, commit)
-        aligned = merge.with_columns_of(rows, stored).select(*dict.fromkeys(stored.columns + rows.columns))
-        if aligned.dtypes[: len(stored.dtypes)] != stored.dtypes:
-            raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {stored.dtypes}")
-        return self._write(table, aligned, aligned.schema, commit["folders"], batch_id)
+        if commit.patches:
+            commit = self._compacted(table)
+        folder, stored = self._write(table, self._aligned(table, commit, rows))
+        commit = _Commit(stored.schema.jsonValue(), [*commit.folders, folder])
+        self._commit(table, folder, commit, batch_id)
+        if len(commit.folders) > MAX_FOLDERS:
+            self._merge_newest_folders(table, commit)
+        return stored
 
     def not_stored(self, table: str, rows: DataFrame, key: Sequence[str] = (), rising: str | None = None) -> DataFrame:
         """The rows whose key, by default the whole row, the table lacks. See `operators.merge.missing_from`."""
@@ -97,52 +121,101 @@ class Warehouse:
         update: Sequence[str] | None = None,
         insert: bool = True,
         stamps: Sequence[str] = (),
+        batch_id: int | None = None,
     ) -> MergeCounts:
         """Merge rows into the table as `operators.merge.merge` describes. With `insert`, it need not exist yet."""
         if insert and not self.exists(table):
-            return MergeCounts(matched=0, modified=0, inserted=self.replace(table, rows).count())
-        merged = merge.merge(self.read(table), rows, key, update, insert, stamps)
+            return MergeCounts(matched=0, modified=0, inserted=self.replace(table, rows, batch_id).count())
+        commit = self._required_commit(table)
+        if commit.patches and commit.key != list(key):
+            commit = self._compacted(table)
+        merged = merge.merge(self._rows_of(table, commit), rows, key, update, insert, stamps)
         # The kind of change is written along with each row, but left out of the table's schema, and counted afterwards.
-        written = self._write(table, merged, merged.drop(merge.CHANGE).schema, [], None)
-        counts = dict(written.groupBy(merge.CHANGE).count().collect())
-        modified = counts.get(merge.MODIFIED, 0)
-        return MergeCounts(modified + counts.get(merge.UNCHANGED, 0), modified, counts.get(merge.INSERTED, 0))
+        folder, written = self._write(table, self._aligned(table, commit, merged))
+        counted = dict(written.groupBy(merge.CHANGE).count().collect())
+        modified = counted.get(merge.MODIFIED, 0)
+        counts = MergeCounts(modified + counted.get(merge.UNCHANGED, 0), modified, counted.get(merge.INSERTED, 0))
+
+        schema = written.drop(merge.CHANGE).schema.jsonValue()
+        n_base = self._scan(table, commit, commit.folders).count()
+        if not commit.patches and counts.matched == n_base:
+            self._commit(table, folder, _Commit(schema, [folder]), batch_id)
+            return counts
+        commit = _Commit(schema, commit.folders, [*commit.patches, folder], list(key))
+        self._commit(table, folder, commit, batch_id)
+        if self._scan(table, commit, commit.patches).count() >= MAX_PATCHED_SHARE * n_base:
+            self._compacted(table)
+        elif len(commit.patches) > MAX_PATCHES:
+            folder, _ = self._write(table, self._patched_rows(table, commit))
+            self._commit(table, folder, replace(commit, patches=[folder]), None)
+        return counts
+
+    def _compacted(self, table: str) -> _Commit:
+        """Rewrite the table as one folder without patches."""
+        self.replace(table, self.read(table))
+        return self._required_commit(table)
+
+    def _merge_newest_folders(self, table: str, commit: _Commit) -> None:
+        """Leaves alone each old folder that outweighs all newer ones, so a row is rewritten only a few times."""
+        sizes = [self._scan(table, commit, [name]).count() for name in commit.folders]
+        n_kept = 0
+        while n_kept < MAX_FOLDERS // 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        folder, _ = self._write(table, self._scan(table, commit, commit.folders[n_kept:]))
+        self._commit(table, folder, replace(commit, folders=[*commit.folders[:n_kept], folder]), None)
+
+    def _aligned(self, table: str, commit: _Commit, rows: DataFrame) -> DataFrame:
+        stored = self._scan(table, commit, commit.folders)
+        aligned = merge.with_columns_of(rows, stored).select(*dict.fromkeys(stored.columns + rows.columns))
+        if aligned.dtypes[: len(stored.dtypes)] != stored.dtypes:
+            raise ValueError(f"Cannot append {rows.dtypes} to {table}, which has {stored.dtypes}")
+        return aligned
 
-    def _write(
-        self, table: str, rows: DataFrame, schema: StructType, kept: list[str], batch_id: int | None
-    ) -> DataFrame:
-        if batch_id is None:
-            batch_id = (self._latest_commit(table) or {}).get("batch_id")
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        """The name of a new folder with these rows, and the rows as stored."""
         number = max((int(_VERSION.match(name)[1]) for name in self._versions(table)), default=0) + 1
         folder = OwnFolder(self.root / table, f"v{number:08d}")
         rows.write.parquet(str(folder))
-        commit = {"folders": [*kept, folder.name], "schema": schema.jsonValue(), "batch_id": batch_id}
-        (folder / _COMMIT).create_text(json.dumps(commit))
         self._own_versions[table].append(folder)
-        self._remove_own_old_versions(table, commit["folders"])
-        return self.spark.read.schema(rows.schema).parquet(str(folder))
-
-    def _remove_own_old_versions(self, table: str, current: list[str]) -> None:
-        newest_first = [folder for folder in reversed(self._own_versions[table]) if folder.name not in current]
-        for folder in newest_first[self._kept_versions :]:
-            folder.remove()
-            self._own_versions[table].remove(folder)
-
-    def _rows_of(self, table: str, commit: dict) -> DataFrame:
-        folders = [str(self.root / table / name) for name in commit["folders"]]
-        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
+        return folder.name, self.spark.read.schema(rows.schema).parquet(str(folder))
+
+    def _commit(self, table: str, folder: str, commit: _Commit, batch_id: int | None) -> None:
+        if batch_id is None and (previous := self._latest_commit(table)):
+            batch_id = previous.batch_id
+        (self.root / table / folder / _COMMIT).create_text(json.dumps(vars(commit) | {"batch_id": batch_id}))
+        current = {*commit.folders, *commit.patches}
+        newest_first = [own for own in reversed(self._own_versions[table]) if own.name not in current]
+        for own in newest_first[self._kept_versions :]:
+            own.remove()
+            self._own_versions[table].remove(own)
+
+    def _rows_of(self, table: str, commit: _Commit) -> DataFrame:
+        base = self._scan(table, commit, commit.folders)
+        if not commit.patches:
+            return base
+        unpatched = merge.missing_from(self._scan(table, commit, commit.patches), base, commit.key)
+        return unpatched.unionByName(self._patched_rows(table, commit))
+
+    def _patched_rows(self, table: str, commit: _Commit) -> DataFrame:
+        """Each patched key's latest row. Folder names rise with time."""
+        versions = self._scan(table, commit, commit.patches).withColumn("_file", F.col("_metadata.file_path"))
+        return merge.first_per_key(versions, commit.key, [F.desc("_file")]).drop("_file")
+
+    def _scan(self, table: str, commit: _Commit, folders: list[str]) -> DataFrame:
+        paths = [str(self.root / table / name) for name in folders]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
     def _versions(self, table: str) -> list[str]:
         return [name for name in (self.root / table).child_names() if _VERSION.fullmatch(name)]
 
-    def _latest_commit(self, table: str) -> dict | None:
+    def _latest_commit(self, table: str) -> _Commit | None:
         for version in reversed(self._versions(table)):
             commit = self.root / table / version / _COMMIT
             if commit.exists():
-                return json.loads(commit.read_text())
+                return _Commit(**json.loads(commit.read_text()))
         return None
 
-    def _required_commit(self, table: str) -> dict:
+    def _required_commit(self, table: str) -> _Commit:
         commit = self._latest_commit(table)
         if commit is None:
             raise FileNotFoundError(f"No table {table} in {self.root}")
