@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillwise.dataset import Dataset
 from tillwise.operators import departments, households, pricing, trends, weather
+from tillwise.plans.catalog import QUERIES
+from tillwise.sources.files import InputFolder
 
 PASSES = {
-    "household metrics": lambda data: data.metrics,
+    "household metrics": lambda data: households.visit_totals(data.lines),
     "top categories": lambda data: data.top_categories,
     "recent lines": lambda data: households.recent_transactions(data.lines),
     "campaign windows": lambda data: data.campaign_windows,
@@ -53,3 +56,17 @@ def test_the_steady_period_and_the_columns_reach_the_scan(data):
     ((scan, *_),) = steps_before_the_first_exchange(plan_of(growth))
     assert "GreaterThanOrEqual(day,113), LessThanOrEqual(day,707)" in scan
     assert scan.endswith("struct<product_id:bigint,day:int,sales_value:decimal(10,2)>")
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [("household_metrics", 1), ("rfm_segments", 1), ("price_tiers", 1), ("spend_by_level", 1), ("profile_build", 3)],
+)
+def test_how_often_the_lines_are_read(spark, awkward_dir, monkeypatch, name, n_scans):
+    lines, n_read = Dataset(spark, awkward_dir).lines, spark.sparkContext.accumulator(0)
+    counted = F.pandas_udf(lambda keys: n_read.add(len(keys)) or keys.notna(), "boolean").asNondeterministic()
+    monkeypatch.setattr(InputFolder, "read_columnar", lambda self, table: lines.where(counted("transaction_id")))
+    # Asking whether there are any lines reads only a first batch, but here that is all of them.
+    monkeypatch.setattr(type(lines), "isEmpty", lambda self: False)
+    QUERIES[name](spark, awkward_dir).collect()
+    assert n_read.value == n_scans * lines.count()

@@ -73,15 +73,15 @@ def test_household_metrics(spark, lines):
     assert found[:2] == [(1, 176, Decimal("29.33"), 6, 8.0, 0, 0.6667), (2, 40, 40, 1, 0.0, 6, 0.0)]
 
 
-def test_lines_are_narrowed_only_while_the_keys_are_few(lines, events):
+def test_lines_are_narrowed_alike_however_many_the_keys(lines, events):
     wanted = events.where("household_key > 2")
-    assert [households.lines_covering(lines, wanted, limit).count() for limit in (3, 2)] == [2, 10]
+    assert [households.lines_covering(lines, wanted, limit).count() for limit in (3, 2)] == [2, 2]
 
 
 def test_distinct_days_hold_for_any_day_number(spark):
     days = [-65, -64, -1, 0, 0, 63, 64, 127, 2**31 - 1, None]
     purchases = lines_of(spark, *[line(1, 1, day, None) for day in days])
-    assert rows_of(households.shopping_day_counts(purchases)) == [(1, 8)]
+    assert rows_of(households.visit_totals(purchases), "household_key", "distinct_days") == [(1, 8)]
 
 
 def test_a_redemption_counts_once_per_eligible_product(spark):

@@ -4,6 +4,7 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_together
 from tillwise.functions.days import DEFAULT_CALENDAR, Calendar
@@ -34,8 +35,17 @@ class Dataset:
         self.spark = spark
         self.inputs = InputFolder(spark, path, file_format)
         self.calendar = calendar
+        # The day that absence is measured from, where that is not the latest day of `lines`.
+        self.as_of_day: Column | None = None
         self._given: dict[str, DataFrame | Column] = {}
 
+    @classmethod
+    def of(cls, inputs: InputFolder, calendar: Calendar = DEFAULT_CALENDAR) -> "Dataset":
+        """A Dataset on an input folder that has settings of its own."""
+        data = cls(inputs.spark, inputs.path, calendar=calendar)
+        data.inputs = inputs
+        return data
+
     def __getitem__(self, table: str) -> DataFrame:
         """An input table as it was delivered."""
         if table in OPTIONAL_TABLES and not self.inputs.exists(table):
@@ -45,7 +55,7 @@ class Dataset:
 
     def replacing(self, **attributes: DataFrame | Column) -> "Dataset":
         """A new Dataset on the same folder, with some attributes given. All that derives from them follows suit."""
-        replaced = Dataset(self.spark, self.inputs.path, self.inputs.file_format, self.calendar)
+        replaced = Dataset.of(self.inputs, self.calendar)
         replaced._given = {**self._given, **attributes}
         vars(replaced).update(replaced._given)
         return replaced
@@ -54,7 +64,12 @@ class Dataset:
         """A Dataset for building the profiles of only some households. Rankings made on it would be meaningless."""
         wanted = materialize(self.households.join(keys.select("household_key").distinct(), "household_key"))
         lines = households.lines_covering(self.lines, wanted)
-        return self.replacing(households=wanted, lines=lines, latest_day=self.latest_day)
+        return self.replacing(households=wanted, lines=lines, as_of_day=households.latest_day(self.lines))
+
+    def known_on(self, day: int) -> "Dataset":
+        """A Dataset with only the purchases, redemptions and campaigns that had happened or begun by a day."""
+        lines, redemptions = (table.where(F.col("day") <= day) for table in (self.lines, self.redemptions))
+        return self.replacing(lines=lines, redemptions=redemptions, events=self.events.where(F.col("start_day") <= day))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -106,21 +121,17 @@ class Dataset:
     def campaign_windows(self) -> DataFrame:
         return lift.campaign_windows(self.lines, self.events)
 
-    @cached_property
-    def latest_day(self) -> Column:
-        return households.latest_day(self.lines)
-
     @cached_property
     def spend(self) -> DataFrame:
         return households.lifetime_spend(self.lines)
 
     @cached_property
     def buyers(self) -> DataFrame:
-        return households.buyer_totals(self.lines, self.latest_day)
+        return households.buyer_totals(self.lines, self.as_of_day)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return households.household_metrics(self.lines, self.redemption_counts, self.latest_day)
+        return households.household_metrics(self.lines, self.redemption_counts, self.as_of_day)
 
     @cached_property
     def top_categories(self) -> DataFrame:
@@ -181,6 +192,10 @@ class Dataset:
         )
         return materialize(features.household_features(scored, self.events, conditions, self.demographics, codes))
 
+    def coded_as(self, codes: DataFrame) -> DataFrame:
+        """`features` with the demographic encoding of a fitted model."""
+        return (self if vars(self).get("encoding") is codes else self.replacing(encoding=codes)).features
+
     @cached_property
     def split(self) -> DataFrame:
         """`features` divided into train and test rows."""

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import MONEY, cents, money, quotient, rounded_mean, rounded_percent, sum_money
-from tillwise.operators.quantiles import MEDIAN, quantiles
+from tillwise.functions.exact import MONEY, cents, money, quotient, rounded_mean, rounded_percent, rounded_ratio
+from tillwise.operators.ordering import with_running_sums
+from tillwise.operators.quantiles import counted_quantile
 from tillwise.sources.schemas import CLASSIFICATIONS
-from tillwise.sources.scratch import materialize
 
 _LEVEL = ["attribute", "level_value"]
 
@@ -23,18 +23,29 @@ def household_levels(
 
 
 def level_totals(levels: DataFrame) -> DataFrame:
-    """Spend per level of `household_levels`, with its share, rank and lead within the attribute."""
-    totals = levels.groupBy(*_LEVEL).agg(
-        F.count("*").alias("n_households"),
-        sum_money("lifetime_spend").alias("total_spend"),
-        rounded_mean("lifetime_spend", 2).alias("avg_lifetime_spend"),
-        F.min("lifetime_spend").alias("min_spend"),
-        F.max("lifetime_spend").alias("max_spend"),
-    )
+    """Households and spend per level of `household_levels`, with its share, rank and lead within the attribute."""
+    valued = levels.withColumns({"value": cents("lifetime_spend"), "n": F.lit(1)})
+    return _ranked(valued.groupBy(*_LEVEL).agg(*_totals()))
+
+
+def _totals() -> list[Column]:
+    """Aggregates over amounts in cents (`value`), each of which `n` households spent."""
+    n_households, total = F.sum("n"), money(F.sum(F.col("value") * F.col("n")))
+    return [
+        n_households.alias("n_households"),
+        total.alias("total_spend"),
+        rounded_ratio(total, n_households, 2).alias("avg_lifetime_spend"),
+        money(F.min("value")).alias("min_spend"),
+        money(F.max("value")).alias("max_spend"),
+    ]
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
     attribute = Window.partitionBy("attribute")
     highest_first = attribute.orderBy(F.desc("avg_lifetime_spend"), F.asc_nulls_last("level_value"))
     lead = F.col("avg_lifetime_spend") - F.lead("avg_lifetime_spend").over(highest_first)
-    return totals.withColumns(
+    # With a row per coded level, all that follows fits one task and needs no further shuffle.
+    return totals.coalesce(1).withColumns(
         {
             "pct_of_total_spend": rounded_percent("total_spend", F.sum("total_spend").over(attribute), 1),
             "level_rank": F.row_number().over(highest_first),
@@ -46,12 +57,12 @@ def level_totals(levels: DataFrame) -> DataFrame:
 def spend_by_level(
     spend: DataFrame, demographics: DataFrame, attributes: Sequence[str] = CLASSIFICATIONS, keep_null: bool = False
 ) -> DataFrame:
-    """`level_totals` with each level's exact median."""
-    levels = household_levels(materialize(spend), demographics, attributes, keep_null)
-    medians = quantiles(levels.withColumn("cents", cents("lifetime_spend")), ["cents"], MEDIAN, _LEVEL).select(
-        F.struct(*_LEVEL).alias("_level"), money(F.round("cents_median").cast("long")).alias("median_spend")
-    )
-    return level_totals(levels).join(medians, F.struct(*_LEVEL) == F.col("_level")).select(
+    """`level_totals` with each level's exact median. All of it comes from one table of counted amounts."""
+    levels = household_levels(spend, demographics, attributes, keep_null)
+    counted = levels.groupBy(*_LEVEL, cents("lifetime_spend").alias("value")).agg(F.count("*").alias("n"))
+    median = money(F.round(counted_quantile(0.5)).cast("long")).alias("median_spend")
+    totals = with_running_sums(counted, ["value"], ["n"], _LEVEL).groupBy(*_LEVEL).agg(*_totals(), median)
+    return _ranked(totals).select(
         *_LEVEL,
         "n_households",
         "avg_lifetime_spend",

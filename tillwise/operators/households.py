@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
 from tillwise.operators.hierarchy import numbered_categories
+from tillwise.sources.scratch import materialize
 
 DEFAULT_STORE = 367
 MAX_BROADCAST_KEYS = 2_000_000
@@ -31,13 +32,12 @@ def card_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_covering(lines: DataFrame, households: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """At least the lines of the given households, which should be a stored table.
+    """The lines of the given households, which should be a stored table.
 
-    Up to `max_keys` households are broadcast and filter the lines during the scan. More are left for the caller to
-    filter after aggregating, which is cheaper than shuffling every line by household.
+    Up to `max_keys` households are broadcast and filter the lines during the scan. More are joined by a shuffle.
     """
     keys = households.select("household_key")
-    return lines.join(F.broadcast(keys), "household_key", "left_semi") if keys.count() <= max_keys else lines
+    return lines.join(F.broadcast(keys) if keys.count() <= max_keys else keys, "household_key", "left_semi")
 
 
 def latest_day(lines: DataFrame) -> Column:
@@ -67,23 +67,33 @@ def lifetime_spend(lines: DataFrame) -> DataFrame:
 
 
 def buyer_totals(lines: DataFrame, as_of_day: Column | None = None) -> DataFrame:
-    """Each buyer's spend, trips, first and last day, basket value and days since the last purchase."""
-    totals = card_lines(lines).groupBy("household_key").agg(
-        sum_money("sales_value").alias("lifetime_spend"),
-        F.count_distinct("basket_id").alias("total_trips"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
-    absent = days_absent(latest_day(lines) if as_of_day is None else as_of_day)
-    return totals.withColumns({"avg_basket_value": basket_value(), "days_since_last_purchase": absent})
+    """Each buyer's spend, trips, first and last day, basket value and days since the last purchase.
+
+    Absence is measured from `as_of_day`, by default the `latest_day` of these lines. The lines are read once.
+    """
+    totals = lines.groupBy("household_key").agg(sum_money("sales_value").alias("lifetime_spend"), *_trips_and_days())
+    return _buyers_of(totals, as_of_day)
+
 
+def _trips_and_days() -> list[Column]:
+    first, last = F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    return [F.count_distinct("basket_id").alias("total_trips"), first, last]
 
-def shopping_day_counts(lines: DataFrame) -> DataFrame:
-    """Each buyer's number of distinct days. The days travel as bits, 64 to a row, which keeps the shuffle small."""
-    day = F.col("day")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))
-    blocks = card_lines(lines).groupBy("household_key", F.shiftright(day, 6)).agg(F.bit_or(day_bit).alias("days"))
-    return blocks.groupBy("household_key").agg(F.sum(F.bit_count("days")).alias("distinct_days"))
+
+def _buyers_of(totals: DataFrame, as_of_day: Column | None) -> DataFrame:
+    """The totals include a row for the lines without a card, so once stored they also tell the latest day."""
+    if as_of_day is None:
+        totals = materialize(totals)
+        as_of_day = totals.agg(F.max("last_day")).scalar()
+    derived = {"avg_basket_value": basket_value(), "days_since_last_purchase": days_absent(as_of_day)}
+    return card_lines(totals).withColumns(derived)
+
+
+def visit_totals(lines: DataFrame) -> DataFrame:
+    """Spend, trips and days per card, null included. Both distinct counts are taken from one row per basket and day."""
+    visits = lines.groupBy("household_key", "basket_id", "day").agg(F.sum(cents("sales_value")).alias("cents"))
+    spend, days = money(F.sum("cents")).alias("lifetime_spend"), F.count_distinct("day").alias("distinct_days")
+    return visits.groupBy("household_key").agg(spend, *_trips_and_days(), days)
 
 
 def household_metrics(lines: DataFrame, redemption_counts: DataFrame, as_of_day: Column | None = None) -> DataFrame:
@@ -92,12 +102,8 @@ def household_metrics(lines: DataFrame, redemption_counts: DataFrame, as_of_day:
     `redemption_counts` holds `n_redemptions` per household. When it counts one row per product that a coupon was valid
     for, as `campaigns.redemption_counts` does by default, the rate per trip can be far above 1.
     """
-    joined = (
-        buyer_totals(lines, as_of_day)
-        .join(shopping_day_counts(lines), "household_key", "left")
-        .join(redemption_counts, "household_key", "left")
-        .fillna(0, ["distinct_days", "n_redemptions"])
-    )
+    buyers = _buyers_of(visit_totals(lines), as_of_day)
+    joined = buyers.join(redemption_counts, "household_key", "left").fillna(0, ["n_redemptions"])
     return joined.withColumns(
         {
             "avg_inter_purchase_days": purchase_interval(),

@@ -31,7 +31,7 @@ def quantiles(
     placed = _with_positions(value_counts(rows, columns, by), by)
     return placed.groupBy(*by).agg(
         *[
-            _quantile(fraction, F.col("column_name") == name).alias(f"{name}_{label}")
+            counted_quantile(fraction, F.col("column_name") == name).alias(f"{name}_{label}")
             for name in columns
             for label, fraction in fractions.items()
         ]
@@ -70,7 +70,7 @@ def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("mean").alias("mean"),
             F.sqrt(F.try_divide(F.when(F.count("*") > 1, squares).otherwise(0.0), F.sum(n) - 1)).alias("stddev"),
             F.min(value).alias("min_value"),
-            *[_quantile(fraction, F.lit(True)).alias(label) for label, fraction in QUARTILES.items()],
+            *[counted_quantile(fraction).alias(label) for label, fraction in QUARTILES.items()],
             F.max(value).alias("max_value"),
         )
     )
@@ -80,9 +80,9 @@ def _with_positions(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_running_sums(counts, ["value"], ["n"], [*by, "column_name"])
 
 
-def _quantile(fraction: float, is_wanted: Column) -> Column:
-    """Aggregate over counted values: the one at position `fraction * (total - 1)`, counting from 0."""
-    position = F.when(is_wanted, (F.col("total_n") - 1) * fraction)
+def counted_quantile(fraction: float, is_wanted: Column | bool = True) -> Column:
+    """Aggregate over `value`s with running counts `n`: the one at position `fraction * (total - 1)`, from 0."""
+    position = F.when(F.lit(is_wanted), (F.col("total_n") - 1) * fraction)
     below = F.min(F.when(F.col("running_n") > F.floor(position), F.col("value")))
     above = F.min(F.when(F.col("running_n") > F.ceil(position), F.col("value")))
     return below + (above - below) * F.max(position - F.floor(position))

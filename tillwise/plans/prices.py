@@ -8,6 +8,7 @@ from tillwise.dataset import Dataset
 from tillwise.models import effects
 from tillwise.operators import pricing
 from tillwise.operators.pricing import BY_LINES, BY_UNITS
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -15,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's unit price and price tier under both tiering methods."""
-    sales = Dataset(spark, data_dir).commodity_sales
+    sales = materialize(Dataset(spark, data_dir).commodity_sales)
     return pricing.price_tiers(sales, BY_UNITS).unionByName(pricing.price_tiers(sales, BY_LINES))
 
 
