@@ -21,10 +21,8 @@ from tillwise.sources.local import small_table
 MODEL_VERSION = "value_kmeans_v1"
 STARTS = 10
 
-# A start ends when no centre moves further than this many standard deviations. The cost settles long before the
-# borders between clusters do, so comparing costs needs less patience than publishing segments.
-_SETTLED_CENTRES = 1e-4
-_SETTLED_COST = 1e-2
+# A start ends when no centre moves further than this many standard deviations.
+_SETTLED = 1e-4
 
 
 @dataclass(frozen=True)
@@ -93,7 +91,7 @@ def fit_value_model(
     scaling = Scaling.of(buyers, features)
     if not scaling.n_rows:
         raise ValueError("There are no buyers to cluster")
-    (best,) = _best_clusterings(buyers, scaling, [len(names)], starts, _SETTLED_CENTRES)
+    (best,) = _best_clusterings(buyers, scaling, [len(names)], starts)
     # A centre is the mean of its cluster, and standardising keeps the order.
     centres = sorted(best.centres, reverse=True)
     return ValueModel(scaling, centres, list(names[: len(centres)]))
@@ -108,7 +106,7 @@ def elbow(
     """For each number of clusters, the lowest sum of squared distances found and the share of variation explained."""
     scaling = Scaling.of(buyers, features)
     total = float(scaling.n_rows * sum(deviation > 0 for deviation in scaling.deviations))
-    costs = [best.cost for best in _best_clusterings(buyers, scaling, cluster_counts, starts, _SETTLED_COST)]
+    costs = [best.cost for best in _best_clusterings(buyers, scaling, cluster_counts, starts)]
     return small_table(
         buyers.sparkSession,
         [
@@ -127,7 +125,7 @@ def segment_summary(segmented: DataFrame, features: Sequence[str] = VALUE_FEATUR
 
 
 def _best_clusterings(
-    buyers: DataFrame, scaling: Scaling, cluster_counts: Sequence[int], starts: int, tolerance: float
+    buyers: DataFrame, scaling: Scaling, cluster_counts: Sequence[int], starts: int
 ) -> list[_Clustering]:
     """The cheapest clustering for each count. Where there are no more distinct points, each is its own cluster."""
     point = F.array(*scaling.standardised())
@@ -141,7 +139,7 @@ def _best_clusterings(
 
     def fit(attempt: tuple[int, int]) -> _Clustering:
         count, seed = attempt
-        model = KMeans(k=count, seed=seed, maxIter=300, tol=tolerance).fit(points)
+        model = KMeans(k=count, seed=seed, maxIter=300, tol=_SETTLED).fit(points)
         return _Clustering(round(model.summary.trainingCost, 9), [centre.tolist() for centre in model.clusterCenters()])
 
     try:

@@ -41,9 +41,9 @@ def department_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def metrics_mart_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh all four sections of the metric store, twice over to show that nothing doubles, and read it back."""
-    metrics, warehouse = compute_metrics(Dataset(spark, data_dir)), Warehouse(spark, warehouse_dir)
-    store_metrics(metrics, warehouse, now())
-    store = store_metrics(metrics, warehouse, now())
+    warehouse = Warehouse(spark, warehouse_dir)
+    for _ in range(2):
+        store = store_metrics(compute_metrics(Dataset(spark, data_dir)), warehouse, now())
     report_on_store(warehouse)
     return store.join(findings.section_summary(store), "section").select("section", *_SHOWN, "n_metrics")
 
