@@ -147,7 +147,9 @@ def _payloads(draw: random.Random) -> list[tuple]:
 def _requests(draw: random.Random, households: list) -> list[tuple]:
     def features() -> str | None:
         valid = request_features(total_trips=draw.randint(1, 40), lifetime_spend=draw.randint(0, 9000))
-        return draw.choice([json.dumps(valid)] * 6 + [json.dumps(valid | {"F": "high"}), "{}", '{"F": 1', None])
+        broken = [json.dumps(valid | {"F": "high"}), "{}", '{"F": 1', None]
+        overlong = [json.dumps(valid) + tail for tail in ("}", "} junk", ',"x":1')]
+        return draw.choice([json.dumps(valid)] * 9 + broken + overlong)
 
     times = [None, *[datetime(2024, 12, day, tzinfo=UTC) for day in (1, 2, 3)]]
     requests = [(number, draw.choice(times), draw.choice(households[-20:]), features()) for number in range(80)]

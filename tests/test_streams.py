@@ -41,17 +41,17 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
             start(read_arrivals(spark, str(arrivals), table)).awaitTermination()
 
         def failing(write: Callable) -> Callable:
-            def write_or_fail(self, name, *arguments):
+            def write_or_fail(self, name, *arguments, **options):
                 if name == last_table:
                     raise OSError("power cut")
-                return write(self, name, *arguments)
+                return write(self, name, *arguments, **options)
 
             return write_or_fail
 
         catch_up_after(0)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-            patched.setattr(Warehouse, "replace", failing(Warehouse.replace))
-            patched.setattr(Warehouse, "append", failing(Warehouse.append))
+            for write in ("replace", "append", "upsert"):
+                patched.setattr(Warehouse, write, failing(getattr(Warehouse, write)))
             catch_up_after(1)
         catch_up_after(2)
 
@@ -76,13 +76,13 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, data, warehou
 
 
 def test_household_metrics(deliver, warehouse, awkward_dir):
-    table = purchases.HOUSEHOLD_METRICS
+    table = purchases.HOUSEHOLD_TOTALS
     deliver("fact_transactions", lambda lines: purchases.start_household_metrics(lines, warehouse), table)
-    assert_same_table(warehouse.read(table), run_sql(sql.statement("buyers"), awkward_dir))
+    assert_same_table(purchases.current_household_metrics(warehouse), run_sql(sql.statement("buyers"), awkward_dir))
 
 
-def test_campaign_lift(deliver, data, warehouse, awkward_dir):
-    table = purchases.CAMPAIGN_LIFT
+@pytest.mark.parametrize("table", [purchases.EVENT_TOTALS, purchases.CAMPAIGN_LIFT])
+def test_campaign_lift(deliver, data, warehouse, awkward_dir, table):
     deliver("fact_transactions", lambda lines: purchases.start_campaign_lift(lines, data.events, warehouse), table)
     expected = f"""
         SELECT campaign_id, campaign_type, count(*), sum(pre_trips), sum(dur_trips), sum(pre_spend), sum(dur_spend),
@@ -90,7 +90,7 @@ def test_campaign_lift(deliver, data, warehouse, awkward_dir):
         FROM ({sql.statement("campaign_windows")})
         GROUP BY ALL
     """
-    assert rows_of(warehouse.read(table)) == rows_of(run_sql(expected, awkward_dir))
+    assert rows_of(warehouse.read(purchases.CAMPAIGN_LIFT)) == rows_of(run_sql(expected, awkward_dir))
 
 
 def test_redemptions(deliver, data, warehouse):
@@ -106,7 +106,7 @@ def test_redemptions(deliver, data, warehouse):
 
 
 def test_latest_scores(spark, deliver, data, bundle, warehouse):
-    deliver("scoring_requests", lambda rows: scores.start_score_sync(rows, bundle, warehouse), scores.LATEST_SCORES)
+    deliver("scoring_requests", lambda rows: scores.start_score_sync(rows, bundle, warehouse), scores.SCORE_TOTALS)
     answers = modelling.score_requests(bundle, data["scoring_requests"], Warehouse(spark))
     household = Window.partitionBy("household_key")
     ranked = answers.where("status = 'scored' AND household_key IS NOT NULL").withColumns(
@@ -115,7 +115,9 @@ def test_latest_scores(spark, deliver, data, bundle, warehouse):
             "age": F.row_number().over(household.orderBy(F.desc_nulls_last("received_at"), F.desc("request_id"))),
         }
     )
-    latest = warehouse.read(scores.LATEST_SCORES)
+    latest = scores.latest_scores(warehouse)
     assert_same_table(latest, ranked.where("age = 1").select(*latest.columns))
     rejected = warehouse.read(scores.QUARANTINE)
     assert_same_table(rejected, answers.where("status != 'scored'").select(*rejected.columns))
+    overlong = data["scoring_requests"].where(F.col("features").rlike(r"\}."))
+    assert set(rows_of(overlong.join(rejected, "request_id", "left").select("status"))) == {("malformed",)}

@@ -26,7 +26,8 @@ from tillwise.operators.households import card_lines
 from tillwise.operators.quantiles import QUARTILES, quantiles, winsorize
 
 BASELINE_DAYS = 28
-EVENT_KEY = ("household_key", "campaign_id", "campaign_type")
+CAMPAIGN_KEY = ("campaign_id", "campaign_type")
+EVENT_KEY = ("household_key", *CAMPAIGN_KEY)
 WINDOW_TOTALS = ("pre_trips", "dur_trips", "pre_cents", "dur_cents")
 CONTEXT_COLUMNS = (
     "avg_ppd_during_campaign",
@@ -54,14 +55,19 @@ def daily_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def window_totals(activity: DataFrame, events: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
-    """Trips and cents before and during each event that has any `daily_activity`. A day counts in all its windows."""
+def window_totals(
+    activity: DataFrame, events: DataFrame, baseline_days: int = BASELINE_DAYS, on: str = "household_key"
+) -> DataFrame:
+    """Trips and cents before and during each event that has any `daily_activity`. A day counts in all its windows.
+
+    To measure every household and not only the recipients, pass each campaign's days as `events`, and join `on` day.
+    """
     day, start = F.col("day"), F.col("start_day")
     baseline_start = start.cast("long") - baseline_days
     before, during = (day >= baseline_start) & (day < start), day.between(start, F.col("end_day"))
     opens_window = F.coalesce(F.col("previous_day") < F.when(before, baseline_start).otherwise(start), F.lit(True))
     trips = F.when(opens_window, F.col("baskets")).otherwise(0)
-    covered = activity.join(events, "household_key").where(before | during)
+    covered = activity.join(events, on).where(before | during)
     return covered.groupBy(*EVENT_KEY).agg(
         F.sum(F.when(before, trips).otherwise(0)).alias("pre_trips"),
         F.sum(F.when(during, trips).otherwise(0)).alias("dur_trips"),
@@ -103,15 +109,16 @@ def lift_by_campaign_type(windows: DataFrame) -> DataFrame:
     )
 
 
+def campaign_totals(totals: DataFrame) -> DataFrame:
+    """Per campaign, the number and the sums of the `window_totals` that have a baseline trip."""
+    measurable = totals.where(F.col("pre_trips") >= 1).groupBy(*CAMPAIGN_KEY)
+    return measurable.agg(F.count("*").alias("n_events"), *[F.sum(name).alias(name) for name in WINDOW_TOTALS])
+
+
 def lift_by_campaign(totals: DataFrame) -> DataFrame:
-    """Summed trips and spend, and the mean lift, of each campaign's `window_totals` that have a baseline trip."""
-    campaigns = totals.where(F.col("pre_trips") >= 1).groupBy("campaign_id", "campaign_type").agg(
-        F.count("*").alias("n_events"),
-        F.sum("pre_trips").alias("pre_trips"),
-        F.sum("dur_trips").alias("dur_trips"),
-        money(F.sum("pre_cents")).alias("pre_spend"),
-        money(F.sum("dur_cents")).alias("dur_spend"),
-    )
+    """Each campaign's trips, spend and mean lift, from its `campaign_totals`."""
+    spend = [money("pre_cents").alias("pre_spend"), money("dur_cents").alias("dur_spend")]
+    campaigns = totals.select(*CAMPAIGN_KEY, "n_events", "pre_trips", "dur_trips", *spend)
     return campaigns.withColumn("avg_spend_lift", rounded_ratio(F.col("dur_spend") - F.col("pre_spend"), "n_events", 2))
 
 

@@ -1,7 +1,8 @@
 """Streams over purchase lines. Each gives the batch analysis's result, whatever the batches and their order.
 
 A batch becomes increments: amounts pass straight through, and a basket, household or day counts when it is first seen.
-The increments are added to a table of running totals, from which the published table is derived.
+The increments are added to a table of running totals. A result with a row per week or campaign is published from it
+after every batch; one with a row per household is derived when it is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.days import DEFAULT_CALENDAR, Calendar, week_of
 from tillwise.functions.exact import cents, money
 from tillwise.operators import households, lift, trends
-from tillwise.operators.merge import stack
+from tillwise.operators.merge import matching, stack
 from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import accumulate, add_up, first_sightings, start
 
 WEEKLY_SPEND, HOUSEHOLD_METRICS, CAMPAIGN_LIFT = "live_weekly_spend", "live_household_metrics", "live_campaign_lift"
+HOUSEHOLD_TOTALS, EVENT_TOTALS = f"{HOUSEHOLD_METRICS}_totals", f"{CAMPAIGN_LIFT}_totals"
+_WEEK_TOTALS, _CAMPAIGN_TOTALS = f"{WEEKLY_SPEND}_totals", f"{CAMPAIGN_LIFT}_sums"
 
 
 def _distinct_count(lines: DataFrame, group: str, member: str, name: str) -> DataFrame:
@@ -40,15 +43,15 @@ def start_weekly_spend(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         combiners = dict.fromkeys([*counts, "cents"], add_up)
-        totals = accumulate(warehouse, f"{WEEKLY_SPEND}_totals", batch, ["week_num"], combiners, batch_id)
-        weeks = totals.select("week_num", *counts, money("cents").alias("total_spend"))
+        accumulate(warehouse, _WEEK_TOTALS, batch, ["week_num"], combiners, batch_id)
+        weeks = warehouse.read(_WEEK_TOTALS).select("week_num", *counts, money("cents").alias("total_spend"))
         warehouse.replace(WEEKLY_SPEND, weeks.withColumn("spend_per_hh", trends.spend_per_household()))
 
     return start(increments, WEEKLY_SPEND, publish, warehouse, every)
 
 
 def start_household_metrics(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each buyer's financial metrics current. Absence moves on for every buyer, whether in the batch or not."""
+    """Keep each buyer's totals current, for `current_household_metrics` to read."""
     carded, day = households.card_lines(lines), F.col("day")
     amounts = lines.select("household_key", day, cents("sales_value").alias("cents"))
     increments = stack(
@@ -62,18 +65,24 @@ def start_household_metrics(lines: DataFrame, warehouse: Warehouse, every: str |
     combiners = {"cents": add_up, "total_trips": add_up, "distinct_days": add_up, "first_day": F.min, "last_day": F.max}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = accumulate(warehouse, f"{HOUSEHOLD_METRICS}_totals", batch, ["household_key"], combiners, batch_id)
-        buyers = households.card_lines(totals).select(
-            "household_key", money("cents").alias("lifetime_spend"), *totals.drop("household_key", "cents").columns
-        )
-        derived = {
+        accumulate(warehouse, HOUSEHOLD_TOTALS, batch, ["household_key"], combiners, batch_id)
+
+    return start(increments, HOUSEHOLD_METRICS, publish, warehouse, every)
+
+
+def current_household_metrics(warehouse: Warehouse) -> DataFrame:
+    """Each buyer's financial metrics so far. Absence is derived here, as it moves on for buyers in no batch too."""
+    totals = warehouse.read(HOUSEHOLD_TOTALS)
+    buyers = households.card_lines(totals).select(
+        "household_key", money("cents").alias("lifetime_spend"), *totals.drop("household_key", "cents").columns
+    )
+    return buyers.withColumns(
+        {
             "avg_basket_value": households.basket_value(),
             "avg_inter_purchase_days": households.purchase_interval(),
             "days_since_last_purchase": households.days_absent(totals.agg(F.max("last_day")).scalar()),
         }
-        warehouse.replace(HOUSEHOLD_METRICS, buyers.withColumns(derived))
-
-    return start(increments, HOUSEHOLD_METRICS, publish, warehouse, every)
+    )
 
 
 def _activity_changes(lines: DataFrame) -> DataFrame:
@@ -99,6 +108,17 @@ def _activity_changes(lines: DataFrame) -> DataFrame:
     return stack([visits, dated.select("household_key", "day", cents("sales_value").alias("cents"))])
 
 
+def _campaign_changes(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Increments per campaign: what the changed events contribute now, less what they contributed before."""
+    if not warehouse.exists(EVENT_TOTALS):
+        return lift.campaign_totals(changes)
+    before = matching(warehouse.read(EVENT_TOTALS), changes, lift.EVENT_KEY)
+    sums = [add_up(name).alias(name) for name in lift.WINDOW_TOTALS]
+    after = changes.unionByName(before).groupBy(*lift.EVENT_KEY).agg(*sums)
+    withdrawn = {name: -F.col(name) for name in ("n_events", *lift.WINDOW_TOTALS)}
+    return lift.campaign_totals(after).unionByName(lift.campaign_totals(before).withColumns(withdrawn))
+
+
 def start_campaign_lift(
     lines: DataFrame, events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -110,10 +130,12 @@ def start_campaign_lift(
         activity = batch.groupBy("household_key", "day", "previous_day").agg(
             add_up("baskets").alias("baskets"), add_up("cents").alias("cents")
         )
-        combiners = dict.fromkeys(lift.WINDOW_TOTALS, add_up)
-        with materialized(activity) as stored:
-            changes = lift.window_totals(stored, standing_events)
-            totals = accumulate(warehouse, f"{CAMPAIGN_LIFT}_totals", changes, lift.EVENT_KEY, combiners, batch_id)
-        warehouse.replace(CAMPAIGN_LIFT, lift.lift_by_campaign(totals))
+        with materialized(activity) as days, materialized(lift.window_totals(days, standing_events)) as changes:
+            # The campaigns come first: a replay must find the events as they were until the campaigns have this batch.
+            combiners, by_campaign = dict.fromkeys(lift.WINDOW_TOTALS, add_up), _campaign_changes(changes, warehouse)
+            counting = {"n_events": add_up, **combiners}
+            accumulate(warehouse, _CAMPAIGN_TOTALS, by_campaign, lift.CAMPAIGN_KEY, counting, batch_id)
+            accumulate(warehouse, EVENT_TOTALS, changes, lift.EVENT_KEY, combiners, batch_id)
+        warehouse.replace(CAMPAIGN_LIFT, lift.lift_by_campaign(warehouse.read(_CAMPAIGN_TOTALS)))
 
     return start(_activity_changes(lines), CAMPAIGN_LIFT, publish, warehouse, every)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.concurrency import run_each
-from tillwise.jobs.campaign_tables import REDEMPTION_FACT, accepted_rows, check_rows, rejected_rows
-from tillwise.operators.campaigns import REDEMPTIONS, redemption_fact
+from tillwise.jobs.campaign_tables import REDEMPTION_FACT, accepted_rows, check_rows, expand_evenly, rejected_rows
+from tillwise.operators.campaigns import REDEMPTIONS
 from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import append_once, start
@@ -34,7 +34,7 @@ def start_redemption_ingest(
             append_once(warehouse, QUARANTINE, rejected_rows(checked), batch_id)
             unseen = warehouse.not_stored(REDEMPTIONS.name, accepted_rows(REDEMPTIONS, checked), rising="day")
             with materialized(unseen) as new:
-                append_once(warehouse, REDEMPTION_FACT, redemption_fact(new, coupons), batch_id)
+                append_once(warehouse, REDEMPTION_FACT, expand_evenly(new, coupons), batch_id)
                 append_once(warehouse, REDEMPTIONS.name, new, batch_id)
 
     return start(raw, REDEMPTIONS.name, ingest, warehouse, every)

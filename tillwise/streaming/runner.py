@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.columns import named
+from tillwise.operators.merge import matching
 from tillwise.sources.schemas import INPUT_SCHEMAS
+from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -91,13 +93,19 @@ def accumulate(
     key: Sequence[str],
     combiners: Mapping[str, Combiner],
     batch_id: int,
-) -> DataFrame:
-    """Fold one batch's increments into a table of running totals, unless it already holds that batch. Returns it."""
-    if warehouse.has_batch(table, batch_id):
-        # A replayed batch must still be computed, or the stream's own state would not advance.
-        increments.write.format("noop").mode("append").save()
-        return warehouse.read(table)
-    if warehouse.exists(table):
-        increments = increments.unionByName(warehouse.read(table))
-    totals = increments.groupBy(*key).agg(*named({name: combine(name) for name, combine in combiners.items()}))
-    return warehouse.replace(table, totals, batch_id)
+) -> None:
+    """Fold one batch's increments into a table of running totals, unless it already holds that batch.
+
+    Only the keys in the batch are summed and written. A replayed batch is still computed, or the stream's own state
+    would not advance.
+    """
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*named({name: combine(name) for name, combine in combiners.items()}))
+
+    with materialized(combined(increments)) as changes:
+        if not warehouse.exists(table):
+            warehouse.replace(table, changes, batch_id)
+        elif not warehouse.has_batch(table, batch_id):
+            with materialized(combined(changes.unionByName(matching(warehouse.read(table), changes, key)))) as totals:
+                warehouse.upsert(table, totals, key, batch_id=batch_id)

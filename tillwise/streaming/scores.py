@@ -12,6 +12,7 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import accumulate, add_up, append_once, first_sightings, start
 
 LATEST_SCORES, QUARANTINE = "live_churn_scores", "quarantine_scoring_requests"
+SCORE_TOTALS = f"{LATEST_SCORES}_totals"
 
 _RESULTS = ("churn_risk_score", "churn_label", "clv_segment", "model_version")
 
@@ -19,22 +20,28 @@ _RESULTS = ("churn_risk_score", "churn_label", "clv_segment", "model_version")
 def start_score_sync(
     incoming: DataFrame, bundle: Bundle, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each household's most recently received score, and its number of scored requests, current."""
+    """Keep each household's most recently received score and its number of scored requests: see `latest_scores`."""
     # The state remembers ids only. The requests travel beside the new ids and are matched with them in each batch.
     new_ids = first_sightings(incoming, ["request_id"]).withColumnRenamed("request_id", "new_id")
 
     def sync(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as arrived, materialized(requests.validate(_fresh(arrived), bundle)) as validated:
+        with materialized(batch) as arrived, materialized(_fresh(arrived, bundle)) as validated:
             append_once(warehouse, QUARANTINE, requests.rejected(validated), batch_id)
             _keep_latest(requests.score(validated, bundle), warehouse, batch_id)
 
     return start(stack([incoming, new_ids]), LATEST_SCORES, sync, warehouse, every)
 
 
-def _fresh(arrived: DataFrame) -> DataFrame:
-    """One copy of each request that no earlier batch had."""
+def latest_scores(warehouse: Warehouse) -> DataFrame:
+    """Each household's latest scored request so far, with `n_scored`."""
+    return warehouse.read(SCORE_TOTALS).select("household_key", "n_scored", "latest.*")
+
+
+def _fresh(arrived: DataFrame, bundle: Bundle) -> DataFrame:
+    """The validated requests that no earlier batch had."""
     first_seen = arrived.select(F.col("new_id").alias("request_id"))
-    return arrived.drop("new_id").distinct().join(first_seen, "request_id", "left_semi")
+    validated = requests.validate(arrived.where(F.col("request_id").isNotNull()), bundle)
+    return validated.join(first_seen.dropna(), "request_id")
 
 
 def _keep_latest(scored: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
@@ -42,5 +49,4 @@ def _keep_latest(scored: DataFrame, warehouse: Warehouse, batch_id: int) -> None
     answer = F.struct("received_at", "request_id", *_RESULTS).alias("latest")
     increments = scored.dropna(subset="household_key").select("household_key", F.lit(1).alias("n_scored"), answer)
     combiners = {"n_scored": add_up, "latest": F.max}
-    totals = accumulate(warehouse, f"{LATEST_SCORES}_totals", increments, ["household_key"], combiners, batch_id)
-    warehouse.replace(LATEST_SCORES, totals.select("household_key", "n_scored", "latest.*"))
+    accumulate(warehouse, SCORE_TOTALS, increments, ["household_key"], combiners, batch_id)
