@@ -39,7 +39,7 @@ def toy_split(spark):
 
 @pytest.fixture(scope="module")
 def toy_model(toy_split):
-    return churn.train(toy_split, TOY_FEATURES, churn.Boosting(max_trees=4, min_improvement=0))
+    return churn.train(toy_split, TOY_FEATURES, churn.Boosting(max_trees=4))
 
 
 def test_the_split_is_exact_and_ignores_the_layout(spark, as_if_large):
@@ -65,7 +65,7 @@ def test_held_out_buyers_are_ranked_well(sample, bundle):
 def test_test_labels_and_input_order_do_not_steer_the_model(toy_split, toy_model):
     flipped = F.when(F.col("data_split") == "test", 1 - F.col("churn")).otherwise(F.col("churn"))
     tampered = toy_split.withColumn("churn", flipped).repartition(5)
-    again = churn.train(tampered, TOY_FEATURES, churn.Boosting(max_trees=4, min_improvement=0))
+    again = churn.train(tampered, TOY_FEATURES, churn.Boosting(max_trees=4))
     assert toy_model.trees.getNumTrees > 1
     assert_same_table(again.with_probability(toy_split), toy_model.with_probability(toy_split))
 
@@ -86,8 +86,40 @@ def test_training_needs_its_features_and_some_buyers(toy_split):
         churn.train(toy_split.limit(0), TOY_FEATURES)
 
 
-def test_recency_is_exposed_as_leakage(sample):
+def test_training_outlasts_flat_rounds_and_stops_when_patience_runs_out(toy_split, monkeypatch):
+    quality = [0.6, 0.6, 0.5, 0.7, 0.7, 0.6, 0.8, 0.8, 0.8, 0.7, 0.9, 0.9]
+    assert [churn.stopping_round(quality, patience) for patience in (2, 3, 4)] == [3, 10, 15]
+    monkeypatch.setattr(churn, "staged_roc_auc", lambda trees, rows: quality[: trees.getNumTrees])
+    stopped = churn.train(toy_split, TOY_FEATURES, churn.Boosting(patience=3))
+    assert stopped.version == churn.train(toy_split, TOY_FEATURES, churn.Boosting(max_trees=10)).version
+
+
+def test_staged_quality_is_that_of_the_models_cut_short(toy_split, toy_model):
+    rows = toy_split.where("is_validation")
+    staged = churn.staged_roc_auc(toy_model.trees, churn.with_vector(rows, TOY_FEATURES))
+    for model in (churn.train(toy_split, TOY_FEATURES, churn.Boosting(max_trees=2)), toy_model):
+        expected = pairwise_auc(model.with_probability(rows).toPandas(), "churn_prob")
+        assert staged[model.trees.getNumTrees - 1] == pytest.approx(expected)
+
+
+def test_a_mostly_null_feature_does_not_end_boosting(toy_split):
+    sparse = toy_split.withColumn("constant", F.when(F.col("household_key") < 12, F.col("churn")))
+    assert churn.train(sparse, TOY_FEATURES, churn.Boosting(max_trees=5)).trees.getNumTrees == 5
+
+
+def test_churners_keep_a_weight_when_nearly_all_churn(spark):
+    split = stratified_split(spark.range(41).selectExpr("id AS household_key", "int(id > 0) AS churn"))
+    assert set(rows_of(split, "churn", "weight", "fit_weight")) == {(0, 1, 1), (1, 0, 0.025)}
+
+
+def test_all_feature_sets_are_trained_alike_and_recency_is_exposed_as_leakage(sample, monkeypatch):
+    fitted, train = [], churn.train
+    monkeypatch.setattr(churn, "train", lambda *arguments: fitted.append(model := train(*arguments)) or model)
     compared = keyed(churn.compare_feature_sets(sample.split), "feature_set")
+    names = ("subsamplingRate", "featureSubsetStrategy", "maxDepth", "stepSize", "weightCol")
+    settings = [tuple(map(model.trees.getOrDefault, names)) for model in fitted]
+    assert settings == [(0.8, "0.8", 4, 0.05, "fit_weight")] * 4
+    assert all(model.trees.getNumTrees > 30 for model in fitted)
     assert {name: (row["n_features"], row["leakage_flag"]) for name, row in compared.items()} == {
         "internal_clean": (21, False),
         "weather_clean": (24, False),

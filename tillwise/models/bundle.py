@@ -1,5 +1,6 @@
 """A folder with everything needed to score: fitted models, the demographic encoding and their metadata."""
 
+import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,14 @@ class Bundle:
         folder = Location(self.encoding.sparkSession, path)
         self.churn.trees.save(str(folder / _TREES))
         self.encoding.write.parquet(str(folder / _ENCODING))
+        (folder / _METADATA).create_text(self._metadata())
+
+    @property
+    def fingerprint(self) -> str:
+        """Differs between bundles whose models, threshold or defaults differ."""
+        return hashlib.sha256(self._metadata().encode()).hexdigest()[:16]
+
+    def _metadata(self) -> str:
         metadata = {
             "churn_features": self.churn.features,
             "churn_threshold": self.churn.threshold,
@@ -36,7 +45,7 @@ class Bundle:
             "defaults": dict(self.defaults),
             "value_model": self.value and asdict(self.value),
         }
-        (folder / _METADATA).create_text(json.dumps(metadata, indent=2))
+        return json.dumps(metadata, indent=2)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
@@ -49,8 +58,8 @@ class Bundle:
         churn = ChurnModel(
             GBTClassificationModel.load(str(folder / _TREES)),
             tuple(metadata["churn_features"]),
-            metadata["churn_threshold"],
             metadata["churn_version"],
+            metadata["churn_threshold"],
         )
         value = metadata["value_model"] and ValueModel.from_dict(metadata["value_model"])
         return cls(churn, spark.read.parquet(str(folder / _ENCODING)), value, metadata["defaults"])

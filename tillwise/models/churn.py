@@ -1,11 +1,13 @@
 """The churn model: gradient-boosted trees from MLlib."""
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_each
@@ -19,7 +21,6 @@ from tillwise.sources.local import small_table
 from tillwise.sources.schemas import require_columns
 from tillwise.sources.scratch import materialize
 
-MODEL_VERSION = "churn_gbt_v1"
 RISK_THRESHOLD = 0.5
 # MLlib's trees take no nulls. A gap becomes a value below any real interval, which a split can set apart.
 MISSING_VALUE = -1.0
@@ -35,7 +36,7 @@ FEATURE_SETS = {
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. Trees are added while each lowers the validation loss by the share `min_improvement`."""
+    """Training settings. Trees are added until `patience` in a row have not raised the validation rows' ROC-AUC."""
 
     max_trees: int = 400
     depth: int = 4
@@ -43,8 +44,7 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     split_candidates: int = 256
-    min_leaf_weight_share: float = 0.03
-    min_improvement: float = 0.001
+    patience: int = 30
     seed: int = SEED
 
 
@@ -53,14 +53,16 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class ChurnModel:
+    """`version` is a digest of the features and trees, so it changes exactly when the model does."""
+
     trees: GBTClassificationModel
     features: tuple[str, ...]
+    version: str
     threshold: float = RISK_THRESHOLD
-    version: str = MODEL_VERSION
 
     def with_probability(self, rows: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of churn."""
-        scored = self.trees.transform(_with_vector(rows, self.features))
+        scored = self.trees.transform(with_vector(rows, self.features))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def model_inputs(features: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(MISSING_VALUE)) for name in features])
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the `model_inputs` as the vector column that MLlib reads. Raises if a feature is absent."""
     require_columns("The feature table", rows.columns, features)
     return rows.withColumn("_inputs", array_to_vector(model_inputs(features)))
 
@@ -96,58 +99,76 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def train(
     split: DataFrame, features: Sequence[str] = CHURN_FEATURES, boosting: Boosting = DEFAULT_BOOSTING
 ) -> ChurnModel:
-    """Fit on the weighted train rows of a `stratified_split`. The test rows are never read.
+    """Fit on the weighted train rows of a `stratified_split`, stopping on those set aside. Test rows are never read.
 
-    The model keeps to one tree when there are no rows to validate more on, or when one tree settles the matter.
+    MLlib can neither wait out flat rounds nor continue a fit. Its first trees do not depend on how many follow, though,
+    so the fit is repeated with twice the trees until the stopping round is among them, and is then cut there.
     """
-    rows = _with_vector(split.where(F.col("data_split") == TRAIN), features)
-    classes = _class_summaries(rows, features)
-    if not classes:
+    rows = with_vector(split.where(F.col("data_split") == TRAIN), features)
+    fitting = rows.where(~F.col("is_validation")).select("household_key", "_inputs", LABEL, "fit_weight")
+    n_rows = fitting.count()
+    if not n_rows:
         raise ValueError("There are no buyers to train the churn model on")
     classifier = GBTClassifier(
         featuresCol="_inputs",
         labelCol=LABEL,
-        maxIter=1,
+        weightCol="fit_weight",
         maxDepth=boosting.depth,
         maxBins=boosting.split_candidates,
         stepSize=boosting.learning_rate,
-        minWeightFractionPerNode=boosting.min_leaf_weight_share,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(boosting.feature_share),
         seed=boosting.seed,
     )
-    # Where nearly everyone churns, the churners' weight rounds to 0 and would erase them.
-    if all(summary.weight > 0 for summary in classes):
-        classifier.setParams(weightCol="weight")
-    if any(summary.n_validation for summary in classes) and not _is_settled(classes):
-        classifier.setParams(
-            maxIter=boosting.max_trees,
-            subsamplingRate=boosting.row_share,
-            featureSubsetStrategy=str(boosting.feature_share),
-            validationIndicatorCol="is_validation",
-            validationTol=boosting.min_improvement,
-        )
-    needed = rows.select("household_key", "_inputs", LABEL, "weight", "is_validation")
-    trees = classifier.fit(training_layout(needed, sum(summary.n_rows for summary in classes)))
-    return ChurnModel(trees, tuple(features))
-
-
-def _class_summaries(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """For each of the at most two classes: its sizes, its weight and the range of every feature."""
-    ranges = F.array(*[F.array(F.min(name), F.max(name)).cast("array<double>") for name in features])
-    summaries = rows.groupBy(LABEL).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_validation").alias("n_validation"),
-        F.min("weight").alias("weight"),
-        ranges.alias("ranges"),
-    )
-    return summaries.collect()
-
-
-def _is_settled(classes: list[Row]) -> bool:
-    """Whether there is one class, or a feature that separates the two. The loss would then fall without end."""
-    if len(classes) == 1:
-        return True
-    known = (pair for pair in zip(classes[0].ranges, classes[1].ranges) if None not in pair[0] + pair[1])
-    return any(first[1] < second[0] or second[1] < first[0] for first, second in known)
+    n_grown, n_wanted = 0, min(1 + boosting.patience, boosting.max_trees)
+    while n_grown < n_wanted:
+        n_grown = min(max(2 * n_grown, n_wanted + boosting.patience // 2), boosting.max_trees)
+        trees = classifier.setMaxIter(n_grown).fit(training_layout(fitting, n_rows))
+        quality = staged_roc_auc(trees, rows.where("is_validation"))
+        n_wanted = min(stopping_round(quality, boosting.patience), boosting.max_trees)
+    kept = _first_trees(trees, n_wanted)
+    digest = hashlib.sha256(repr((tuple(features), _described_trees(kept))).encode()).hexdigest()
+    return ChurnModel(kept, tuple(features), f"churn_gbt_{digest[:12]}")
+
+
+def stopping_round(quality: Sequence[float], patience: int) -> int:
+    """The round, counted from 1, that is `patience` after the last gain so far. It may lie beyond those measured."""
+    best = 0
+    for number, value in enumerate(quality):
+        if number <= best + patience and value > quality[best]:
+            best = number
+    return best + 1 + patience
+
+
+def staged_roc_auc(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:
+    """The rows' ROC-AUC after each tree. There is none to give unless they hold both classes."""
+    leaf_values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree, weight in zip(_described_trees(trees), trees.treeWeights, strict=True)
+    ]
+    values = F.from_json(F.lit(str(leaf_values)), "array<array<double>>")
+    reached = trees.transform(rows, {trees.leafCol: "_leaves"})
+
+    def add_tree(margins: Column, leaf: Column) -> Column:
+        so_far = F.coalesce(F.try_element_at(margins, F.lit(-1)), F.lit(0.0))
+        return F.concat(margins, F.array(so_far + values[F.size(margins)][leaf.cast("int")]))
+
+    margins = F.aggregate(vector_to_array("_leaves"), F.array().cast("array<double>"), add_tree)
+    measured = ranking_metrics(reached.select(LABEL, F.posexplode(margins).alias("tree", "score")), by=["tree"])
+    return [quality for _, quality in sorted(measured.select("tree", "roc_auc").dropna().collect())]
+
+
+def _described_trees(trees: GBTClassificationModel) -> list[str]:
+    """Each tree's splits and leaves as text, in the order in which MLlib numbers the leaves."""
+    return re.split(r"Tree \d+ \(weight", trees.toDebugString)[1:]
+
+
+def _first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model cut short, with its settings. Only the JVM's side of MLlib can assemble one from trees."""
+    assemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    whole = trees._java_obj
+    cut = assemble(trees.uid, whole.trees()[:count], whole.treeWeights()[:count], trees.numFeatures)
+    return trees._copyValues(GBTClassificationModel(cut))
 
 
 def held_out_report(model: ChurnModel, split: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ An *encoding* is a table with one row per `attribute` and `level_value`. It stay
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.schemas import CLASSIFICATIONS
@@ -40,15 +40,20 @@ def fit_encoding(buyers: DataFrame, demographics: DataFrame, attributes: Sequenc
 
 
 def encode(
-    rows: DataFrame, encoding: DataFrame, otherwise: str, attributes: Sequence[str] = CLASSIFICATIONS
+    rows: DataFrame, encoding: DataFrame, for_null: str, attributes: Sequence[str] = CLASSIFICATIONS
 ) -> DataFrame:
-    """Replace each attribute by its code. A null or unlisted value gets that of the level marked in `otherwise`."""
-    defaults = encoding.where(otherwise).agg(F.map_from_entries(F.collect_list(F.struct("attribute", "code"))))
-    encoded = rows.withColumn("_default_codes", defaults.scalar())
+    """Replace each attribute by its code. Null counts as the level marked `for_null`, and unlisted as the fallback."""
+
+    def marked(flag: str) -> Column:
+        return encoding.where(flag).agg(F.map_from_entries(F.collect_list(F.struct("attribute", "code")))).scalar()
+
+    encoded = rows.withColumns({"_null_codes": marked(for_null), "_unlisted_codes": marked("is_fallback")})
+    coded = {}
     for name in attributes:
         codes = encoding.where(F.col("attribute") == name).select(
             F.col("level_value").alias(name), F.col("code").alias(f"_code_{name}")
         )
         encoded = encoded.join(codes, name, "left")
-    coded = {name: F.coalesce(f"_code_{name}", F.col("_default_codes")[name]) for name in attributes}
+        defaults = F.when(F.col(name).isNull(), F.col("_null_codes")).otherwise(F.col("_unlisted_codes"))
+        coded[name] = F.coalesce(f"_code_{name}", defaults[name])
     return encoded.withColumns(coded).select(*rows.columns)

@@ -96,7 +96,7 @@ def household_features(
             }
         )
     )
-    labelled = with_churn_label(encode(joined, encoding, otherwise="is_fill"), lapse_days)
+    labelled = with_churn_label(encode(joined, encoding, for_null="is_fill"), lapse_days)
     return labelled.select("household_key", *ALL_FEATURES, LABEL)
 
 
@@ -116,6 +116,7 @@ def leakage_screen(
 
 def feature_correlations(table: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """Pearson's correlation of every two features over the rows that have both; null where one is constant there."""
+    features = sorted(features)
     means = table.agg(*[F.avg(F.col(name).cast("double")) for name in features]).first()
     centred = [F.coalesce(F.col(name) - (centre or 0.0), F.lit(0.0)) for name, centre in zip(features, means)]
     gram = gram_matrix(table, [*map(F.isnotnull, features), *centred, *[value * value for value in centred]])
@@ -127,6 +128,7 @@ def feature_correlations(table: DataFrame, features: Sequence[str] = ALL_FEATURE
         variation = squares - sums**2 / pairs
         covariation = gram[width : 2 * width, width : 2 * width] - sums * sums.T / pairs
         matrix = np.clip(covariation / np.sqrt(variation * variation.T), -1, 1)
+    matrix[abs(matrix) < 1e-9] = 0
     varies = variation > 1e-12 * squares
     rows = [
         (features[a], features[b], int(pairs[a, b]), float(matrix[a, b]) if varies[a, b] and varies[b, a] else None)

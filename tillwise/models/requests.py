@@ -19,7 +19,10 @@ REQUEST_NAMES = {"f_score": "F", "m_score": "M"}
 
 
 def validate(requests: DataFrame, bundle: Bundle) -> DataFrame:
-    """Read each request's JSON into one column per feature, with a `status` and the `offending_features` behind it."""
+    """Read each request's JSON into one column per feature, with a `status` and the `offending_features` behind it.
+
+    A request that was delivered several times gets one row. Copies are dropped last, when the long texts are gone.
+    """
     if bundle.value is None:
         raise ValueError("Scoring requests needs a bundle that has a value model")
     required = (*bundle.churn.features, *bundle.value.scaling.features)
@@ -52,7 +55,7 @@ def validate(requests: DataFrame, bundle: Bundle) -> DataFrame:
         offending.alias("offending_features"),
         F.when(has_absent | has_unusable, F.col("features")).alias("features"),
         *[value_of(feature, name).alias(feature) for feature, name in names.items()],
-    )
+    ).dropDuplicates(["request_id"])
 
 
 def rejected(validated: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def score(validated: DataFrame, bundle: Bundle) -> DataFrame:
     """The churn score and value segment of every valid request."""
-    valid = encode(validated.where(F.col("status") == SCORED), bundle.encoding, otherwise="is_fallback")
+    valid = encode(validated.where(F.col("status") == SCORED), bundle.encoding, for_null="is_fallback")
     stamps = {"threshold": F.lit(bundle.churn.threshold), "model_version": F.lit(bundle.churn.version)}
     scored = bundle.value.assign(bundle.churn.score(valid)).withColumns(stamps)
     return scored.select(*REQUEST_COLUMNS, "status", *RESULT_COLUMNS, "model_version")

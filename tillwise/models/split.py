@@ -16,17 +16,20 @@ SEED = 42
 def stratified_split(
     labelled: DataFrame, test_share: float = 0.25, validation_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Add `class_size`, `class_test_size`, `data_split`, `weight` and `is_validation` to rows with a 0/1 label.
+    """Add `class_size`, `class_test_size`, `data_split`, `weight`, `fit_weight` and `is_validation` to labelled rows.
 
     Each class is put in the order of a seeded hash of the household key, so the choice does not depend on how the
     input is laid out. Its first rows are the test rows. The next `validation_share` of the remainder stay train rows,
-    but are flagged for deciding when to stop training. Churners are weighted up to balance the classes.
+    but are flagged for deciding when to stop training. Churners are weighted to balance the classes, at one decimal.
+    `fit_weight` is that weight, or the unrounded ratio where rounding would erase the churners.
     """
     shuffled, _ = with_position(labelled, [LABEL, F.xxhash64(F.lit(seed), "household_key"), "household_key"], "_place")
     counted = dict(shuffled.groupBy(LABEL).count().collect())
     stayers, churners = sizes = counted.get(0, 0), counted.get(1, 0)
     test_sizes = [_share_of(size, test_share) for size in sizes]
     set_aside = [tested + _share_of(size - tested, validation_share) for size, tested in zip(sizes, test_sizes)]
+    balance = Fraction(stayers, max(churners, 1))
+    weight = float(round(balance, 1))
 
     def by_class(for_stayers: float, for_churners: float, data_type: str = "long") -> Column:
         return F.when(F.col(LABEL) == 1, for_churners).otherwise(for_stayers).cast(data_type)
@@ -38,7 +41,8 @@ def stratified_split(
             "class_size": by_class(*sizes),
             "class_test_size": by_class(*test_sizes),
             "data_split": F.when(is_test, TEST).otherwise(TRAIN),
-            "weight": by_class(1.0, float(round(Fraction(stayers, max(churners, 1)), 1)), "double"),
+            "weight": by_class(1.0, weight, "double"),
+            "fit_weight": by_class(1.0, weight or float(balance) or 1.0, "double"),
             "is_validation": ~is_test & (place <= by_class(*set_aside)),
         }
     ).drop("_place")
