@@ -73,6 +73,19 @@ def test_profiles_nest_whole_records_in_order(stored):
     assert (idle["profile_id"], idle["nearest_store"]["store_id"], idle["created_at"]) == ("HH_2", 367, MONDAY)
 
 
+def test_the_stored_schema_is_the_same_whichever_job_comes_first(spark, first_build, later, warehouse):
+    profile_store.write_back_scores(scores_for(spark, 1), warehouse, MONDAY)
+    assert warehouse.read(PROFILES).dtypes == first_build.dtypes
+    profile_store.build_profiles(later, warehouse, MONDAY)
+    assert not QUERIES["store_catchment"](spark, later.inputs.path, str(warehouse.root)).isEmpty()
+    profile_store.write_back_rfm(later.rfm, warehouse, MONDAY)
+    assert warehouse.read(PROFILES).dtypes == first_build.dtypes
+
+    empty = str(Warehouse(spark).root)
+    QUERIES["profile_rfm_writeback"](spark, later.inputs.path, empty)
+    assert QUERIES["top_spenders"](spark, later.inputs.path, empty).count() == 2
+
+
 def test_no_profiles_are_published_without_purchases(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="no purchase lines"):
         profile_store.build_profiles(Dataset(spark, write_inputs(tmp_path, dim_households=[(1,)])), warehouse, MONDAY)

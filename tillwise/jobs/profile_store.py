@@ -18,7 +18,7 @@ PROFILES = "household_profiles"
 
 _KEY = ["profile_id"]
 # A rebuilt profile says nothing new about these, so a stored one keeps its own.
-_KEPT_ON_REBUILD = ("created_at", "ml_scores")
+_KEPT_ON_REBUILD = ("created_at", "rfm_segment", "rfm_scores", "ml_scores", "exog_context")
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def built_profiles(warehouse: Warehouse) -> DataFrame:
 
 def _patch(warehouse: Warehouse, fields: DataFrame, as_of: datetime, insert: bool = False) -> MergeCounts:
     stamped = fields.withColumns({"profile_id": profiles.profile_id(), "updated_at": F.lit(as_of)})
-    insertable = stamped.withColumn("created_at", F.lit(as_of))
+    insertable = profiles.as_stored(stamped.withColumn("created_at", F.lit(as_of)))
     counts = warehouse.upsert(PROFILES, insertable, _KEY, stamped.columns, insert, stamps=["updated_at"])
     logger.info("Profile update of %s: %s", ", ".join(fields.drop("household_key").columns), counts)
     return counts
@@ -67,8 +67,7 @@ def resume_enrichment(
     unfinished = warehouse.read(PROFILES).where(F.col("financial_metrics.lifetime_spend") == 0)
     pending = materialize(unfinished.select("household_key"))
     own_lines = households.lines_covering(lines, pending)
-    measured = households.household_metrics(own_lines, redemption_counts, households.latest_day(lines))
-    metrics = measured.join(pending, "household_key")
+    metrics = households.household_metrics(own_lines, redemption_counts, households.latest_day(lines))
     nested = metrics.select("household_key", profiles.financial_metrics(metrics).alias("financial_metrics"))
     updated = _patch(warehouse, nested, as_of).matched
     logger.info("%d profiles were pending and %d were updated", pending.count(), updated)

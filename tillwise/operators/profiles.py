@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.context import WEATHER_COUNTS
 from tillwise.operators.households import DEFAULT_STORE, RECENT_LINE_COLUMNS, home_stores, with_home_store
@@ -34,6 +35,32 @@ SCORE_TYPES = {
 }
 CONTEXT_FIELDS = ("ppd_at_last_purchase", "food_inflation_at_last", "avg_temp_last90d", *WEATHER_COUNTS)
 
+# Every stored profile has all of these fields, whichever jobs have run. One that no job has filled yet is null.
+PROFILE_SCHEMA = f"""
+    profile_id string,
+    household_key long,
+    demographics struct<{", ".join(f"{name}: string" for name in CLASSIFICATIONS)}>,
+    financial_metrics struct<
+        lifetime_spend: decimal(18,2), avg_basket_value: decimal(18,2), total_trips: long,
+        avg_inter_purchase_days: double, days_since_last_purchase: int, coupon_redemption_rate: double>,
+    segments array<string>,
+    preferred_categories array<struct<department: string, commodity: string, spend_share: double>>,
+    recent_transactions array<struct<
+        transaction_id: long, basket_id: long, day: int, quantity: int, sales_value: decimal(10,2),
+        retail_disc: decimal(10,2), coupon_disc: decimal(10,2), store_id: long>>,
+    active_campaigns array<struct<campaign_id: long, campaign_type: string, start_day: int, end_day: int>>,
+    nearest_store struct<store_id: long, location: struct<type: string, coordinates: array<double>>>,
+    rfm_segment string,
+    rfm_scores struct<r_score: int, f_score: int, m_score: int, rfm_code: string>,
+    ml_scores struct<{", ".join(f"{name}: {kind}" for name, kind in SCORE_TYPES.items())}>,
+    exog_context struct<
+        ppd_at_last_purchase: double, food_inflation_at_last: double, avg_temp_last90d: double,
+        rain_days_last90d: int, heat_days_last90d: int, cold_days_last90d: int>,
+    created_at timestamp,
+    updated_at timestamp,
+    etl_version string
+"""
+
 _NO_NAME = "-"
 
 
@@ -111,18 +138,22 @@ def with_rfm(profiles: DataFrame, rfm: DataFrame) -> DataFrame:
     return scored.withColumn("segments", F.concat(labels, F.array_except(segment, labels)))
 
 
+def as_stored(fields: DataFrame) -> DataFrame:
+    """Some top-level fields of profiles, completed to `PROFILE_SCHEMA` with nulls."""
+    return fields.select(
+        *[
+            (F.col(field.name) if field.name in fields.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(PROFILE_SCHEMA)
+        ]
+    )
+
+
 def stamped(profiles: DataFrame, as_of: datetime, version: str = PROFILE_VERSION) -> DataFrame:
-    """Complete new profiles with their id, empty scores, time stamps and version."""
+    """Complete new profiles with their id, empty scores, time stamps and version, in the stored schema."""
     unscored = {"churn_risk_score": 0}
     no_scores = [F.lit(unscored.get(name)).cast(kind).alias(name) for name, kind in SCORE_TYPES.items()]
-    return profiles.select(profile_id(), "*").withColumns(
-        {
-            "ml_scores": F.struct(*no_scores),
-            "created_at": F.lit(as_of),
-            "updated_at": F.lit(as_of),
-            "etl_version": F.lit(version),
-        }
-    )
+    stamps = {"created_at": F.lit(as_of), "updated_at": F.lit(as_of), "etl_version": F.lit(version)}
+    return as_stored(profiles.withColumns({"profile_id": profile_id(), "ml_scores": F.struct(*no_scores), **stamps}))
 
 
 def score_fields(scored: DataFrame) -> DataFrame:

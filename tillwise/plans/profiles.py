@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.clock import now
-from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
 from tillwise.functions.columns import first_match
 from tillwise.jobs import modelling, profile_store
 from tillwise.jobs.profile_store import PROFILES
-from tillwise.operators.profiles import CONTEXT_FIELDS, FINANCIAL_METRICS, flatten, stamped
+from tillwise.operators.profiles import CONTEXT_FIELDS, FINANCIAL_METRICS, flatten
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -30,21 +29,22 @@ def profile_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def profile_rfm_writeback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the RFM segments into the stored profiles. An empty warehouse first gets profiles with labels only."""
+    """Write the RFM segments into the stored profiles. In an empty warehouse they are built first."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.exists(PROFILES):
-        warehouse.replace(PROFILES, stamped(data.profiles("labels"), now()))
+        profile_store.build_profiles(data, warehouse, now())
     profile_store.write_back_rfm(data.rfm, warehouse, now())
     return flatten(warehouse.read(PROFILES), ["household_key", "rfm_segment", "rfm_code", "segments"])
 
 
-def profile_score_writeback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the profiles, train both models, and write each buyer's scores and outside conditions into its profile."""
+def profile_score_writeback(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Build the profiles, and write each buyer's model scores and outside conditions into its profile."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    bundle, _ = run_together(
-        spark, lambda: modelling.train_models(data), lambda: profile_store.build_profiles(data, warehouse, now())
-    )
-    profile_store.write_back_scores(modelling.score_buyers(bundle, data.features), warehouse, now())
+    bundle = modelling.load_models(spark, bundle_dir) if bundle_dir else modelling.train_models(data)
+    profile_store.build_profiles(data, warehouse, now())
+    profile_store.write_back_scores(modelling.score_buyers(bundle, data.coded_as(bundle.encoding)), warehouse, now())
     actions = {"untouched": F.col("ml_scores.scored_at").isNull(), "inserted": F.col("financial_metrics").isNull()}
     scores = ["churn_risk_score", "churn_label", "clv_segment", "score_threshold"]
     return flatten(
