@@ -60,6 +60,7 @@ def test_each_bad_record_is_rejected_by_itself(spark, bundle, warehouse):
         (without(avg_inter_purchase_days=[1]), "bad_value", ["avg_inter_purchase_days"]),
         (without(rain_days_last90d=None), "bad_value", ["rain_days_last90d"]),
         *[(text, "malformed", []) for text in (None, "", without()[:-1], f"[{without()}]", without(F=float("nan")))],
+        *[(without() + tail, "malformed", []) for tail in ("}", "} junk", ',"x":1')],
     ]
     incoming = requests_of(spark, [text for text, _, _ in cases])
     answers = keyed(modelling.score_requests(bundle, incoming.union(incoming), warehouse), "request_id")
@@ -69,6 +70,16 @@ def test_each_bad_record_is_rejected_by_itself(spark, bundle, warehouse):
     assert modelling.score_requests(bundle, incoming, warehouse).count() == len(cases)
 
 
+def test_a_new_bundle_rescores_and_only_the_incoming_requests_come_back(spark, bundle, warehouse):
+    incoming = requests_of(spark, [without(), without()])
+    modelling.score_requests(bundle, incoming, warehouse)
+    newer = replace(bundle, churn=replace(bundle.churn, version="newer"))
+    for _ in range(2):
+        answers = modelling.score_requests(newer, incoming.where("request_id = 1"), warehouse)
+    assert rows_of(answers, "request_id", "model_version") == [(1, "newer")]
+    assert rows_of(warehouse.read(modelling.SCORED_REQUESTS), "request_id") == [(0,), (1,), (1,)]
+
+
 def test_a_buyers_own_features_give_its_own_scores(spark, sample, bundle):
     levels = {key: row["level_value"] for key, row in keyed(bundle.encoding, "attribute", "code").items()}
     buyers = modelling.score_buyers(bundle, sample.features).collect()
@@ -89,4 +100,4 @@ def test_an_unseen_level_becomes_unknown_or_else_the_first_level(spark):
     encoding = fit_encoding(seen, seen, ["x", "y"])
     unseen = small_table(spark, [(9, "new", None)], schema)
     assert rows_of(encode(unseen, encoding, "is_fallback", ["x", "y"])) == [(9, 1, 0)]
-    assert rows_of(encode(unseen, encoding, "is_fill", ["x", "y"])) == [(9, 0, 1)]
+    assert rows_of(encode(unseen, encoding, "is_fill", ["x", "y"])) == [(9, 1, 1)]

@@ -6,10 +6,10 @@ import uuid
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import run_together
+from tillwise.concurrency import run_each, run_together
 from tillwise.dataset import Dataset
 from tillwise.jobs import profile_store
 from tillwise.models import churn, explain, requests, value
@@ -48,6 +48,14 @@ def train_models(data: Dataset) -> Bundle:
     return Bundle(trees, data.encoding, clusters)
 
 
+def load_models(spark: SparkSession, bundle_dir: str) -> Bundle:
+    """A saved bundle that has both models. Raises FileNotFoundError if anything is missing."""
+    bundle = Bundle.load(spark, bundle_dir)
+    if bundle.value is None:
+        raise FileNotFoundError(f"The bundle {bundle_dir} lacks a value model")
+    return bundle
+
+
 def save_bundle(bundle: Bundle, warehouse: Warehouse, as_of: datetime) -> str:
     """Save the bundle in a new folder under `models`, and return its path."""
     path = str(_new_model_folder(warehouse, bundle.churn.version, as_of))
@@ -99,14 +107,19 @@ def publish_all(bundle: Bundle, features: DataFrame, warehouse: Warehouse, as_of
 
 
 def score_requests(bundle: Bundle, incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Answer each distinct request once, store scored and rejected ones apart, and return all stored answers."""
-    validated = materialize(requests.validate(incoming.distinct(), bundle))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.insert_missing(SCORED_REQUESTS, requests.score(validated, bundle), ["request_id"]),
-        lambda: warehouse.insert_missing(REJECTED_REQUESTS, requests.rejected(validated), ["request_id"]),
-    )
-    return stack([warehouse.read(SCORED_REQUESTS), warehouse.read(REJECTED_REQUESTS)])
+    """Answer each distinct incoming request with this bundle, and return those answers.
+
+    Scored and rejected ones are stored apart, once per request and `bundle`, so earlier models' answers stay on record.
+    """
+    validated, key = materialize(requests.validate(incoming, bundle)), ["request_id", "bundle"]
+    answers = {SCORED_REQUESTS: requests.score(validated, bundle), REJECTED_REQUESTS: requests.rejected(validated)}
+
+    def store(table: str) -> DataFrame:
+        stamped = materialize(answers[table].withColumn("bundle", F.lit(bundle.fingerprint)))
+        warehouse.insert_missing(table, stamped, key, rising="request_id")
+        return stamped
+
+    return stack(run_each(warehouse.spark, store, answers))
 
 
 def publish_explanations(model: churn.ChurnModel, features: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -121,7 +134,8 @@ def publish_retention_audiences(scored: DataFrame, warehouse: Warehouse) -> Data
     """Write the audiences, their sizes and the riskiest members of two of them, and return the audiences."""
     audiences = warehouse.replace("retention_audiences", retention.retention_audiences(scored))
     shortlisted = ("high_value_at_risk", "priority_retention")
-    shortlists = stack(retention.riskiest_members(audiences, name) for name in shortlisted)
+    widest = audiences.where(F.col("threshold") == min(retention.RISK_THRESHOLDS))
+    shortlists = stack(retention.riskiest_members(widest, name) for name in shortlisted)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace("retention_audience_sizes", retention.audience_sizes(audiences)),

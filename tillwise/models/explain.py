@@ -108,6 +108,14 @@ def shap_summary(values: DataFrame) -> DataFrame:
     return summary.withColumn("driver_rank", F.row_number().over(strongest_first))
 
 
+def top_drivers(values: DataFrame) -> DataFrame:
+    """For each buyer, the feature with the highest signed contribution, ties by name, and that contribution."""
+    strongest = F.min(F.struct((-F.col("contribution")).alias("weakness"), "feature", "contribution"))
+    return values.groupBy("household_key").agg(
+        strongest["feature"].alias("top_driver"), strongest["contribution"].alias("top_contribution")
+    )
+
+
 def dependence(values: DataFrame, summary: DataFrame, leading: int = 4) -> DataFrame:
     """Every buyer's value and contribution for the leading features: the data behind a dependence plot."""
     leaders = F.broadcast(summary.where(F.col("driver_rank") <= leading))

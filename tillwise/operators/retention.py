@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import decimal_constant
@@ -19,10 +19,13 @@ def retention_audiences(scored: DataFrame, thresholds: Sequence[Decimal] = RISK_
     """Each buyer's membership of the three audiences at each threshold, from its score, value tier and segment."""
     threshold = F.explode(F.array(*map(decimal_constant, thresholds))).alias("threshold")
     rows = scored.select(threshold, "household_key", "churn_risk_score", "clv_tier", "rfm_segment")
-    is_at_risk = F.col("churn_risk_score") >= F.col("threshold")
-    tier = F.col("clv_tier")
+    return with_audiences(rows, F.col("churn_risk_score") >= F.col("threshold"), F.col("clv_tier"))
+
+
+def with_audiences(buyers: DataFrame, is_at_risk: Column, tier: Column) -> DataFrame:
+    """Add one flag per audience, for buyers that have an `rfm_segment`."""
     worth = tier == HIGH_VALUE, tier == MID_VALUE, F.col("rfm_segment").isin(*PRIORITY_SEGMENTS)
-    return rows.withColumns({name: is_at_risk & is_worth_it for name, is_worth_it in zip(AUDIENCES, worth)})
+    return buyers.withColumns({name: is_at_risk & is_worth_it for name, is_worth_it in zip(AUDIENCES, worth)})
 
 
 def audience_sizes(audiences: DataFrame) -> DataFrame:
@@ -30,10 +33,8 @@ def audience_sizes(audiences: DataFrame) -> DataFrame:
     return audiences.groupBy("threshold").agg(*[F.count_if(name).alias(name) for name in AUDIENCES])
 
 
-def riskiest_members(
-    audiences: DataFrame, audience: str, threshold: Decimal = RISK_THRESHOLDS[0], count: int = 10
-) -> DataFrame:
+def riskiest_members(audiences: DataFrame, audience: str, count: int = 10) -> DataFrame:
     """The members of one audience with the highest scores."""
-    members = audiences.where((F.col("threshold") == threshold) & F.col(audience)).drop(*AUDIENCES)
+    members = audiences.where(audience).drop(*AUDIENCES)
     riskiest = top_rows(members, [F.desc("churn_risk_score"), "household_key"], count)
     return riskiest.withColumn("audience", F.lit(audience))

@@ -1,12 +1,15 @@
-"""Queries that prepare, train, apply and explain the churn and value models."""
+"""Queries that prepare, train, apply and explain the churn and value models.
+
+Those that apply a model take the folder of a saved one as `bundle_dir`. Without it, they train one first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.clock import now
-from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
-from tillwise.jobs import modelling
+from tillwise.jobs import backtest, modelling
+from tillwise.jobs.profile_store import PROFILES
 from tillwise.models import churn, evaluation, explain, features, split, value
 from tillwise.models.bundle import Bundle
 from tillwise.models.requests import RESULT_COLUMNS
@@ -42,10 +45,15 @@ def leakage_screen(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return features.leakage_screen(table)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation between every two features, to spot those that say the same thing."""
+    return features.feature_correlations(Dataset(spark, data_dir).features)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's side of the 75 to 25 split within its churn class, and its training weight."""
     labelled = features.with_churn_label(Dataset(spark, data_dir).buyers).select("household_key", features.LABEL)
-    return split.stratified_split(labelled).drop("is_validation")
+    return split.stratified_split(labelled).drop("is_validation", "fit_weight")
 
 
 def churn_model_train(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -74,37 +82,57 @@ def churn_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return churn.compare_feature_sets(Dataset(spark, data_dir).split)
 
 
-def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether churn can be foreseen: a model of an earlier day's buyers, tried on the 30 days that came later."""
+    return backtest.churn_backtest(Dataset(spark, data_dir))
+
+
+def _churn_models(data: Dataset, bundle_dir: str | None) -> Bundle:
+    return Bundle.load(data.spark, bundle_dir) if bundle_dir else Bundle(churn.train(data.split), data.encoding)
+
+
+def _model_and_features(data: Dataset, bundle_dir: str | None) -> tuple[churn.ChurnModel, DataFrame]:
+    bundle = _churn_models(data, bundle_dir)
+    return bundle.churn, data.coded_as(bundle.encoding)
+
+
+def churn_feature_importance(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """The features that the churn model relies on."""
-    return churn.train(Dataset(spark, data_dir).split).importances(spark)
+    return _churn_models(Dataset(spark, data_dir), bundle_dir).churn.importances(spark)
 
 
-def churn_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_shap_values(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Each buyer's churn score, explained as one additive contribution per feature."""
-    data = Dataset(spark, data_dir)
-    return explain.shap_values(churn.train(data.split), data.features)
+    return explain.shap_values(*_model_and_features(Dataset(spark, data_dir), bundle_dir))
 
 
-def churn_shap_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def churn_shap_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """The features, ranked by their mean absolute contribution to the churn scores."""
-    data = Dataset(spark, data_dir)
-    return modelling.publish_explanations(churn.train(data.split), data.features, Warehouse(spark, warehouse_dir))
+    model, table = _model_and_features(Dataset(spark, data_dir), bundle_dir)
+    return modelling.publish_explanations(model, table, Warehouse(spark, warehouse_dir))
 
 
-def churn_scores_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def churn_scores_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Score every buyer, upsert the score table and mark the ten riskiest."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = modelling.publish_churn_scores(churn.train(data.split), data.features, warehouse, now())
+    model, table = _model_and_features(Dataset(spark, data_dir), bundle_dir)
+    stored = modelling.publish_churn_scores(model, table, Warehouse(spark, warehouse_dir), now())
     scores = stored.select("household_key", "churn_risk_score", "churn_label", "model_version")
     marked = with_top_flag(scores, [F.desc("churn_risk_score"), "household_key"], 10, "household_key", "is_top_ten")
-    behaviour = data.features.select("household_key", "lifetime_spend", "days_since_last_purchase")
+    behaviour = table.select("household_key", "lifetime_spend", "days_since_last_purchase")
     return marked.join(behaviour, "household_key", "left")
 
 
-def clv_segments_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clv_segments_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Cluster the buyers into High, Mid and Low Value and replace the segment table."""
     rfm = Dataset(spark, data_dir).rfm
-    stored = modelling.publish_value_segments(value.fit_value_model(rfm), rfm, Warehouse(spark, warehouse_dir), now())
+    model = modelling.load_models(spark, bundle_dir).value if bundle_dir else value.fit_value_model(rfm)
+    stored = modelling.publish_value_segments(model, rfm, Warehouse(spark, warehouse_dir), now())
     return stored.drop("model_version", "scored_at")
 
 
@@ -113,30 +141,40 @@ def clv_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.elbow(materialize(Dataset(spark, data_dir).buyers.select("household_key", *features.VALUE_FEATURES)))
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Train and save both models, then answer every scoring request from the saved bundle."""
+def score_requests_batch(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Answer every scoring request from a saved bundle of both models."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    bundle = Bundle.load(spark, modelling.save_bundle(modelling.train_models(data), warehouse, now()))
-    answers = modelling.score_requests(bundle, data["scoring_requests"], warehouse)
+    saved = bundle_dir or modelling.save_bundle(modelling.train_models(data), warehouse, now())
+    answers = modelling.score_requests(modelling.load_models(spark, saved), data["scoring_requests"], warehouse)
     return answers.select("request_id", "household_key", "status", *RESULT_COLUMNS)
 
 
-def _scored_and_tiered(data: Dataset) -> DataFrame:
+def _scored_and_tiered(data: Dataset, bundle_dir: str | None) -> DataFrame:
     """Each buyer's churn score, RFM segment and spend third. A cluster would not do: one outlier can fill it."""
-    named = segments.with_segment_name(data.features)
-    model, tiered = run_together(data.spark, lambda: churn.train(data.split), lambda: segments.value_tiers(named))
-    return model.score(tiered)
+    model, table = _model_and_features(data, bundle_dir)
+    return model.score(segments.value_tiers(segments.with_segment_name(table)))
 
 
-def retention_audiences(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def retention_audiences(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
     """Each buyer's retention audiences at two risk thresholds."""
-    scored = _scored_and_tiered(Dataset(spark, data_dir))
+    scored = _scored_and_tiered(Dataset(spark, data_dir), bundle_dir)
     return modelling.publish_retention_audiences(scored, Warehouse(spark, warehouse_dir))
 
 
-def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the top third of spenders the churn model calls At Risk, and the ten riskiest of them."""
-    scores = F.struct("churn_risk_score", "churn_label", F.col("clv_tier").alias("clv_segment")).alias("ml_scores")
-    scored = _scored_and_tiered(Dataset(spark, data_dir)).select("household_key", "lifetime_spend", scores)
+def high_value_at_risk(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """How many High Value households are At Risk, and the ten riskiest; from the stored profiles if there are any."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.exists(PROFILES) and not bundle_dir:
+        scored = warehouse.read(PROFILES)
+    else:
+        scores = F.struct("churn_risk_score", "churn_label", F.col("clv_tier").alias("clv_segment")).alias("ml_scores")
+        tiered = _scored_and_tiered(Dataset(spark, data_dir), bundle_dir)
+        scored = materialize(tiered.select("household_key", "lifetime_spend", scores))
     columns = ["household_key", "list_rank", "churn_risk_score", "lifetime_spend", "n_matching"]
-    return flatten(audiences.high_value_at_risk(materialize(scored)), columns)
+    return flatten(audiences.high_value_at_risk(scored), columns)
