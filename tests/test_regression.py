@@ -92,13 +92,15 @@ def test_joint_test_rank_and_condition(spark, n_slopes):
     rows = pd.DataFrame(random.normal(size=(200, 4)), columns=["y", "a", "b", "c"]).assign(household_key=range(200))
     names = ["a", "b", "c"][:n_slopes]
     fit = regression.fit_clustered(spark.createDataFrame(rows), "y", {name: F.col(name) for name in names})
-    found = fit.diagnostics(spark).first()
+    found, *slopes = fit.diagnostics(spark).collect()
 
     table, covariance = dense_fit(rows[names], rows.y, rows.household_key)
     wald = table.coef[1:] @ np.linalg.solve(covariance[1:, 1:], table.coef[1:])
-    assert (found.design_rank, found.joint_df) == (n_slopes + 1, n_slopes)
-    assert found.joint_f == pytest.approx(wald / n_slopes)
-    assert found.joint_p_value == pytest.approx((random.chisquare(n_slopes, 10**6) > wald).mean(), abs=0.003)
+    assert (found.design_rank, found.vif) == (n_slopes + 1, None)
+    assert found.f_statistic == pytest.approx(wald / n_slopes)
+    assert found.f_p_value == pytest.approx((random.f(n_slopes, 199, 10**6) > wald / n_slopes).mean(), abs=0.002)
+    assert [term.vif for term in slopes] == pytest.approx(np.diag(np.linalg.inv(rows[names].corr())))
+    assert [term.is_significant for term in slopes] == list(table.p_value[1:] < 0.05)
     assert found.condition_number == pytest.approx(np.linalg.cond(rows[names].assign(constant=1)))
 
 
@@ -115,7 +117,7 @@ def test_too_little_data_gives_null_errors(spark, rows):
     table = small_table(spark, rows, "household_key long, x double, y double")
     fit = regression.fit_clustered(table, "y", {"x": F.col("x")})
     assert [row.std_err for row in fit.coefficient_table(spark).collect()] == [None, None]
-    assert fit.diagnostics(spark).first().joint_f is None
+    assert fit.diagnostics(spark).first().f_statistic is None
 
 
 def test_an_identifier_is_refused_as_a_category(spark):

@@ -37,6 +37,7 @@ class Fit:
     r_squared: float
     rank: int
     condition_number: float
+    inflation_factors: np.ndarray
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Each term's estimate, standard error, 95% interval and two-sided normal p-value."""
@@ -59,17 +60,28 @@ class Fit:
         )
 
     def diagnostics(self, spark: SparkSession) -> DataFrame:
-        """One row: the Wald test that all slopes are 0, and the rank and condition number of the design."""
+        """Per term, whether p < 0.05 and its variance inflation factor; on every row, how sound the whole fit is.
+
+        The F test asks whether all slopes are 0, with one degree of freedom less than there are clusters.
+        """
         slopes, covariance = self.coefficients[1:], self.covariance[1:, 1:]
-        wald, freedom = math.nan, 0
+        test = None, None
         if slopes.size and np.isfinite(covariance).all():
             inverse, freedom = _pseudo_inverse(covariance)
-            wald = float(slopes @ inverse @ slopes)
-        test = (wald / freedom, _chi_square_p_value(wald, freedom)) if freedom else (None, None)
+            if freedom:
+                statistic = float(slopes @ inverse @ slopes) / freedom
+                test = statistic, _f_p_value(statistic, freedom, self.n_clusters - 1)
+        errors = np.sqrt(np.maximum(np.diag(self.covariance), 0))
+        whole = self.n_obs, self.n_clusters, len(self.terms), self.rank, _finite(self.condition_number), *test
+        rows = [
+            (term, _normal_p_value(coef, error) < 0.05, _finite(factor), *whole)
+            for term, coef, error, factor in zip(self.terms, self.coefficients, errors, self.inflation_factors)
+        ]
         return small_table(
             spark,
-            [(len(self.terms), self.rank, _finite(self.condition_number), freedom, *test)],
-            "n_terms int, design_rank int, condition_number double, joint_df int, joint_f double, joint_p_value double",
+            rows,
+            "term string, is_significant boolean, vif double, n_obs long, n_households long, n_terms int, "
+            "design_rank int, condition_number double, f_statistic double, f_p_value double",
         )
 
 
@@ -107,6 +119,8 @@ def fit_clustered(rows: DataFrame, outcome: str, slopes: Mapping[str, Column], c
     is_estimable = n_clusters > 1 and n_obs > n_terms
     correction = n_clusters / (n_clusters - 1) * (n_obs - 1) / (n_obs - n_terms) if is_estimable else math.nan
     variation = gram[-1, -1] - gram[0, -1] ** 2 / max(n_obs, 1)
+    term_variations = np.diag(cross_products) - cross_products[0] ** 2 / max(n_obs, 1)
+    has_factor = (np.arange(n_terms) > 0) & (rank == n_terms)
     return Fit(
         terms=(INTERCEPT, *slopes),
         coefficients=coefficients if n_obs else np.full(n_terms, math.nan),
@@ -116,6 +130,7 @@ def fit_clustered(rows: DataFrame, outcome: str, slopes: Mapping[str, Column], c
         r_squared=1 - squared_error / variation if variation > 0 else math.nan,
         rank=rank,
         condition_number=math.sqrt(np.linalg.cond(cross_products)) if rank == n_terms else math.inf,
+        inflation_factors=np.where(has_factor, np.diag(bread) * term_variations, math.nan),
     )
 
 
@@ -151,14 +166,23 @@ def _normal_p_value(estimate: float, error: float) -> float:
     return p_value if p_value >= _SMALLEST_P_VALUE else 0.0
 
 
-def _chi_square_p_value(statistic: float, freedom: int) -> float:
-    """The upper tail, from its finite series for a whole number of degrees of freedom."""
-    if statistic <= 0:
-        return 1.0
-    half, offset = statistic / 2, freedom % 2 / 2
-    powers = (step + offset for step in range(freedom // 2))
-    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return series + (math.erfc(math.sqrt(half)) if offset else 0.0)
+def _f_p_value(statistic: float, numerator_freedom: int, denominator_freedom: int) -> float:
+    share = denominator_freedom / (denominator_freedom + numerator_freedom * max(statistic, 0))
+    p_value = _beta_share(share, denominator_freedom / 2, numerator_freedom / 2)
+    return p_value if p_value >= _SMALLEST_P_VALUE else 0.0
+
+
+def _beta_share(x: float, a: float, b: float) -> float:
+    """The regularised incomplete beta function, by its power series on the side of the mean where the terms fall."""
+    if x <= 0:
+        return 0.0
+    if x > (a + 1) / (a + b + 2):
+        return 1 - _beta_share(1 - x, b, a)
+    total, term, count = 0.0, 1.0, 0
+    while term > 1e-17 * total:
+        total, term, count = total + term, term * x * (a + b + count) / (a + 1 + count), count + 1
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) * total / a
 
 
 def _finite(value: float) -> float | None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
-from tillwise.models import effects
-from tillwise.operators import exposure, households, lift, segments
+from tillwise.models import effects, propensity
+from tillwise.operators import controls, exposure, households, lift, segments
 from tillwise.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -70,10 +70,33 @@ def uplift_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How campaign type and segment relate to lift once inflation, weather and campaign length are held constant."""
     fit = effects.fit_uplift(uplift_dataset(spark, data_dir))
-    coefficients = effects.mark_external(fit.coefficient_table(spark))
-    logger.info("Uplift regression: %s", fit.diagnostics(spark).first().asDict())
-    logger.info("Terms with p < 0.05: %s", [row.term for row in coefficients.where(F.col("p_value") < 0.05).collect()])
-    return coefficients
+    checks = fit.diagnostics(spark).collect()
+    significant = [row.term for row in checks if row.is_significant]
+    logger.info("Joint p-value %s, rank %d, condition number %g", checks[0].f_p_value, fit.rank, fit.condition_number)
+    logger.info("Terms with p < 0.05: %s", significant)
+    return effects.mark_external(fit.coefficient_table(spark))
+
+
+def uplift_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the uplift regression can be trusted: joint test, rank, conditioning, significance and collinearity."""
+    return effects.fit_uplift(uplift_dataset(spark, data_dir)).diagnostics(spark)
+
+
+def campaign_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's effect per segment: its recipients' change, less that of registered households not sent it."""
+    data = Dataset(spark, data_dir)
+    changes, rfm = run_together(spark, lambda: controls.household_changes(data.lines, data.campaigns), lambda: data.rfm)
+    return controls.control_effect(changes, data.events, rfm.join(data.households, "household_key", "left_semi"))
+
+
+def propensity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign recipient's spend against that of the non-recipient who was as likely to be chosen."""
+    data = Dataset(spark, data_dir)
+    rfm, encoding = run_together(spark, lambda: data.rfm, lambda: data.encoding)
+    recipients = data.events.select("household_key", F.lit(True).alias("is_exposed")).distinct()
+    buyers = rfm.join(data.households, "household_key", "left_semi").join(recipients, "household_key", "left")
+    scored = propensity.with_propensity(buyers.fillna(False, ["is_exposed"]), data.demographics, encoding)
+    return propensity.match_on_propensity(scored)
 
 
 def exposure_by_spend_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
