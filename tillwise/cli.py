@@ -13,9 +13,12 @@ from tillwise.dataset import Dataset
 from tillwise.jobs import campaign_tables, modelling, profile_store, star_schema
 from tillwise.jobs.loaded_data import as_loaded
 from tillwise.jobs.refresh import STAGES, Refresh
+from tillwise.jobs.retention_run import run_retention
+from tillwise.jobs.warehouse_audit import audit_warehouse
 from tillwise.models.bundle import Bundle
 from tillwise.plans.catalog import QUERIES
 from tillwise.session import get_session
+from tillwise.sources.files import FREE_TEXT_TABLES, InputFolder
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import purchases, redemptions, scores
 from tillwise.streaming.runner import read_arrivals
@@ -42,12 +45,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = get_session(args.master)
-    args.handler(args, Dataset(spark, args.input, args.format), Warehouse(spark, args.warehouse))
+    data = Dataset.of(InputFolder(spark, args.input, args.format, (*FREE_TEXT_TABLES, *args.multi_line)))
+    args.handler(args, data, Warehouse(spark, args.warehouse))
 
 
 def _query(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
     query = QUERIES[args.name]
-    options = {"warehouse_dir": args.warehouse} if "warehouse_dir" in inspect.signature(query).parameters else {}
+    offered = {"warehouse_dir": args.warehouse, "bundle_dir": args.bundle}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(data.spark, args.input, **options)
     _show(warehouse.replace(f"result_{args.name}", result) if args.warehouse else result)
 
@@ -60,10 +65,20 @@ def _load(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None
     if args.part == "purchases":
         star_schema.load_star_schema(data.inputs, warehouse)
         _show(star_schema.load_outcomes(warehouse))
+    elif args.part == "delivery":
+        _show(star_schema.load_delivery(data.inputs, warehouse))
     else:
         _show(campaign_tables.load_campaign_files(data.inputs, warehouse))
 
 
+def _audit(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
+    _show(audit_warehouse(data, warehouse, Warehouse(data.spark, args.findings)))
+
+
+def _retain(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
+    _show(run_retention(as_loaded(data, warehouse), args.bundle, warehouse, now()))
+
+
 def _enrich(args: argparse.Namespace, data: Dataset, warehouse: Warehouse) -> None:
     loaded = as_loaded(data, warehouse)
     profile_store.resume_enrichment(loaded.lines, loaded.redemption_counts, warehouse, now())
@@ -118,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
         if name != "query":
             added.add_argument("--format", choices=["parquet", "csv", "json", "orc"], help="format of the input tables")
-        added.set_defaults(handler=handler, format="parquet")
+            added.add_argument("--multi-line", action="append", metavar="TABLE", help="CSV with quoted line breaks")
+        added.set_defaults(handler=handler, format="parquet", multi_line=[])
         return added
 
     query = command("query", _query, "run a ready-made query; with --warehouse, also store it as result_<name>")
@@ -128,12 +144,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", required=True, help="name of this refresh; use it again to resume after a stop")
     refresh.add_argument("--stop-after", choices=STAGES)
 
-    load = command("load", _load, "load only the purchases or only the campaign files, and account for every row")
-    load.add_argument("part", choices=["purchases", "campaigns"])
+    load = command("load", _load, "load the purchases, a later delivery or the campaign files, accounting for each row")
+    load.add_argument("part", choices=["purchases", "delivery", "campaigns"])
+    audit = command("audit", _audit, "compare what the warehouse holds with what the input files say it should")
+    audit.add_argument("--findings", help="folder for the missing, surplus and orphan rows")
     command("enrich", _enrich, "compute the metrics of the stored profiles that still show no spend")
 
     command("train", _train, "fit the churn and value models, save them as a bundle and print its path")
     publish = command("publish", _publish, "score every buyer with a bundle and update the score tables and profiles")
+    retain = command("retain", _retain, "score and explain every buyer with a bundle, and draw the retention audiences")
     score = command("score", _score, "answer the scoring requests with a bundle")
 
     stream = command("stream", _stream, "keep a table current from arriving Parquet files")
@@ -142,6 +161,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='interval such as "5 minutes"; without it, end once caught up')
     stream.add_argument("--files-per-batch", type=int)
 
-    for uses_models in (publish, score, stream):
-        uses_models.add_argument("--bundle", required=uses_models is not stream, help="path that `train` printed")
+    for user in (publish, retain, score, stream, query):
+        user.add_argument("--bundle", required=user not in (stream, query), help="path that `train` printed")
     return parser

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.clock import now
 from tillwise.dataset import Dataset
 from tillwise.jobs import campaign_tables, context_tables, star_schema
-from tillwise.jobs.refresh import Refresh
+from tillwise.jobs.loaded_data import as_loaded
 from tillwise.operators import campaigns
 from tillwise.operators.hierarchy import LEVELS
 from tillwise.sources.warehouse import Warehouse
@@ -18,9 +17,9 @@ def product_hierarchy_load(spark: SparkSession, data_dir: str, warehouse_dir: st
     return nodes.select("node_type", *LEVELS, "n_products")
 
 
-def campaign_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the clean campaign tables: reach, coupons and redemptions per campaign type."""
-    data = Dataset(spark, data_dir)
+def campaign_load_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reach, coupons and redemptions per campaign type: of the warehouse's tables, or else of the cleaned files."""
+    data = as_loaded(Dataset(spark, data_dir), Warehouse(spark, warehouse_dir))
     return campaigns.load_summary(data.campaigns, data.assignments, data.coupons, data.redemptions, data.households)
 
 
@@ -66,10 +65,3 @@ def macro_weekly_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def weather_daily_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the daily weather table, later corrections winning."""
     return context_tables.load_weather(Dataset(spark, data_dir)["feed_payloads"], Warehouse(spark, warehouse_dir))
-
-
-def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refresh the whole warehouse in two starts: the file loads, and then, resuming, everything that is derived."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    Refresh(Dataset(spark, data_dir), warehouse, now()).run(stop_after="campaign_ingest")
-    return Refresh(Dataset(spark, data_dir), warehouse, now()).run()

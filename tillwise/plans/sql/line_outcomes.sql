@@ -1,5 +1,5 @@
 -- uses: purchase_lines
-SELECT basket_id, amount,
+SELECT transaction_id, basket_id, amount,
        CASE WHEN household_key IS NOT NULL AND household_key NOT IN (SELECT household_key FROM dim_households)
                 THEN 'unknown_household'
             WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_products) THEN 'unknown_product'
