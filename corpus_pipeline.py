@@ -6,12 +6,14 @@ redacted after de-duplication, so that texts are compared as they were written.
 rejected by the first stage, repeated rows become one in the third, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import near_duplicates, packing, personal_data, quality_classifier, quality_rules, queries
 from tillwise.llm.tokens import vocabulary_file
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a folder. Each result is written to the shared folder and read again."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
