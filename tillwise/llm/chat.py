@@ -90,7 +90,8 @@ def format_chats(
 
 
 def _in_parts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("chat", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    turns = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    return rows.groupBy("chat", "part").agg(turns.alias("turns"))
 
 
 def _parts_of_long(rows: DataFrame, repair: RoleRepair, part_turns: int, most_parts: int) -> DataFrame:

@@ -19,8 +19,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         # A node's lowest link skips a level. Its other links are handed to the node at the end of that one.
         one = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
         other = F.coalesce("above", "root")
-        moved = known.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        links = materialize(moved.distinct())
+        moved = known.where(one != other).select(F.greatest(one, other), F.least(one, other))
+        links = materialize(moved.toDF("node", "root").distinct())
     return links
 
 

@@ -1,4 +1,4 @@
-"""The codebooks of an inverted multi-index (Babenko and Lempitsky 2012), and the order in which a query visits cells."""
+"""The codebooks of an inverted multi-index (Babenko and Lempitsky 2012), and how a query walks its cells."""
 
 import heapq
 from collections.abc import Iterator

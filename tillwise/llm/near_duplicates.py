@@ -52,7 +52,7 @@ def find_groups(
 
     members = _shared_buckets(nodes.where(F.col("node") == F.col("doc_id")))
     followers = _followers(members, max(block_shingles // _ANCHOR_BLOCK_DIVISOR, 1))
-    sets = materialize(_sets(texts.withColumnRenamed("doc_id", "node").join(followers, "node", "left_semi"), similarity))
+    sets = materialize(_sets(texts.toDF("node", "text").join(followers, "node", "left_semi"), similarity))
 
     with_anchors = followers.select(F.explode(F.array("node", "anchor")).alias("node"), F.col("block").alias("tile"))
     roots = smallest_reachable(_links(with_anchors.withColumn("root", F.col("node")), sets, similarity))

@@ -58,13 +58,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, search: Search =
 
     cell_of = F.pandas_udf(lambda batch: pd.Series(index.cells_of(np.stack(batch))), "int")
     entries = materialize(vectors.withColumn("cell", cell_of("vector")))
-    sizes = np.zeros(index.side**2, np.int64)
-    for cell, size in entries.groupBy("cell").count().collect():
-        sizes[cell] = size
-
     queries = vectors.where(is_query)
     depth = _calibrated_depth(entries, hash_sample(queries, "vec_id", search.calibration_queries), index, search)
-    found = _search_shards(entries, queries, math.ceil(n_queries / search.block_queries), index, sizes, depth, search)
+    found = _search_shards(entries, queries, index, depth, search)
     return _best(found, search.neighbours).select("query_id", "rank", "vec_id", "score")
 
 
@@ -112,10 +108,14 @@ def _calibrated_depth(entries: DataFrame, sampled: DataFrame, index: MultiIndex,
 
 
 def _search_shards(
-    entries: DataFrame, queries: DataFrame, n_blocks: int, index: MultiIndex, sizes: np.ndarray, depth: int, search: Search
+    entries: DataFrame, queries: DataFrame, index: MultiIndex, depth: int, search: Search
 ) -> DataFrame:
     """Each query's best entries in every shard that its walk touches."""
+    sizes = np.zeros(index.side**2, np.int64)
+    for cell, size in entries.groupBy("cell").count().collect():
+        sizes[cell] = size
     starts = np.cumsum(sizes) - sizes
+    n_blocks = math.ceil(queries.count() / search.block_queries)
     n_shards = math.ceil(sizes.sum() / search.shard_rows)
     shard_rows = math.ceil(sizes.sum() / n_shards)
 

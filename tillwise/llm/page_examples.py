@@ -58,7 +58,8 @@ class _Page:
         if self._chance(0.1):
             middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
         top = self._some(0.3, "notice") + self._some(0.75, "header", "menu") + self._some(0.3, "advert", "menu")
-        return self._wrapped(top + self._wrapped("".join(middle)) + self._some(0.8, "footer") + self._some(0.2, "notice"))
+        bottom = self._some(0.8, "footer") + self._some(0.2, "notice")
+        return self._wrapped(top + self._wrapped("".join(middle)) + bottom)
 
     def _article(self) -> str:
         title = f"<h1>{self._kept(2, 12)}</h1>" if self._chance(0.85) else ""
@@ -85,17 +86,18 @@ class _Page:
             return f"{stock} {self._prose(0 if stock else 1, most_words)}"
 
         def links() -> str:
-            anchors = [f"<a href='/'>{phrase(self._draw.choice([1, 2, 7]))}</a>" for _ in range(self._draw.randint(2, 6))]
+            lengths = self._draw.choices([1, 2, 7], k=self._draw.randint(2, 6))
+            anchors = [f"<a href='/'>{phrase(length)}</a>" for length in lengths]
             return f"<ul><li>{'<li>'.join(anchors)}</ul>" if self._chance(0.7) else " | ".join(anchors)
 
         def entry() -> str:
             tag = "article" if self._chance(0.3 * self._tag_chance) else "div"
-            name = self._draw.choice(["<b>{}</b>", "<h4><a href='/'>{}</a></h4>", "<div>{}</div>", ""]).format(phrase(3))
+            name = self._draw.choice(["<b>{}</b>", "<h4><a href='/'>{}</a></h4>", "<div>{}</div>", ""])
             text = self._draw.choice(["", " class='text'"]) if self._name_chance else ""
-            return f"<{tag}>{name}<p{text}>{self._prose(3, 70)}</p></{tag}>"
+            return f"<{tag}>{name.format(phrase(3))}<p{text}>{self._prose(3, 70)}</p></{tag}>"
 
         heading = f"<h3>{phrase(2)}</h3>" if self._chance(0.5) else ""
-        line = self._draw.choice(["{}", "<p>{}</p>", "{} <a href='/'>more</a>", "<a href='/'>{}</a>"]).format(phrase(25))
+        line = self._draw.choice(["{}", "<p>{}</p>", "{} <a href=/>more</a>", "<a href=/>{}</a>"]).format(phrase(25))
         if region == "comments" or (region == "sidebar" and self._chance(0.35)):
             return heading + "".join(entry() for _ in range(self._draw.randint(1, 5)))
         if region == "header":
@@ -109,7 +111,8 @@ class _Page:
     def _region(self, region: str, inner: str) -> str:
         tags, names, _ = _REGIONS[region]
         tag = self._draw.choice(tags.split()) if self._chance(self._tag_chance) else "div"
-        is_named = self._chance(self._name_chance) or (tag in ("div", "section") and self._chance(0.8 * self._tag_chance))
+        wants_name = tag in ("div", "section") and self._chance(0.8 * self._tag_chance)
+        is_named = wants_name or self._chance(self._name_chance)
         return f"<{tag} class='{self._draw.choice(names.split('|')) if is_named else 'c7'}'>{inner}</{tag}>"
 
     def _some(self, chance: float, *regions: str) -> str:

@@ -83,7 +83,7 @@ def with_personal_spans(docs: DataFrame, detector: Detector, text: str = "text")
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
-    """Replace each span of `with_personal_spans` by its kind, such as `[PHONE]`. Other texts, null too, stay as they are."""
+    """Replace each span of `with_personal_spans` by its kind, such as `[PHONE]`. All else, null too, stays."""
     spans = F.concat(strict_spans(text_of(text)), detector.accepted_spans(text_of(text)))
     return docs.withColumn(text, redact(F.col(text), spans))
 
@@ -95,11 +95,11 @@ def standard_detector(spark: SparkSession) -> Detector:
 
 
 def fit(annotated: DataFrame, training: Training = DEFAULT_TRAINING) -> Detector:
-    """Train on rows of a `text` and the `spans` of all its personal data. A quarter of the texts sets the thresholds."""
+    """Train on rows of a `text` and the `spans` of all its personal data. A quarter of them sets the thresholds."""
     proposed = annotated.select(F.xxhash64("text").alias("key"), "spans", F.inline_outer(candidates(text_of("text"))))
-    is_same = F.struct("kind", "start", "end")
-    label = F.coalesce(F.exists("spans", lambda one: span(one["kind"], one) == is_same), F.lit(False))
-    labelled = proposed.where(F.col("kind").isNotNull()).select("key", "kind", "features", label.cast("int").alias("label"))
+    own_span = F.struct("kind", "start", "end")
+    label = F.coalesce(F.exists("spans", lambda one: span(one["kind"], one) == own_span), F.lit(False))
+    labelled = proposed.dropna(subset="kind").select("key", "kind", "features", label.cast("int").alias("label"))
     sample = materialize(labelled.orderBy(*labelled.columns).limit(training.max_candidates))
 
     is_held_out = F.col("key") % 4 == 0

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import let
-from tillwise.llm.personal_formats import CARD_CUES, IDENTITY_CUES, OTHER_CUES, PHONE_CUES, UNITS, digits_of, passes_luhn
+from tillwise.llm.personal_formats import (
+    CARD_CUES,
+    IDENTITY_CUES,
+    OTHER_CUES,
+    PHONE_CUES,
+    UNITS,
+    digits_of,
+    passes_luhn,
+)
 
 # In a shape, each of these stands for a random character. A closing ! is the right Luhn digit, and ~ a wrong one.
 _PLACEHOLDERS = {"#": "0123456789", "%": "23456789", "?": "aeioustnrlhdm", "&": "0123456789abcdef"}
@@ -12,10 +20,11 @@ _NONE = ("",)
 
 _PHONES = ("+1 (###) ###-####", "(###) ###-####", "%##-###-####", "%##.###.####", "%## ### ####", "1-%##-###-####")
 _FOREIGN_PHONES = ("+%# ## #### ####", "+%##########", "00%# ### #######", "0%# #### ####", "0% ## ## ## ##")
-_PLAIN_NUMBERS = ("%######", "%#######", "%########", "%#########", "1#########", "%##########", "%##-####", "%## ### ###")
+_PLAIN_NUMBERS = (*("%" + "#" * more for more in range(6, 11)), "1#########", "%##-####", "%## ### ###")
 _CARDS = ("4##############!", "5##############!", "4### #### #### ###!", "5###-####-####-###!", "6011.####.####.###!")
 _SHORT_CARDS = ("37############!", "34## ###### ####!")
 _NOT_CARDS = ("###############~", "4##############~", "#### #### #### ###~", "####-####-####-###~")
+_LONG_IPS = ("2###:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2###:&&&::&&&&:###:####", "fe80::&&&:&&&&", "2a0&:&&&&::&")
 _DATES = ("20##-0#-1#", "19##-1#-2# 1#:##:##", "1#.0#.20##", "0#.1#.19##", "0#/2#/20##", "19##-20##", "1#:##:##")
 _CODES = ("978-#-##-######-#", "978##########", "1############", "#.##.###.####", "%#.###.%##.###", "%##.%##.##.###")
 _FIGURES = ("#.########", "0.###############", "%#.###.###", "## ## ## ##", "# ## ### ## #", "%####-####", "$%#######")
@@ -25,7 +34,7 @@ _MENTIONS = (
     ("email", ("?????.##@????#.com", "???é?@?????.fr", "????? @ ?????.org", "?????.????@???.??.uk"), _NONE, _NONE),
     ("email", ("???? [at] ???? [dot] com", "????(at)?????.de", "???? at ???? dot org", "??? AT ???.net"), _NONE, _NONE),
     (None, ("???? at ?????.com", "?????@#.#.#", "??? at #.##", "???? at ???.?????", "## @ #.##"), _NONE, _NONE),
-    ("ip", ("2001:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "fe80::&&&&:&&&:&&&&", "2a0&:&&&&::&"), _NONE, _NONE),
+    ("ip", _LONG_IPS, _NONE, _NONE),
     ("ip", ("1##.%#.1##.%#", "%#.1##.1##.1##"), _NONE, _NONE),
     ("card", _CARDS + _SHORT_CARDS, _NONE, _NONE),
     ("card", _CARDS + _SHORT_CARDS + _NOT_CARDS, CARD_CUES, _NONE),
@@ -48,7 +57,8 @@ _BETWEEN = (" ", "\n", ". ???? ??? ?????? ?? ????? ???????? ????? ", ", ?? ?????
 def labelled_texts(spark: SparkSession, count: int = 4000) -> DataFrame:
     """`count` rows of a `text` with two mentions, and the `spans` of those that are personal. Always the same rows."""
     gap = _filled(_pick(F.lit("|".join(_BETWEEN)), "gap"), "gap").alias("gap")
-    parts = spark.range(count, numPartitions=4).select(gap, *[_mention(name).alias(name) for name in ("first", "second")])
+    mentions = [_mention(name).alias(name) for name in ("first", "second")]
+    parts = spark.range(count, numPartitions=4).select(gap, *mentions)
 
     def written(name: str) -> Column:
         return F.concat(f"{name}.lead", f"{name}.value", f"{name}.tail")

@@ -72,7 +72,9 @@ GENERATORS = (
 _TELLTALE = r"[0-9@\[({:]| (?:dot|DOT|AT) "
 
 # Words that announce a personal number, and words that announce some other one, in English, German, French and Spanish.
-PHONE_CUES = tuple("phone call tel mobile cell fax whatsapp reach contact telefon handy téléphone appelez teléfono".split())
+PHONE_CUES = tuple(
+    "phone call tel mobile cell fax whatsapp reach contact telefon handy téléphone appelez teléfono".split()
+)
 CARD_CUES = tuple("card visa mastercard amex credit debit kreditkarte karte carte tarjeta".split())
 IDENTITY_CUES = ("ssn", "social security", "taxpayer")
 OTHER_CUES = tuple(

@@ -33,7 +33,9 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = DEFAULT_TRAINING) -> ByteNetwork:
+def fit(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", training: Training = DEFAULT_TRAINING
+) -> ByteNetwork:
     """Learn the 0/1 column `label` of `labels` from the `text` of the documents with the same `doc_id`.
 
     Null labels and labels without a document are ignored, and several labels of one document are averaged. Without

@@ -2,8 +2,8 @@
 
 What is normal differs between languages and sources, so a document is compared with its peers. Each signal is
 summarised in a KLL quantile sketch per language and source, and must lie within a few interquartile ranges of the
-quartiles (Tukey's fences). Unlike a percentile cut, this rejects nothing from a clean source, and junk does not move the
-limits far until a quarter of the peers share one fault. A group with too few documents uses the merged sketches of its
+quartiles (Tukey's fences). Unlike a percentile cut, this rejects nothing from a clean source, and junk hardly moves the
+limits until a quarter of the peers share one fault. A group with too few documents uses the merged sketches of its
 language, or those of the whole corpus. The sketches are randomised: in groups larger than `sketch_size`, a document
 right at a limit may fall on either side in different runs.
 """

@@ -105,7 +105,7 @@ def candidate_rules(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for number, rule in enumerate(rules):
         for alternative in sorted(map(sorted, trigram_query(rule.pattern) or ())):
             needed, name = alternative[:_BITS], f"alternative_{len(masks)}"
-            bits = F.create_map(*[F.lit(part) for place, trigram in enumerate(needed) for part in (trigram, 1 << place)])
+            bits = F.create_map(*[F.lit(part) for bit, trigram in enumerate(needed) for part in (trigram, 1 << bit)])
             masks.append(F.bit_or(bits[F.col("trigram")]).alias(name))
             is_complete = F.col(name) == (1 << len(needed)) - 1
             satisfied = satisfied.bitwiseOR(F.when(is_complete, 1 << number).otherwise(0))

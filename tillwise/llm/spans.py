@@ -20,9 +20,9 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """
 
     def placed(values: Column, gaps: Column) -> Column:
-        ends = running(F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value)), operator.add)
+        strides = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
         return F.transform(
-            ends,
+            running(strides, operator.add),
             lambda end, number: F.struct(
                 (end - F.length(values[number])).alias("start"),
                 end.alias("end"),
