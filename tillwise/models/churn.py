@@ -24,6 +24,8 @@ from tillwise.sources.scratch import materialize
 RISK_THRESHOLD = 0.5
 # MLlib's trees take no nulls. A gap becomes a value below any real interval, which a split can set apart.
 MISSING_VALUE = -1.0
+# A split that gains less than this only sorts rounding errors, among rows that are all alike.
+_ROUNDING_NOISE = 1e-12
 
 BASELINE_SET = "internal_clean"
 FEATURE_SETS = {
@@ -118,6 +120,7 @@ def train(
         stepSize=boosting.learning_rate,
         subsamplingRate=boosting.row_share,
         featureSubsetStrategy=str(boosting.feature_share),
+        minInfoGain=_ROUNDING_NOISE,
         seed=boosting.seed,
     )
     n_grown, n_wanted = 0, min(1 + boosting.patience, boosting.max_trees)
