@@ -52,5 +52,9 @@ def test_a_disagreement_with_the_library_is_noticed():
     assert outcomes == [True, False, False]
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark):
+    assert with_pieces(spark.sql("SELECT CAST(X'61FF62' AS string) AS text"), MODEL_FILE).first().decoded == "a\ufffdb"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_pieces(documents(spark, []), MODEL_FILE).collect() == []

@@ -32,7 +32,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]
 
 
 def text_results(text: str, compute: TextBatchFunction, schema: str) -> Column:
-    """A struct of `schema`, computed from the column `text`."""
+    """A struct of `schema`, computed from the column `text`. Bytes that are not valid UTF-8 are read as U+FFFD."""
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -43,7 +43,7 @@ def text_results(text: str, compute: TextBatchFunction, schema: str) -> Column:
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
-    return computed(F.col(text).cast("string"))
+    return computed(F.make_valid_utf8(F.col(text).cast("string")))
 
 
 def with_text_results(rows: DataFrame, text: str, compute: TextBatchFunction, schema: str) -> DataFrame:

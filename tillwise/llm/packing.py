@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import text_slices
 from tillwise.llm.byte_pairs import TextEncoder
 from tillwise.llm.differencing import fill_windows
+from tillwise.llm.expressions import text_of
 from tillwise.llm.tokens import TOKEN_ID
 
 WINDOW_TOKENS = 2048
@@ -52,7 +53,7 @@ def pack_documents(
         raise ValueError("A window must hold at least one token")
     encoder = TextEncoder(tokenizer_file)
     narrow = np.min_scalar_type(max(encoder.highest_id, end_id))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of("text")).alias("text"))
     weight = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
