@@ -63,12 +63,15 @@ def fit_to_corpus(pages: DataFrame, training: Training = DEFAULT_TRAINING, html:
 
 
 def fit(examples: Iterable[tuple[str, str | None]], training: Training = DEFAULT_TRAINING) -> BlockNetwork:
-    """Train on pairs of HTML and its main text, one block per line. Without a text, the markup gives the labels."""
+    """Train on pairs of HTML and its main text, one block per line.
+
+    Without a text, the markup gives the labels, provided that it marks an article at all.
+    """
     labelled = []
     for page, text in examples:
-        if blocks := read_blocks(page):
-            lines = set((text or "").split("\n"))
-            labels = [evident_label(block) if text is None else block.text in lines for block in blocks]
+        blocks, lines = read_blocks(page), set((text or "").split("\n"))
+        labels = [evident_label(block) if text is None else block.text in lines for block in blocks]
+        if blocks and (text is not None or 1 in labels):
             labelled.append((block_vectors(blocks), np.array(labels, np.float32)))
     if not labelled:
         raise ValueError("The example pages hold no text")

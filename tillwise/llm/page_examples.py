@@ -12,7 +12,7 @@ _SYLLABLES = "an er in on re th es ou ti st le ch ment ung ado ra is or ly co".s
 
 # For each region: the tags that may hold it, its class names, and the phrases typical of it.
 _REGIONS = {
-    "article": ("article article main", "content|post|entry-content|story-body|main|article-text", ""),
+    "article": ("article article article main section", "content|post|entry-content|story-body|main|article-text", ""),
     "menu": ("nav", "menu|navbar|main-nav|breadcrumbs|pagination|top-menu", "Home|About|Contact|News|Log in|Next"),
     "header": ("header", "site-header|masthead|topbar|main-header", "Welcome to|Skip to content"),
     "footer": ("footer", "site-footer|bottom|legal|post-footer", "© 2024|All rights reserved.|Privacy policy|Terms"),
@@ -32,7 +32,8 @@ _STRUCTURES = (
     "<figure><img><figcaption>{}</figcaption></figure>",
     "<table><tr><td>{}</td><td>{}</td></tr></table>",
 )
-_WRAPPERS = ("page", "container", "row", "wrap", "content", "main", "content-sidebar-wrap")
+# Some of these names mislead, as they do on real sites.
+_WRAPPERS = ("page", "container", "row", "wrap", "content", "main", "content-sidebar-wrap", "has-sidebar", "top")
 
 
 def labelled_pages(count: int, seed: int) -> Iterator[tuple[str, str]]:
@@ -62,15 +63,16 @@ class _Page:
         return self._wrapped(top + self._wrapped("".join(middle)) + bottom)
 
     def _article(self) -> str:
-        title = f"<h1>{self._kept(2, 12)}</h1>" if self._chance(0.85) else ""
+        rank = self._draw.choice(["h1"] * 8 + ["h2", "div"])
+        title = f"<{rank}>{self._kept(2, 12)}</{rank}>" if self._chance(0.9) else ""
         if self._chance(0.15):
             title = self._region("header", title)
         shape = self._draw.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "{}<br>"])
-        sections = []
+        sections, inner_tag = [], self._draw.choice(["div", "section"])
         for _ in range(self._draw.choice([1, 1, 1, 2, 3])):
             body = "".join(self._passage(shape) for _ in range(self._draw.choice([1, 2, 3, 5, 8, 12])))
-            sections.append(body if self._chance(0.75) else f"<div>{body}</div>")
-        body = "".join(sections) + self._some(0.12, "extras", "comments", "sidebar", "footer")
+            sections.append(body if self._chance(0.75) else "<{0}>{1}</{0}>".format(inner_tag, body))
+        body = "".join(sections) + self._some(0.12, "extras", "comments", "sidebar", "footer", "advert")
         return title + self._region("article", body) if self._chance(0.12) else self._region("article", title + body)
 
     def _passage(self, shape: str) -> str:
@@ -78,7 +80,7 @@ class _Page:
             return shape.format(self._kept(1, self._draw.choice([4, 30, 90, 90, 200])))
         form = self._draw.choice(_STRUCTURES)
         items = [self._kept(1, self._draw.choice([4, 12, 40])) for _ in range(form.count("{}"))]
-        return form.format(*items) + self._some(0.15, "advert", "sidebar", "form")
+        return form.format(*items) + self._some(0.12, "advert", "advert", "sidebar", "form", "notice", "menu")
 
     def _boilerplate(self, region: str) -> str:
         def phrase(most_words: int) -> str:
@@ -113,6 +115,8 @@ class _Page:
         tag = self._draw.choice(tags.split()) if self._chance(self._tag_chance) else "div"
         wants_name = tag in ("div", "section") and self._chance(0.8 * self._tag_chance)
         is_named = wants_name or self._chance(self._name_chance)
+        if is_named and "<" not in inner and self._chance(0.3):
+            tag = "p"
         return f"<{tag} class='{self._draw.choice(names.split('|')) if is_named else 'c7'}'>{inner}</{tag}>"
 
     def _some(self, chance: float, *regions: str) -> str:
@@ -120,7 +124,7 @@ class _Page:
         return "".join(self._region(region, self._boilerplate(region)) for region in present)
 
     def _wrapped(self, inner: str) -> str:
-        tag = "main" if self._chance(0.3 * self._tag_chance) else "div"
+        tag = "main" if self._chance(0.3 * self._tag_chance) else self._draw.choice(["div"] * 10 + ["section", "form"])
         name = self._draw.choice(_WRAPPERS) if self._chance(self._name_chance) else ""
         return f"<{tag} class='{name}'>{inner}</{tag}>" if self._chance(0.35) else inner
 
