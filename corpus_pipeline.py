@@ -6,6 +6,7 @@ redacted after de-duplication, so that texts are compared as they were written.
 rejected by the first stage, repeated rows become one in the third, and an empty table stays empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import near_duplicates, packing, personal_data, quality_classifier, quality_rules, queries
 from tillwise.llm.tokens import vocabulary_file
+from tillwise.session import get_session
 from tillwise.sources.scratch import materialize_step
 
 
@@ -58,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, redact and pack a corpus.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the training sequences")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    args = parser.parse_args()
+    packing.sequences(run(get_session(args.master), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
