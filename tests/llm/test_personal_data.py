@@ -65,6 +65,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     }
     clean = ["Order no. 4155550134", "on 2024-03-15 at 12:30:45", "it weighs 12500000 kg", "pi is 3.14159265"]
     clean += ["tracking 4111111111111112", "ISBN 978-3-16-148410-0", "look at example.com", prose(1, 300), *ODD_TEXTS]
+    clean += ["hash 5c378282246310005ad", 'id = "078051120b9ec"']
     rows = in_order(redact_personal_data(documents(spark, [*redacted, *clean]), detector))
     assert [row["text"] for row in rows] == [*redacted.values(), *clean]
 

@@ -27,6 +27,7 @@ _NOT_CARDS = ("###############~", "4##############~", "#### #### #### ###~", "##
 _LONG_IPS = ("2###:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2###:&&&::&&&&:###:####", "fe80::&&&:&&&&", "2a0&:&&&&::&")
 _DATES = ("20##-0#-1#", "19##-1#-2# 1#:##:##", "1#.0#.20##", "0#.1#.19##", "0#/2#/20##", "19##-20##", "1#:##:##")
 _CODES = ("978-#-##-######-#", "978##########", "1############", "#.##.###.####", "%#.###.%##.###", "%##.%##.##.###")
+_EMBEDDED = ("&&&a##########b&&&", "00#########c&&&", "/????/%#########", "??=%#########", "&&:&&:&&:&&:&&:&&")
 _FIGURES = ("#.########", "0.###############", "%#.###.###", "## ## ## ##", "# ## ### ## #", "%####-####", "$%#######")
 
 # The kind, or None for a look-alike; the shapes of the value; what may precede it; what may follow it.
@@ -48,7 +49,7 @@ _MENTIONS = (
     (None, _PLAIN_NUMBERS + _NOT_CARDS + ("%##-###-####", "###-##-####", "RR##############"), OTHER_CUES, _NONE),
     (None, _PLAIN_NUMBERS + _FIGURES, _NONE, _NONE * len(UNITS) + UNITS),
     (None, _DATES + _CODES, _NONE * len(OTHER_CUES) + OTHER_CUES + PHONE_CUES, _NONE),
-    (None, ("&&&&&&a%#########b&&&&&", "/????/%#########", "??=%#########", "&&:&&:&&:&&:&&:&&"), _NONE, _NONE),
+    (None, _EMBEDDED, _NONE, _NONE),
 )
 _AFTER_CUE = (" ", ": ", " number ", " no. ", " is ", " me on ")
 _BETWEEN = (" ", "\n", ". ???? ??? ?????? ?? ????? ???????? ????? ", ", ?? ?????? ???? ?????????? ??? ???????? ")

@@ -61,11 +61,11 @@ _NAME, _HOST = r"[\p{L}0-9._%+-]", r"[\p{L}0-9-]"
 GENERATORS = (
     Generator("email", rf"(?<!{_NAME}){_NAME}{{1,64}}+{_AT}{_HOST}{{1,63}}+(?:{_DOT}{_HOST}{{1,63}}+){{1,8}}"),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])"),
-    Generator("card", r"(?<!\d)\d{13,19}+(?!\d)"),
+    Generator("card", r"(?<!\w)\d{13,19}+(?!\w)"),
     Generator("card", r"(?<![\d.-])\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})(?!\d)"),
     Generator("phone", r"(?<!\d)(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     Generator("phone", r"(?<!\d)[+(]?\d(?:[ ()./-]{0,2}+\d){6,14}(?!\d)"),
-    Generator("ssn", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
+    Generator("ssn", r"(?<!\w)\d{3}([ -]?)\d{2}\1\d{4}(?!\w)"),
     Generator("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?(?!\w)"),
 )
 # Every strict or loose match that matters holds one of these, and most texts hold none.
