@@ -72,7 +72,7 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILAR
     """The rows that `find_groups` keeps, with all their columns. Of rows that share an id, the longest text stays."""
     by_id = find_groups(docs, similarity).where(F.col("doc_id").isNotNull()).groupBy("doc_id", "kept").count()
     special = as_lookup(by_id.where(~F.col("kept") | (F.col("count") > 1)).select("doc_id", "kept"))
-    repeated = docs.join(special.where("kept"), "doc_id", "left_semi")
+    repeated = docs.join(as_lookup(special.where("kept")), "doc_id", "left_semi")
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
     one_each = repeated.groupBy("doc_id").agg(longest).select("row.*")
     return docs.join(special, docs.doc_id == special.doc_id, "left_anti").unionByName(one_each)
