@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillwise.dataset import Dataset
 from tillwise.jobs import audits
 from tillwise.operators import inflation, quality
-from tillwise.sources.schemas import INPUT_SCHEMAS
+from tillwise.sources.schemas import STANDING_TABLES
 from tillwise.sources.warehouse import Warehouse
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each input table, to spot an empty or short delivery."""
     data = Dataset(spark, data_dir)
-    return quality.row_counts({table: data[table] for table in INPUT_SCHEMAS})
+    return quality.row_counts({table: data[table] for table in STANDING_TABLES})
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -57,9 +57,11 @@ INPUT_SCHEMAS = {
     "coupon_redempt": _table(household_key=_KEY, day=_INT, coupon_upc=_TEXT, campaign=_KEY),
     "feed_payloads": _table(payload_id=_KEY, feed=_TEXT, origin=_TEXT, fetched_at=TimestampType(), body=_TEXT),
     "scoring_requests": _table(request_id=_KEY, received_at=TimestampType(), household_key=_KEY, features=_TEXT),
-    "delivery_households": _table(household_key=_KEY),
 }
-# A later delivery of lines, in which `line_no` decides between rows with the same transaction.
+STANDING_TABLES = tuple(INPUT_SCHEMAS)
+
+# A later delivery, in which `line_no` decides between rows with the same transaction.
+INPUT_SCHEMAS["delivery_households"] = INPUT_SCHEMAS["dim_households"]
 INPUT_SCHEMAS["delivery_transactions"] = StructType([StructField("line_no", _KEY), *INPUT_SCHEMAS["fact_transactions"]])
 
 
