@@ -5,7 +5,7 @@ from tests.support import assert_same_table, rows_of, run_sql
 from tillwise.cli import main
 from tillwise.clock import now
 from tillwise.dataset import Dataset
-from tillwise.jobs import modelling
+from tillwise.jobs import modelling, retention_run
 from tillwise.jobs.profile_store import PROFILES
 from tillwise.operators.profiles import FINANCIAL_METRICS, flatten, stamped
 from tillwise.plans import sql
@@ -46,7 +46,8 @@ def test_a_trained_bundle_serves_publishing_batches_and_streams(awkward_dir, war
     locations += ["--bundle", capsys.readouterr().out.strip()]
     (tmp_path / "arrivals").mkdir()
     shutil.copy(Path(awkward_dir) / "scoring_requests.parquet", tmp_path / "arrivals")
-    for command in (["publish"], ["score"], ["stream", "scores", "--arrivals", str(tmp_path / "arrivals")]):
+    for command in (["publish"], ["retain"], ["score"], ["stream", "scores", "--arrivals", f"{tmp_path}/arrivals"]):
         main([*command, *locations])
-    for table in (modelling.CHURN_SCORES, modelling.VALUE_SEGMENTS, modelling.SCORED_REQUESTS, scores.LATEST_SCORES):
+    for table in (modelling.CHURN_SCORES, modelling.VALUE_SEGMENTS, modelling.SCORED_REQUESTS, retention_run.AUDIENCES):
         assert not warehouse.read(table).isEmpty()
+    assert not scores.latest_scores(warehouse).isEmpty()

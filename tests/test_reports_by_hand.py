@@ -44,6 +44,7 @@ TABLES = {
         (3, "cpi_all", "api", None, price_body(("2023-04-01", "999")) + "}<html>502"),
         (4, "weather", "api", None, weather_body(["2023-04-23"], [0], [0]) + ',"x":1'),
         (5, "weather", "api", None, weather_body(["2023-04-22"], [99], [0]) + "}"),
+        (6, "cpi_all", "fallback", None, price_body(("2023-01-01", "50"), ("2023-04-01", "50"), ("2023-05-01", "52"))),
     ],
 }
 
@@ -105,6 +106,23 @@ EXPECTED = {
         "weather_condition baskets median_basket_value avg_units avg_distinct_departments",
         [("Extreme Cold", 1, 8, 0, 1), ("Extreme Heat", 1, 0, 0, 1), ("Normal", 1, 15.01, 3, 2)],
     ),
+    "macro_reconciliation": (
+        "month ppd_diff food_diff ppd_mean_abs_diff",
+        [pytest.approx((month, diff, None, 4 / 3)) for month, diff in [(1, 0), (4, 1), (5, -3)]],
+    ),
+    "business_insights_report": (
+        "finding finding_value finding_label",
+        [
+            ("best_campaign_type", None, None),
+            ("exposure_ratio", None, None),
+            ("other_segment_campaigns", 0, None),
+            ("priority_households", 1, None),
+            ("strongest_demographic", 1, "classification_1"),
+            ("top_department", 58.33, "B"),
+            ("trade_down_corr", None, None),
+            ("yoy_growth_pct", None, None),
+        ],
+    ),
     "households_within_radius": ("household_key distance_miles n_within", [(1, 5, 2), (3, 0, 2)]),
 }
 
@@ -125,7 +143,8 @@ def test_price_tiers_and_their_weekly_shares(spark, tmp_path):
     sold |= {"too rare": (49, "1"), "Misc. items": (50, "1"), "returned": (-50, "1")}
     purchases = [line(1, 1, 113, paid, product_id=key, quantity=n) for key, (n, paid) in enumerate(sold.values())]
     products = [{"product_id": key, "commodity": name} for key, name in enumerate(sold)]
-    data_dir = write_inputs(tmp_path, **TABLES | {"fact_transactions": numbered(purchases), "dim_products": products})
+    changed = {"dim_products": products, "dim_demographics": [{"household_key": 1, "classification_3": "level1"}]}
+    data_dir = write_inputs(tmp_path, **TABLES | changed | {"fact_transactions": numbered(purchases)})
     assert rows_of(QUERIES["price_tiers"](spark, data_dir), "commodity", "avg_unit_price", "price_tier") == [
         ("B", 1, "Budget"),
         ("C", 1.013, "Low-Mid"),
@@ -134,6 +153,14 @@ def test_price_tiers_and_their_weekly_shares(spark, tmp_path):
         ("b", 1, "Budget"),
     ]
     assert rows_of(QUERIES["weekly_tier_share"](spark, data_dir)) == [(17, 2023, date(2023, 4, 23), 1, 25, 29.75, None)]
+    assert rows_of(QUERIES["tier_share_by_group"](spark, data_dir)) == [("Low PPD (< 2)", "Mid", 1, 25, 29.75)]
+
+
+def test_local_overdue_needs_twenty_days_and_more_than_five_hundred(spark, tmp_path):
+    visits = [(1, 80, "500.01"), (2, 80, "500.00"), (3, 81, "900.00"), (None, 100, "1.00")]
+    purchases = numbered(line(key, 1, day, paid, store_id=1) for key, day, paid in visits)
+    found = QUERIES["local_overdue"](spark, write_inputs(tmp_path, **TABLES | {"fact_transactions": purchases}))
+    assert rows_of(found) == [(1, 1, 1, 5, 20, Decimal("500.01"), "-", 1)]
 
 
 def test_lift_is_clipped_before_untyped_events_are_left_out(spark):
