@@ -2,6 +2,7 @@
 
 A query is a set of alternatives, each a set of trigrams that must all occur. It may ask for less than a match implies,
 never for more. Trigrams are lower-case ASCII, so one index serves patterns with and without regard to case.
+Patterns are taken apart by the parser inside Python's `re`.
 """
 
 import re
