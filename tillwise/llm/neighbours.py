@@ -7,6 +7,7 @@ the walk is made long enough to reach the wanted share of them. Clustered data t
 data long ones, at the same recall.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ from tillwise.llm.multi_index import MultiIndex, rerank
 from tillwise.llm.sampling import hash_sample
 from tillwise.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+_FOUND = "query_id long, vec_id long, cell int, score double"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -76,9 +81,6 @@ def _best(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
 
 
-_FOUND = "query_id long, vec_id long, cell int, score double"
-
-
 def _compare(entries: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each query's best `count` among the entries whose cells are set in its bitmap `visited`."""
     if entries.empty or queries.empty:
@@ -104,12 +106,12 @@ def _calibrated_depth(entries: DataFrame, sampled: DataFrame, index: MultiIndex,
     depths = [1]
     for query_id, query in zip(queries["vec_id"], queries["vector"]):
         depths += (1 + np.argsort(list(index.traverse(query)))[cells.get(query_id, [])]).tolist()
-    return int(np.quantile(depths, search.recall, method="higher"))
+    depth = int(np.quantile(depths, search.recall, method="higher"))
+    logger.info("Visiting %d of %d cells gives recall %.3f", depth, index.side**2, np.less_equal(depths, depth).mean())
+    return depth
 
 
-def _search_shards(
-    entries: DataFrame, queries: DataFrame, index: MultiIndex, depth: int, search: Search
-) -> DataFrame:
+def _search_shards(entries: DataFrame, queries: DataFrame, index: MultiIndex, depth: int, search: Search) -> DataFrame:
     """Each query's best entries in every shard that its walk touches."""
     sizes = np.zeros(index.side**2, np.int64)
     for cell, size in entries.groupBy("cell").count().collect():
@@ -125,6 +127,7 @@ def _search_shards(
             yield batch.assign(shard=place // shard_rows)
 
     def walk(query: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The visited cells as a bitmap, and the shards that any of them reaches into."""
         visited, n_entries = np.zeros(len(sizes), bool), 0
         for number, cell in enumerate(index.traverse(query)):
             if number >= depth and n_entries > search.neighbours:
