@@ -1,6 +1,7 @@
 """Multiway number partitioning by largest differencing (Karmarkar and Karp 1982)."""
 
 import heapq
+import math
 from collections.abc import Sequence
 from operator import itemgetter
 
@@ -41,12 +42,12 @@ def _merge(first: list[Window], second: list[Window], count: int) -> list[Window
 def fill_windows(sizes: Sequence[int], capacity: int, most_windows: int) -> list[list[int]] | None:
     """The items of each window, or None if they need more than `most_windows`.
 
-    The count starts at what the total needs and rises, in doubling steps, whenever a window exceeds the capacity.
+    The count starts at what the total needs and rises whenever a window exceeds the capacity, by that excess.
     """
-    count, step = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes)), 1
+    count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
     while count <= most_windows:
         windows = balance(sizes, count)
         if all(load <= capacity for load, _ in windows):
             return [items for _, items in windows]
-        count, step = max(count + 1, min(count + step, most_windows)), 2 * step
+        count = math.ceil(count * windows[0][0] / capacity)
     return None

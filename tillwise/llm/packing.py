@@ -102,23 +102,23 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
     """The parts in each window, for items of 1 to `capacity` tokens.
 
     Full items are windows already. The others stay whole if that takes at most the share `max_padding` more windows
-    than their tokens need. If not, the longest are halved, more of them each time, until they fit.
+    than their tokens need. If not, the ends of the longest are cut off, of more each time, until all fit.
     """
     full = [[(item, 0, length)] for item, length in enumerate(lengths) if length == capacity]
     parts = [(item, 0, length) for item, length in enumerate(lengths) if length < capacity]
     allowed = math.floor(math.ceil(sum(lengths) / capacity) * (1 + max_padding)) - len(full)
-    n_halved = math.ceil(len(parts) / 8)
+    n_cut = math.ceil(len(parts) / 4)
     while (windows := fill_windows([end - start for _, start, end in parts], capacity, allowed)) is None:
         parts.sort(key=lambda part: part[1] - part[2])
-        parts[:n_halved] = [half for place, part in enumerate(parts[:n_halved]) for half in _halves(part, place)]
-        n_halved *= 2
+        parts[:n_cut] = [side for place, part in enumerate(parts[:n_cut]) for side in _cut_off_end(part, place)]
+        n_cut *= 2
     return full + [[parts[number] for number in sorted(window, key=parts.__getitem__)] for window in windows]
 
 
-def _halves(part: Part, place: int) -> list[Part]:
-    """Cuts fall at multiples of the golden ratio, because differencing needs a wide choice of lengths."""
+def _cut_off_end(part: Part, place: int) -> list[Part]:
+    """Differencing evens out windows with short items of many lengths: multiples of the golden ratio, cubed."""
     item, start, end = part
-    cut = start + math.ceil((end - start - 1) * ((place + 1) * 0.6180339887 % 1))
+    cut = end - math.ceil((end - start - 1) * ((place + 1) * 0.6180339887 % 1) ** 3)
     return [(item, low, high) for low, high in pairwise((start, cut, end)) if low < high]
 
 
