@@ -6,17 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes a list of texts and returns one sequence of values per result column.
 TextBatchFunction = Callable[[list[str]], Sequence[Sequence]]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over one slice at a time, unless the session has chosen a size.
+
+    By default it hands over 64 MB of text, which each task holds twice, outside the heap that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def even_slices(sizes: Sequence[int], limit: int) -> list[slice]:
     """Consecutive runs of items that together exceed `limit` by less than the last of them."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -33,6 +43,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]
 
 def text_results(text: str, compute: TextBatchFunction, schema: str) -> Column:
     """A struct of `schema`, computed from the column `text`. Bytes that are not valid UTF-8 are read as U+FFFD."""
+    prefer_small_batches(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import text_slices
+from tillwise.llm.batches import prefer_small_batches, text_slices
 from tillwise.llm.byte_pairs import TextEncoder
 from tillwise.llm.differencing import fill_windows
 from tillwise.llm.expressions import text_of
@@ -51,6 +51,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A window must hold at least one token")
+    prefer_small_batches(docs.sparkSession)
     encoder = TextEncoder(tokenizer_file)
     narrow = np.min_scalar_type(max(encoder.highest_id, end_id))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of("text")).alias("text"))
