@@ -8,7 +8,7 @@ language, or those of the whole corpus. The sketches are randomised: in groups l
 right at a limit may fall on either side in different runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,8 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 _SPACE = r"\x20\x09-\x0D"
 # The tasks' sketches of one group are first merged in this many places, so a huge source does not meet in one.
 _MERGE_FAN = 64
+# A window is sorted as one long: its place in these low bits, and its hash in the others.
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -163,19 +165,29 @@ def text_counts(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side. A hash leads, only to make comparing cheap."""
+    """Three-word windows are first compared by a hash, and only those with a twin there by their words."""
 
-    def window(_: Column, place: Column) -> Column:
-        three = [words[place + step] for step in range(3)]
-        return F.struct(F.xxhash64(*three).alias("hash"), F.concat_ws(" ", *three).alias("words"), place.alias("place"))
+    def window(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(3)]
 
-    def repeated_places(windows: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            return (this["words"] == F.get(windows, rank - 1)["words"]) | (
-                this["words"] == F.get(windows, rank + 1)["words"]
-            )
+    def spelt_out(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("place"))
 
-        return F.filter(windows, has_twin)["place"]
-
-    places = let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), repeated_places)
+    starts = F.slice(words, 3, F.size(words))
+    hashes = F.transform(starts, lambda _, place: F.shiftleft(F.xxhash64(*window(place)), _PLACE_BITS) + place)
+    suspects = _twins(hashes, lambda hashed: F.shiftright(hashed, _PLACE_BITS))
+    places = _twins(F.transform(suspects, spelt_out), lambda suspect: suspect["words"])["place"]
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. The key must lead their sort order."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_a_twin)
