@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, in_order, prose, runs_python, with_clashes
 from tests.support import rows_of
-from tillwise.llm.quality_rules import BASE_COUNTS, Rules, judge, keep_passing, text_counts
+from tillwise.llm.quality_rules import BASE_COUNTS, Rules, assess, keep_passing, text_counts
 from tillwise.sources.local import small_table
 
 
@@ -24,7 +24,7 @@ def test_counts_equal_those_made_by_hand(spark):
     draw = random.Random(2)
     jumbles = ["".join(draw.choices(["a ", "b ", "#", "\n", "\r", "é😀\t"], k=size)) for size in range(120)]
     texts = [*ODD_TEXTS, *jumbles, "x " * 50_000, prose(1, 50_000)]
-    rows = in_order(judge(with_clashes(documents(spark, texts), "group", "n_words", "kept")))
+    rows = in_order(assess(with_clashes(documents(spark, texts), "group", "n_words", "kept")))
     assert [[row[name] for name in BASE_COUNTS] for row in rows] == list(map(counted_by_hand, texts))
     assert not runs_python(documents(spark, texts).repartition(2).select(text_counts(F.col("text"))))
 
@@ -35,7 +35,7 @@ def test_the_base_fails_just_beyond_its_bounds(spark):
 
     twice = f"{numbered(25, 'r')} {numbered(25, 'r')}"
     texts = [numbered(49, "w"), numbered(50, "w"), f"{twice} {numbered(50, 'w')}", f"{twice} {numbered(49, 'w')}"]
-    assert [row["base_failed"] for row in in_order(judge(documents(spark, texts)))] == [True, False, False, True]
+    assert [row["base_failed"] for row in in_order(assess(documents(spark, texts)))] == [True, False, False, True]
 
 
 def test_a_text_is_judged_by_its_peers(spark, as_if_large):
@@ -46,9 +46,9 @@ def test_a_text_is_judged_by_its_peers(spark, as_if_large):
     rows += [(seed, table_like(seed), None, "tables", 0) for seed in range(60, 75)]
     strays = {100: ("en", "news"), 101: (None, "tables"), 102: ("en", None), 103: ("xx", "rare")}
     rows += [(doc_id, table_like(7), *group, 0) for doc_id, group in strays.items()]
-    verdicts = in_order(judge(small_table(spark, rows, DOCUMENTS), Rules(min_peers=10)))
-    assert all(row["kept"] for row in verdicts[:75])
-    assert [(row["kept"], row["peers"], "symbols" in row["broken_rules"]) for row in verdicts[75:]] == [
+    decisions = in_order(assess(small_table(spark, rows, DOCUMENTS), Rules(min_peers=10)))
+    assert all(row["kept"] for row in decisions[:75])
+    assert [(row["kept"], row["peers"], "symbols" in row["broken_rules"]) for row in decisions[75:]] == [
         (False, "source", True),
         (True, "source", False),
         (False, "language", True),
@@ -66,5 +66,5 @@ def test_filtering_tells_rows_apart_whatever_their_ids(spark):
 
 
 def test_tables_without_rows_or_without_words(spark):
-    assert judge(documents(spark, [])).collect() == []
-    assert rows_of(judge(documents(spark, [None, " "])), "base_failed", "kept") == [(True, False)] * 2
+    assert assess(documents(spark, [])).collect() == []
+    assert rows_of(assess(documents(spark, [None, " "])), "base_failed", "kept") == [(True, False)] * 2

@@ -68,32 +68,32 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def judge(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def assess(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per input row: `doc_id`, the `BASE_COUNTS`, `base_failed`, `kept`, `broken_rules` and `peers`.
 
     `base_failed` marks texts that are too short or mostly repetition, whatever their peers. `broken_rules` names the
     signals outside their limits, and `peers` says whose limits those were: source, language or corpus.
 
     A null text is empty and fails the base. A null language or source is a group like any other. A value equal to its
-    limit passes. Repeated rows all count and get the same verdict, an empty table gives no rows, and other columns are
+    limit passes. Repeated rows all count and get the same decision, an empty table gives no rows, and other columns are
     ignored. Texts are read once and only their counts are shuffled.
     """
-    return _verdicts(docs, rules).select("doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules", "peers")
+    return _decisions(docs, rules).select("doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules", "peers")
 
 
 def keep_passing(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows that `judge` keeps, with all their columns. Ids may be null or repeated."""
-    rejected = as_lookup(_verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct())
+    """The rows that `assess` keeps, with all their columns. Ids may be null or repeated."""
+    rejected = as_lookup(_decisions(docs, rules).where(~F.col("kept")).select("row_key").distinct())
     return docs.join(rejected, _row_key(docs) == rejected.row_key, "left_anti")
 
 
 def _row_key(docs: DataFrame) -> Column:
-    """128 bits that are equal for rows with the same id and everything that the verdict depends on."""
+    """128 bits that are equal for rows with the same id and everything that the decision depends on."""
     described = F.struct(docs.doc_id, docs.lang, docs.source, F.xxhash64(docs.text).alias("text"))
     return F.unhex(F.md5(F.to_json(described)))
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
+def _decisions(docs: DataFrame, rules: Rules) -> DataFrame:
     group = F.struct(*[F.col(name).cast("string").alias(name) for name in ("lang", "source")]).alias("group")
     counts = F.inline(F.array(text_counts(text_of("text"))))
     counted = materialize(docs.select("doc_id", _row_key(docs).alias("row_key"), group, counts))
@@ -107,8 +107,8 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
             for signal in rules.signals
         }
     )
-    verdict = {"base_failed": base_failed, "broken_rules": broken, "kept": ~base_failed & (F.size(broken) == 0)}
-    return counted.join(limits, "group").withColumns(verdict)
+    decision = {"base_failed": base_failed, "broken_rules": broken, "kept": ~base_failed & (F.size(broken) == 0)}
+    return counted.join(limits, "group").withColumns(decision)
 
 
 def adaptive_limits(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

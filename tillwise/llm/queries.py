@@ -45,8 +45,8 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document against the limits of its language and source."""
-    return quality_rules.judge(read(spark, data_dir, "documents"))
+    """Assess every document against the limits of its language and source."""
+    return quality_rules.assess(read(spark, data_dir, "documents"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
