@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.support import rows_of
-from tillwise.llm.multi_index import MultiIndex
+from tillwise.llm.multi_index import InvertedLists, MultiIndex
 from tillwise.llm.neighbours import Search, nearest_neighbours
 from tillwise.sources.local import small_table
 
@@ -23,6 +23,26 @@ def test_cells_are_visited_once_each_by_summed_distance():
     assert list(index.traverse(query)) == index.cells_of(centres)[np.argsort(-centres @ query)].tolist()
 
 
+def test_reranking_is_exact_within_the_visited_cells():
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(40, 9))[random.integers(40, size=300)]
+    ids, cells, visits = random.permutation(300), random.integers(12, size=300), random.random((50, 12)) < 0.2
+    lists = InvertedLists(ids, cells, vectors)
+    for query, (best, scores) in enumerate(lists.rerank(ids[:50], vectors[:50], visits, 30)):
+        reached = [entry for entry in range(300) if visits[query, cells[entry]] and entry != query]
+        nearest = sorted((-math.fsum(vectors[entry] * vectors[query]), ids[entry]) for entry in reached)[:30]
+        assert lists.ids[best].tolist() == [vec_id for _, vec_id in nearest]
+        assert scores.tolist() == pytest.approx([-distance for distance, _ in nearest])
+
+
+def test_the_sizes_of_shards_and_blocks_do_not_change_the_result(spark):
+    vectors = np.random.default_rng(2).integers(-2, 3, (300, 6)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    table, is_query = embeddings(spark, enumerate(vectors)), F.col("vec_id") % 5 == 0
+    whole, split = Search(side=4), Search(side=4, shard_rows=40, block_queries=16)
+    assert rows_of(nearest_neighbours(table, is_query, split)) == rows_of(nearest_neighbours(table, is_query, whole))
+
+
 @pytest.mark.parametrize("shape", ["featureless", "clusters of unequal length, a third of them copies"])
 def test_recall_against_brute_force(spark, shape):
     random = np.random.default_rng(3)

@@ -1,7 +1,8 @@
-"""The codebooks of an inverted multi-index (Babenko and Lempitsky 2012), and how a query walks its cells."""
+"""An inverted multi-index (Babenko and Lempitsky 2012): its codebooks, the walk over its cells, and their entries."""
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -27,13 +28,15 @@ class MultiIndex:
         distances = [-codebook @ half for codebook, half in zip(self._codebooks, np.array_split(query, 2))]
         rows, columns = (np.argsort(values, kind="stable").tolist() for values in distances)
         to_row, to_column = (np.sort(values).tolist() for values in distances)
-        frontier = [(to_row[0] + to_column[0], 0, 0)]
+        frontier, side = [(to_row[0] + to_column[0], 0, 0)], self.side
         while frontier:
-            _, row, column = heapq.heappop(frontier)
-            yield rows[row] * self.side + columns[column]
-            if column + 1 < self.side:
-                heapq.heappush(frontier, (to_row[row] + to_column[column + 1], row, column + 1))
-            if column == 0 and row + 1 < self.side:
+            _, row, column = frontier[0]
+            yield rows[row] * side + columns[column]
+            if column + 1 < side:
+                heapq.heapreplace(frontier, (to_row[row] + to_column[column + 1], row, column + 1))
+            else:
+                heapq.heappop(frontier)
+            if column == 0 and row + 1 < side:
                 heapq.heappush(frontier, (to_row[row + 1] + to_column[0], row + 1, 0))
 
 
@@ -52,13 +55,33 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def rerank(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and inner products of the `count` nearest vectors, ties to the smaller id.
+class InvertedLists:
+    """The entries that one task holds, stored cell by cell."""
 
-    Unlike a matrix product, einsum gives equal vectors exactly equal scores wherever they stand.
-    """
-    scores = np.einsum("vd,d->v", vectors, query)
-    least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-    close = np.flatnonzero(scores >= least)
-    best = close[np.lexsort((ids[close], -scores[close]))[:count]]
-    return best, scores[best]
+    def __init__(self, ids: np.ndarray, cells: np.ndarray, vectors: np.ndarray) -> None:
+        order = np.argsort(cells, kind="stable")
+        self.ids, self.cells, self._vectors = ids[order], cells[order], vectors[order]
+        filled, starts = np.unique(self.cells, return_index=True)
+        self._lists = {cell: slice(*ends) for cell, ends in zip(filled, pairwise([*starts, len(ids)]))}
+        # Two ways of summing an inner product with a unit query differ by less than half of this.
+        self._rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
+
+    def rerank(
+        self, query_ids: np.ndarray, queries: np.ndarray, visits: np.ndarray, count: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the places and scores of its `count` nearest other entries in the cells that it `visits`.
+
+        Each cell meets all its visitors in one matrix product. That rounds equal vectors differently, so the leaders
+        are scored once more by einsum, which does not, and ties then go to the smaller id.
+        """
+        rough = np.full((len(self.ids), len(queries)), -np.inf)
+        for cell, entries in self._lists.items():
+            visitors = np.flatnonzero(visits[:, cell])
+            rough[entries, visitors] = self._vectors[entries] @ queries[visitors].T
+        for query_id, query, estimates in zip(query_ids, queries, np.ascontiguousarray(rough.T)):
+            estimates[self.ids == query_id] = -np.inf
+            least = np.partition(estimates, -count)[-count] if len(estimates) > count else -np.inf
+            leaders = np.flatnonzero(estimates > np.nextafter(least - self._rounding * np.linalg.norm(query), -np.inf))
+            scores = np.einsum("vd,d->v", self._vectors[leaders], query)
+            best = np.lexsort((self.ids[leaders], -scores))[:count]
+            yield leaders[best], scores[best]

@@ -11,19 +11,22 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.multi_index import MultiIndex, rerank
+from tillwise.llm.joins import as_lookup
+from tillwise.llm.multi_index import InvertedLists, MultiIndex
 from tillwise.llm.sampling import hash_sample
 from tillwise.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, cell int, score double"
+_QUERIES_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -85,12 +88,17 @@ def _compare(entries: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.Dat
     """Each query's best `count` among the entries whose cells are set in its bitmap `visited`."""
     if entries.empty or queries.empty:
         return pd.DataFrame()
-    ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), np.stack(entries["vector"])
+    # Of equal vectors only those with the smallest ids can be among the best, and one of them may be the query.
+    by_id = entries.sort_values("vec_id")
+    rivals = by_id.groupby(["cell", by_id["vector"].map(np.ndarray.tobytes)], sort=False).head(count + 1)
+    lists = InvertedLists(rivals["vec_id"].to_numpy(), rivals["cell"].to_numpy(), np.stack(rivals["vector"]))
     found = []
-    for query_id, query, visited in zip(queries["vec_id"], queries["vector"], queries["visited"]):
-        reached = np.flatnonzero(np.unpackbits(np.frombuffer(visited, np.uint8))[cells] & (ids != query_id))
-        best, scores = rerank(query, ids[reached], vectors.take(reached, axis=0), count)
-        found.append((np.full(len(best), query_id), ids[reached[best]], cells[reached[best]], scores))
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        asked = queries.iloc[start : start + _QUERIES_AT_ONCE]
+        bitmaps = np.frombuffer(b"".join(asked["visited"]), np.uint8).reshape(len(asked), -1)
+        ids, visits = asked["vec_id"].to_numpy(), np.unpackbits(bitmaps, axis=1).view(bool)
+        for query_id, (best, scores) in zip(ids, lists.rerank(ids, np.stack(asked["vector"]), visits, count)):
+            found.append((np.full(len(best), query_id), lists.ids[best], lists.cells[best], scores))
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "cell", "score"), map(np.concatenate, zip(*found)))))
 
 
@@ -117,7 +125,6 @@ def _search_shards(entries: DataFrame, queries: DataFrame, index: MultiIndex, de
     for cell, size in entries.groupBy("cell").count().collect():
         sizes[cell] = size
     starts = np.cumsum(sizes) - sizes
-    n_blocks = math.ceil(queries.count() / search.block_queries)
     n_shards = math.ceil(sizes.sum() / search.shard_rows)
     shard_rows = math.ceil(sizes.sum() / n_shards)
 
@@ -128,12 +135,12 @@ def _search_shards(entries: DataFrame, queries: DataFrame, index: MultiIndex, de
 
     def walk(query: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The visited cells as a bitmap, and the shards that any of them reaches into."""
-        visited, n_entries = np.zeros(len(sizes), bool), 0
-        for number, cell in enumerate(index.traverse(query)):
-            if number >= depth and n_entries > search.neighbours:
-                break
+        cells, visited = index.traverse(query), np.zeros(len(sizes), bool)
+        visited[np.fromiter(islice(cells, depth), np.intp)] = True
+        n_entries = sizes[visited].sum()
+        while n_entries <= search.neighbours and (cell := next(cells, None)) is not None:
             visited[cell] = True
-            n_entries += sizes.item(cell)
+            n_entries += sizes[cell]
         filled = visited & (sizes > 0)
         opened = np.bincount(starts[filled] // shard_rows, minlength=n_shards + 1)
         closed = np.bincount((starts + sizes - 1)[filled] // shard_rows + 1, minlength=n_shards + 1)
@@ -147,8 +154,17 @@ def _search_shards(entries: DataFrame, queries: DataFrame, index: MultiIndex, de
     hashed = entries.withColumn("hash", F.xxhash64("vec_id"))
     filed = hashed.mapInPandas(file_entries, "vec_id long, vector array<double>, cell int, shard long")
     routed = queries.mapInPandas(route_queries, "vec_id long, vector array<double>, visited binary, shards array<long>")
-    shards = filed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    block = F.pmod(F.hash("vec_id"), F.lit(n_blocks)).alias("block")
-    blocks = routed.select("vec_id", "vector", "visited", F.explode("shards").alias("shard"), block)
+    return _compare_in_blocks(filed, materialize(routed), search)
+
+
+def _compare_in_blocks(filed: DataFrame, routed: DataFrame, search: Search) -> DataFrame:
+    """Deal each shard's visitors into blocks. A shard is sent once per block, and not at all if nobody visits it."""
+    visitors = routed.select("vec_id", "vector", "visited", F.explode("shards").alias("shard"))
+    n_blocks = F.ceil(F.count("*") / search.block_queries).alias("n_blocks")
+    demand = as_lookup(visitors.groupBy("shard").agg(n_blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("vec_id", "shard"), "n_blocks").alias("block")
+    shards = filed.join(demand, "shard").select(*filed.columns, every_block)
+    blocks = visitors.join(demand, "shard").select(*visitors.columns, own_block)
     paired = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
     return paired.applyInPandas(lambda shard, asked: _compare(shard, asked, search.neighbours), _FOUND)
