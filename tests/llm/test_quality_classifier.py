@@ -31,6 +31,18 @@ def test_unseen_texts_are_classified_right(spark, network):
     assert np.mean([row["predicted"] == row["doc_id"] % 2 for row in scored]) >= 0.98
 
 
+def test_a_few_examples_teach_that_repeating_any_word_is_bad(spark):
+    def texts(seeds):
+        # Every tenth text is corrupted on purpose, made up for the test.
+        stuttered = {seed: " ".join(np.repeat(prose(seed, 8).split(), 20)) for seed in seeds[::10]}
+        return documents(spark, [stuttered.get(seed, prose(seed, 1 + seed * 7 % 160)) for seed in seeds])
+
+    labels = labels_of(spark, [(seed, int(seed % 10 > 0)) for seed in range(60)])
+    network = fit(texts(range(60)), labels, training=Training(steps=200))
+    scored = in_order(with_scores(texts(range(1000, 1300)), network))
+    assert [row["doc_id"] for row in scored if not row["predicted"]] == list(range(0, 300, 10))
+
+
 def test_the_end_of_a_very_long_text_counts(spark, network):
     good = prose(1, 50_000)
     clean, spoilt = in_order(with_scores(documents(spark, [good * 5, good + good.upper() * 4]), network))

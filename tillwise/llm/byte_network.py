@@ -1,8 +1,11 @@
 """A convolutional network over the bytes of a text.
 
-The text is covered by overlapping chunks. Each filter slides over a chunk's one-hot bytes and keeps its strongest
-response. The mean and the maximum of these over all chunks go through one hidden layer to a probability, so both
-faults that pervade a text and faults in one passage can show.
+The text is covered by overlapping chunks. Each filter slides over a chunk's one-hot bytes, and its responses are
+max-pooled over short stretches. Three summaries of these maxima go through one hidden layer to a probability:
+
+- their mean, which says how densely the filter's pattern occurs;
+- how often one equals the one before, as it does where a text repeats itself, whatever the repeated word;
+- the highest, so that a fault in a single passage can show.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +17,9 @@ from tillwise.llm.learning import Weights, logistic
 
 CHUNK_BYTES = 256
 _STRIDE = 224
+_STRETCH_BYTES = 16
+_STRETCHES = CHUNK_BYTES // _STRETCH_BYTES
+_SUMMARIES = 3
 # UTF-8 never uses this byte, so it can mark the ends of a text and pad a short one.
 _EDGE = b"\xff"
 # The responses of this many chunks fit in a processor's cache.
@@ -33,7 +39,7 @@ class ByteNetwork:
     def __init__(self, random: np.random.Generator, prior: float, filters: int, width: int, hidden: int) -> None:
         weights = {
             "filters": random.normal(0, 0.4, (width, 256, filters)),
-            "hidden": random.normal(0, (2 * filters) ** -0.5, (2 * filters, hidden)),
+            "hidden": random.normal(0, (_SUMMARIES * filters) ** -0.5, (_SUMMARIES * filters, hidden)),
             "hidden_bias": np.zeros(hidden),
             "output": np.zeros(hidden),
             "output_bias": np.log([prior / (1 - prior)]),
@@ -41,57 +47,76 @@ class ByteNetwork:
         self.weights: Weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def centre(self, chunks: np.ndarray) -> None:
-        """Shift each filter so that its peak averages 0 over these chunks, which keeps the hidden layer responsive."""
-        self.weights["filters"][0] -= self._peaks(chunks).mean(axis=0)
+        """Shift each filter so that its maxima average 0 in these chunks, which keeps the hidden layer responsive."""
+        levels, _, _ = self._pooled(chunks)
+        self.weights["filters"][0] -= levels.mean(axis=0)
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """One probability for each text, given as its chunks."""
-        return self._combine(self._peaks(np.vstack(texts)), np.array([len(chunks) for chunks in texts]))[-1]
+        return self._combine(self._pooled(np.vstack(texts)), np.array([len(chunks) for chunks in texts]))[-1]
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy. A filter learns only where it responded most in each chunk."""
+        """The gradients of the mean cross-entropy. Equal responses share the gradient of their maximum."""
         chunks, counts = np.vstack(texts), np.array([len(chunks) for chunks in texts])
-        peaks = [(responses.max(axis=0), responses.argmax(axis=0)) for responses in self._responses(chunks)]
-        pooled, places = (np.vstack(parts) for parts in zip(*peaks))
-        summary, hidden, probabilities = self._combine(pooled, counts)
+        strongest = [(each.max(axis=1), each.argmax(axis=1)) for each in map(self._responses, _in_turn(chunks))]
+        maxima, places = (np.hstack(parts) for parts in zip(*strongest))
+        summary, hidden, probabilities = self._combine(_per_chunk(maxima, chunks), counts)
 
         of_output = (probabilities - labels) / len(texts)
         of_hidden = np.outer(of_output, self.weights["output"]) * (1 - hidden**2)
-        of_mean, of_max = np.hsplit(of_hidden @ self.weights["hidden"].T, 2)
+        of_level, _, of_highest = np.hsplit(of_hidden @ self.weights["hidden"].T, _SUMMARIES)
         owner = np.repeat(np.arange(len(texts)), counts)
-        is_max = pooled == np.hsplit(summary, 2)[1][owner]
-        n_tied = np.add.reduceat(is_max, np.cumsum(counts) - counts, dtype=np.int64)
-        of_pooled = (of_mean / counts[:, None])[owner] + is_max * (of_max / n_tied)[owner]
-
-        width, n_bytes, n_filters = self.weights["filters"].shape
-        cells = [np.take_along_axis(chunks, places + tap, 1) + n_bytes * np.arange(n_filters) for tap in range(width)]
-        of_filters = np.array([np.bincount(at.ravel(), of_pooled.ravel(), n_bytes * n_filters) for at in cells])
+        is_highest = maxima == np.hsplit(summary, _SUMMARIES)[-1][owner]
+        n_tied = np.add.reduceat(is_highest.sum(axis=0), np.cumsum(counts) - counts)
+        of_maxima = (of_level / (_STRETCHES * counts[:, None]))[owner] + is_highest * (of_highest / n_tied)[owner]
         return {
-            "filters": of_filters.reshape(width, n_filters, n_bytes).transpose(0, 2, 1),
+            "filters": self._filter_gradients(chunks, places, of_maxima),
             "hidden": summary.T @ of_hidden,
             "hidden_bias": of_hidden.sum(axis=0),
             "output": of_output @ hidden,
             "output_bias": of_output.sum(keepdims=True),
         }
 
-    def _peaks(self, chunks: np.ndarray) -> np.ndarray:
-        return np.vstack([responses.max(axis=0) for responses in self._responses(chunks)])
-
-    def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
-        """Arrays of place, chunk and filter. Multiplying by a one-hot byte is looking up a row."""
-        filters = self.weights["filters"]
-        n_places = CHUNK_BYTES - len(filters) + 1
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            columns = chunks[start : start + _CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
-            responses = filters[0].take(columns[:n_places], axis=0)
-            for tap in range(1, len(filters)):
-                responses += filters[tap].take(columns[tap : tap + n_places], axis=0)
-            yield responses
+    def _filter_gradients(self, chunks: np.ndarray, places: np.ndarray, of_maxima: np.ndarray) -> np.ndarray:
+        """A filter learns only from the bytes under it at the place where it responded most in each stretch."""
+        width, n_bytes, n_filters = self.weights["filters"].shape
+        in_chunk = self._starts()[places + _STRETCH_BYTES * np.arange(_STRETCHES)[:, None, None]]
+        starts = in_chunk + CHUNK_BYTES * np.arange(len(chunks))[:, None]
+        cells = (chunks.take(starts + tap) + n_bytes * np.arange(n_filters) for tap in range(width))
+        summed = np.array([np.bincount(at.ravel(), of_maxima.ravel(), n_bytes * n_filters) for at in cells])
+        return summed.reshape(width, n_filters, n_bytes).transpose(0, 2, 1)
+
+    def _starts(self) -> np.ndarray:
+        """Where the filters are laid on a chunk. The last place is repeated to fill the last stretch."""
+        return np.minimum(np.arange(CHUNK_BYTES), CHUNK_BYTES - len(self.weights["filters"]))
+
+    def _responses(self, chunks: np.ndarray) -> np.ndarray:
+        """An array of stretch, place, chunk and filter. Multiplying by a one-hot byte is looking up a row."""
+        filters, starts = self.weights["filters"], self._starts().reshape(_STRETCHES, _STRETCH_BYTES)
+        columns = chunks.T.astype(np.intp, order="C")
+        responses = filters[0].take(columns[starts], axis=0)
+        for tap in range(1, len(filters)):
+            responses += filters[tap].take(columns[starts + tap], axis=0)
+        return responses
+
+    def _pooled(self, chunks: np.ndarray) -> np.ndarray:
+        return np.hstack([_per_chunk(self._responses(some).max(axis=1), some) for some in _in_turn(chunks)])
 
     def _combine(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         starts = np.cumsum(counts) - counts
-        means = np.add.reduceat(pooled, starts, dtype=np.float64) / counts[:, None]
-        summary = np.hstack([means, np.maximum.reduceat(pooled, starts)])
+        means = np.add.reduceat(pooled[:-1], starts, axis=1, dtype=np.float64) / counts[:, None]
+        summary = np.hstack([*means, np.maximum.reduceat(pooled[-1], starts)])
         # Unlike a matrix product, einsum rounds alike wherever a text stands in its batch.
         hidden = np.tanh(np.einsum("ti,ih->th", summary, self.weights["hidden"]) + self.weights["hidden_bias"])
         return summary, hidden, logistic((hidden * self.weights["output"]).sum(axis=1) + self.weights["output_bias"])
+
+
+def _in_turn(chunks: np.ndarray) -> Iterator[np.ndarray]:
+    return (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
+
+
+def _per_chunk(maxima: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """The three summaries for each chunk and filter. The padding of a short text is no repetition."""
+    is_text = chunks[:, _STRETCH_BYTES::_STRETCH_BYTES].T != ord(_EDGE)
+    repeats = (maxima[1:] == maxima[:-1]) & is_text[:, :, None]
+    return np.array([maxima.mean(axis=0), repeats.mean(axis=0, dtype=maxima.dtype), maxima.max(axis=0)])

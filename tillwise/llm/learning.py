@@ -11,12 +11,14 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def minimise(weights: Weights, next_gradients: Callable[[], Weights], steps: int, rate: float) -> None:
-    """Update `weights` in place. The rate falls to 0 over the second half of the steps."""
+def minimise(weights: Weights, next_gradients: Callable[[], Weights], steps: int, rate: float, l2: float = 0) -> None:
+    """Update `weights` in place, penalising the matrices by `l2`. The rate falls to 0 over the second half."""
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         size = rate * min(1, 2 * (steps + 1 - step) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in next_gradients().items():
+            if gradient.ndim > 1:
+                gradient = gradient + l2 * weights[name]
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient * gradient - squares[name])
             weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-6)

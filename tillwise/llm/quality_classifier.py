@@ -24,6 +24,7 @@ class Training:
     steps: int = 500
     batch_documents: int = 32
     rate: float = 0.02
+    l2: float = 0.001
     filters: int = 32
     width: int = 5
     hidden: int = 16
@@ -46,16 +47,20 @@ def fit(
     random = np.random.default_rng(training.seed)
     prior = (targets.sum() + 1) / (len(targets) + 2)
     network = ByteNetwork(random, prior, training.filters, training.width, training.hidden)
+    good = np.flatnonzero(targets == targets.max(initial=0))
+
+    def excerpt(number: int) -> np.ndarray:
+        """Ever different chunks, so that no text is learnt by heart. A good passage added to them changes no label."""
+        own = random.permutation(texts[number])[: 2 + random.geometric(0.25)]
+        return np.vstack([own, random.permutation(texts[random.choice(good)])[: random.integers(2)]])
 
     def next_gradients() -> Weights:
         drawn = random.integers(len(texts), size=training.batch_documents)
-        # Showing a text with ever different chunks keeps the network from learning it by heart.
-        shown = [random.permutation(texts[number])[: 2 + random.geometric(0.25)] for number in drawn]
-        return network.gradients(shown, targets[drawn])
+        return network.gradients([excerpt(number) for number in drawn], targets[drawn])
 
     if len(set(targets)) > 1:
         network.centre(np.array([chunks[0] for chunks in texts]))
-        minimise(network.weights, next_gradients, training.steps, training.rate)
+        minimise(network.weights, next_gradients, training.steps, training.rate, training.l2)
     return network
 
 
