@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,12 +15,13 @@ from tillwise.concurrency import run_each
 from tillwise.models.evaluation import ranking_metrics
 from tillwise.models.features import CHURN_FEATURES, INTERNAL_FEATURES, LABEL, RECENCY_FEATURES
 from tillwise.models.layout import training_layout
+from tillwise.models.learning_curve import roc_auc_by_tree
 from tillwise.models.split import SEED, TEST, TRAIN
 from tillwise.operators.context import TRAILING_COLUMNS
 from tillwise.operators.segments import risk_label
 from tillwise.sources.local import small_table
 from tillwise.sources.schemas import require_columns
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, shared_folder
 
 RISK_THRESHOLD = 0.5
 # MLlib's trees take no nulls. A gap becomes a value below any real interval, which a split can set apart.
@@ -104,7 +106,7 @@ def train(
     """Fit on the weighted train rows of a `stratified_split`, stopping on those set aside. Test rows are never read.
 
     MLlib can neither wait out flat rounds nor continue a fit. Its first trees do not depend on how many follow, though,
-    so the fit is repeated with twice the trees until the stopping round is among them, and is then cut there.
+    so a short fit that lacks the stopping round is followed by a longer one, which is then cut at that round.
     """
     rows = with_vector(split.where(F.col("data_split") == TRAIN), features)
     fitting = rows.where(~F.col("is_validation")).select("household_key", "_inputs", LABEL, "fit_weight")
@@ -123,10 +125,13 @@ def train(
         minInfoGain=_ROUNDING_NOISE,
         seed=boosting.seed,
     )
-    n_grown, n_wanted = 0, min(1 + boosting.patience, boosting.max_trees)
+    # Every one of MLlib's thousands of tasks carries the plan behind its rows, and a checkpoint has none.
+    shared_folder(split.sparkSession)
+    laid_out = training_layout(fitting, n_rows).checkpoint()
+    n_grown, n_wanted, quality = 0, min(1 + boosting.patience, boosting.max_trees), []
     while n_grown < n_wanted:
-        n_grown = min(max(2 * n_grown, n_wanted + boosting.patience // 2), boosting.max_trees)
-        trees = classifier.setMaxIter(n_grown).fit(training_layout(fitting, n_rows))
+        n_grown = trees_to_grow(quality, boosting)
+        trees = classifier.setMaxIter(n_grown).fit(laid_out)
         quality = staged_roc_auc(trees, rows.where("is_validation"))
         n_wanted = min(stopping_round(quality, boosting.patience), boosting.max_trees)
     kept = _first_trees(trees, n_wanted)
@@ -134,6 +139,21 @@ def train(
     return ChurnModel(kept, tuple(features), f"churn_gbt_{digest[:12]}")
 
 
+def trees_to_grow(quality: Sequence[float], boosting: Boosting) -> int:
+    """The length of the next fit, given the `quality` after each tree of one that was too short, if there was any.
+
+    Every fit starts over. The first is short, and is doubled once if its gains have become rare, as the stop is then
+    likely to be near. Otherwise all trees are grown. This decides the cost of training and never its result.
+    """
+    first = 1 + boosting.patience + boosting.patience // 2
+    if not quality:
+        return min(first, boosting.max_trees)
+    records = list(accumulate(quality, max))
+    recent_gains = len(set(records[-1 - boosting.patience :])) - 1
+    is_fading = len(quality) <= first and 3 * recent_gains <= boosting.patience
+    return min(2 * first, boosting.max_trees) if is_fading else boosting.max_trees
+
+
 def stopping_round(quality: Sequence[float], patience: int) -> int:
     """The round, counted from 1, that is `patience` after the last gain so far. It may lie beyond those measured."""
     best = 0
@@ -149,16 +169,11 @@ def staged_roc_auc(trees: GBTClassificationModel, rows: DataFrame) -> list[float
         [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
         for tree, weight in zip(_described_trees(trees), trees.treeWeights, strict=True)
     ]
-    values = F.from_json(F.lit(str(leaf_values)), "array<array<double>>")
-    reached = trees.transform(rows, {trees.leafCol: "_leaves"})
-
-    def add_tree(margins: Column, leaf: Column) -> Column:
-        so_far = F.coalesce(F.try_element_at(margins, F.lit(-1)), F.lit(0.0))
-        return F.concat(margins, F.array(so_far + values[F.size(margins)][leaf.cast("int")]))
-
-    margins = F.aggregate(vector_to_array("_leaves"), F.array().cast("array<double>"), add_tree)
-    measured = ranking_metrics(reached.select(LABEL, F.posexplode(margins).alias("tree", "score")), by=["tree"])
-    return [quality for _, quality in sorted(measured.select("tree", "roc_auc").dropna().collect())]
+    n_rows = rows.count()
+    spread = training_layout(rows.select("household_key", "_inputs", LABEL), n_rows)
+    leaves = vector_to_array("_leaves", "float32").alias("leaves")
+    reached = trees.transform(spread, {trees.leafCol: "_leaves"}).select(LABEL, leaves)
+    return roc_auc_by_tree(reached, leaf_values, n_rows)
 
 
 def _described_trees(trees: GBTClassificationModel) -> list[str]:
