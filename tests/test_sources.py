@@ -183,3 +183,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(cluster)
+
+
+def test_compressed_csv_reads_back_unchanged(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "two\nlines"), (2, ""), (3, None), (4, 'a "b", c')], "key long, text string")
+    write_csv(rows, str(tmp_path / "packed"), compression="lz4")
+    assert {file.suffix for file in (tmp_path / "packed").glob("part-*")} == {".lz4"}
+    assert sorted(read_csv(spark, str(tmp_path / "packed"), rows.schema, multi_line=True).collect()) == rows.collect()
