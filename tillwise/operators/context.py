@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.bitmaps import BLOCK_SIZE, bit_of, block_of, holds
 from tillwise.functions.exact import rounded_mean
 from tillwise.operators.households import card_lines
 from tillwise.operators.weather import FLAGS
@@ -43,8 +44,17 @@ def trailing_context(lines: DataFrame, context: DataFrame, days: int = 90) -> Da
 
     Only days with a purchase count, so the weather counts also reflect how often the household shops.
     """
-    visits = card_lines(lines).select("household_key", "day").distinct()
-    dated = visits.withColumn("age", F.max("day").over(Window.partitionBy("household_key")) - F.col("day"))
+    blocks = card_lines(lines).groupBy("household_key", block_of("day").alias("block")).agg(
+        F.bit_or(bit_of("day")).alias("days"), F.max("day").alias("last_day")
+    )
+    blocks = blocks.withColumn("last_day", F.max("last_day").over(Window.partitionBy("household_key")))
+    # Only the bitmaps of the last days are spelled out. The lines without a day leave one row, which keeps their buyer.
+    is_undated, place = F.col("block").isNull(), F.col("place")
+    late = blocks.where(is_undated | (F.col("block") >= block_of(F.col("last_day").cast("long") - days)))
+    places = late.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+    visits = places.where(F.when(is_undated, place == 0).otherwise(holds("days", place)))
+    day = F.col("block") * BLOCK_SIZE + place
+    dated = visits.select("household_key", day.alias("day"), (F.col("last_day") - day).alias("age"))
     recent = dated.where(F.col("age").isNull() | (F.col("age") <= days)).join(F.broadcast(context), "day", "left")
     on_last_day = [
         F.coalesce(F.max(F.when(F.col("age") == 0, F.col(index))).cast("double"), F.lit(0.0)).alias(name)
