@@ -181,6 +181,12 @@ def test_contributions_add_up_to_every_buyers_score(sample, bundle, warehouse):
     assert leading == [(name, len(buyers)) for name in sorted(summary.feature[:4])]
 
 
+def test_buyers_from_one_file_are_explained_by_several_tasks(toy_split, toy_model):
+    values = explain.shap_values(toy_model, toy_split.coalesce(1))
+    tasks = values.select(F.spark_partition_id()).distinct().count()
+    assert tasks == toy_split.sparkSession.sparkContext.defaultParallelism
+
+
 def test_ranking_metrics_and_the_curve_match_their_definitions(spark, as_if_large):
     draw = random.Random(3)
     rows = [(draw.randrange(40) / 40, draw.randrange(2)) for _ in range(300)]

@@ -7,6 +7,7 @@ batch of buyers is a matter of comparisons and table lookups.
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,29 +15,46 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.churn import ChurnModel, model_inputs
+from tillwise.sources.schemas import require_columns
 from tillwise.sources.scratch import new_folder
 
 # For each feature on a path: the range (low, high] that leads on, and the share of training weight that went that way.
 Path = dict[int, tuple[float, float, float]]
 
+# Neighbouring leaves and trees test the same ranges, so a batch keeps the outcome of this many.
+_REMEMBERED_RANGES = 1024
+
 
 def shap_values(model: ChurnModel, features: DataFrame) -> DataFrame:
     """One row per buyer and feature. A buyer's contributions and `base_value` add up to its log-odds of churn."""
     leaves = list(model_leaves(features.sparkSession, model))
     base_value = sum(value * math.prod(share for _, _, share in path.values()) for value, path in leaves)
     # At most 2^depth leaves per tree with 2^depth rows each, whatever the size of the data.
-    tables = [(list(path), *_bounds(path), _credits(value, path)) for value, path in leaves if path]
+    tables = [(_ranges(path), _credits(value, path)) for value, path in leaves if path]
 
     @F.pandas_udf("array<double>")
     def contributions(inputs: pd.Series) -> pd.Series:
         values = np.stack(inputs.to_numpy()).T.copy()
         totals = np.zeros_like(values)
-        for used, lows, highs, credits in tables:
-            in_range = (values[used] > lows[:, None]) & (values[used] <= highs[:, None])
-            totals[used] += credits[:, (1 << np.arange(len(used))) @ in_range]
+
+        @lru_cache(_REMEMBERED_RANGES)
+        def in_range(feature: int, low: float, high: float) -> np.ndarray:
+            return (values[feature] > low) & (values[feature] <= high)
+
+        for ranges, credits in tables:
+            pattern = np.zeros(len(inputs), np.min_scalar_type(credits.shape[1]))
+            for bounds in reversed(ranges):
+                pattern += pattern + in_range(*bounds)
+            columns = pattern.astype(np.intp)
+            for (feature, _, _), credit in zip(ranges, credits):
+                totals[feature] += credit.take(columns)
         return pd.Series(list(totals.T))
 
-    explained = model.with_probability(features).select(
+    # Spark sizes tasks by their input, which here is a few bytes for thousands of lookups.
+    tasks = features.sparkSession.sparkContext.defaultParallelism
+    require_columns("The feature table", features.columns, model.features)
+    spread = features.select("household_key", *model.features).repartition(tasks, "household_key")
+    explained = model.with_probability(spread).select(
         "household_key",
         "churn_prob",
         F.lit(list(model.features)).alias("feature"),
@@ -75,9 +93,9 @@ def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float
             yield 2 * tree_weight * prediction, path
 
 
-def _bounds(path: Path) -> np.ndarray:
-    """The lower and the upper bounds of the path's ranges."""
-    return np.array([(low, high) for low, high, _ in path.values()]).T
+def _ranges(path: Path) -> list[tuple[int, float, float]]:
+    """Each feature on the path, with the lower and the upper bound of its range."""
+    return [(feature, low, high) for feature, (low, high, _) in path.items()]
 
 
 def _credits(value: float, path: Path) -> np.ndarray:
