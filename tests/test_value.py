@@ -2,6 +2,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import assert_same_table, rows_of
 from tillwise.models import value
@@ -67,3 +69,23 @@ def test_few_distinct_buyers_take_only_the_first_names(spark, amounts, expected)
     assigned = rows_of(value.fit_value_model(buyers, starts=2).assign(buyers), "household_key", "clv_segment")
     assert [name for _, name in assigned] == [f"{tier} Value" for tier in expected]
     assert rows_of(value.elbow(buyers, [2, 3], starts=2), "inertia") == [(0.0,), (0.0,)]
+
+
+def test_starts_share_their_passes_and_end_where_separate_fits_do(spark):
+    drawn = np.random.default_rng(0).normal(size=(400, 3)).tolist()
+    table = small_table(spark, [(point,) for point in drawn], "point array<double>")
+    points, context = table.select(array_to_vector("point").alias("features")), spark.sparkContext
+    searches = [KMeans(k=count, seed=count, maxIter=300) for count in (2, 3, 5)]
+    starts = [np.array(search.fit(points, {search.maxIter: 0}).clusterCenters()) for search in searches]
+    separate = [search.fit(points) for search in searches]
+
+    context.setLocalProperty("spark.jobGroup.id", "shared passes")
+    try:
+        settled = value._settle(points, starts)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    n_passes = len(context.statusTracker().getJobIdsForGroup("shared passes"))
+    assert 0 < n_passes <= max(model.summary.numIter for model in separate)
+    for found, model in zip(settled, separate, strict=True):
+        assert found.cost == pytest.approx(model.summary.trainingCost)
+        np.testing.assert_allclose(found.centres, model.clusterCenters())

@@ -1,12 +1,15 @@
 """Customer value segments: k-means clusters of standardised spend, trips and basket value."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ STARTS = 10
 
 # A start ends when no centre moves further than this many standard deviations.
 _SETTLED = 1e-4
+_MAX_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -133,19 +137,65 @@ def _best_clusterings(
     found = {count: [_Clustering(0.0, few)] if len(few) <= count else [] for count in cluster_counts}
     attempts = [(count, SEED + start) for count in cluster_counts if not found[count] for start in range(starts)]
 
-    # MLlib makes one start per fit, so the fits run side by side over one cached copy of the points.
     laid_out = training_layout(buyers.select("household_key", *scaling.features), scaling.n_rows)
     points = laid_out.select(array_to_vector(point).alias("features")).persist()
 
-    def fit(attempt: tuple[int, int]) -> _Clustering:
+    def first_centres(attempt: tuple[int, int]) -> np.ndarray:
         count, seed = attempt
-        model = KMeans(k=count, seed=seed, maxIter=300, tol=_SETTLED).fit(points)
-        return _Clustering(round(model.summary.trainingCost, 9), [centre.tolist() for centre in model.clusterCenters()])
+        return np.array(KMeans(k=count, seed=seed, maxIter=0).fit(points).clusterCenters())
 
     try:
         points.count()
-        for (count, _), clustering in zip(attempts, run_each(buyers.sparkSession, fit, attempts)):
+        settled = _settle(points, run_each(buyers.sparkSession, first_centres, attempts))
+        for (count, _), clustering in zip(attempts, settled):
             found[count].append(clustering)
     finally:
         points.unpersist()
     return [min(found[count]) for count in cluster_counts]
+
+
+def _settle(points: DataFrame, starts: Sequence[np.ndarray]) -> list[_Clustering]:
+    """Move each start's centres to the means of their nearest points until they rest. A centre without points stays.
+
+    MLlib would make a pass per start and step. Here all starts share a step's pass, and each core answers it with one
+    small array, so what comes back does not grow with the number of points.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_feature = batch.column(0).flatten().to_numpy().reshape(len(batch), -1).T
+            yield pa.record_batch({"size": [len(batch)], "block": [by_feature.tobytes()]})
+
+    packed = points.select(vector_to_array("features").alias("point")).mapInArrow(pack, "size long, block binary")
+    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, row.size))
+    blocks = blocks.coalesce(points.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    moving, reached = dict(enumerate(starts)), {}
+    try:
+        for _ in range(_MAX_STEPS):
+            if not moving:
+                break
+            for (start, centres), totals in zip(list(moving.items()), _cluster_totals(blocks, list(moving.values()))):
+                sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+                moving[start] = means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+                reached[start] = _Clustering(round(float(costs.sum()), 9), means.tolist())
+                if ((means - centres) ** 2).sum(axis=1).max() <= _SETTLED**2:
+                    del moving[start]
+    finally:
+        blocks.unpersist()
+    return [reached[start] for start in range(len(starts))]
+
+
+def _cluster_totals(blocks: RDD, starts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For each start, a row per centre: the number of its nearest points, their squared distances and their sum."""
+
+    def totals(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        nearest, least = np.zeros(block.shape[1], np.intp), np.full(block.shape[1], np.inf)
+        for number, centre in enumerate(centres):
+            offsets = block - centre[:, None]
+            distances = np.einsum("ij,ij->j", offsets, offsets)
+            np.maximum(nearest, number * (distances < least), out=nearest)
+            np.minimum(least, distances, out=least)
+        return np.column_stack([np.bincount(nearest, weights, len(centres)) for weights in (None, least, *block)])
+
+    summed = blocks.map(lambda block: np.vstack([totals(block, centres) for centres in starts])).reduce(np.add)
+    return np.split(summed, np.cumsum([len(centres) for centres in starts])[:-1])
