@@ -8,6 +8,7 @@ cluster like any other data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.bitmaps import bit_of, block_of
 from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
 from tillwise.operators.hierarchy import numbered_categories
 from tillwise.sources.scratch import materialize
@@ -90,10 +91,31 @@ def _buyers_of(totals: DataFrame, as_of_day: Column | None) -> DataFrame:
 
 
 def visit_totals(lines: DataFrame) -> DataFrame:
-    """Spend, trips and days per card, null included. Both distinct counts are taken from one row per basket and day."""
-    visits = lines.groupBy("household_key", "basket_id", "day").agg(F.sum(cents("sales_value")).alias("cents"))
-    spend, days = money(F.sum("cents")).alias("lifetime_spend"), F.count_distinct("day").alias("distinct_days")
-    return visits.groupBy("household_key").agg(spend, *_trips_and_days(), days)
+    """Spend, trips and days per card, null included.
+
+    Each line goes once into its basket and once into the bitmap of its day. That one grouping leaves no repeats of
+    either, so the two distinct counts need no copies of the baskets and no further shuffle of them.
+    """
+    for_basket = F.col("_for_basket")
+    sides = lines.withColumn("_for_basket", F.explode(F.lit([True, False]))).select(
+        "household_key",
+        F.when(for_basket, F.col("basket_id")).alias("basket_id"),
+        F.when(for_basket, cents("sales_value")).alias("cents"),
+        F.when(~for_basket, F.col("day")).alias("day"),
+    )
+    parts = sides.groupBy("household_key", "basket_id", block_of("day")).agg(
+        F.sum("cents").alias("cents"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.bit_or(bit_of("day")).alias("days"),
+    )
+    return parts.groupBy("household_key").agg(
+        money(F.sum("cents")).alias("lifetime_spend"),
+        F.count("basket_id").alias("total_trips"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("distinct_days"),
+    )
 
 
 def household_metrics(lines: DataFrame, redemption_counts: DataFrame, as_of_day: Column | None = None) -> DataFrame:
