@@ -34,3 +34,29 @@ def test_the_quality_after_each_tree_counts_every_pair_however_it_is_sliced(spar
     margins = np.cumsum([np.take(tree, places) for tree, places in zip(values, leaves)], axis=0)
     expected = [(np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2 for scores in margins]
     assert roc_auc_by_tree(reached, values, 300, slice_rows) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.fixture
+def grown(monkeypatch):
+    """The length of every fit, on tables that count as large from 100 rows on."""
+    lengths, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: lengths.append(self.getMaxIter()) or fit(self, rows))
+    monkeypatch.setattr(churn, "ROWS_PER_TASK", 100, raising=False)
+    return lengths
+
+
+@pytest.fixture(scope="module")
+def few_buyers(spark):
+    return stratified_split(spark.range(200).selectExpr("id AS household_key", "id AS a", "int(id % 7 < 2) AS churn"))
+
+
+@pytest.mark.parametrize(
+    ("quality", "lengths"), [([0.6, 0.7] + [0.8] * 10, [4, 12]), ([0.6] * 12, [4, 7]), ([], [4, 7])]
+)
+def test_a_large_table_gets_the_same_model_after_a_brief_trial(few_buyers, grown, monkeypatch, quality, lengths):
+    monkeypatch.setattr(churn, "staged_roc_auc", lambda trees, rows: quality[: trees.getNumTrees])
+    boosting = churn.Boosting(max_trees=12, depth=1, patience=4)
+    model = churn.train(few_buyers, ["a"], boosting)
+    assert grown == lengths
+    monkeypatch.setattr(churn, "ROWS_PER_TASK", 1000)
+    assert churn.train(few_buyers, ["a"], boosting).version == model.version

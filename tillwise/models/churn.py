@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import run_each
 from tillwise.models.evaluation import ranking_metrics
 from tillwise.models.features import CHURN_FEATURES, INTERNAL_FEATURES, LABEL, RECENCY_FEATURES
-from tillwise.models.layout import training_layout
+from tillwise.models.layout import ROWS_PER_TASK, training_layout
 from tillwise.models.learning_curve import roc_auc_by_tree
 from tillwise.models.split import SEED, TEST, TRAIN
 from tillwise.operators.context import TRAILING_COLUMNS
@@ -28,6 +28,8 @@ RISK_THRESHOLD = 0.5
 MISSING_VALUE = -1.0
 # A split that gains less than this only sorts rounding errors, among rows that are all alike.
 _ROUNDING_NOISE = 1e-12
+# Many validation rows show even small gains, so a large table seldom stops early if its first few trees gain at all.
+_TRIAL_TREES = 4
 
 BASELINE_SET = "internal_clean"
 FEATURE_SETS = {
@@ -130,7 +132,8 @@ def train(
     laid_out = training_layout(fitting, n_rows).checkpoint()
     n_grown, n_wanted, quality = 0, min(1 + boosting.patience, boosting.max_trees), []
     while n_grown < n_wanted:
-        n_grown = trees_to_grow(quality, boosting)
+        is_trial = not n_grown and n_rows > ROWS_PER_TASK
+        n_grown = min(_TRIAL_TREES, n_wanted) if is_trial else trees_to_grow(quality, boosting)
         trees = classifier.setMaxIter(n_grown).fit(laid_out)
         quality = staged_roc_auc(trees, rows.where("is_validation"))
         n_wanted = min(stopping_round(quality, boosting.patience), boosting.max_trees)
@@ -143,11 +146,12 @@ def trees_to_grow(quality: Sequence[float], boosting: Boosting) -> int:
     """The length of the next fit, given the `quality` after each tree of one that was too short, if there was any.
 
     Every fit starts over. The first is short, and is doubled once if its gains have become rare, as the stop is then
-    likely to be near. Otherwise all trees are grown. This decides the cost of training and never its result.
+    likely to be near. Otherwise all trees are grown, as they are after a still shorter trial that gained. This decides
+    the cost of training and never its result.
     """
     first = 1 + boosting.patience + boosting.patience // 2
-    if not quality:
-        return min(first, boosting.max_trees)
+    if len(quality) < first:
+        return boosting.max_trees if quality and quality[0] < max(quality) < 1 else min(first, boosting.max_trees)
     records = list(accumulate(quality, max))
     recent_gains = len(set(records[-1 - boosting.patience :])) - 1
     is_fading = len(quality) <= first and 3 * recent_gains <= boosting.patience
