@@ -60,3 +60,9 @@ def test_a_large_table_gets_the_same_model_after_a_brief_trial(few_buyers, grown
     assert grown == lengths
     monkeypatch.setattr(churn, "ROWS_PER_TASK", 1000)
     assert churn.train(few_buyers, ["a"], boosting).version == model.version
+
+
+def test_a_feature_that_leaks_the_label_grows_no_tree_beyond_its_stop(few_buyers, grown):
+    leaky = few_buyers.withColumn("a", few_buyers.churn)
+    model = churn.train(leaky, ["a"], churn.Boosting(depth=1, patience=4))
+    assert grown == [4, 5] and model.trees.getNumTrees == 5

@@ -150,8 +150,11 @@ def trees_to_grow(quality: Sequence[float], boosting: Boosting) -> int:
     the cost of training and never its result.
     """
     first = 1 + boosting.patience + boosting.patience // 2
+    if max(quality, default=0) == 1:
+        # Nothing beats a perfect ranking, so the stopping round is known.
+        return min(stopping_round(quality, boosting.patience), boosting.max_trees)
     if len(quality) < first:
-        return boosting.max_trees if quality and quality[0] < max(quality) < 1 else min(first, boosting.max_trees)
+        return boosting.max_trees if quality and quality[0] < max(quality) else min(first, boosting.max_trees)
     records = list(accumulate(quality, max))
     recent_gains = len(set(records[-1 - boosting.patience :])) - 1
     is_fading = len(quality) <= first and 3 * recent_gains <= boosting.patience
