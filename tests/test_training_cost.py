@@ -66,3 +66,11 @@ def test_a_feature_that_leaks_the_label_grows_no_tree_beyond_its_stop(few_buyers
     leaky = few_buyers.withColumn("a", few_buyers.churn)
     model = churn.train(leaky, ["a"], churn.Boosting(depth=1, patience=4))
     assert grown == [4, 5] and model.trees.getNumTrees == 5
+
+
+def test_validation_is_spread_by_rows_times_trees(spark, few_buyers, monkeypatch):
+    trees = churn.train(few_buyers, ["a"], churn.Boosting(max_trees=2, depth=1)).trees
+    monkeypatch.setattr(churn, "_WALKS_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(churn, "roc_auc_by_tree", lambda reached, *others: reached.rdd.getNumPartitions())
+    tasks = churn.staged_roc_auc(trees, churn.with_vector(few_buyers, ["a"]))
+    assert tasks == min(2, spark.sparkContext.defaultParallelism)

@@ -1,6 +1,7 @@
 """The churn model: gradient-boosted trees from MLlib."""
 
 import hashlib
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ MISSING_VALUE = -1.0
 _ROUNDING_NOISE = 1e-12
 # Many validation rows show even small gains, so a large table seldom stops early if its first few trees gain at all.
 _TRIAL_TREES = 4
+# Sending rows through trees is worth a task of its own from this many pairs of row and tree.
+_WALKS_PER_TASK = 400_000
 
 BASELINE_SET = "internal_clean"
 FEATURE_SETS = {
@@ -177,7 +180,9 @@ def staged_roc_auc(trees: GBTClassificationModel, rows: DataFrame) -> list[float
         for tree, weight in zip(_described_trees(trees), trees.treeWeights, strict=True)
     ]
     n_rows = rows.count()
-    spread = training_layout(rows.select("household_key", "_inputs", LABEL), n_rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(math.ceil(n_rows * len(leaf_values) / _WALKS_PER_TASK), cores))
+    spread = rows.select("household_key", "_inputs", LABEL).repartition(tasks, "household_key")
     leaves = vector_to_array("_leaves", "float32").alias("leaves")
     reached = trees.transform(spread, {trees.leafCol: "_leaves"}).select(LABEL, leaves)
     return roc_auc_by_tree(reached, leaf_values, n_rows)
