@@ -74,3 +74,14 @@ def test_validation_is_spread_by_rows_times_trees(spark, few_buyers, monkeypatch
     monkeypatch.setattr(churn, "roc_auc_by_tree", lambda reached, *others: reached.rdd.getNumPartitions())
     tasks = churn.staged_roc_auc(trees, churn.with_vector(few_buyers, ["a"]))
     assert tasks == min(2, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(30_000, 2), (300_000, 8), (1_900_000, 10)])
+def test_the_tasks_of_a_fit_fill_up_before_they_multiply(spark, monkeypatch, n_rows, n_tasks):
+    def interrupt(self, rows):
+        raise InterruptedError(rows.rdd.getNumPartitions())
+
+    columns = "id AS household_key", "id AS a", "0 AS churn", "1D AS fit_weight", "false AS is_validation"
+    monkeypatch.setattr(GBTClassifier, "fit", interrupt)
+    with pytest.raises(InterruptedError, match=f"^{n_tasks}$"):
+        churn.train(spark.range(n_rows).selectExpr(*columns, "'train' AS data_split"), ["a"])

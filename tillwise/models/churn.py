@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import run_each
 from tillwise.models.evaluation import ranking_metrics
 from tillwise.models.features import CHURN_FEATURES, INTERNAL_FEATURES, LABEL, RECENCY_FEATURES
-from tillwise.models.layout import ROWS_PER_TASK, training_layout
+from tillwise.models.layout import ROWS_PER_TASK, boosting_layout
 from tillwise.models.learning_curve import roc_auc_by_tree
 from tillwise.models.split import SEED, TEST, TRAIN
 from tillwise.operators.context import TRAILING_COLUMNS
@@ -132,7 +132,7 @@ def train(
     )
     # Every one of MLlib's thousands of tasks carries the plan behind its rows, and a checkpoint has none.
     shared_folder(split.sparkSession)
-    laid_out = training_layout(fitting, n_rows).checkpoint()
+    laid_out = boosting_layout(fitting, n_rows).checkpoint()
     n_grown, n_wanted, quality = 0, min(1 + boosting.patience, boosting.max_trees), []
     while n_grown < n_wanted:
         is_trial = not n_grown and n_rows > ROWS_PER_TASK

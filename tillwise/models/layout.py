@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 20_000
 # For the same reason the tasks grow, and not their number, once there are this many.
 MAX_TASKS = 8_000
+# Boosting makes four passes per tree, and each task shuffles the same histograms however few rows it has. So from this
+# many tasks on, they are filled up to that many rows before more are added.
+FEW_BOOSTING_TASKS, MAX_BOOSTING_ROWS = 8, 200_000
 
 
 def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -15,5 +18,14 @@ def training_layout(rows: DataFrame, n_rows: int) -> DataFrame:
 
     MLlib seeds its sampling per partition, so this makes a fit independent of the input files and the cluster's size.
     """
-    partitions = max(1, min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS))
-    return rows.repartition(partitions, "household_key").sortWithinPartitions("household_key")
+    return _by_key(rows, math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def boosting_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+    """As `training_layout`, but a large table gets fewer and fuller partitions."""
+    few = min(math.ceil(n_rows / ROWS_PER_TASK), FEW_BOOSTING_TASKS)
+    return _by_key(rows, max(few, math.ceil(n_rows / MAX_BOOSTING_ROWS)))
+
+
+def _by_key(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(max(1, min(tasks, MAX_TASKS)), "household_key").sortWithinPartitions("household_key")
