@@ -193,8 +193,11 @@ class Dataset:
         return materialize(features.household_features(scored, self.events, conditions, self.demographics, codes))
 
     def coded_as(self, codes: DataFrame) -> DataFrame:
-        """`features` with the demographic encoding of a fitted model."""
-        return (self if vars(self).get("encoding") is codes else self.replacing(encoding=codes)).features
+        """`features` with the demographic encoding of a fitted model. Metrics that are already known are reused."""
+        if vars(self).get("encoding") is codes:
+            return self.features
+        known = {"metrics": self.metrics} if "metrics" in vars(self) else {}
+        return self.replacing(encoding=codes, **known).features
 
     @cached_property
     def split(self) -> DataFrame:
