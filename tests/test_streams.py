@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, input_table, line, numbered, rows_of, run_sql
 from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
 from tillwise.jobs.campaign_tables import REDEMPTION_FACT
@@ -81,6 +81,27 @@ def test_household_metrics(deliver, warehouse, awkward_dir):
     assert_same_table(purchases.current_household_metrics(warehouse), run_sql(sql.statement("buyers"), awkward_dir))
 
 
+@pytest.mark.parametrize("seen", ["baskets", "days"])
+def test_household_metrics_survive_a_stop_after_the_totals(deliver, warehouse, awkward_dir, seen):
+    table = f"{purchases.HOUSEHOLD_METRICS}_{seen}"
+    deliver("fact_transactions", lambda lines: purchases.start_household_metrics(lines, warehouse), table)
+    assert_same_table(purchases.current_household_metrics(warehouse), run_sql(sql.statement("buyers"), awkward_dir))
+
+
+def test_late_lines_count_no_trip_or_day_twice_without_state_per_basket(spark, warehouse, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    deliveries = [(1, 10, 5), (1, 90, 6)], [(1, 10, None), (2, 10, None)], [(1, 90, 5), (1, 3, 4), (2, 10, 5)]
+    for number, visits in enumerate(deliveries):
+        lines = input_table("fact_transactions", numbered(line(*visit, "1.00") for visit in visits))
+        pq.write_table(lines, arrivals / f"{number}.parquet")
+    query = purchases.start_household_metrics(read_arrivals(spark, str(arrivals), "fact_transactions", 1), warehouse)
+    query.awaitTermination()
+    columns = "household_key", "lifetime_spend", "total_trips", "distinct_days"
+    assert rows_of(purchases.current_household_metrics(warehouse), *columns) == [(1, 5, 3, 3), (2, 2, 1, 1)]
+    assert query.lastProgress.stateOperators == []
+
+
 @pytest.mark.parametrize("table", [purchases.EVENT_TOTALS, purchases.CAMPAIGN_LIFT])
 def test_campaign_lift(deliver, data, warehouse, awkward_dir, table):
     deliver("fact_transactions", lambda lines: purchases.start_campaign_lift(lines, data.events, warehouse), table)

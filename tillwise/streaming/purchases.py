@@ -15,10 +15,11 @@ from tillwise.operators import households, lift, trends
 from tillwise.operators.merge import matching, stack
 from tillwise.sources.scratch import materialize, materialized
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import accumulate, add_up, first_sightings, start
+from tillwise.streaming.runner import accumulate, add_up, append_once, first_sightings, new_members, start
 
 WEEKLY_SPEND, HOUSEHOLD_METRICS, CAMPAIGN_LIFT = "live_weekly_spend", "live_household_metrics", "live_campaign_lift"
 HOUSEHOLD_TOTALS, EVENT_TOTALS = f"{HOUSEHOLD_METRICS}_totals", f"{CAMPAIGN_LIFT}_totals"
+SEEN_BASKETS, SEEN_DAYS = f"{HOUSEHOLD_METRICS}_baskets", f"{HOUSEHOLD_METRICS}_days"
 _WEEK_TOTALS, _CAMPAIGN_TOTALS = f"{WEEKLY_SPEND}_totals", f"{CAMPAIGN_LIFT}_sums"
 
 
@@ -52,22 +53,26 @@ def start_weekly_spend(
 
 def start_household_metrics(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each buyer's totals current, for `current_household_metrics` to read."""
-    carded, day = households.card_lines(lines), F.col("day")
-    amounts = lines.select("household_key", day, cents("sales_value").alias("cents"))
-    increments = stack(
-        [
-            # Lines without a card keep a row of totals too, since they can hold the latest day.
-            amounts.withColumns({"first_day": day, "last_day": day}).drop("day"),
-            _distinct_count(carded, "household_key", "basket_id", "total_trips"),
-            _distinct_count(carded, "household_key", "day", "distinct_days"),
-        ]
-    )
     combiners = {"cents": add_up, "total_trips": add_up, "distinct_days": add_up, "first_day": F.min, "last_day": F.max}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        accumulate(warehouse, HOUSEHOLD_TOTALS, batch, ["household_key"], combiners, batch_id)
-
-    return start(increments, HOUSEHOLD_METRICS, publish, warehouse, every)
+        carded, day = households.card_lines(batch), F.col("day")
+        # Lines without a card keep a row of totals too, since they can hold the latest day.
+        amounts = batch.select(
+            "household_key", cents("sales_value").alias("cents"), day.alias("first_day"), day.alias("last_day")
+        )
+        with (
+            materialized(new_members(warehouse, SEEN_BASKETS, carded, "household_key", "basket_id")) as baskets,
+            materialized(new_members(warehouse, SEEN_DAYS, carded, "household_key", "day")) as days,
+        ):
+            counted = {"total_trips": baskets, "distinct_days": days}
+            counts = [rows.select("household_key", F.lit(1).alias(name)) for name, rows in counted.items()]
+            # The totals come first: a replay must find these baskets and days unseen until the totals have them.
+            accumulate(warehouse, HOUSEHOLD_TOTALS, stack([amounts, *counts]), ["household_key"], combiners, batch_id)
+            append_once(warehouse, SEEN_BASKETS, baskets, batch_id)
+            append_once(warehouse, SEEN_DAYS, days, batch_id)
+
+    return start(lines, HOUSEHOLD_METRICS, publish, warehouse, every)
 
 
 def current_household_metrics(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.columns import named
-from tillwise.operators.merge import matching
+from tillwise.operators.merge import matching, missing_from
 from tillwise.sources.schemas import INPUT_SCHEMAS
 from tillwise.sources.scratch import materialized
 from tillwise.sources.warehouse import Warehouse
@@ -76,6 +76,22 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return seen.where(F.col("_first") == F.col("_last")).select(*key)
 
 
+def new_members(warehouse: Warehouse, table: str, batch: DataFrame, group: str, member: str) -> DataFrame:
+    """A batch's distinct pairs of group and non-null member that a table of earlier batches' pairs lacks.
+
+    For keys that are nearly as many as the rows, where `first_sightings` would read and write state for each. Only the
+    stored pairs within the batch's range of members are read, and a small batch is broadcast to them.
+    """
+    pairs = batch.select(group, member).dropna(subset=member)
+    if not warehouse.exists(table):
+        return pairs.distinct()
+    in_range = F.col(member).between(*pairs.agg(F.min(member), F.max(member)).first())
+    # Spark would infer this filter for the first join only, and the two would then not share the batch's shuffle.
+    distinct = pairs.where(in_range).distinct()
+    seen = matching(warehouse.read(table).where(in_range), distinct, pairs.columns)
+    return missing_from(seen, distinct, pairs.columns)
+
+
 def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Append one batch's rows, unless the table already holds that batch."""
     if not warehouse.has_batch(table, batch_id):
