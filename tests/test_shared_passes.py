@@ -1,9 +1,13 @@
 """Steps that need the same totals of the purchase lines work them out once."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import assert_same_table
 from tillwise.dataset import Dataset
+from tillwise.jobs import metric_store, profile_store
+from tillwise.jobs.refresh import Refresh
 from tillwise.operators import households
 
 
@@ -27,3 +31,13 @@ def test_features_under_a_saved_encoding_reuse_the_metrics_of_the_profiles(spark
     recoded = data.coded_as(Dataset(spark, awkward_dir).encoding)
     assert passes == ["visit_totals"]
     assert_same_table(recoded, data.features)
+
+
+def test_the_stages_of_a_refresh_share_one_sum_per_buyer(spark, awkward_dir, warehouse, passes):
+    data = Dataset(spark, awkward_dir)
+    Refresh(data, warehouse, datetime(2025, 1, 1, tzinfo=UTC)).run()
+    assert passes == ["visit_totals"]
+    assert_same_table(warehouse.read(metric_store.METRICS).drop("computed_at"), metric_store.compute_metrics(data))
+    segmented = warehouse.read(profile_store.PROFILES).select("household_key", "rfm_segment").dropna()
+    registered = data.rfm.join(data.households, "household_key", "left_semi")
+    assert_same_table(segmented, registered.select(segmented.columns))

@@ -1,7 +1,7 @@
 """The full refresh: all loads, the profiles and the metric store, in an order that can be resumed after a stop."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from threading import Lock
 
@@ -29,6 +29,7 @@ STEPS = (
     ("profile_rfm_writeback", "metrics_mart_refresh"),
 )
 STAGES = tuple(stage for step in STEPS for stage in step)
+_ON_BUYER_TOTALS = {"profile_build", "profile_rfm_writeback", "metrics_mart_refresh"}
 
 _LOG_WRITER = Lock()
 
@@ -54,10 +55,15 @@ class Refresh:
         """
         self.data.inputs.require(*INPUTS)
         finished = {row.stage for row in self._log().collect()} if self.warehouse.exists(STAGE_LOG) else set()
-        for step in STEPS:
-            run_each(self.data.spark, self._run_stage, [stage for stage in step if stage not in finished])
-            if stop_after in step:
-                break
+        with scratch_scope(self.data.spark):
+            runner = self
+            for step in STEPS:
+                unfinished = [stage for stage in step if stage not in finished]
+                if runner is self and _ON_BUYER_TOTALS.intersection(unfinished):
+                    runner = self._with_buyer_totals()
+                run_each(self.data.spark, runner._run_stage, unfinished)
+                if stop_after in step:
+                    break
         tables = {name: self.warehouse.read(name) for name in self.warehouse.tables()}
         for table, n_rows in row_counts(tables).collect():
             logger.info("%s holds %d rows", table, n_rows)
@@ -96,6 +102,13 @@ class Refresh:
     def _loaded(self) -> Dataset:
         return as_loaded(self.data, self.warehouse)
 
+    def _with_buyer_totals(self) -> "Refresh":
+        """This refresh, with the loaded lines summed per buyer once for all stages that follow the loads."""
+        metrics = self._loaded().metrics
+        buyers = metrics.drop("distinct_days", "avg_inter_purchase_days", "n_redemptions", "coupon_redemption_rate")
+        spend = metrics.select("household_key", "lifetime_spend")
+        return replace(self, data=self.data.replacing(metrics=metrics, buyers=buyers, spend=spend))
+
     def _log(self) -> DataFrame:
         return self.warehouse.read(STAGE_LOG).where(F.col("run_id") == self.run_id)
 
