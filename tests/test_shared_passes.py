@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_table
 from tillwise.dataset import Dataset
 from tillwise.jobs import metric_store, profile_store
+from tillwise.jobs.loaded_data import as_loaded
 from tillwise.jobs.refresh import Refresh
 from tillwise.operators import households
 
@@ -37,7 +38,8 @@ def test_the_stages_of_a_refresh_share_one_sum_per_buyer(spark, awkward_dir, war
     data = Dataset(spark, awkward_dir)
     Refresh(data, warehouse, datetime(2025, 1, 1, tzinfo=UTC)).run()
     assert passes == ["visit_totals"]
-    assert_same_table(warehouse.read(metric_store.METRICS).drop("computed_at"), metric_store.compute_metrics(data))
+    unshared = metric_store.compute_metrics(as_loaded(data, warehouse))
+    assert_same_table(warehouse.read(metric_store.METRICS).drop("computed_at"), unshared)
     segmented = warehouse.read(profile_store.PROFILES).select("household_key", "rfm_segment").dropna()
     registered = data.rfm.join(data.households, "household_key", "left_semi")
     assert_same_table(segmented, registered.select(segmented.columns))
