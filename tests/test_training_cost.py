@@ -85,3 +85,9 @@ def test_the_tasks_of_a_fit_fill_up_before_they_multiply(spark, monkeypatch, n_r
     monkeypatch.setattr(GBTClassifier, "fit", interrupt)
     with pytest.raises(InterruptedError, match=f"^{n_tasks}$"):
         churn.train(spark.range(n_rows).selectExpr(*columns, "'train' AS data_split"), ["a"])
+
+
+def test_a_model_that_keeps_all_its_trees_is_not_assembled_again(few_buyers, monkeypatch):
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
+    assert churn.train(few_buyers, ["a"], churn.Boosting(max_trees=2, depth=1)).trees is fitted[-1]

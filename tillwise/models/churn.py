@@ -195,6 +195,8 @@ def _described_trees(trees: GBTClassificationModel) -> list[str]:
 
 def _first_trees(trees: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model cut short, with its settings. Only the JVM's side of MLlib can assemble one from trees."""
+    if count >= trees.getNumTrees:
+        return trees
     assemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     whole = trees._java_obj
     cut = assemble(trees.uid, whole.trees()[:count], whole.treeWeights()[:count], trees.numFeatures)

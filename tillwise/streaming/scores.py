@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.concurrency import run_together
 from tillwise.models import requests
 from tillwise.models.bundle import Bundle
 from tillwise.operators.merge import stack
@@ -26,8 +27,11 @@ def start_score_sync(
 
     def sync(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as arrived, materialized(_fresh(arrived, bundle)) as validated:
-            append_once(warehouse, QUARANTINE, requests.rejected(validated), batch_id)
-            _keep_latest(requests.score(validated, bundle), warehouse, batch_id)
+            run_together(
+                batch.sparkSession,
+                lambda: append_once(warehouse, QUARANTINE, requests.rejected(validated), batch_id),
+                lambda: _keep_latest(requests.score(validated, bundle), warehouse, batch_id),
+            )
 
     return start(stack([incoming, new_ids]), LATEST_SCORES, sync, warehouse, every)
 
