@@ -129,9 +129,18 @@ class Dataset:
     def buyers(self) -> DataFrame:
         return households.buyer_totals(self.lines, self.as_of_day)
 
+    @cached_property
+    def _bounded_metrics(self) -> DataFrame:
+        return households.household_metrics(self.lines, self.redemption_counts, self.as_of_day, households.RECENT_LINES)
+
     @cached_property
     def metrics(self) -> DataFrame:
-        return households.household_metrics(self.lines, self.redemption_counts, self.as_of_day)
+        return self._bounded_metrics.drop(households.recent_bound(households.RECENT_LINES))
+
+    def _recent_lines(self) -> DataFrame:
+        """Where the totals behind `metrics` are stored already, they tell which lines are worth ranking."""
+        totals = vars(self).get("_bounded_metrics") if self.as_of_day is None else None
+        return households.recent_transactions(self.lines, households.RECENT_LINES, totals)
 
     @cached_property
     def top_categories(self) -> DataFrame:
@@ -217,7 +226,7 @@ class Dataset:
             "rfm": lambda rows: profiles.with_rfm(profiles.with_financial_metrics(rows, self.rfm), self.rfm),
             "labels": lambda rows: profiles.with_labels(rows, self["household_labels"]),
             "categories": lambda rows: profiles.with_categories(rows, self.top_categories),
-            "recent": lambda rows: profiles.with_recent_transactions(rows, households.recent_transactions(self.lines)),
+            "recent": lambda rows: profiles.with_recent_transactions(rows, self._recent_lines()),
             "campaigns": lambda rows: profiles.with_campaigns(rows, self.events),
             "store": lambda rows: profiles.with_store(rows, self.lines, self.stores),
         }

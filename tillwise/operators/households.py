@@ -15,6 +15,7 @@ from tillwise.sources.scratch import materialize
 
 DEFAULT_STORE = 367
 MAX_BROADCAST_KEYS = 2_000_000
+RECENT_LINES = 10
 RECENT_LINE_COLUMNS = (
     "transaction_id",
     "basket_id",
@@ -90,11 +91,13 @@ def _buyers_of(totals: DataFrame, as_of_day: Column | None) -> DataFrame:
     return card_lines(totals).withColumns(derived)
 
 
-def visit_totals(lines: DataFrame) -> DataFrame:
+def visit_totals(lines: DataFrame, n_recent: int | None = None) -> DataFrame:
     """Spend, trips and days per card, null included.
 
     Each line goes once into its basket and once into the bitmap of its day. That one grouping leaves no repeats of
     either, so the two distinct counts need no copies of the baskets and no further shuffle of them.
+
+    `n_recent` adds the column `recent_bound(n_recent)`: a day from which on the card has that many lines, or null.
     """
     for_basket = F.col("_for_basket")
     sides = lines.withColumn("_for_basket", F.explode(F.lit([True, False]))).select(
@@ -105,26 +108,36 @@ def visit_totals(lines: DataFrame) -> DataFrame:
     )
     parts = sides.groupBy("household_key", "basket_id", block_of("day")).agg(
         F.sum("cents").alias("cents"),
+        F.count("day").alias("n_lines"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.bit_or(bit_of("day")).alias("days"),
     )
+    bound = F.max(F.when(F.col("n_lines") >= n_recent, F.col("first_day")))
     return parts.groupBy("household_key").agg(
         money(F.sum("cents")).alias("lifetime_spend"),
         F.count("basket_id").alias("total_trips"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("distinct_days"),
+        *([bound.alias(recent_bound(n_recent))] if n_recent else []),
     )
 
 
-def household_metrics(lines: DataFrame, redemption_counts: DataFrame, as_of_day: Column | None = None) -> DataFrame:
-    """`buyer_totals` plus shopping rhythm and coupon use.
+def recent_bound(count: int) -> str:
+    """The name of the column with a day that none of a card's latest `count` lines precedes."""
+    return f"latest_{count}_from"
+
+
+def household_metrics(
+    lines: DataFrame, redemption_counts: DataFrame, as_of_day: Column | None = None, n_recent: int | None = None
+) -> DataFrame:
+    """`buyer_totals` plus shopping rhythm and coupon use. For `n_recent`, see `visit_totals`.
 
     `redemption_counts` holds `n_redemptions` per household. When it counts one row per product that a coupon was valid
     for, as `campaigns.redemption_counts` does by default, the rate per trip can be far above 1.
     """
-    buyers = _buyers_of(visit_totals(lines), as_of_day)
+    buyers = _buyers_of(visit_totals(lines, n_recent), as_of_day)
     joined = buyers.join(redemption_counts, "household_key", "left").fillna(0, ["n_redemptions"])
     return joined.withColumns(
         {
@@ -166,8 +179,18 @@ def top_categories(lines: DataFrame, products: DataFrame, count: int = 5) -> Dat
     )
 
 
-def recent_transactions(lines: DataFrame, count: int = 10) -> DataFrame:
-    """Each buyer's latest lines. Every task keeps at most `count` per household before the shuffle."""
+def recent_transactions(
+    lines: DataFrame, count: int = RECENT_LINES, totals: DataFrame | None = None, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Each buyer's latest lines. Every task keeps at most `count` per household before the shuffle.
+
+    `totals` are the stored `visit_totals(lines, count)`. They spare sorting the lines that are too old to be among the
+    latest, for the `max_keys` or so most frequent shoppers. They have no bearing on the result.
+    """
+    if totals is not None:
+        bound = F.col(recent_bound(count))
+        bounds = _most_frequent(totals.where(bound > F.col("first_day")), max_keys).select("household_key", bound)
+        lines = lines.join(F.broadcast(bounds), "household_key", "left").where(bound.isNull() | (F.col("day") >= bound))
     latest_first = Window.partitionBy("household_key").orderBy(
         F.desc_nulls_last("day"), F.desc("basket_id"), F.desc("transaction_id")
     )
@@ -177,6 +200,15 @@ def recent_transactions(lines: DataFrame, count: int = 10) -> DataFrame:
     return ranked.where(F.col("line_rank") <= count)
 
 
+def _most_frequent(totals: DataFrame, count: int) -> DataFrame:
+    """The cards with the most trips: not much more than `count` of them."""
+    share = count / max(totals.count(), 1)
+    if share >= 1:
+        return totals
+    (trips,) = totals.approxQuantile("total_trips", [1 - share], share / 100)
+    return totals.where(F.col("total_trips") > trips)
+
+
 def last_stores(lines: DataFrame) -> DataFrame:
     """The store on each buyer's latest line, as `last_store_id`."""
     return recent_transactions(lines, 1).select("household_key", F.col("store_id").alias("last_store_id"))
