@@ -124,7 +124,7 @@ def score_requests(bundle: Bundle, incoming: DataFrame, warehouse: Warehouse) ->
 
 def publish_explanations(model: churn.ChurnModel, features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the ranking of features by contribution and the leading features' values, and return the ranking."""
-    values = materialize(explain.shap_values(model, features))
+    values = materialize(explain.shap_values(model, features).drop("base_value", "churn_prob"))
     summary = warehouse.replace("churn_shap_summary", explain.shap_summary(values))
     warehouse.replace("churn_shap_dependence", explain.dependence(values, summary))
     return summary

@@ -1,13 +1,13 @@
 """Shapley values of the churn model's log-odds, by path-dependent tree SHAP (Lundberg, Erion and Lee 2018).
 
 The model is a sum of leaves. A leaf involves only the few features on its path, and what it credits to each of them
-depends only on which of their ranges a buyer falls in. Those credits are tabulated once per leaf, so explaining a
-batch of buyers is a matter of comparisons and table lookups.
+depends only on which of their ranges a buyer falls in. Neighbouring leaves share most of their splits, so their
+credits are summed into one table, and explaining a batch of buyers is a matter of comparisons and a few lookups.
 """
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,33 +20,40 @@ from tillwise.sources.scratch import new_folder
 
 # For each feature on a path: the range (low, high] that leads on, and the share of training weight that went that way.
 Path = dict[int, tuple[float, float, float]]
+Leaf = tuple[float, Path]
+# A feature, and the value that a split compares it with.
+Cut = tuple[int, float]
 
-# Neighbouring leaves and trees test the same ranges, so a batch keeps the outcome of this many.
-_REMEMBERED_RANGES = 1024
+# Many trees make the same cuts, so a batch keeps the outcome of this many.
+_REMEMBERED_CUTS = 1024
+# A table doubles with each cut. The outcomes of this many fit in a byte, and cover half a tree of depth 4.
+_CUTS_PER_TABLE = 8
+
+_quadrature = cache(np.polynomial.legendre.leggauss)
 
 
 def shap_values(model: ChurnModel, features: DataFrame) -> DataFrame:
     """One row per buyer and feature. A buyer's contributions and `base_value` add up to its log-odds of churn."""
     leaves = list(model_leaves(features.sparkSession, model))
     base_value = sum(value * math.prod(share for _, _, share in path.values()) for value, path in leaves)
-    # At most 2^depth leaves per tree with 2^depth rows each, whatever the size of the data.
-    tables = [(_ranges(path), _credits(value, path)) for value, path in leaves if path]
+    # Their number and size follow from the trees, whatever the size of the data.
+    tables = [(cuts, _joint_credits(cuts, group)) for cuts, group in _neighbours(leaves)]
 
     @F.pandas_udf("array<double>")
     def contributions(inputs: pd.Series) -> pd.Series:
         values = np.stack(inputs.to_numpy()).T.copy()
         totals = np.zeros_like(values)
 
-        @lru_cache(_REMEMBERED_RANGES)
-        def in_range(feature: int, low: float, high: float) -> np.ndarray:
-            return (values[feature] > low) & (values[feature] <= high)
+        @lru_cache(_REMEMBERED_CUTS)
+        def is_above(feature: int, threshold: float) -> np.ndarray:
+            return (~(values[feature] <= threshold)).view(np.uint8)
 
-        for ranges, credits in tables:
-            pattern = np.zeros(len(inputs), np.min_scalar_type(credits.shape[1]))
-            for bounds in reversed(ranges):
-                pattern += pattern + in_range(*bounds)
+        for cuts, credits in tables:
+            pattern = np.zeros(len(inputs), np.min_scalar_type((1 << len(cuts)) - 1))
+            for cut in reversed(cuts):
+                pattern += pattern + is_above(*cut)
             columns = pattern.astype(np.intp)
-            for (feature, _, _), credit in zip(ranges, credits):
+            for feature, credit in credits.items():
                 totals[feature] += credit.take(columns)
         return pd.Series(list(totals.T))
 
@@ -69,14 +76,14 @@ def shap_values(model: ChurnModel, features: DataFrame) -> DataFrame:
     )
 
 
-def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float, Path]]:
+def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[Leaf]:
     """Every leaf's contribution to the log-odds, with the path to it. Only a saved model shows its nodes to Python."""
     folder = new_folder(spark, "trees")
     model.trees.save(str(folder))
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
-    def descend(node: Row, path: Path) -> Iterator[tuple[float, Path]]:
+    def descend(node: Row, path: Path) -> Iterator[Leaf]:
         if node.leftChild < 0:
             yield node.prediction, path
             return
@@ -93,9 +100,33 @@ def model_leaves(spark: SparkSession, model: ChurnModel) -> Iterator[tuple[float
             yield 2 * tree_weight * prediction, path
 
 
-def _ranges(path: Path) -> list[tuple[int, float, float]]:
-    """Each feature on the path, with the lower and the upper bound of its range."""
-    return [(feature, low, high) for feature, (low, high, _) in path.items()]
+def _neighbours(leaves: Sequence[Leaf]) -> Iterator[tuple[list[Cut], list[Leaf]]]:
+    """Runs of leaves whose paths make few cuts between them, with those cuts. A leaf without a path credits nothing."""
+    cuts, group = set(), []
+    for value, path in leaves:
+        own = {(feature, end) for feature, (*ends, _) in path.items() for end in ends if math.isfinite(end)}
+        if group and len(cuts | own) > _CUTS_PER_TABLE:
+            yield sorted(cuts), group
+            cuts, group = set(), []
+        if path:
+            cuts |= own
+            group.append((value, path))
+    if group:
+        yield sorted(cuts), group
+
+
+def _joint_credits(cuts: Sequence[Cut], leaves: Sequence[Leaf]) -> dict[int, np.ndarray]:
+    """What the leaves together credit to each of their features, per bit pattern of the cuts that a buyer is above."""
+    patterns = np.arange(1 << len(cuts))
+    above = {cut: patterns >> place & 1 for place, cut in enumerate(cuts)}
+    joint = {}
+    for value, path in leaves:
+        columns = np.zeros_like(patterns)
+        for place, (feature, (low, high, _)) in enumerate(path.items()):
+            columns |= (above.get((feature, low), 1) & ~above.get((feature, high), 0)) << place
+        for feature, credit in zip(path, _credits(value, path)):
+            joint[feature] = joint.get(feature, 0) + credit[columns]
+    return joint
 
 
 def _credits(value: float, path: Path) -> np.ndarray:
@@ -108,7 +139,7 @@ def _credits(value: float, path: Path) -> np.ndarray:
     size = len(path)
     shares = np.array([share for _, _, share in path.values()])[:, None]
     gains = (np.arange(1 << size) >> np.arange(size)[:, None] & 1) - shares
-    points, weights = np.polynomial.legendre.leggauss(size)
+    points, weights = _quadrature(size)
     passed = shares[..., None] + gains[..., None] * (points + 1) / 2
     others = np.array([np.delete(passed, feature, axis=0).prod(axis=0) for feature in range(size)])
     return value * gains * (others @ weights) / 2
