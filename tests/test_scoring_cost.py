@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
 from tillwise.models import churn, explain
 from tillwise.models.split import stratified_split
+from tillwise.plans import churn as plans
 
 FEATURES = ("total_trips", "lifetime_spend", "distinct_days")
 
@@ -34,6 +36,16 @@ def n_scored(spark, monkeypatch):
     return counter
 
 
+@pytest.fixture
+def data_dir(buyers, model, monkeypatch, tmp_path):
+    """A folder whose feature table is `buyers`, and on which training gives `model`."""
+    scores = dict.fromkeys(("r_score", "f_score", "m_score"), F.lit(5))
+    monkeypatch.setattr(Dataset, "features", buyers.withColumns(scores))
+    monkeypatch.setattr(Dataset, "encoding", None)
+    monkeypatch.setattr(churn, "train", lambda split: model)
+    return str(tmp_path)
+
+
 def test_a_tree_is_explained_from_two_tables_at_most(spark, model):
     leaves = list(explain.model_leaves(spark, model))
     groups = [group for _, group in explain._neighbours(leaves)]
@@ -45,3 +57,11 @@ def test_ranking_the_features_needs_no_probabilities(buyers, model, warehouse, n
     summary = modelling.publish_explanations(model, buyers, warehouse)
     assert [row.n_buyers for row in summary.collect()] == [600] * 3
     assert n_scored.value == 0
+
+
+def test_the_high_value_audience_tests_the_tier_before_the_risk(spark, buyers, data_dir, n_scored):
+    listed = plans.high_value_at_risk(spark, data_dir).orderBy("list_rank").collect()
+    top_third = [row.household_key for row in buyers.orderBy(F.desc("lifetime_spend"), "household_key").take(200)]
+    at_risk = sorted((key for key in top_third if key % 10 >= 5), key=lambda key: (-(key % 10), key))
+    assert [(row.household_key, row.n_matching) for row in listed] == [(key, len(at_risk)) for key in at_risk[:10]]
+    assert n_scored.value == 200

@@ -175,6 +175,8 @@ def high_value_at_risk(
     else:
         scores = F.struct("churn_risk_score", "churn_label", F.col("clv_tier").alias("clv_segment")).alias("ml_scores")
         tiered = _scored_and_tiered(Dataset(spark, data_dir), bundle_dir)
-        scored = materialize(tiered.select("household_key", "lifetime_spend", scores))
+        # Spark cannot push the audience's condition on the tier through a stored table and ahead of the trees.
+        valued = tiered.where(F.col("clv_tier") == segments.HIGH_VALUE)
+        scored = materialize(valued.select("household_key", "lifetime_spend", scores))
     columns = ["household_key", "list_rank", "churn_risk_score", "lifetime_spend", "n_matching"]
     return flatten(audiences.high_value_at_risk(scored), columns)
