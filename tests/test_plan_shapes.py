@@ -60,7 +60,14 @@ def test_the_steady_period_and_the_columns_reach_the_scan(data):
 
 @pytest.mark.parametrize(
     ("name", "n_scans"),
-    [("household_metrics", 1), ("rfm_segments", 1), ("price_tiers", 1), ("spend_by_level", 1), ("profile_build", 3)],
+    [
+        ("household_metrics", 1),
+        ("rfm_segments", 1),
+        ("price_tiers", 1),
+        ("spend_by_level", 1),
+        ("profile_build", 3),
+        ("household_features", 2),
+    ],
 )
 def test_how_often_the_lines_are_read(spark, awkward_dir, monkeypatch, name, n_scans):
     lines, n_read = Dataset(spark, awkward_dir).lines, spark.sparkContext.accumulator(0)

@@ -188,18 +188,24 @@ class Dataset:
 
     @cached_property
     def encoding(self) -> DataFrame:
-        buyers = households.card_lines(self.lines).select("household_key").distinct()
+        purchases = vars(self).get("_bounded_metrics", self.lines)
+        buyers = households.card_lines(purchases).select("household_key").distinct()
         return materialize(encoding.fit_encoding(buyers, self.demographics))
 
     @cached_property
     def features(self) -> DataFrame:
-        scored, conditions, codes = run_together(
+        def from_metrics() -> list[DataFrame]:
+            # The metrics come first, as they list the buyers for the encoding and so spare it a pass over the lines.
+            metrics = self.metrics
+            return run_together(self.spark, lambda: segments.rfm_segments(metrics), lambda: self.encoding)
+
+        (scored, codes), conditions, events = run_together(
             self.spark,
-            lambda: segments.rfm_segments(self.metrics),
+            from_metrics,
             lambda: materialize(self.trailing_context),
-            lambda: self.encoding,
+            lambda: materialize(self.events.select("household_key", "campaign_type")),
         )
-        return materialize(features.household_features(scored, self.events, conditions, self.demographics, codes))
+        return materialize(features.household_features(scored, events, conditions, self.demographics, codes))
 
     def coded_as(self, codes: DataFrame) -> DataFrame:
         """`features` with the demographic encoding of a fitted model. Metrics that are already known are reused."""

@@ -26,3 +26,13 @@ def bit_of(number: ColumnOrName) -> Column:
 def holds(bitmap: ColumnOrName, number: ColumnOrName) -> Column:
     """Whether the bitmap of a number's block has that number."""
     return as_column(bitmap).bitwiseAND(bit_of(number)) != 0
+
+
+def highest_place(bitmap: ColumnOrName) -> Column:
+    """How far into its block the greatest member of a bitmap lies. It must have one, or be null."""
+    return F.length(F.bin(bitmap)) - 1
+
+
+def lowest_place(bitmap: ColumnOrName) -> Column:
+    """As `highest_place`, for the least member."""
+    return F.length(F.substring_index(F.bin(bitmap), "1", -1))

@@ -8,7 +8,7 @@ cluster like any other data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.bitmaps import bit_of, block_of
+from tillwise.functions.bitmaps import BLOCK_SIZE, bit_of, block_of, highest_place, lowest_place
 from tillwise.functions.exact import cents, money, rounded_ratio, sum_money
 from tillwise.operators.hierarchy import numbered_categories
 from tillwise.sources.scratch import materialize
@@ -103,15 +103,21 @@ def visit_totals(lines: DataFrame, n_recent: int | None = None) -> DataFrame:
     sides = lines.withColumn("_for_basket", F.explode(F.lit([True, False]))).select(
         "household_key",
         F.when(for_basket, F.col("basket_id")).alias("basket_id"),
-        F.when(for_basket, cents("sales_value")).alias("cents"),
+        F.when(for_basket, cents("sales_value")).otherwise(F.isnotnull("day").cast("long")).alias("amount"),
         F.when(~for_basket, F.col("day")).alias("day"),
     )
-    parts = sides.groupBy("household_key", "basket_id", block_of("day")).agg(
-        F.sum("cents").alias("cents"),
-        F.count("day").alias("n_lines"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.bit_or(bit_of("day")).alias("days"),
+    # There is a group per basket, so groups are kept narrow: one sum is a basket's cents or a block's number of lines.
+    groups = sides.groupBy("household_key", "basket_id", block_of("day").alias("block")).agg(
+        F.sum("amount").alias("amount"), F.bit_or(bit_of("day")).alias("days")
+    )
+    start = F.col("block") * BLOCK_SIZE
+    parts = groups.withColumns(
+        {
+            "cents": F.when(start.isNull(), F.col("amount")).otherwise(0),
+            "n_lines": F.when(start.isNotNull(), F.col("amount")),
+            "first_day": start + lowest_place("days"),
+            "last_day": start + highest_place("days"),
+        }
     )
     bound = F.max(F.when(F.col("n_lines") >= n_recent, F.col("first_day")))
     return parts.groupBy("household_key").agg(
