@@ -1,5 +1,7 @@
 """Applying the churn model sends a buyer through the trees no more often than the result needs."""
 
+from threading import Event
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
 from tillwise.models import churn, explain
 from tillwise.models.split import stratified_split
+from tillwise.operators import segments
 from tillwise.plans import churn as plans
 
 FEATURES = ("total_trips", "lifetime_spend", "distinct_days")
@@ -65,3 +68,15 @@ def test_the_high_value_audience_tests_the_tier_before_the_risk(spark, buyers, d
     at_risk = sorted((key for key in top_third if key % 10 >= 5), key=lambda key: (-(key % 10), key))
     assert [(row.household_key, row.n_matching) for row in listed] == [(key, len(at_risk)) for key in at_risk[:10]]
     assert n_scored.value == 200
+
+
+def test_buyers_are_tiered_while_the_model_is_trained(spark, model, data_dir, monkeypatch):
+    tiering, value_tiers = Event(), segments.value_tiers
+
+    def train(split):
+        assert tiering.wait(20)
+        return model
+
+    monkeypatch.setattr(segments, "value_tiers", lambda table: tiering.set() or value_tiers(table))
+    monkeypatch.setattr(churn, "train", train)
+    assert plans.retention_audiences(spark, data_dir).count() == 2 * 600

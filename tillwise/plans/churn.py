@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.clock import now
+from tillwise.concurrency import run_together
 from tillwise.dataset import Dataset
 from tillwise.jobs import backtest, modelling
 from tillwise.jobs.profile_store import PROFILES
@@ -153,8 +154,15 @@ def score_requests_batch(
 
 def _scored_and_tiered(data: Dataset, bundle_dir: str | None) -> DataFrame:
     """Each buyer's churn score, RFM segment and spend third. A cluster would not do: one outlier can fill it."""
-    model, table = _model_and_features(data, bundle_dir)
-    return model.score(segments.value_tiers(segments.with_segment_name(table)))
+    saved = Bundle.load(data.spark, bundle_dir) if bundle_dir else None
+    table = data.coded_as(saved.encoding) if saved else data.features
+    # The thirds do not depend on the model, so they are sorted out on the cores that training leaves idle.
+    model, tiered = run_together(
+        data.spark,
+        lambda: saved.churn if saved else churn.train(data.split),
+        lambda: segments.value_tiers(segments.with_segment_name(table)),
+    )
+    return model.score(tiered)
 
 
 def retention_audiences(
