@@ -5,9 +5,10 @@ from threading import Event
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
 from tillwise.dataset import Dataset
 from tillwise.jobs import modelling
-from tillwise.models import churn, explain
+from tillwise.models import churn, evaluation, explain
 from tillwise.models.split import stratified_split
 from tillwise.operators import segments
 from tillwise.plans import churn as plans
@@ -80,3 +81,11 @@ def test_buyers_are_tiered_while_the_model_is_trained(spark, model, data_dir, mo
     monkeypatch.setattr(segments, "value_tiers", lambda table: tiering.set() or value_tiers(table))
     monkeypatch.setattr(churn, "train", train)
     assert plans.retention_audiences(spark, data_dir).count() == 2 * 600
+
+
+def test_the_held_out_curve_filters_stored_scores_and_not_the_trees(spark, data_dir, monkeypatch):
+    given, curve = [], evaluation.threshold_curve
+    monkeypatch.setattr(evaluation, "threshold_curve", lambda scored: given.append(scored) or curve(scored))
+    lowest = plans.churn_holdout_curve(spark, data_dir).orderBy("threshold").first()
+    assert (lowest.true_positives, lowest.false_positives) == (50, 100)
+    assert "UDF" not in plan_of(given[0].where("score IS NOT NULL"))

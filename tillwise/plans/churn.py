@@ -65,7 +65,9 @@ def churn_model_train(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def _held_out_scores(data: Dataset) -> DataFrame:
-    return churn.train(data.split).with_probability(data.split.where(F.col("data_split") == split.TEST), "score")
+    """Stored, because Spark would go through the trees a second time for any filter on the score."""
+    held_out = data.split.where(F.col("data_split") == split.TEST)
+    return materialize(churn.train(data.split).with_probability(held_out, "score").select(features.LABEL, "score"))
 
 
 def churn_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
